@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +35,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def joined_names(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, in the order given and joined by commas."""
+    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def n_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold for a row; null if any is unknown."""
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
 def row_weight(weight: str | None) -> Column:

@@ -19,7 +19,7 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Put at the start of every JSON string before parsing, so that a value's first character
 # still tells its type afterwards.
-_TAG = "$"
+_TAG = " "
 _SEAL = "seal"
 
 
@@ -28,9 +28,12 @@ def read_object(text: Column, names: Sequence[str]) -> Column:
 
     Read the members with ``as_string``, ``as_number``, ``as_array`` and ``as_object``.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_REST})', f'"\\{_TAG}$1')
-    members = _whole_document(tagged, f"struct<{_tagged_members(names)}, {_SEAL}: string>")
-    return _let(members, lambda found: F.when(found.isNotNull(), _untagged(found, names)))
+    # After a closing quote the tag is mere white space, so only escaped quotes need the slow way.
+    tagged = F.when(
+        text.contains('\\"'), F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
+    ).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')))
+    members = _whole_document(tagged, _text_struct([*_tagged(names), _SEAL]))
+    return members.cast(_text_struct([*names, f"_{_SEAL}"]))
 
 
 def as_string(member: Column) -> Column:
@@ -40,9 +43,11 @@ def as_string(member: Column) -> Column:
 
 def as_number(member: Column, allow_quoted: bool = False) -> Column:
     """A member's value if it is a finite JSON number, or optionally a string that holds one."""
-    text = F.coalesce(as_string(member), member) if allow_quoted else member
-    number = text.try_cast("double")
-    return F.when(text.rlike(padded(_NUMBER)) & (F.abs(number) < float("inf")), number)
+    readable = ~member.startswith(_TAG)
+    if allow_quoted:
+        readable |= member.rlike(padded(_NUMBER))
+    number = F.when(readable, member).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_array(member: Column) -> Column:
@@ -52,8 +57,8 @@ def as_array(member: Column) -> Column:
 
 def as_object(member: Column, names: Sequence[str]) -> Column:
     """The named members of a member that is a JSON object; all null if it is anything else."""
-    members = F.from_json(F.when(member.startswith("{"), member), f"struct<{_tagged_members(names)}>")
-    return _let(members, lambda found: _untagged(found, names))
+    members = F.from_json(F.when(member.startswith("{"), member), _text_struct(_tagged(names)))
+    return members.cast(_text_struct(names))
 
 
 def read_text_map(text: Column) -> Column:
@@ -61,23 +66,17 @@ def read_text_map(text: Column) -> Column:
 
     Strings give their content, JSON null gives null, and any other value gives its JSON text.
     """
-    # The parser reprints fractions as doubles, which would turn 12345678.50 into 1.23456785E7.
-    # The few documents that have any are parsed again with their numbers in quotes.
     has_fraction = text.rlike(r":\s*+-?[0-9]++[.eE]")
-    quoted = F.regexp_replace(text, rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
-    spelled = F.map_values(F.from_json(quoted, "map<string, string>"))
 
-    def last_values(members: Column) -> Column:
+    def tidied(members: Column) -> Column:
         names, values = F.map_keys(members), F.map_values(members)
-        exact = F.zip_with(values, spelled, lambda v, s: F.when(v.rlike(r"\A[\[{]"), v).otherwise(s))
-        entries = F.arrays_zip(names, F.when(has_fraction, exact).otherwise(values))
-
-        def is_last(_: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), F.get(names, index))
-
-        return F.map_from_entries(F.filter(entries, is_last))
+        return (
+            F.when(has_fraction, _last_values(names, _as_spelled(values, text)))
+            .when(F.size(F.array_distinct(names)) < F.size(names), _last_values(names, values))
+            .otherwise(members)
+        )
 
-    return _let(_whole_document(text, "map<string, string>"), last_values)
+    return _let(_whole_document(text, "map<string, string>"), tidied)
 
 
 def to_document(*members: Column | str) -> Column:
@@ -104,9 +103,29 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _tagged_members(names: Sequence[str]) -> str:
-    return ", ".join(f"`{_TAG}{name}`: string" for name in names)
+def _as_spelled(values: Column, text: Column) -> Column:
+    """An object's values with its numbers as ``text`` spells them.
+
+    The parser reprints fractions as doubles, which turns 12345678.50 into 1.23456785E7. So the
+    text is parsed again with its numbers in quotes.
+    """
+    quoted = F.regexp_replace(text, rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
+    spelled = F.map_values(F.from_json(quoted, "map<string, string>"))
+    return F.zip_with(values, spelled, lambda v, s: F.when(v.rlike(r"\A[\[{]"), v).otherwise(s))
+
+
+def _last_values(names: Column, values: Column) -> Column:
+    """A map in which the last value of a repeated name counts."""
+
+    def is_last(_: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), F.get(names, index))
+
+    return F.map_from_entries(F.filter(F.arrays_zip(names, values), is_last))
+
+
+def _tagged(names: Sequence[str]) -> list[str]:
+    return [_TAG + name for name in names]
 
 
-def _untagged(members: Column, names: Sequence[str]) -> Column:
-    return F.struct(*[members[_TAG + name].alias(name) for name in names])
+def _text_struct(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"

@@ -60,14 +60,13 @@ def has_form(text: Column, kind: str) -> Column:
     return text.rlike(TEXT_FORMS[kind])
 
 
-def parse_as(text: Column, field: Field) -> Column:
-    """Text as a value of the field's type, or null if it is malformed or does not fit.
+def cast_as(value: Column, field: Field) -> Column:
+    """A value in the field's type by Spark's own rules, or null. Halves round away from zero."""
+    return value.try_cast(field.data_type.simpleString())
+
 
-    Decimals round half away from zero. Fields stored as strings keep their text untouched.
-    """
-    if field.kind == "timestamp":
-        return text.try_cast("timestamp")
+def parse_as(text: Column, field: Field) -> Column:
+    """Text as a value of the field's type, or null if it is malformed or does not fit."""
     if field.kind in ("int", "decimal", "date", "boolean"):
-        value = F.trim(text).try_cast(field.data_type.simpleString())
-        return F.when(has_form(text, field.kind), value)
-    return text
+        return F.when(has_form(text, field.kind), cast_as(text, field))
+    return cast_as(text, field)

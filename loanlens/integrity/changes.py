@@ -38,9 +38,9 @@ def with_fields(feed: DataFrame) -> DataFrame:
     return feed.withColumn("fields", once(read_text_map(F.col("payload"))))
 
 
-def names(column: str) -> Column:
+def names(column: str | Column) -> Column:
     """Whether a change's payload mentions a column, be it with null."""
-    return F.map_contains_key("fields", column)
+    return F.map_contains_key("fields", F.lit(column))
 
 
 def given(column: str | Column) -> Column:
@@ -53,6 +53,11 @@ def is_kind(kind: str) -> Column:
     return F.col("change_kind") == kind
 
 
+def per_table(values: Mapping[str, Column]) -> Column:
+    """The entry of ``values`` for a change's table, and null for other tables."""
+    return F.coalesce(*[F.when(F.col("target_table") == name, v) for name, v in values.items()])
+
+
 def faults(tables: Collection[str]) -> Column:
     """A change's values that break a rule, as an array of ``column_name, raw_value, reason``.
 
@@ -60,21 +65,23 @@ def faults(tables: Collection[str]) -> Column:
     """
     rules = _distinct_rules(tables)
 
-    def judged(cell: Column) -> Column:
-        text = cell["text"]
+    def judged(column: Column, text: Column) -> Column:
         missing = (
-            F.when(cell["is_key"], "null_key")
-            .when(cell["required"] & cell["named"], "null")
-            .when(cell["required"] & cell["default"].isNull() & is_kind(INSERT), "omitted")
+            F.when(column["is_key"], "null_key")
+            .when(names(column["name"]), "null")
+            .when(column["default"].isNull() & is_kind(INSERT), "omitted")
         )
-        reason = F.when(text.isNull(), missing)
+        reason = F.when(text.isNull(), F.when(column["required"], missing))
         for number, rule in enumerate(rules):
             broken = constraints.first_reason(constraints.broken_rules(text, rule))
-            reason = reason.when(cell["rule"] == number, broken)
-        name = cell["name"].alias("column_name")
-        return F.struct(name, text.alias("raw_value"), reason.alias("reason"))
+            reason = reason.when(column["rule"] == number, broken)
+        return constraints.fault(column["name"], text, reason)
 
-    return F.filter(F.transform(_cells(tables), judged), lambda fault: fault["reason"].isNotNull())
+    columns = _declared_columns(tables)
+    texts = F.transform(
+        columns, lambda c: F.when(c["is_key"], F.col("row_key")).otherwise(given(c["name"]))
+    )
+    return F.filter(F.zip_with(columns, texts, judged), lambda fault: fault["reason"].isNotNull())
 
 
 def refusal_reasons(found: Column, **also: Column) -> Column:
@@ -90,21 +97,17 @@ def refusal_reasons(found: Column, **also: Column) -> Column:
 
 def defaults_of_inserts(feed: DataFrame) -> DataFrame:
     """Per insert and column with a default: whether it is ``defaulted``, and the resulting text."""
-    cells = _inserts(feed).select(
+    cells = _inserts(feed).select("*", F.inline(_declared_columns(TABLES)))
+    name, default = F.col("name"), F.col("default")
+    now = F.when(default == NOW, utc_clock(F.col("changed_at")).cast("string"))
+    filled = cells.where(default.isNotNull()).select(
         "change_id",
         "target_table",
-        "changed_at",
-        F.inline(F.filter(_cells(TABLES), lambda cell: cell["default"].isNotNull())),
+        name.alias("column_name"),
+        (~names(name)).alias("defaulted"),
+        F.when(names(name), given(name)).otherwise(F.coalesce(now, default)).alias("value_text"),
     )
-    now = F.when(F.col("default") == NOW, utc_clock(F.col("changed_at")).cast("string"))
-    value = F.when(F.col("named"), F.col("text")).otherwise(F.coalesce(now, "default"))
-    return cells.select(
-        "change_id",
-        "target_table",
-        F.col("name").alias("column_name"),
-        (~F.col("named")).alias("defaulted"),
-        value.alias("value_text"),
-    ).distinct()
+    return filled.distinct()
 
 
 def check_changes(
@@ -180,8 +183,8 @@ def _distinct_rules(tables: Collection[str]) -> Sequence[Field]:
     return list(dict.fromkeys(_rule_of(field) for name in tables for field in TABLES[name].fields))
 
 
-def _cells(tables: Collection[str]) -> Column:
-    """One struct per declared column of a change's table, with the ``text`` it is ``named`` with.
+def _declared_columns(tables: Collection[str]) -> Column:
+    """One struct per declared column of a change's table.
 
     The declarations are a literal map, so one scan of the feed serves all tables.
     """
@@ -201,11 +204,4 @@ def _cells(tables: Collection[str]) -> Column:
     }
     entry = "struct<name: string, rule: int, is_key: boolean, required: boolean, default: string>"
     by_table = F.from_json(F.lit(json.dumps(declared)), f"map<string, array<{entry}>>")
-
-    def filled(column: Column) -> Column:
-        is_key, name = column["is_key"], column["name"]
-        text = F.when(is_key, F.col("row_key")).otherwise(given(name))
-        named = is_key | F.array_contains(F.map_keys("fields"), name)
-        return column.withField("text", text).withField("named", named)
-
-    return F.transform(F.try_element_at(by_table, "target_table"), filled)
+    return F.try_element_at(by_table, "target_table")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.errors import ConstraintViolation
-from loanlens.functions.parsing import has_form, parse_as
+from loanlens.functions.parsing import TEXT_FORMS, cast_as, has_form
 from loanlens.schema import NOW, TABLES, Field, Table
 
 TYPE_REASONS = ("malformed", "overflow", "too_long")
@@ -27,22 +27,20 @@ ROW_REASONS = (*TYPE_REASONS, *NULL_REASONS, *ENUM_REASONS, *RANGE_REASONS)
 
 def broken_rules(value: Column, field: Field, is_text: bool = True) -> dict[str, Column]:
     """By reason, the conditions under which a value does not suit a field. Nulls meet none."""
-    typed = _typed(value, field, is_text)
+    typed = cast_as(value, field)
+    well_formed = has_form(value, field.kind) if is_text and field.kind in TEXT_FORMS else F.lit(True)
     unreadable = value.isNotNull() & typed.isNull()
     rules = {}
-    if field.kind == "uuid":
-        rules["malformed"] = ~has_form(typed, "uuid")
-    elif field.kind in ("int", "decimal"):
-        well_formed = has_form(value, field.kind) if is_text else F.lit(True)
-        rules["malformed"], rules["overflow"] = ~well_formed, well_formed & unreadable
-    elif field.kind in ("date", "boolean"):
-        rules["malformed"] = unreadable
+    if field.kind in ("int", "decimal"):
+        rules = {"malformed": ~well_formed, "overflow": unreadable & well_formed}
+    elif field.kind in TEXT_FORMS:
+        rules = {"malformed": ~well_formed | unreadable}
     if field.length is not None:
         rules["too_long"] = F.length(typed) > field.length
     if field.choices:
         rules["bad_enum"] = ~typed.isin(*field.choices)
     if field.minimum is not None:
-        rules["negative"] = typed < field.minimum
+        rules["negative"] = (typed < field.minimum) & well_formed
     return rules
 
 
@@ -52,6 +50,12 @@ def first_reason(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
+def fault(column: str | Column, value: Column, reason: Column) -> Column:
+    """A struct of ``column_name``, ``raw_value`` and ``reason``."""
+    raw_value = value.cast("string").alias("raw_value")
+    return F.struct(F.lit(column).alias("column_name"), raw_value, reason.alias("reason"))
+
+
 def default_of(field: Field, now: Column | datetime) -> Column:
     """The typed value that a field takes when it is omitted; null if it has no default."""
     return F.lit(now if field.default == NOW else field.default).cast(field.data_type.simpleString())
@@ -66,12 +70,10 @@ def apply_defaults(df: DataFrame, table: Table, now: Column | datetime) -> DataF
 
 def conform(df: DataFrame, table: Table, now: Column | datetime) -> DataFrame:
     """Checked rows with exactly the table's columns, in its order and types, defaults filled."""
-    types = dict(df.dtypes)
+    given = df.columns
 
     def stored(field: Field) -> Column:
-        if field.name not in types:
-            return default_of(field, now)
-        return _typed(F.col(field.name), field, types[field.name] == "string")
+        return cast_as(F.col(field.name), field) if field.name in given else default_of(field, now)
 
     return df.select(*[stored(field).alias(field.name) for field in table.fields])
 
@@ -79,7 +81,7 @@ def conform(df: DataFrame, table: Table, now: Column | datetime) -> DataFrame:
 def check_rows(df: DataFrame, table: Table, reasons: Collection[str] = ROW_REASONS) -> DataFrame:
     """The values that break a rule of their column, in one scan and without a shuffle."""
     types = dict(df.dtypes)
-    conditions, faults = [F.lit(False)], [_fault(None, F.lit(None), {})]
+    conditions, faults = [F.lit(False)], [fault(table.key, F.lit(None), first_reason({}))]
     for field in table.fields:
         if field.name in types:
             value = F.col(field.name)
@@ -92,7 +94,7 @@ def check_rows(df: DataFrame, table: Table, reasons: Collection[str] = ROW_REASO
         rules = {reason: broken for reason, broken in rules.items() if reason in reasons}
         if rules:
             conditions.extend(rules.values())
-            faults.append(_fault(field.name, value, rules))
+            faults.append(fault(field.name, value, first_reason(rules)))
     row_id = F.col(table.key) if table.key in types else F.lit(None).cast("string")
     offenders = df.where(reduce(or_, conditions)).select(
         F.lit(table.name).alias("table_name"), row_id.alias("row_id"), F.inline(F.array(*faults))
@@ -160,18 +162,6 @@ def require_none(*violations: DataFrame) -> None:
         raise ConstraintViolation(f"nothing was written, because of {listed}")
 
 
-def _typed(value: Column, field: Field, is_text: bool) -> Column:
-    return parse_as(value, field) if is_text else value.try_cast(field.data_type.simpleString())
-
-
-def _fault(column: str | None, value: Column, rules: Mapping[str, Column]) -> Column:
-    return F.struct(
-        F.lit(column).cast("string").alias("column_name"),
-        value.cast("string").alias("raw_value"),
-        first_reason(rules).alias("reason"),
-    )
-
-
 def _offenders(rows: DataFrame, table: Table, column: str, reason: Column) -> DataFrame:
     return rows.select(
         F.lit(table.name).alias("table_name"),

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.integrity.changes import CHANGE_ORDER, UPDATE, given, names, parse_changes
-from loanlens.operators.ordered import ROWS_PER_CHUNK, max_of, min_of, range_chunks, scan, sum_of
+from loanlens.operators.ordered import (
+    HOT_ROWS,
+    has_hot_group,
+    max_of,
+    min_of,
+    range_chunks,
+    scan,
+    sum_of,
+)
 from loanlens.schema import LOAN_STATUSES
+from loanlens.sources.scratch import materialize
 
 
-def loan_status_history(
-    loans: DataFrame, feed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK
-) -> DataFrame:
+def loan_status_history(loans: DataFrame, feed: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """When each stored loan entered and left each status, starting from the stored one.
 
     Only updates that give a known status or null count, and one that repeats the current status is
-    skipped. A loan with more than ``rows_per_chunk`` updates is spread over several tasks.
+    skipped. A loan with more than ``hot_rows`` updates is spread over several tasks.
     """
     status = given("loan_status")
-    updates = (
+    updates = materialize(
         parse_changes(feed, ["loans"], [UPDATE])
         .where(names("loan_status") & (status.isNull() | status.isin(*LOAN_STATUSES)))
         .select(F.col("row_key").alias("loan_id"), status.alias("loan_status"), *CHANGE_ORDER)
@@ -28,7 +35,9 @@ def loan_status_history(
     )
     # The stored status has no time, so it sorts first.
     events = updates.unionByName(loans.select("loan_id", "loan_status"), allowMissingColumns=True)
-    events, chunk = range_chunks(events, ["loan_id"], CHANGE_ORDER, rows_per_chunk)
+    chunk = None
+    if has_hot_group(updates, ["loan_id"], hot_rows):
+        events, chunk = range_chunks(events, ["loan_id"], CHANGE_ORDER)
 
     previous = max_of(F.struct(*CHANGE_ORDER, "loan_status"))
     starts = scan(events, ["loan_id"], CHANGE_ORDER, chunk, before={"previous": previous}).where(

@@ -3,51 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.integrity.changes import CHANGE_ORDER, DELETE, INSERT, TARGET_ROW, given, is_kind
+from loanlens.integrity.changes import DELETE, INSERT, TARGET_ROW, given, is_kind, per_table
 from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import Fold, max_of, min_of, range_chunks, scan
+from loanlens.operators.ordered import Fold, has_hot_group, max_of, min_of, range_chunks, scan
+from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Table
 from loanlens.sources.scratch import materialize
 
-ROW = TARGET_ROW
-
-
-def moment(phase: Column) -> Column:
-    """A change's place in the feed: by batch, then ``phase`` within the batch, then time.
-
-    Stored rows have a null moment, which sorts before all others.
-    """
-    return F.struct("batch_at", "batch_id", phase.alias("phase"), *CHANGE_ORDER)
-
-
-def _depth(table: Table) -> int:
-    return 1 + _depth(TABLES[table.owner.parent]) if table.owner else 0
-
-
-def _generations() -> list[list[str]]:
-    """The tables by their distance from the top of a cascade."""
-    depths = {name: _depth(table) for name, table in TABLES.items()}
-    return [[n for n in depths if depths[n] == depth] for depth in sorted(set(depths.values()))]
-
-
-def _per_child_table(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col(ROW[0]) == name, value) for name, value in values.items()])
-
-
-def _union(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+_BEFORE_THE_FEED = -1
+_OWNERS = {name: table.owner for name, table in TABLES.items() if table.owner}
 
 
 class Lifetimes:
-    """Answers which rows exist at given moments, for any choice of batches to leave out.
+    """Answers which rows exist at given points of a feed, for any choice of batches to leave out.
 
-    ``changes`` carry their moment ``at``, and ``questions`` name a row and a moment likewise. The
-    stored tables are read once, for the ``tracked`` rows: those in question and their ancestors.
+    ``changes`` are numbered ``at`` in the order they run, and ``questions`` name a row and such a
+    number. The stored tables are read once, for the ``tracked`` rows: those in question and their
+    ancestors. If one row is mentioned over ``hot_rows`` times, its history is split between tasks.
     """
 
     def __init__(
@@ -55,86 +31,96 @@ class Lifetimes:
         tables: Mapping[str, DataFrame],
         changes: DataFrame,
         questions: DataFrame,
-        rows_per_chunk: int,
+        hot_rows: int,
     ) -> None:
-        owners = {name: table.owner for name, table in TABLES.items() if table.owner}
-        parent_table = _per_child_table({name: F.lit(key.parent) for name, key in owners.items()})
-        parent_key = _per_child_table({name: given(key.name) for name, key in owners.items()})
-        self._parent = [parent_table.alias(ROW[0]), F.col("parent_key").alias(ROW[1])]
+        self.tracked = _stored_with_ancestors(tables, questions.select(*TARGET_ROW))
         self._questions = questions
-        self.tracked = self._stored_rows_in_question(tables)
-
         # An event begins a row, ends it, or (with a null ``begins``) moves it to another parent.
         events = changes.select(
-            *ROW,
+            *TARGET_ROW,
             "batch_id",
             "at",
             F.when(is_kind(INSERT), True).when(is_kind(DELETE), False).alias("begins"),
-            F.when(~is_kind(DELETE), parent_key).alias("parent_key"),
+            F.when(~is_kind(DELETE), _named_owner()).alias("parent_key"),
         )
-        self._events = events.where(F.isnotnull("begins") | F.isnotnull("parent_key"))
-        self._stored = self.tracked.withColumn("begins", F.lit(True))
-
-        mentions = _union(questions.select(*ROW), self.tracked.select(*self._parent).dropna())
-        has_hot_row = not mentions.groupBy(*ROW).count().where(F.col("count") > rows_per_chunk).isEmpty()
-        self._rows_per_chunk = rows_per_chunk if has_hot_row else None
+        self._events = materialize(events.dropna(how="all", subset=["begins", "parent_key"]))
+        mentions = questions.select(*TARGET_ROW).union(self.tracked.select(*_parent()).dropna())
+        self._is_skewed = has_hot_group(mentions, TARGET_ROW, hot_rows)
 
     def marks(self, without_batches: DataFrame) -> DataFrame:
-        """The moments ``at`` which a row ``begins`` or ends, if those batches never ran.
+        """The points ``at`` which a row ``begins`` or ends, if those batches never ran.
 
         A row may be marked as ending when it has ended already, which changes nothing.
         """
-        events = _union(lookup(self._events, without_batches, ["batch_id"], "left_anti"), self._stored)
+        stored = self.tracked.withColumns({"at": F.lit(_BEFORE_THE_FEED), "begins": F.lit(True)})
         events = self._scan(
-            events,
+            stack(lookup(self._events, without_batches, ["batch_id"], "left_anti"), stored),
             before={"has_begun": max_of(F.col("begins"))},
             after={"moves_at": min_of(F.when(F.isnotnull("parent_key"), F.col("at")))},
         )
         # Deleting a row that never existed must not reach the orphans that point to it.
         events = materialize(events.where(F.col("begins") | F.col("has_begun")))
 
-        marks = [events.where(F.isnotnull("begins")).select(*ROW, "at", "begins")]
-        deletes = marks[0].where(~F.col("begins"))
-        ends = deletes
+        marks = events.where(F.isnotnull("begins")).select(*TARGET_ROW, "at", "begins")
+        parent_ends = deletes = marks.where(~F.col("begins"))
         for generation in _generations()[1:]:
-            links = events.where(F.col(ROW[0]).isin(generation) & F.isnotnull("parent_key"))
-            marks.append(self._cascade(links, ends))
-            ends = deletes.union(marks[-1])
-        return _union(*marks)
+            links = events.where(F.col("target_table").isin(generation) & F.isnotnull("parent_key"))
+            cascaded = self._cascade(links, parent_ends)
+            marks, parent_ends = marks.union(cascaded), deletes.union(cascaded)
+        return marks
 
     def answer(self, marks: DataFrame) -> DataFrame:
-        """The questions, with whether their row ``exists`` at their moment."""
-        last_mark = max_of(F.when(F.isnotnull("begins"), F.struct("at", "begins")))
-        timeline = self._scan(_union(self._questions, marks), before={"last": last_mark})
-        exists = F.col("last.begins").eqNullSafe(True).alias("exists")
-        return timeline.where(F.isnull("begins")).select(*self._questions.columns, exists)
+        """The questions, with whether their row ``exists`` just before their point."""
+        begins, at = F.col("begins"), F.col("at")
+        last = {"began": max_of(F.when(begins, at)), "ended": max_of(F.when(~begins, at))}
+        timeline = self._scan(stack(self._questions, marks), "begins", before=last)
+        exists = F.isnotnull("began") & (F.isnull("ended") | (F.col("began") > F.col("ended")))
+        return timeline.where(begins.isNull()).select(*self._questions.columns, exists.alias("exists"))
 
     def _cascade(self, links: DataFrame, parent_ends: DataFrame) -> DataFrame:
         """End each child at its parent's next end, unless it has moved to another by then."""
-        by_parent = links.select(*self._parent, "at", "moves_at", F.struct(*ROW).alias("child"))
+        by_parent = links.select(*_parent(), "at", "moves_at", F.struct(*TARGET_ROW).alias("child"))
         next_end = min_of(F.when(F.isnull("child"), F.col("at")))
-        timeline = self._scan(_union(by_parent, parent_ends), "child", after={"ends_at": next_end})
+        timeline = self._scan(stack(by_parent, parent_ends), "child", after={"ends_at": next_end})
         still_there = F.isnull("moves_at") | (F.col("ends_at") < F.col("moves_at"))
         reached = timeline.where(F.isnotnull("child") & F.isnotnull("ends_at") & still_there)
         return reached.select("child.*", F.col("ends_at").alias("at"), F.lit(False).alias("begins"))
 
     def _scan(self, rows: DataFrame, *tie_breakers: str, **folds: Mapping[str, Fold]) -> DataFrame:
         order, chunk = ["at", *tie_breakers], None
-        if self._rows_per_chunk:
-            rows, chunk = range_chunks(rows, ROW, order, self._rows_per_chunk)
-        return scan(rows, ROW, order, chunk, **folds)
+        if self._is_skewed:
+            rows, chunk = range_chunks(rows, TARGET_ROW, order)
+        return scan(rows, TARGET_ROW, order, chunk, **folds)
+
+
+def _generations() -> list[list[str]]:
+    """The tables by their distance from the top of a cascade."""
+    generations = [[name for name in TABLES if name not in _OWNERS]]
+    while children := [name for name, owner in _OWNERS.items() if owner.parent in generations[-1]]:
+        generations.append(children)
+    return generations
+
+
+def _named_owner() -> Column:
+    return per_table({name: given(owner.name) for name, owner in _OWNERS.items()})
+
+
+def _parent() -> list[Column]:
+    """The row that ``parent_key`` points to."""
+    table = per_table({name: F.lit(owner.parent) for name, owner in _OWNERS.items()})
+    return [table.alias("target_table"), F.col("parent_key").alias("row_key")]
+
 
-    def _stored_rows_in_question(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        found: list[DataFrame] = []
-        wanted = asked = self._questions.select(*ROW)
-        for generation in reversed(_generations()):
-            stored = _union(*[_keys(tables[name], TABLES[name]) for name in generation])
-            wanted = wanted.where(F.col(ROW[0]).isin(generation)).distinct()
-            found.append(materialize(stored.join(wanted, list(ROW), "left_semi")))
-            wanted = asked.union(found[-1].select(*self._parent))
-        return _union(*found)
+def _stored_with_ancestors(tables: Mapping[str, DataFrame], asked: DataFrame) -> DataFrame:
+    found, wanted = [], asked
+    for generation in reversed(_generations()):
+        stored = stack(*[_keys(tables[name], TABLES[name]) for name in generation])
+        wanted = wanted.where(F.col("target_table").isin(generation)).distinct()
+        found.append(materialize(stored.join(wanted, list(TARGET_ROW), "left_semi")))
+        wanted = asked.union(found[-1].select(*_parent()))
+    return stack(*found)
 
 
 def _keys(rows: DataFrame, table: Table) -> DataFrame:
     parent_key = F.col(table.owner.name) if table.owner else F.lit(None).cast("string")
-    return rows.select(F.lit(table.name), table.key, parent_key).toDF(*ROW, "parent_key")
+    return rows.select(F.lit(table.name), table.key, parent_key).toDF(*TARGET_ROW, "parent_key")

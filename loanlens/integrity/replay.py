@@ -17,17 +17,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.integrity import changes, merging
-from loanlens.integrity.changes import DELETE, FEED_COLUMNS, INSERT, UPDATE, given, is_kind, names
-from loanlens.integrity.lifetimes import ROW, Lifetimes, moment
+from loanlens.integrity.changes import (
+    CHANGE_ORDER,
+    DELETE,
+    FEED_COLUMNS,
+    INSERT,
+    TARGET_ROW,
+    UPDATE,
+    given,
+    is_kind,
+    names,
+)
+from loanlens.integrity.lifetimes import Lifetimes
 from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import ROWS_PER_CHUNK
-from loanlens.schema import TABLES, Table, dependants
+from loanlens.operators.ordered import HOT_ROWS
+from loanlens.schema import TABLES, Field, Table, dependants
 from loanlens.sources.scratch import materialize
 
 
@@ -42,37 +51,33 @@ class Replay:
     log: DataFrame
 
 
-def replay(
-    tables: Mapping[str, DataFrame], feed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK
-) -> Replay:
+def replay(tables: Mapping[str, DataFrame], feed: DataFrame, hot_rows: int = HOT_ROWS) -> Replay:
     """Apply a feed to the nine tables as the module describes."""
     ordered = _ordered_changes(feed)
-    candidates = _without_batches(ordered, _refused_batches(ordered))
+    candidates = _sound_batches(ordered)
     questions = materialize(_questions(candidates))
-    lifetimes = Lifetimes(tables, candidates, questions, rows_per_chunk)
+    lifetimes = Lifetimes(tables, candidates, questions, hot_rows)
 
     refused = ordered.select("batch_id").limit(0)
     while True:
-        marks = lifetimes.marks(refused)
+        marks = lifetimes.marks(without_batches=refused)
         verdicts = materialize(_verdicts(lifetimes.answer(marks)))
         assumed, refused = refused, _refused_batches(verdicts)
         if assumed.union(refused).groupBy("batch_id").count().where("count = 1").isEmpty():
             break
 
     log = materialize(_log(ordered, verdicts))
-    ends = marks.where(~F.col("begins")).groupBy(*ROW).agg(F.max("at").alias("ended_at"))
+    ends = marks.where(~F.col("begins")).groupBy(*TARGET_ROW).agg(F.max("at").alias("ended_at"))
     rewritten = _rewrite(tables, log, materialize(ends), lifetimes.tracked)
     return Replay(rewritten, log.select(*FEED_COLUMNS, "outcome", "reasons"))
 
 
 def _ordered_changes(feed: DataFrame) -> DataFrame:
-    """The distinct changes with the moment ``at`` which each runs and its own ``reasons``."""
-    key_of_table = F.coalesce(
-        *[F.when(F.col("target_table") == name, table.key) for name, table in TABLES.items()]
-    )
+    """The distinct changes with their own ``reasons``, numbered ``at`` in the order they run."""
+    key_column = changes.per_table({name: F.lit(table.key) for name, table in TABLES.items()})
     # The key of an update only selects a row, so a bad one selects none.
     found = F.filter(
-        changes.faults(TABLES), lambda fault: is_kind(INSERT) | (fault["column_name"] != key_of_table)
+        changes.faults(TABLES), lambda fault: is_kind(INSERT) | (fault["column_name"] != key_column)
     )
     reasons = (
         F.when(~F.col("target_table").isin(*TABLES), F.lit(["target_table: unknown"]))
@@ -80,76 +85,84 @@ def _ordered_changes(feed: DataFrame) -> DataFrame:
         .when(is_kind(INSERT) | is_kind(UPDATE), changes.refusal_reasons(found))
         .otherwise(F.lit(["change_kind: unknown"]))
     )
-    judged = changes.with_fields(feed).withColumn("reasons", reasons).dropDuplicates(["change_id"])
     starts = feed.groupBy("batch_id").agg(F.min("changed_at").alias("batch_at"))
-    at = moment(F.when(is_kind(DELETE), 2).otherwise(1))
-    return materialize(lookup(judged, starts, ["batch_id"]).withColumn("at", at))
+    numbered = (
+        lookup(feed.distinct(), starts, ["batch_id"])
+        .orderBy("batch_at", "batch_id", is_kind(DELETE), *CHANGE_ORDER)
+        .withColumn("at", F.monotonically_increasing_id())
+    )
+    return materialize(changes.with_fields(numbered).withColumn("reasons", reasons))
 
 
-def _questions(candidates: DataFrame) -> DataFrame:
-    """The rows whose existence decides a change: its own, and each parent it names ``via``."""
+def _sound_batches(ordered: DataFrame) -> DataFrame:
+    """The changes of the batches that break no rule on their own, with where each batch ``starts``."""
+    batches = ordered.groupBy("batch_id").agg(
+        F.min("at").alias("starts"), F.max(F.size("reasons")).alias("n_reasons")
+    )
+    return lookup(ordered, batches.where("n_reasons = 0"), ["batch_id"])
 
-    def about(table: Column, key: Column, via: str | None) -> Column:
-        return F.struct(table.alias(ROW[0]), key.alias(ROW[1]), F.lit(via).cast("string").alias("via"))
 
+def _questions(candidates: DataFrame) -> DataFrame:
+    """The rows whose existence decides a change: its own, and each parent that it names ``via``.
+
+    They are asked ``at`` the start of the batch. What the batch has inserted itself by then does
+    not depend on any verdict, and is noted as ``made_in_batch``.
+    """
+    own_row = F.struct(*TARGET_ROW, F.lit(None).cast("string").alias("via"))
     parents = [
-        F.when(
-            (F.col("target_table") == table.name) & ~is_kind(DELETE) & given(field.name).isNotNull(),
-            about(F.lit(field.parent), given(field.name), field.name),
-        )
+        changes.per_table({table.name: _named_parent(field)})
         for table in TABLES.values()
         for field in table.foreign_keys
     ]
-    rows = F.array_compact(F.array(about(F.col(ROW[0]), F.col(ROW[1]), None), *parents))
-    asked = candidates.select(
-        "change_id", "batch_id", "change_kind", "at", moment(F.lit(0)).alias("start"), F.inline(rows)
+    rows = F.inline(F.array_compact(F.array(own_row, *parents)))
+    asked = candidates.select("change_id", "batch_id", "change_kind", "at", "starts", rows)
+    inserted = candidates.where(is_kind(INSERT)).groupBy("batch_id", *TARGET_ROW)
+    inserted = inserted.agg(F.min("at").alias("inserted_at"))
+    made_in_batch = (F.col("inserted_at") < F.col("at")).eqNullSafe(True)
+    return (
+        lookup(asked, inserted, ["batch_id", *TARGET_ROW], "left")
+        .withColumns({"made_in_batch": made_in_batch, "at": F.col("starts")})
+        .drop("starts", "inserted_at")
     )
-    own_inserts = candidates.where(is_kind(INSERT)).groupBy("batch_id", *ROW)
-    own_inserts = own_inserts.agg(F.min("at").alias("inserted_at"))
-    return lookup(asked, own_inserts, ["batch_id", *ROW], "left").select(
-        "change_id",
-        "batch_id",
-        "change_kind",
-        "via",
-        *ROW,
-        F.col("start").alias("at"),
-        (F.col("inserted_at") < F.col("at")).eqNullSafe(True).alias("made_in_batch"),
+
+
+def _named_parent(field: Field) -> Column:
+    parent = F.struct(
+        F.lit(field.parent).alias("target_table"),
+        given(field.name).alias("row_key"),
+        F.lit(field.name).alias("via"),
     )
+    return F.when(~is_kind(DELETE) & given(field.name).isNotNull(), parent)
 
 
 def _verdicts(answers: DataFrame) -> DataFrame:
-    """Per change: whether its row is ``found`` when it runs, and the ``reasons`` to refuse it."""
+    """The changes that do not simply apply: with ``reasons`` to refuse them, or without effect."""
     exists, is_own_row = F.col("exists") | F.col("made_in_batch"), F.isnull("via")
-    orphan = F.when(~exists, F.concat("via", F.lit(": orphan")))
-    checked = answers.groupBy("change_id", "batch_id", "change_kind").agg(
-        F.bool_or(is_own_row & exists).alias("found"),
-        F.array_distinct(F.array_compact(F.array(F.min(orphan), F.max(orphan)))).alias("orphans"),
-    )
-    reasons = (
-        F.when(is_kind(INSERT) & F.col("found"), F.array_prepend("orphans", "row_key: stored"))
-        .when(is_kind(INSERT) | F.col("found"), F.col("orphans"))
-        .otherwise(F.array())
+    must_be_absent = is_own_row & is_kind(INSERT)
+    reason = F.when(is_own_row, "row_key: stored").otherwise(F.concat("via", F.lit(": orphan")))
+    # A change asks about its row and at most two parents, which bounds the list.
+    surprises = (
+        answers.where(exists == must_be_absent)
+        .groupBy("change_id", "batch_id")
+        .agg(F.collect_list(reason).alias("reasons"), F.bool_or(is_own_row & ~exists).alias("moot"))
     )
-    return checked.select("change_id", "batch_id", "found", reasons.alias("reasons"))
+    reasons = F.when(F.col("moot"), F.array()).otherwise(F.sort_array("reasons"))
+    return surprises.select("change_id", "batch_id", reasons.alias("reasons"))
 
 
 def _refused_batches(judged: DataFrame) -> DataFrame:
     return judged.where(F.size("reasons") > 0).select("batch_id").distinct()
 
 
-def _without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    return lookup(rows, batches, ["batch_id"], "left_anti")
-
-
 def _log(ordered: DataFrame, verdicts: DataFrame) -> DataFrame:
-    decided = verdicts.select("change_id", "found", F.col("reasons").alias("conflicts"))
-    judged = ordered.join(decided, "change_id", "left")
+    conflicts = verdicts.select("change_id", F.col("reasons").alias("conflicts"))
+    judged = ordered.join(conflicts, "change_id", "left")
     judged = judged.withColumn("reasons", F.coalesce("conflicts", "reasons"))
     refused = _refused_batches(ordered).union(_refused_batches(verdicts))
     outcome = (
         F.when(F.size("reasons") > 0, "refused")
         .when(F.col("batch_refused"), "rolled_back")
-        .when(is_kind(INSERT) | F.col("found"), "applied")
+        .when(F.isnull("conflicts"), "applied")
         .otherwise("no_effect")
     )
     flagged = lookup(judged, refused.withColumn("batch_refused", F.lit(True)), ["batch_id"], "left")
@@ -161,7 +174,7 @@ def _rewrite(
 ) -> dict[str, DataFrame]:
     """The stored rows that never ended, merged with what was written since a row last ended."""
     written = log.where((F.col("outcome") == "applied") & ~is_kind(DELETE))
-    lasting = written.join(ends, list(ROW), "left")
+    lasting = written.join(ends, list(TARGET_ROW), "left")
     lasting = lasting.where(F.isnull("ended_at") | (F.col("at") > F.col("ended_at")))
 
     ended: dict[str, DataFrame] = {}

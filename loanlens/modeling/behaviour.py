@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from loanlens.modeling.encoding import TARGET
 from loanlens.modeling.forest import ForestSettings, train_forest
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import as_of_join
+from loanlens.operators.projection import stack
 from loanlens.operators.sampling import class_sizes
 from loanlens.portfolio.exposure import REPORT_ORDER
 from loanlens.sources.scratch import materialize
@@ -144,7 +144,7 @@ def _conduct(snapshots: DataFrame, payments: DataFrame, delinquencies: DataFrame
         delinquencies.select("loan_id", "days_past_due", _known_on("as_of_date").alias("day")),
     ]
     days = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+        stack(*events)
         .groupBy("loan_id", "day")
         .agg(
             F.max("snapshot_date").alias("snapshot_date"),

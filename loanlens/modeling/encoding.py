@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
-from loanlens.functions.columns import names_where, row_weight
+from loanlens.functions.columns import n_true, row_weight
 from loanlens.functions.credit import age_from_birth_date, encode_gender, flag_to_int
 from loanlens.portfolio.facts import labelled
 from loanlens.sources.files import Files
@@ -132,12 +132,12 @@ def encode_requests(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``n_unseen`` counts the categorical inputs whose value did not occur in training.
     """
     digits = F.array_join(F.array(*[feature(name) for name in vocabulary.indicators()]), "")
-    unseen = {name: ~F.col(name).isin(list(levels)) for name, levels in vocabulary.levels.items()}
+    unseen = [~F.col(name).isin(list(levels)) for name, levels in vocabulary.levels.items()]
     return requests.select(
         "request_id",
         *[feature(name).alias(name) for name in NUMERIC_FEATURES],
         digits.alias("indicators"),
-        F.size(names_where(unseen)).alias("n_unseen"),
+        n_true(unseen).alias("n_unseen"),
     )
 
 

@@ -1,7 +1,8 @@
 """How good a binary classifier is, optionally per group such as a model run.
 
-Scored rows have ``actual`` (0 or 1) and, as needed, ``predicted`` (0 or 1) and ``probability``.
-Each measure counts first, so later steps see one row per cell or per distinct probability.
+Scored rows have ``actual`` (0 or 1) and, as needed, ``predicted`` (0 or 1) and ``probability``. If
+they have a column ``n``, each stands for that many predictions. Each measure counts first, so later
+steps see one row per cell or per distinct probability.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import sum_or_zero
 from loanlens.operators.ordered import scan, sum_of
 
 _CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -20,9 +22,14 @@ _PROBABILITY_CHUNKS = 10_000
 
 def decision_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp``, with default as the positive class, and ``accuracy``."""
-    actual, predicted = F.col("actual"), F.col("predicted")
-    cells = [F.count_if((actual == a) & (predicted == p)).alias(n) for n, (a, p) in _CELLS.items()]
-    return scored.groupBy(*by).agg(*cells, F.avg((actual == predicted).cast("int")).alias("accuracy"))
+    n = _multiplicity(scored)
+    cell = {
+        name: sum_or_zero(F.when((F.col("actual") == actual) & (F.col("predicted") == predicted), n))
+        for name, (actual, predicted) in _CELLS.items()
+    }
+    counts = [count.alias(name) for name, count in cell.items()]
+    share_correct = F.try_divide(cell["tn"] + cell["tp"], F.sum(n))
+    return scored.groupBy(*by).agg(*counts, share_correct.alias("accuracy"))
 
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,8 +69,9 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def outcomes_by_probability(scored: DataFrame, by: Sequence[str] = (), *also: Column) -> DataFrame:
     """``n_predictions`` and ``n_defaults`` per distinct probability, and ``also`` any aggregates."""
+    n = _multiplicity(scored)
     return scored.groupBy(*by, "probability").agg(
-        F.count("*").alias("n_predictions"), F.sum("actual").alias("n_defaults"), *also
+        F.sum(n).alias("n_predictions"), F.sum(n * F.col("actual")).alias("n_defaults"), *also
     )
 
 
@@ -90,6 +98,10 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _multiplicity(scored: DataFrame) -> Column:
+    return F.col("n") if "n" in scored.columns else F.lit(1)
+
+
 def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
     return [
         _ratio(hits, hits + false_alarms),

@@ -28,23 +28,37 @@ CUTOFFS = tuple(Decimal(percent).scaleb(-2) for percent in range(5, 100, 5))
 DRIFT_BIN_WIDTHS = {"principal_amount": 1_000, "term_months": 12, "age": 10}
 
 
-def with_outcomes(predictions: DataFrame, delinquencies: DataFrame, how: str = "inner") -> DataFrame:
-    """Predictions with their loan's outcome as ``actual`` and their decision as ``predicted``."""
-    outcomes = loan_outcomes(delinquencies).withColumnRenamed("outcome", "actual")
-    judged = lookup(predictions, outcomes, ["loan_id"], how)
-    return judged.withColumn("predicted", flag_to_int(F.col("predicted_label")))
+def judged_scores(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """The number ``n`` of predictions per loan, run and probability, with the ``actual`` outcome.
+
+    Loans without an outcome are left out. Counting first keeps a much-scored loan out of the join.
+    """
+    counted = _count_per_loan(predictions, "probability")
+    return counted.join(loan_outcomes(delinquencies).toDF("loan_id", "actual"), "loan_id")
+
+
+def judged_decisions(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """Like ``judged_scores``, by the class ``predicted`` wherever a decision was logged."""
+    return _count_decisions(predictions).join(
+        loan_outcomes(delinquencies).toDF("loan_id", "actual"), "loan_id"
+    )
 
 
-def decisions(predictions: DataFrame) -> DataFrame:
-    """The predictions for which a decision was logged."""
-    return predictions.where(F.isnotnull("predicted_label"))
+def _count_per_loan(predictions: DataFrame, *by: str | Column) -> DataFrame:
+    return predictions.groupBy("loan_id", "run_id", *by).agg(F.count("*").alias("n"))
+
+
+def _count_decisions(predictions: DataFrame, *by: str) -> DataFrame:
+    label = F.col("predicted_label")
+    decided = predictions.where(label.isNotNull())
+    return _count_per_loan(decided, flag_to_int(label).alias("predicted"), *by)
 
 
 def threshold_sweep(
     judged: DataFrame, loans: DataFrame, cutoffs: Sequence[Decimal] = CUTOFFS
 ) -> DataFrame:
     """Per run and cutoff: what alerting above it would catch, and the principal it would approve."""
-    defaulted, principal = F.col("actual") == 1, F.col("principal_amount")
+    defaulted, principal = F.col("actual") == 1, F.col("principal_amount") * F.col("n")
     scores = outcomes_by_probability(
         judged.join(loans.select("loan_id", "principal_amount"), "loan_id"),
         ["run_id"],
@@ -202,17 +216,22 @@ def decision_rates_by_group(
     age = age_from_birth_date(F.col("birth_date"), F.col("snapshot_date"))
     age_group = F.when(age < 30, "under_30").when(age < 50, "30_to_49").when(age >= 50, "50_plus")
     groups = F.create_map(F.lit("gender"), "gender", F.lit("age"), age_group)
-    alert = F.col("alert")
+    n, predicted = F.col("n"), F.col("predicted")
+
+    def error_rate(outcome: int) -> Column:
+        among = F.when(F.col("outcome") == outcome, n)
+        return F.sum(among * F.abs(predicted - outcome)) / F.sum(among)
+
     return (
-        lookup(decisions(predictions), known, ["loan_id"])
-        .withColumn("alert", flag_to_int(F.col("predicted_label")))
-        .select("run_id", "alert", "outcome", F.explode(groups).alias("attribute", "group_value"))
+        _count_decisions(predictions, "snapshot_date")
+        .join(known, "loan_id")
+        .select("*", F.explode(groups).alias("attribute", "group_value"))
         .groupBy("run_id", "attribute", "group_value")
         .agg(
-            F.count("*").alias("n_predictions"),
-            F.avg(alert).alias("alert_rate"),
-            F.avg(F.when(F.col("outcome") == 0, alert)).alias("false_positive_rate"),
-            F.avg(F.when(F.col("outcome") == 1, 1 - alert)).alias("false_negative_rate"),
+            F.sum(n).alias("n_predictions"),
+            (F.sum(n * predicted) / F.sum(n)).alias("alert_rate"),
+            error_rate(0).alias("false_positive_rate"),
+            error_rate(1).alias("false_negative_rate"),
         )
     )
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import names_where, once
+from loanlens.functions.columns import n_true, once
 from loanlens.functions.credit import percentage, verdict
 from loanlens.functions.documents import as_number, read_object
 from loanlens.operators.ordered import latest
@@ -35,7 +35,7 @@ def stored_features(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     documents = snapshot.withColumn("document", once(read_object(F.col("feature_json"), columns)))
     numbers = {name: as_number(F.col("document")[name]) for name in columns}
-    n_filled = F.size(names_where({name: number.isNull() for name, number in numbers.items()}))
+    n_filled = n_true(number.isNull() for number in numbers.values())
     parsed = documents.select(
         "feature_id",
         "loan_id",

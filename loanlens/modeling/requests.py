@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import names_where, once
+from loanlens.functions.columns import joined_names, n_true, once
 from loanlens.functions.documents import as_number, as_string, read_object
 from loanlens.schema import GENDERS
 
@@ -34,22 +34,20 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
     invalid requests, where someone may need to read it, so that the others are cheap to shuffle.
     """
     message = F.col("message")
-    inputs = {
-        "principal_amount": as_number(message["principal_amount"], allow_quoted=True),
-        "term_months": _whole_number(message["term_months"]),
-        "age": _whole_number(message["age"]),
-        **{name: as_string(message[name]) for name in ("gender", "job", "product_type")},
-    }
-    failing = F.array_join(names_where({name: F.isnull(name) for name in INPUTS}), ",")
-    return (
+    inputs = {name: as_number(message[name], allow_quoted=True) for name in FORM_RANGES}
+    inputs |= {name: as_string(message[name]) for name in FORM_CHOICES}
+    failing = joined_names({name: F.isnull(name) for name in INPUTS})
+    validated = (
         deliveries.withColumn("message", once(read_object(F.col("body"), INPUTS)))
         .withColumns(inputs)
+        .withColumns({name: _whole(F.col(name)) for name in ("term_months", "age")})
         .withColumn("errors", F.when(message.isNull(), "body").otherwise(failing))
         .withColumn("is_valid", F.col("errors") == "")
         .withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
         .drop("message")
-        .dropDuplicates(["request_id"])
     )
+    # Copies are identical. Hashing whole rows spares a batch the sort; ids keep a stream's state small.
+    return validated.dropDuplicates(["request_id"]) if validated.isStreaming else validated.distinct()
 
 
 def valid_requests(deliveries: DataFrame) -> DataFrame:
@@ -63,15 +61,10 @@ def check_request_domain(
     choices: Mapping[str, Sequence[str]] = FORM_CHOICES,
 ) -> DataFrame:
     """Add the inputs outside the form's limits as ``warnings``, and their number ``n_warnings``."""
-    outside = names_where(
-        {
-            **{name: ~F.col(name).between(*ends) for name, ends in ranges.items()},
-            **{name: ~F.col(name).isin(*allowed) for name, allowed in choices.items()},
-        }
-    )
-    return requests.withColumns({"warnings": F.array_join(outside, ","), "n_warnings": F.size(outside)})
+    outside = {name: ~F.col(name).between(*ends) for name, ends in ranges.items()}
+    outside |= {name: ~F.col(name).isin(*allowed) for name, allowed in choices.items()}
+    return requests.withColumns({"warnings": joined_names(outside), "n_warnings": n_true(outside.values())})
 
 
-def _whole_number(member: Column) -> Column:
-    number = as_number(member, allow_quoted=True)
+def _whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))

@@ -9,7 +9,7 @@ from math import pi, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import lookup, sized
 
 # Further away than this many bandwidths, the kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -74,7 +74,7 @@ def _density(
 ) -> DataFrame:
     value, n, bandwidth = F.col("value"), F.col("n"), F.col("bandwidth")
     values = counts.withColumn("value", value.cast("double"))
-    grids = _grids(values, by, cut)
+    grids = sized(_grids(values, by, cut), by)
     values = lookup(values, grids, by)
     if approximate:
         cell = F.floor((value - F.col("start")) / bandwidth * _CELLS_PER_BANDWIDTH)
@@ -108,7 +108,7 @@ def _grids(values: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
     means = values.groupBy(*by).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
     # Squares around the mean stay accurate when the values are large and close together.
     spreads = (
-        lookup(values, means, by)
+        lookup(values, sized(means, by), by)
         .groupBy(*by)
         .agg(
             F.sum(n).alias("n_all"),

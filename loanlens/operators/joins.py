@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.sources.scratch import materialize
+
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 1_024
 
@@ -28,6 +30,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def sized(stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare one row per group for a ``lookup`` that should not shuffle rows by their few groups.
+
+    A flag has three values, so statistics by flags are broadcast outright. Any others are written
+    out first, and Spark broadcasts them if their measured size allows.
+    """
+    if not by:
+        return stats
+    types = dict(stats.dtypes)
+    return F.broadcast(stats) if all(types[name] == "boolean" for name in by) else materialize(stats)
+
+
 def hot_key_slices(
     left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = 2_000
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from loanlens.operators.joins import lookup
 from loanlens.sources.scratch import materialize
 
-ROWS_PER_CHUNK = 2_000_000
+# One task sorts a smaller group faster than it could be split.
+HOT_ROWS = 100_000
 
 
 def latest(df: DataFrame, by: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
@@ -120,22 +120,25 @@ def magnitude_chunk(amount: Column) -> Column:
     return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 1_000)
 
 
-def range_chunks(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], rows_per_chunk: int = ROWS_PER_CHUNK
-) -> tuple[DataFrame, Column | None]:
-    """Prepare rows with any kind of order for ``scan``: the rows to use, and their chunk.
+def has_hot_group(df: DataFrame, by: Sequence[str], hot_rows: int = HOT_ROWS) -> bool:
+    """Whether a group has over ``hot_rows`` rows and over twice a shuffle partition's fair share."""
+    n_rows, largest = df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    return bool(n_rows) and largest > max(hot_rows, 2 * n_rows / _shuffle_partitions(df))
 
-    The largest group is measured. Only if it is too large for one task are the rows cut into
-    ranges of even size.
+
+def range_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Cut rows with any kind of order into even ranges: the rows to ``scan``, and their chunk.
+
+    The ranges come from a sample, so the rows are written out to keep them the same for all readers.
     """
-    rows = materialize(df)
-    n_rows, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_rows or largest <= rows_per_chunk:
-        return rows, None
-    ranged = rows.repartitionByRange(ceil(n_rows / rows_per_chunk), *by, *order)
+    ranged = materialize(df).repartitionByRange(_shuffle_partitions(df), *by, *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _before(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

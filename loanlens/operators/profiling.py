@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import sum_or_zero
 from loanlens.functions.parsing import has_form
 from loanlens.operators.projection import by_exact_name
 
@@ -25,18 +26,23 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """One row per column: its position and type, and how many of the rows have a value."""
+def profile(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per column: its position and type, and how many of the rows have a value.
+
+    ``weight`` names a column that tells how many rows each one stands for.
+    """
     safe, column = by_exact_name(df)
+    n = column[weight] if weight else F.lit(1)
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(column[name]).alias("n_non_null"),
+            sum_or_zero(n).alias("n_rows"),
+            sum_or_zero(F.when(column[name].isNotNull(), n)).alias("n_non_null"),
         )
         for position, (name, data_type) in enumerate(df.dtypes)
+        if name != weight
     ]
     return safe.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 

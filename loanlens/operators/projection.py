@@ -1,8 +1,9 @@
-"""Selecting columns whose names come from data, and so may hold dots or differ only in case."""
+"""Lining up columns by name. Names that come from data may hold dots or differ only in case."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def by_exact_name(df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     return df.toDF(*safe), {name: F.col(alias) for name, alias in zip(df.columns, safe)}
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 def trim_headers(df: DataFrame) -> DataFrame:
     """Strip white space from around the column names; values are untouched."""
     return df.toDF(*[name.strip() for name in df.columns])

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
-from loanlens.functions.columns import row_weight, sum_or_zero
-from loanlens.operators.joins import lookup
+from loanlens.functions.columns import n_true, row_weight, sum_or_zero
+from loanlens.operators.joins import lookup, sized
 from loanlens.operators.ordered import magnitude_chunk, scan, sum_of
 from loanlens.sources.scratch import materialize
 
@@ -97,7 +97,7 @@ def band_edges(counts: DataFrame, n_bands: int = 4) -> Edges:
 
 def band_of(value: Column, edges: Edges) -> Column:
     """A value's band from 0. A value on an edge belongs to the band below it."""
-    return sum(((value > edge).cast("int") for edge in edges[1:-1]), F.lit(0))
+    return n_true(value > edge for edge in edges[1:-1])
 
 
 def quantile_bands(
@@ -114,7 +114,7 @@ def quantile_bands(
 
 def box_stats(counts: DataFrame, by: Sequence[str], rule: PositionRule = linear) -> DataFrame:
     """Per group of ``value_counts``: size ``n``, quartiles, whiskers and number of outliers."""
-    return _box(counts, quantiles(counts, by, QUARTILES, rule), by)
+    return _box(counts, sized(quantiles(counts, by, QUARTILES, rule), by), by)
 
 
 def box_stats_hazen(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -138,7 +138,7 @@ def box_outliers(
         quartiles = quantiles(value_counts(df, column, by), by, QUARTILES)
     low, high = _fences()
     below, above = F.col(column) < low, F.col(column) > high
-    fenced = lookup(df, quartiles.select(*by, "q1", "q3"), by)
+    fenced = lookup(df, sized(quartiles.select(*by, "q1", "q3"), by), by)
     return fenced.where(below | above).select(
         *df.columns,
         F.when(below, "low").otherwise("high").alias("side"),

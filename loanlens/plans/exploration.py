@@ -53,7 +53,8 @@ FACTS_PROFILE_SQL = f"""
 
 def facts_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of facts, and each column's type and completeness."""
-    return profiling.profile(read_facts(spark, data_dir).select(*FACT_COLUMNS))
+    facts = read_counted_facts(spark, data_dir).select(*FACT_COLUMNS, "n_facts")
+    return profiling.profile(facts, weight="n_facts")
 
 
 FACTS_PREVIEW_SQL = f"""

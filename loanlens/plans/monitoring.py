@@ -18,8 +18,12 @@ _RUN = ["run_id"]
 _JUDGED_SQL = f"FROM predictions JOIN ({LOAN_OUTCOMES_SQL}) USING (loan_id)"
 
 
+def _log(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return read_export(spark, data_dir, "predictions", "delinquencies")
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.with_outcomes(**read_export(spark, data_dir, "predictions", "delinquencies"))
+    return monitoring.judged_scores(**_log(spark, data_dir))
 
 
 CONFUSION_MATRIX_SQL = f"""
@@ -35,7 +39,7 @@ CONFUSION_MATRIX_SQL = f"""
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's right and wrong decisions, against what the loans did."""
-    return metrics.confusion_matrix(monitoring.decisions(_judged(spark, data_dir)), _RUN)
+    return metrics.confusion_matrix(monitoring.judged_decisions(**_log(spark, data_dir)), _RUN)
 
 
 CLASSIFICATION_REPORT_SQL = f"""
@@ -62,7 +66,7 @@ CLASSIFICATION_REPORT_SQL = f"""
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1, support and accuracy of each run's logged decisions."""
-    return metrics.classification_report(monitoring.decisions(_judged(spark, data_dir)), _RUN)
+    return metrics.classification_report(monitoring.judged_decisions(**_log(spark, data_dir)), _RUN)
 
 
 RUN_RANKING_QUALITY_SQL = f"""
@@ -236,8 +240,7 @@ DECISION_RATES_BY_GROUP_SQL = f"""
 def decision_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's alert and error rates by gender and by age, both of which models take in."""
     loans = loans_with_customers(**read_export(spark, data_dir, "loans", "accounts", "customers"))
-    logged = read_export(spark, data_dir, "predictions", "delinquencies")
-    return monitoring.decision_rates_by_group(**logged, loans_with_customers=loans)
+    return monitoring.decision_rates_by_group(**_log(spark, data_dir), loans_with_customers=loans)
 
 
 EXPLANATION_SUMMARY_SQL = """

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import InputError
-from loanlens.jobs.ingest import load_outputs, screen
+from loanlens.integrity.applications import screen
+from loanlens.jobs.ingest import load_outputs
 from loanlens.sources.applications import STANDARD_HEADER, stream_applications
 from loanlens.sources.csv_files import SOURCE_FILE, files_by_header
 from loanlens.sources.scratch import materialize
