@@ -12,9 +12,10 @@ def surrogate_key(table: str, *source_key: Column) -> Column:
     """A name-based UUID for the row of ``table`` that comes from the given source key.
 
     A retried task or a repeated load derives the same id again, and a child row can name its
-    parent without a join. Random ids could do neither.
+    parent without a join. Random ids could do neither. A source key with a null has no id.
     """
-    digest = F.md5(F.concat_ws("|", F.lit(table), *[part.cast("string") for part in source_key]))
+    parts = [F.concat(F.lit("|"), part.cast("string")) for part in source_key]
+    digest = F.md5(F.concat(F.lit(table), *parts))
     # From right to left: the hyphens, with the variant and version digits of RFC 9562.
     for text, position, replaced in (("-", 21, 0), ("-8", 17, 1), ("-3", 13, 1), ("-", 9, 0)):
         digest = F.overlay(digest, F.lit(text), position, replaced)

@@ -1,8 +1,8 @@
 """Strict reading of JSON documents with ``from_json``.
 
-On its own, ``from_json`` ignores whatever follows the first value and reads ``2`` and ``"2"`` as
-the same text. Requests and payloads are validated on exactly those points, so the expressions
-here close both gaps. Where an object repeats a field, the last one counts.
+On its own, ``from_json`` skips over some damage, ignores whatever follows the first value, and
+reads ``2`` and ``"2"`` as the same text. Requests and payloads are validated on exactly those
+points, so the expressions here close the gaps. Where an object repeats a field, the last one counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import padded
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DAMAGE = "damage"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Put at the start of every JSON string before parsing, so that a value's first character
@@ -32,7 +37,7 @@ def read_object(text: Column, names: Sequence[str]) -> Column:
     tagged = F.when(
         text.contains('\\"'), F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
     ).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')))
-    members = _whole_document(tagged, _text_struct([*_tagged(names), _SEAL]))
+    members = _whole_document(tagged, _text_struct([*_tagged(names), _SEAL]), _seal_of(text))
     return members.cast(_text_struct([*names, f"_{_SEAL}"]))
 
 
@@ -76,7 +81,7 @@ def read_text_map(text: Column) -> Column:
             .otherwise(members)
         )
 
-    return _let(_whole_document(text, "map<string, string>"), tidied)
+    return _let(_whole_document(text, "map<string, string>", _seal_of(text)), tidied)
 
 
 def to_document(*members: Column | str) -> Column:
@@ -84,18 +89,26 @@ def to_document(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _whole_document(text: Column, object_type: str) -> Column:
-    """Parse an object that must span the whole text.
+def _whole_document(text: Column, object_type: str, seal: Column) -> Column:
+    """Parse an object that must be well-formed and span the whole text.
 
-    The text is parsed as the first element of a list whose second element holds the text's own
-    hash. That one is only reached if nothing else follows the object, and cannot be forged.
+    The text is parsed in a list between two objects that hold ``seal``, a hash of the document. It
+    lies exactly between them only if it is one value, and no document can contain its own hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    return _let(
-        F.from_json(listed, f"array<{object_type}>", _STRICT),
-        lambda items: F.when(F.get(items, 1)[_SEAL] == seal, F.get(items, 0)),
-    )
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":'), seal, F.lit("}"))
+    listed = F.concat(F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+
+    def between_seals(parsed: Column) -> Column:
+        opening, found, closing = (F.get(parsed["items"], place) for place in range(3))
+        intact = parsed[_DAMAGE].isNull() & (opening[_SEAL] == seal) & (closing[_SEAL] == seal)
+        return F.when(intact, found)
+
+    schema = f"items array<{object_type}>, {_DAMAGE} string"
+    return _let(F.from_json(listed, schema, _STRICT), between_seals)
+
+
+def _seal_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -22,6 +22,7 @@ from loanlens.sources.store import Store
 
 REFUSED = "refused_changes"
 CHANGE_LOG = "change_log"
+PAYMENT_BATCHES = "payment_batches"
 STATUS_HISTORY = "loan_status_history"
 EDITABLE_LOAN_COLUMNS = (
     "principal_amount",
@@ -49,22 +50,27 @@ def fill_delinquency_flags(store: Store) -> DataFrame:
     )
 
 
-def append_payment_batches(store: Store, feed: DataFrame) -> DataFrame:
-    """Append each batch of new payments whole, or not at all; returns what became of each batch."""
+def append_payment_batches(store: Store, feed: DataFrame) -> None:
+    """Append each batch of new payments whole or not at all, and record it in ``payment_batches``.
+
+    Batches that are recorded there already are skipped, so a feed can be given again as it grows.
+    """
     is_good = F.col("n_bad") == 0
     with store.transaction() as transaction:
-        judged = merging.judge_insert_batches(feed, PAYMENTS, transaction.before)
-        transaction.append("payments", judged.where(is_good).select("row.*"))
+        stored = transaction.before
+        new_batches = _unseen_batches(feed, stored.get(PAYMENT_BATCHES))
+        judged = merging.judge_insert_batches(new_batches, PAYMENTS, stored)
+        batches = judged.groupBy("batch_id").agg(
+            F.count("*").alias("n_rows"),
+            F.max("n_bad").alias("n_bad"),
+            F.when(F.bool_and(is_good), "appended").otherwise("rejected").alias("status"),
+            F.count_if(is_good).alias("n_appended"),
+            sum_or_zero(F.when(is_good, F.col("row.payment_amount"))).alias("amount_appended"),
+        )
         rejected = judged.where(~is_good).select(*FEED_COLUMNS, "reasons")
-        transaction.append_new(REFUSED, rejected, ["change_id"])
-    amount = sum_or_zero(F.when(is_good, F.col("row.payment_amount")))
-    return judged.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"),
-        F.max("n_bad").alias("n_bad"),
-        F.when(F.bool_and(is_good), "appended").otherwise("rejected").alias("status"),
-        F.count_if(is_good).alias("n_appended"),
-        amount.alias("amount_appended"),
-    )
+        transaction.append("payments", judged.where(is_good).select("row.*"))
+        transaction.append(PAYMENT_BATCHES, batches)
+        transaction.append(REFUSED, rejected)
 
 
 def update_loans(store: Store, feed: DataFrame) -> DataFrame:
@@ -112,10 +118,13 @@ def replay_changes(store: Store, feed: DataFrame) -> None:
     """
     with store.transaction() as transaction:
         stored = transaction.before
-        if CHANGE_LOG in stored:
-            logged = stored[CHANGE_LOG].select("batch_id").distinct()
-            feed = lookup(feed, logged, ["batch_id"], "left_anti")
-        result = replay(stored.pick(*TABLES), feed)
+        result = replay(stored.pick(*TABLES), _unseen_batches(feed, stored.get(CHANGE_LOG)))
         for name, rows in result.tables.items():
             transaction.replace(name, rows)
         transaction.append(CHANGE_LOG, result.log)
+
+
+def _unseen_batches(feed: DataFrame, record: DataFrame | None) -> DataFrame:
+    if record is None:
+        return feed
+    return lookup(feed, record.select("batch_id").distinct(), ["batch_id"], "left_anti")

@@ -20,11 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitioning, and Spark cannot split a hot partition of such a join. A null-safe join shuffles
     both sides afresh, so adaptive execution can split it, or broadcast a table that proves small.
 
-    With no keys, the table's single row is attached to every row.
+    With no keys it is an inner join to the table's single row.
     """
     if not keys:
         only_row = table.select(F.struct(*table.columns)).scalar()
-        return rows.withColumn("_row", only_row).select(*rows.columns, "_row.*")
+        attached = rows.withColumn("_row", only_row).where(F.isnotnull("_row"))
+        return attached.select(*rows.columns, "_row.*")
     aliases = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -57,7 +57,8 @@ APPEND_PAYMENT_BATCHES_SQL = f"""
 def append_payment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the incoming batches of payments, all or nothing; returns one row per batch."""
     store = scratch_store(spark, data_dir, "payments", "loans")
-    return maintenance.append_payment_batches(store, _feed(spark, data_dir))
+    maintenance.append_payment_batches(store, _feed(spark, data_dir))
+    return store[maintenance.PAYMENT_BATCHES]
 
 
 def last_given_sql(field: Field) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -77,3 +78,8 @@ class Files:
 
     def _glob(self, folder: str, pattern: str) -> Any:
         return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

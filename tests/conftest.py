@@ -38,8 +38,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def settings(spark):
-    """``settings(mapping)`` changes session settings until the test ends."""
+def configure(spark):
+    """``configure(mapping)`` changes session settings until the test ends."""
     earlier = {}
 
     def change(values):
