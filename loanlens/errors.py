@@ -24,4 +24,4 @@ class ConstraintViolation(LoanLensError):
 
 
 class ConcurrentWrite(LoanLensError):
-    """Another job changed the store first; running again picks up its changes."""
+    """Another job changed the same table first; running again picks up its changes."""

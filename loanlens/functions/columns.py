@@ -36,6 +36,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def money_total(name: str, amount: Column | None = None) -> Column:
+    """The exact sum of an amount, by default the column ``name``, under that name; 0 if none."""
+    return sum_or_zero(name if amount is None else amount).cast("decimal(24,2)").alias(name)
+
+
 def joined_names(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

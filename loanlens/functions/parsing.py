@@ -52,7 +52,7 @@ TEXT_FORMS = {
 
 def null_if_missing(cell: Column) -> Column:
     """A CSV cell, or null if it is one of the missing tokens."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(F.find_in_set(cell, F.lit(",".join(MISSING_TOKENS))) == 0, cell)
 
 
 def has_form(text: Column, kind: str) -> Column:

@@ -70,12 +70,9 @@ def apply_defaults(df: DataFrame, table: Table, now: Column | datetime) -> DataF
 
 def conform(df: DataFrame, table: Table, now: Column | datetime) -> DataFrame:
     """Checked rows with exactly the table's columns, in its order and types, defaults filled."""
-    given = df.columns
-
-    def stored(field: Field) -> Column:
-        return cast_as(F.col(field.name), field) if field.name in given else default_of(field, now)
-
-    return df.select(*[stored(field).alias(field.name) for field in table.fields])
+    filled = apply_defaults(df, table, now)
+    values = {name: F.col(name) if name in filled.columns else F.lit(None) for name in table.columns}
+    return filled.select(*[cast_as(values[f.name], f).alias(f.name) for f in table.fields])
 
 
 def check_rows(df: DataFrame, table: Table, reasons: Collection[str] = ROW_REASONS) -> DataFrame:
@@ -165,8 +162,8 @@ def require_none(*violations: DataFrame) -> None:
 def _offenders(rows: DataFrame, table: Table, column: str, reason: Column) -> DataFrame:
     return rows.select(
         F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_id"),
+        F.col(table.key).cast("string").alias("row_id"),
         F.lit(column).alias("column_name"),
-        F.col(column).alias("raw_value"),
+        F.col(column).cast("string").alias("raw_value"),
         reason.alias("reason"),
     )

@@ -53,7 +53,7 @@ def delete_set_null(rows: DataFrame, table: Table, deleted: DataFrame) -> DataFr
     Each such column ``<name>_id`` gets a flag ``<name>_cleared`` that tells where this happened.
     """
     columns, flags = rows.columns, []
-    for field in (field for field in table.foreign_keys if not field.required):
+    for field in table.optional_keys:
         flag = f"{field.name.removesuffix('_id')}_cleared"
         rows = _flagged(rows, field.name, keys_of(deleted, field.parent), flag)
         rows = rows.withColumn(field.name, F.when(~F.col(flag), F.col(field.name)))

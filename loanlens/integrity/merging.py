@@ -113,12 +113,10 @@ def judge_insert_batches(feed: DataFrame, table: Table, stored: Mapping[str, Dat
 
     ``stored`` holds the table and its parents. A batch is to be appended only if ``n_bad`` is 0.
     """
-    parsed = changes.parse_changes(feed, [table.name], [INSERT])
-    judged = inserts = materialize(parsed.dropDuplicates(["change_id"]))
-
+    inserts = materialize(changes.parse_changes(feed.distinct(), [table.name], [INSERT]))
     readable = inserts.where(F.isnotnull("fields"))
     conflicts = changes.key_conflicts(readable, {table.name: stored[table.name]})
-    judged = judged.join(conflicts.select("change_id", "reason"), "change_id", "left")
+    judged = inserts.join(conflicts.select("change_id", "reason"), "change_id", "left")
     further = {table.key: F.nullif(F.col("reason"), F.lit("null"))}
     for field in table.foreign_keys:
         parents = stored[field.parent].select(F.col(TABLES[field.parent].key).alias(field.name))
@@ -140,9 +138,8 @@ def judge_insert_batches(feed: DataFrame, table: Table, stored: Mapping[str, Dat
 def _judged(feed: DataFrame, table: Table, kinds: Sequence[str], checked: Sequence[str]) -> DataFrame:
     """The distinct changes with their ``reasons``, parsed once for all later passes."""
     found = F.filter(changes.faults([table.name]), lambda fault: fault["column_name"].isin(*checked))
-    parsed = changes.parse_changes(feed, [table.name], kinds)
-    judged = parsed.withColumn("reasons", changes.refusal_reasons(found))
-    return materialize(judged.dropDuplicates(["change_id"]))
+    parsed = changes.parse_changes(feed.distinct(), [table.name], kinds)
+    return materialize(parsed.withColumn("reasons", changes.refusal_reasons(found)))
 
 
 def _is_sound() -> Column:

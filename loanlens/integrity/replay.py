@@ -209,7 +209,7 @@ def _assignments(table: Table) -> dict[str, Column]:
 
 def _clear_ended_parents(rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]) -> DataFrame:
     """Null an optional foreign key whose parent ended after the key was last set."""
-    for field in (field for field in table.foreign_keys if not field.required):
+    for field in table.optional_keys:
         set_at = F.col(f"set_{field.name}")["at"]
         lost = F.isnotnull("row_key") & (set_at.isNull() | (set_at < F.col("ended_at")))
         rows = rows.join(ended[field.parent], F.col(field.name) == F.col("row_key"), "left")

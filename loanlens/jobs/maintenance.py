@@ -93,15 +93,19 @@ def upsert_customers(store: Store, feed: DataFrame) -> None:
 def delete_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Carry out the feed's deletes in the tables that the store holds; returns the deleted rows.
 
-    Dependent rows are deleted too, except predictions, which only lose their run or loan.
+    Dependent rows are deleted too, except predictions, which only lose their run or loan. Tables
+    that lose nothing are not rewritten.
     """
     with store.transaction() as transaction:
         tables = transaction.before.pick(*[name for name in TABLES if name in transaction.before])
         deleted = materialize(deletion.delete_cascade(tables, deletion.delete_requests(feed)))
-        for name, rows in tables.items():
-            table = TABLES[name]
-            kept = deletion.without_deleted(rows, table, deleted)
-            transaction.replace(name, deletion.delete_set_null(kept, table, deleted)[table.columns])
+        shrunk = {name for (name,) in deleted.select("table_name").distinct().collect()}
+        for table in (TABLES[name] for name in tables):
+            loose_parents = [field.parent for field in table.optional_keys]
+            if shrunk.intersection([table.name, *loose_parents]):
+                kept = deletion.without_deleted(tables[table.name], table, deleted)
+                cleared = deletion.delete_set_null(kept, table, deleted)
+                transaction.replace(table.name, cleared.select(*table.columns))
     return deleted
 
 

@@ -82,17 +82,23 @@ def train_and_evaluate(
         save_model(spark, model, path)
 
         held_out = split.where("split = 'test'").select(KEY, TARGET, "features")
-        scores = materialize(load_model(spark, path).predict(held_out))
-        judged = scores.withColumnsRenamed({TARGET: "actual", "prediction_label": "predicted"})
-        transaction.replace(HOLDOUT_SCORES, scores)
-        transaction.replace(HOLDOUT_REPORT, metrics.classification_report(judged))
-        transaction.replace(HOLDOUT_CONFUSION, metrics.confusion_matrix(judged))
-        transaction.marks[_MODEL_METRICS] = {
+        figures = {
             "n_train": sum(train_sizes.values()),
             "n_test": sum(quotas.values()),
-            **metrics.decision_counts(judged).first().asDict(),
+            **_record_holdout(transaction, load_model(spark, path).predict(held_out)),
         }
-    return transaction.marks[_MODEL_METRICS]
+        transaction.marks[_MODEL_METRICS] = figures
+    return figures
+
+
+def _record_holdout(transaction: Transaction, scores: DataFrame) -> dict[str, float]:
+    """Store the hold-out's scores and reports; returns its cells, accuracy, precision and recall."""
+    scores = materialize(scores)
+    judged = scores.withColumnsRenamed({TARGET: "actual", "prediction_label": "predicted"})
+    transaction.replace(HOLDOUT_SCORES, scores)
+    transaction.replace(HOLDOUT_REPORT, metrics.classification_report(judged))
+    transaction.replace(HOLDOUT_CONFUSION, metrics.confusion_matrix(judged))
+    return metrics.headline_figures(judged).first().asDict()
 
 
 def training_examples(facts: DataFrame, as_of: date) -> tuple[DataFrame, list[str]]:
@@ -128,7 +134,8 @@ def log_model_run(store: Store, name: str, version: str, run_date: datetime) ->
     run_id = str(uuid5(NAMESPACE_OID, identity))
     with store.transaction() as transaction:
         path = transaction.before.artifact_path(MODEL)
-        run = (run_id, name, version, run_date, json.dumps(transaction.marks[_MODEL_METRICS]), path)
+        figures = json.dumps(transaction.before.marks[_MODEL_METRICS])
+        run = (run_id, name, version, run_date, figures, path)
         row = small_frame(store.spark, [run], MODEL_RUNS.struct)
         transaction.append_new("model_runs", row, ["run_id"])
     return run_id

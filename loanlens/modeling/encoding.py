@@ -110,7 +110,7 @@ def feature(column: str) -> Column:
 
 def feature_array(columns: Sequence[str]) -> Column:
     """An applicant's features in the given order, as the array of doubles that models take."""
-    return F.array(*[feature(column) for column in columns]).cast("array<double>")
+    return F.array(*[feature(column).cast("double") for column in columns])
 
 
 def one_hot(df: DataFrame, vocabulary: Vocabulary, drop_first: bool = True) -> DataFrame:

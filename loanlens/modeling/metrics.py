@@ -37,6 +37,12 @@ def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return decision_counts(scored, by).select(*by, "accuracy")
 
 
+def headline_figures(scored: DataFrame) -> DataFrame:
+    """``decision_counts`` with the precision, recall and F1 of the alerts."""
+    measures = _class_measures(F.col("tp"), F.col("fp"), F.col("fn"))
+    return decision_counts(scored).withColumns(dict(zip(_MEASURES, measures)))
+
+
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The count ``n`` of each ``actual`` and ``predicted`` class, empty cells included."""
     cells = [

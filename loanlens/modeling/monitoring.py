@@ -1,4 +1,4 @@
-"""Watching the models in use through the prediction log and the incoming requests.
+"""Watching the models in use through the prediction log.
 
 Repeated predictions all count and a null ``run_id`` is one more run, unless stated otherwise.
 Logged probabilities have four places, which bounds every window over a run's distinct scores.
@@ -12,20 +12,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import once, row_weight, sum_or_zero
-from loanlens.functions.credit import age_from_birth_date, flag_to_int
+from loanlens.functions.columns import money_total, once, sum_or_zero
+from loanlens.functions.credit import age_from_birth_date, flag_to_int, verdict
 from loanlens.functions.documents import as_array, as_number, as_object, as_string, read_object
 from loanlens.modeling.metrics import outcomes_by_probability
-from loanlens.modeling.requests import INPUTS
-from loanlens.operators.distributions import population_stability
 from loanlens.operators.isotonic import isotonic_rates
-from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import latest, scan, sum_of
 from loanlens.portfolio.facts import loan_outcomes
-from loanlens.sources.literals import small_frame
 
 CUTOFFS = tuple(Decimal(percent).scaleb(-2) for percent in range(5, 100, 5))
-DRIFT_BIN_WIDTHS = {"principal_amount": 1_000, "term_months": 12, "age": 10}
 
 
 def judged_scores(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
@@ -67,10 +62,6 @@ def threshold_sweep(
     )
     alert = F.col("probability") > F.col("cutoff")
     n_bad, n_good = F.col("n_defaults"), F.col("n_predictions") - F.col("n_defaults")
-
-    def approved(name: str) -> Column:
-        return sum_or_zero(F.when(~alert, F.col(name))).cast("decimal(24,2)").alias(f"approved_{name}")
-
     return (
         scores.withColumn("cutoff", F.explode(F.lit(list(cutoffs)).cast("array<decimal(3,2)>")))
         .groupBy("run_id", "cutoff")
@@ -79,8 +70,8 @@ def threshold_sweep(
             sum_or_zero(F.when(alert, n_good)).alias("fp"),
             sum_or_zero(F.when(~alert, n_bad)).alias("fn"),
             sum_or_zero(F.when(~alert, n_good)).alias("tn"),
-            approved("bad_principal"),
-            approved("good_principal"),
+            money_total("approved_bad_principal", F.when(~alert, F.col("bad_principal"))),
+            money_total("approved_good_principal", F.when(~alert, F.col("good_principal"))),
         )
     )
 
@@ -148,63 +139,26 @@ def compare_runs(predictions: DataFrame) -> DataFrame:
     )
 
 
-def score_drift(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
-    """Per named run and date: the stability index of its scores against its first date's."""
-    score_bin = F.greatest(F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)), F.lit(0))
-    dates = (
-        predictions.where(F.isnotnull("run_id"))
-        .withColumn("bin", score_bin)
-        .groupBy("run_id", "snapshot_date")
-        .agg(
-            F.count("*").alias("n_predictions"),
-            (F.sum("probability").cast("double") / F.count("*")).alias("mean_probability"),
-            F.array(*[F.count_if(F.col("bin") == i) for i in range(n_bins)]).alias("n"),
-        )
-    )
-    by_date = Window.partitionBy("run_id").orderBy("snapshot_date")
-    compared = dates.withColumns(
-        {"baseline_date": F.first("snapshot_date").over(by_date), "n_first": F.first("n").over(by_date)}
-    )
-    kept = ["run_id", "snapshot_date", "baseline_date", "n_predictions", "mean_probability"]
-    bins = compared.select(*kept, F.inline(F.arrays_zip("n", "n_first")))
-    return bins.groupBy(*kept).agg(population_stability(F.col("n"), F.col("n_first")).alias("psi"))
-
-
-def input_bins() -> Column:
-    """A generator of each applicant's six inputs as ``feature`` and ``bin``, null if missing."""
+def decision_overrides(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """Per run and final verdict: the decisions that go against the model, and how they turned out.
 
-    def bin_of(name: str) -> Column:
-        if name not in DRIFT_BIN_WIDTHS:
-            return F.col(name)
-        steps = F.col(name).cast("double") / DRIFT_BIN_WIDTHS[name]
-        # ``floor`` stops at 64 bits, and doubles that large are whole already.
-        return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps).cast("string")
-
-    bins = F.map_from_arrays(F.lit(list(INPUTS)), F.array(*[bin_of(name) for name in INPUTS]))
-    return F.explode(bins).alias("feature", "bin")
-
-
-def request_drift(training: DataFrame, requests: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per input: the stability index of valid requests against the training rows.
-
-    ``n_unseen`` counts the requests in bins that hold no training row. ``weight`` names the count
-    column of the training rows, if they have one.
+    The model's own decision is an alert if the probability exceeds the logged threshold. Since
+    probabilities are logged rounded, one that equals the threshold tells nothing.
     """
-    trained, asked = F.col("trained"), F.col("asked")
-    both = training.select(input_bins(), row_weight(weight).alias("trained"), F.lit(0).alias("asked"))
-    both = both.union(requests.select(input_bins(), F.lit(0), F.lit(1))).where(F.isnotnull("bin"))
-    bins = both.groupBy("feature", "bin").agg(F.sum(trained).alias("trained"), F.sum(asked).alias("asked"))
-    comparable = F.least(F.sum(trained), F.sum(asked)) > 0
-    drift = bins.groupBy("feature").agg(
-        F.sum(trained).alias("n_training"),
-        F.sum(asked).alias("n_requests"),
-        F.count("*").cast("int").alias("n_bins"),
-        F.sum(F.when(trained == 0, asked)).alias("n_unseen"),
-        F.when(comparable, population_stability(asked, trained)).alias("psi"),
+    alerted, probability = F.col("predicted_label"), F.col("probability")
+    against = F.when(alerted, probability < F.col("threshold"))
+    against = against.when(~alerted, probability > F.col("threshold"))
+    n, outcome = F.col("n"), F.col("outcome")
+    return (
+        _count_decisions(predictions.where(against))
+        .join(loan_outcomes(delinquencies), "loan_id", "left")
+        .groupBy("run_id", verdict(F.col("predicted") == 1).alias("verdict"))
+        .agg(
+            F.sum(n).alias("n_overrides"),
+            sum_or_zero(F.when(outcome == F.col("predicted"), n)).alias("n_right"),
+            sum_or_zero(F.when(outcome != F.col("predicted"), n)).alias("n_wrong"),
+        )
     )
-    features = small_frame(training.sparkSession, [(name,) for name in INPUTS], "feature string")
-    counts = ["n_training", "n_requests", "n_bins", "n_unseen"]
-    return features.join(drift, "feature", "left").fillna(0, counts)
 
 
 def decision_rates_by_group(

@@ -31,14 +31,15 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
 
     Numbers may be quoted, and term and age must be whole. An input that fails is null and named
     in ``errors``, which says ``body`` if the message is no JSON object. The body is kept only for
-    invalid requests, where someone may need to read it, so that the others are cheap to shuffle.
+    invalid requests, where someone may need to read it.
     """
     message = F.col("message")
     inputs = {name: as_number(message[name], allow_quoted=True) for name in FORM_RANGES}
     inputs |= {name: as_string(message[name]) for name in FORM_CHOICES}
     failing = joined_names({name: F.isnull(name) for name in INPUTS})
-    validated = (
-        deliveries.withColumn("message", once(read_object(F.col("body"), INPUTS)))
+    return (
+        _without_copies(deliveries)
+        .withColumn("message", once(read_object(F.col("body"), INPUTS)))
         .withColumns(inputs)
         .withColumns({name: _whole(F.col(name)) for name in ("term_months", "age")})
         .withColumn("errors", F.when(message.isNull(), "body").otherwise(failing))
@@ -46,8 +47,6 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
         .withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
         .drop("message")
     )
-    # Copies are identical. Hashing whole rows spares a batch the sort; ids keep a stream's state small.
-    return validated.dropDuplicates(["request_id"]) if validated.isStreaming else validated.distinct()
 
 
 def valid_requests(deliveries: DataFrame) -> DataFrame:
@@ -66,5 +65,10 @@ def check_request_domain(
     return requests.withColumns({"warnings": joined_names(outside), "n_warnings": n_true(outside.values())})
 
 
+def _without_copies(deliveries: DataFrame) -> DataFrame:
+    """Copies are identical rows. A batch can hash them away; a stream remembers only the ids."""
+    return deliveries.dropDuplicates(["request_id"] if deliveries.isStreaming else None)
+
+
 def _whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))

@@ -36,6 +36,11 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_store(spark, data_dir)[training.HOLDOUT_SCORES]
 
 
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's precision, recall, F1 and accuracy on the hold-out, per class and averaged."""
+    return trained_store(spark, data_dir)[training.HOLDOUT_REPORT]
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forest relies on each of its columns."""
     return forest.feature_importance(spark, scoring.current_model(trained_store(spark, data_dir)))

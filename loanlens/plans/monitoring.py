@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.modeling import metrics, monitoring
+from loanlens.modeling import drift, metrics, monitoring
 from loanlens.modeling.encoding import labelled_rows
-from loanlens.modeling.requests import valid_requests
+from loanlens.modeling.requests import INPUTS, valid_requests
 from loanlens.plans.common import LOAN_OUTCOMES_SQL, REPORTING_DATE, read_counted_facts
 from loanlens.plans.features import LABELLED_FACTS_SQL, VALIDATE_REQUESTS_SQL
 from loanlens.portfolio.facts import loans_with_customers
 from loanlens.sources.export import read_export, read_one
 
 _RUN = ["run_id"]
+_INPUT_LIST = ", ".join(INPUTS)
 _JUDGED_SQL = f"FROM predictions JOIN ({LOAN_OUTCOMES_SQL}) USING (loan_id)"
 
 
@@ -177,48 +178,75 @@ SCORE_DRIFT_SQL = """
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's distribution of scores moves away from that of its first snapshot."""
-    return monitoring.score_drift(read_one(spark, data_dir, "predictions"))
+    return drift.score_drift(read_one(spark, data_dir, "predictions"))
 
 
-REQUEST_DRIFT_SQL = f"""
-    WITH applicants AS (
-        SELECT false AS asked, principal_amount::DOUBLE AS principal_amount, term_months, age,
-               gender, job, product_type
-        FROM ({LABELLED_FACTS_SQL})
-        UNION ALL SELECT true, principal_amount, term_months, age, gender, job, product_type
-        FROM ({VALIDATE_REQUESTS_SQL}) WHERE is_valid
-    ),
-    bins AS (
-        SELECT feature, count(*) FILTER (NOT asked) AS n_t, count(*) FILTER (asked) AS n_r,
-               (n_t + 0.5)::DOUBLE / sum(n_t + 0.5) OVER (PARTITION BY feature) AS t,
-               (n_r + 0.5)::DOUBLE / sum(n_r + 0.5) OVER (PARTITION BY feature) AS r
-        FROM (
-            SELECT * REPLACE (floor(principal_amount / 1000)::VARCHAR AS principal_amount,
+def _input_stability_sql(applicants: str) -> str:
+    """Per input, the stability index of the applicants that are ``asked`` against the others."""
+    return f"""
+        WITH binned AS (
+            SELECT * REPLACE (floor(principal_amount::DOUBLE / 1000)::VARCHAR AS principal_amount,
                               floor(term_months / 12)::VARCHAR AS term_months,
                               floor(age / 10)::VARCHAR AS age)
-            FROM applicants
-        ) UNPIVOT (bin FOR feature IN (principal_amount, term_months, age, gender, job, product_type))
-        GROUP BY feature, bin
-    )
-    SELECT feature, coalesce(sum(n_t), 0)::BIGINT AS n_training,
-           coalesce(sum(n_r), 0)::BIGINT AS n_requests, count(t)::INT AS n_bins,
-           sum(if(n_t = 0, n_r, 0))::BIGINT AS n_unseen,
-           if(n_training > 0 AND n_requests > 0, sum((r - t) * ln(r / t)), NULL) AS psi
-    FROM unnest(['principal_amount', 'term_months', 'age', 'gender', 'job', 'product_type'])
-        AS inputs(feature)
-    LEFT JOIN bins USING (feature) GROUP BY feature
+            FROM ({applicants})
+        ),
+        bins AS (
+            SELECT feature, count(*) FILTER (NOT asked) AS n_t, count(*) FILTER (asked) AS n_r,
+                   (n_t + 0.5)::DOUBLE / sum(n_t + 0.5) OVER (PARTITION BY feature) AS t,
+                   (n_r + 0.5)::DOUBLE / sum(n_r + 0.5) OVER (PARTITION BY feature) AS r
+            FROM binned UNPIVOT (bin FOR feature IN ({_INPUT_LIST})) GROUP BY feature, bin
+        )
+        SELECT feature, coalesce(sum(n_t), 0)::BIGINT AS n_training,
+               coalesce(sum(n_r), 0)::BIGINT AS n_requests, count(t)::INT AS n_bins,
+               sum(if(n_t = 0, n_r, 0))::BIGINT AS n_unseen,
+               if(n_training > 0 AND n_requests > 0, sum((r - t) * ln(r / t)), NULL) AS psi
+        FROM unnest({list(INPUTS)}) AS inputs(feature) LEFT JOIN bins USING (feature)
+        GROUP BY feature
+    """
+
+
+INFORMATION_VALUE_SQL = f"""
+    SELECT feature, n_training AS n_repaid, n_requests AS n_defaulted, n_bins,
+           psi AS information_value
+    FROM ({_input_stability_sql(f"SELECT default_flag AS asked, * FROM ({LABELLED_FACTS_SQL})")})
 """
 
 
+def information_value(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How well each of the model's six inputs separates defaults from the rest on its own."""
+    rows = labelled_rows(read_counted_facts(spark, data_dir), as_of)
+    return drift.information_value(rows, weight="n_facts")
+
+
+REQUEST_DRIFT_SQL = _input_stability_sql(f"""
+    SELECT false AS asked, {_INPUT_LIST} FROM ({LABELLED_FACTS_SQL})
+    UNION ALL SELECT true, {_INPUT_LIST} FROM ({VALIDATE_REQUESTS_SQL}) WHERE is_valid
+""")
+
+
 def request_drift(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How far incoming applicants have drifted from the training data, input by input."""
-    return monitoring.request_drift(
+    return drift.request_drift(
         labelled_rows(read_counted_facts(spark, data_dir), as_of),
         valid_requests(read_one(spark, data_dir, "score_requests")),
         weight="n_facts",
     )
 
 
+DECISION_OVERRIDES_SQL = f"""
+    SELECT run_id, if(predicted_label, 'alert', 'approved') AS verdict, count(*) AS n_overrides,
+           count(*) FILTER (outcome = predicted_label::INT) AS n_right,
+           count(*) FILTER (outcome <> predicted_label::INT) AS n_wrong
+    FROM predictions LEFT JOIN ({LOAN_OUTCOMES_SQL}) USING (loan_id)
+    WHERE probability <> threshold AND predicted_label <> (probability > threshold) GROUP BY ALL
+"""
+
+
+def decision_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run was overruled by hand, and whether those decisions proved right."""
+    return monitoring.decision_overrides(**_log(spark, data_dir))
+
+
 DECISION_RATES_BY_GROUP_SQL = f"""
     SELECT run_id, attribute, group_value, count(*) AS n_predictions,
            avg(predicted_label::INT) AS alert_rate,

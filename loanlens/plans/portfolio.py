@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.common import LOAN_OUTCOMES_SQL, REPORTING_DATE
-from loanlens.portfolio import arrears, exposure, ledger, views
+from loanlens.portfolio import arrears, exposure, ledger, repayment, views
 from loanlens.sources.export import read_export, read_one
 
 MONTHLY_BALANCES_SQL = """
@@ -103,6 +103,55 @@ def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.paying_customers(**tables)
 
 
+_SCHEDULES_SQL = f"""
+    SELECT loan_id,
+           principal_amount / list_sum(
+               [pow(1 + interest_rate::DOUBLE / 12, -k) FOR k IN generate_series(1, term_months)]
+           ) AS instalment,
+           least(datediff('month', origination_date, DATE '{REPORTING_DATE}'), term_months)::INT
+               AS n_due,
+           (SELECT coalesce(sum(payment_amount), 0)::DECIMAL(24,2) FROM payments
+            WHERE loan_id = l.loan_id AND payment_date <= '{REPORTING_DATE}') AS paid_to_date
+    FROM loans l
+    WHERE origination_date <= '{REPORTING_DATE}' AND term_months > 0 AND interest_rate >= 0
+"""
+
+REPAYMENT_PROGRESS_SQL = f"""
+    SELECT *, paid_to_date / nullif(instalment * n_due, 0) AS paid_share FROM ({_SCHEDULES_SQL})
+"""
+
+
+def repayment_progress(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How much of what its repayment schedule asks for so far each loan has paid."""
+    tables = read_export(spark, data_dir, "loans", "payments")
+    return repayment.repayment_progress(**tables, as_of=as_of)
+
+
+LOSS_GIVEN_DEFAULT_SQL = f"""
+    WITH defaulted AS (
+        SELECT product_type,
+               greatest(0, coalesce((SELECT {_LAST_BALANCE_SQL} FROM payments p
+                                     WHERE loan_id = d.loan_id AND payment_date <= day),
+                                    principal_amount)) AS owed,
+               (SELECT coalesce(sum(payment_amount), 0) FROM payments
+                WHERE loan_id = d.loan_id AND payment_date > day) AS paid
+        FROM (SELECT loan_id, min(as_of_date) AS day FROM delinquencies
+              WHERE days_past_due > 90 GROUP BY loan_id) d
+        JOIN loans USING (loan_id)
+    )
+    SELECT product_type, count(*) AS n_defaulted, sum(owed)::DECIMAL(24,2) AS exposure,
+           sum(least(owed, paid))::DECIMAL(24,2) AS recovered,
+           (exposure - recovered)::DOUBLE / nullif(exposure, 0) AS loss_rate
+    FROM defaulted GROUP BY product_type
+"""
+
+
+def loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the share of what defaulted loans owed that has not come back since."""
+    tables = read_export(spark, data_dir, "loans", "payments", "delinquencies")
+    return repayment.loss_given_default(**tables)
+
+
 _LAST_STATE_SQL = """
     last(CASE WHEN days_past_due < 30 THEN 'current' WHEN days_past_due < 60 THEN 'd30'
               WHEN days_past_due <= 90 THEN 'd60' ELSE 'default' END

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import MISSING_TOKENS
-from loanlens.integrity import changes, constraints
+from loanlens.integrity import changes, constraints, timeliness
 from loanlens.jobs import ingest
 from loanlens.plans.common import scratch_store, sql_list
 from loanlens.schema import TABLES, Field, Table
@@ -193,6 +193,22 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_ARRIVALS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, date_trunc('month', {day})::DATE AS month, count(*) AS n_rows,
+           count(*) FILTER (delay > 3) AS n_late, max(delay)::INT AS max_delay_days
+    FROM (SELECT *, make_timestamp(epoch_us(created_at))::DATE - {day} AS delay FROM {name})
+    GROUP BY ALL
+    """
+    for name, day in timeliness.BUSINESS_DATES.items()
+)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dated table and month: the rows that were stored more than three days late."""
+    return timeliness.late_arrivals(read_export(spark, data_dir, *timeliness.BUSINESS_DATES))
+
+
 APPLICATION_CELLS_SQL = f"""
     SELECT application_id, delivered_on,
            if(COLUMNS(* EXCLUDE (application_id, delivered_on)) IN ({sql_list(MISSING_TOKENS)}),

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import sum_or_zero
+from loanlens.functions.columns import money_total, sum_or_zero
 from loanlens.functions.credit import ARREARS_STATES, arrears_state, in_arrears, in_default
 from loanlens.functions.dates import month_start, months_apart
 
@@ -98,31 +98,31 @@ def default_chain_forecast(delinquencies: DataFrame, as_of: date, months: int =
     )
 
 
+def first_defaults(delinquencies: DataFrame) -> DataFrame:
+    """Per loan that was ever seen in default, the first such date as ``defaulted_on``."""
+    defaulted = delinquencies.where(in_default(F.col("days_past_due")))
+    return defaulted.groupBy("loan_id").agg(F.min("as_of_date").alias("defaulted_on"))
+
+
 def vintage_default_curves(loans: DataFrame, delinquencies: DataFrame, as_of: date) -> DataFrame:
     """Per monthly cohort and month on the books up to ``as_of``: the loans defaulted so far."""
-    first_defaults = (
-        delinquencies.where(in_default(F.col("days_past_due")))
-        .groupBy("loan_id")
-        .agg(F.min("as_of_date").alias("defaulted_on"))
-    )
     made_on = F.col("origination_date")
     default_age = months_apart(made_on, F.col("defaulted_on")).alias("default_age")
     by_age = (
         loans.where(made_on <= as_of)
-        .join(first_defaults, "loan_id", "left")
+        .join(first_defaults(delinquencies), "loan_id", "left")
         .groupBy(month_start(made_on).alias("cohort"), default_age)
         .agg(F.count("*").alias("n"), F.sum("principal_amount").alias("principal"))
     )
     lifetime = F.sequence(F.lit(0), months_apart(F.col("cohort"), F.lit(as_of)))
     defaulted = F.col("default_age") <= F.col("months_on_book")
-    lost = sum_or_zero(F.when(defaulted, F.col("principal"))).cast("decimal(24,2)")
     curves = (
         by_age.withColumn("months_on_book", F.explode(lifetime))
         .groupBy("cohort", "months_on_book")
         .agg(
             F.sum("n").alias("n_loans"),
             sum_or_zero(F.when(defaulted, F.col("n"))).alias("n_defaulted"),
-            lost.alias("defaulted_principal"),
+            money_total("defaulted_principal", F.when(defaulted, F.col("principal"))),
         )
     )
     return curves.withColumn("default_rate", F.col("n_defaulted") / F.col("n_loans"))

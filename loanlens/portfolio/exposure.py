@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import sum_or_zero
+from loanlens.functions.columns import money_total, sum_or_zero
 from loanlens.operators.components import connected_components
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import as_of_join, latest, magnitude_chunk, scan, sum_of
@@ -43,7 +43,7 @@ def customer_exposure(
     )
     totals = [
         sum_or_zero("n_loans").alias("n_loans"),
-        *[_money(name) for name in ("total_principal", "total_outstanding", "total_paid")],
+        *[money_total(name) for name in ("total_principal", "total_outstanding", "total_paid")],
         F.max("max_days_past_due").alias("max_days_past_due"),
         sum_or_zero("n_defaulted_loans").alias("n_defaulted_loans"),
     ]
@@ -77,7 +77,7 @@ def linked_customers(customers: DataFrame, accounts: DataFrame, loans: DataFrame
     by_account = loans.groupBy("account_id").agg(
         F.count("*").alias("n_loans"), F.sum("outstanding_balance").alias("total_outstanding")
     )
-    totals = [sum_or_zero("n_loans").alias("n_loans"), _money("total_outstanding")]
+    totals = [sum_or_zero("n_loans").alias("n_loans"), money_total("total_outstanding")]
     debts = accounts.join(by_account, "account_id").groupBy("customer_id").agg(*totals)
     members = customers.join(roots, "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("borrower_id")
@@ -131,7 +131,7 @@ def expected_loss(
             F.count("*").alias("n_loans"),
             F.count(probability).alias("n_scored"),
             F.sum(balance).alias("outstanding"),
-            _money("unscored_outstanding"),
+            money_total("unscored_outstanding"),
             sum_or_zero(probability * balance).alias("expected_loss"),
         )
     )
@@ -169,7 +169,3 @@ def default_rate_by_bureau_score(
         F.sum("n_loans").alias("n_loans"), F.sum("n_defaulted").alias("n_defaulted")
     )
     return rates.withColumn("default_rate", F.col("n_defaulted") / F.col("n_loans"))
-
-
-def _money(name: str) -> Column:
-    return sum_or_zero(name).cast("decimal(24,2)").alias(name)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import money_total
 from loanlens.functions.dates import month_start, months_apart
 from loanlens.portfolio.facts import loans_with_customers
 
@@ -25,7 +26,7 @@ def month_end_balances(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_payments"),
             F.sum("payment_amount").alias("total_paid"),
-            _last_balance().alias("last"),
+            last_balance().alias("last"),
         )
         .join(loans, "loan_id", "left_semi")
     )
@@ -56,7 +57,7 @@ def balance_reconciliation(loans: DataFrame, payments: DataFrame) -> DataFrame:
     A payment counts as repeated if another has the same date, amount and method.
     """
     postings = payments.groupBy("loan_id", "payment_date", "payment_amount", "payment_method").agg(
-        (F.count("*") - 1).alias("n_repeated"), _last_balance().alias("last")
+        (F.count("*") - 1).alias("n_repeated"), last_balance().alias("last")
     )
     ledger = postings.groupBy("loan_id").agg(
         F.max("last")["balance_after"].alias("ledger_balance"),
@@ -92,7 +93,7 @@ def paying_customers(
         .groupBy("region", "month")
         .agg(
             F.sum("n_payments").alias("n_payments"),
-            F.sum("total_paid").cast("decimal(24,2)").alias("total_paid"),
+            money_total("total_paid"),
             F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("payers"),
         )
     )
@@ -104,7 +105,7 @@ def paying_customers(
     return monthly.withColumns(estimates).drop("payers")
 
 
-def _last_balance() -> Column:
+def last_balance() -> Column:
     """Aggregate: the last payment that states a balance, as a struct that sorts in that order."""
     posting = F.struct("payment_date", "created_at", "payment_id", "balance_after")
     return F.max(F.when(F.isnotnull("balance_after"), posting))

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import row_weight, sum_or_zero
+from loanlens.functions.columns import money_total, row_weight, sum_or_zero
 from loanlens.functions.credit import BAND_LABELS, outcome_label
 from loanlens.operators import quantiles
 from loanlens.portfolio.facts import labelled
@@ -58,7 +58,7 @@ def principal_by_outcome(facts: DataFrame, weight: str | None = None) -> DataFra
     """The principal of defaulted facts against that of the others; interest plays no role."""
     n = row_weight(weight)
     outcome = outcome_label(F.col("default_flag")).alias("outcome")
-    total = F.sum(F.col("principal_amount") * n).cast("decimal(24,2)").alias("total_principal")
+    total = money_total("total_principal", F.col("principal_amount") * n)
     return labelled(facts).groupBy("default_flag", outcome).agg(F.sum(n).alias("n_facts"), total)
 
 

@@ -78,6 +78,11 @@ class Table:
         """The foreign key along which deletes cascade into this table, if it has one."""
         return next((field for field in self.foreign_keys if field.required), None)
 
+    @property
+    def optional_keys(self) -> list[Field]:
+        """The foreign keys that are set to null when their parent is deleted."""
+        return [field for field in self.foreign_keys if not field.required]
+
     @property
     def struct(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])

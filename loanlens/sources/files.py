@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -16,13 +16,18 @@ class Files:
     """The file system that holds ``location``. Meant for metadata; data goes through Spark."""
 
     def __init__(self, context: SparkContext, location: str) -> None:
-        self._gateway, self._jvm = context._gateway, context._jvm
+        self._jvm = context._jvm
         self._conf = context._jsc.hadoopConfiguration()
         self._hadoop = self._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """A path in full, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str, pattern: str) -> list[str]:
@@ -44,16 +49,9 @@ class Files:
         draft = self._path(target.getParent(), f".{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        # Unlike FileSystem.rename, FileContext.rename refuses to replace its target everywhere.
-        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        no_options = self._gateway.new_array(self._hadoop.fs.Options.Rename, 0)
-        try:
-            context.rename(draft, target, no_options)
-        except Exception as error:
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            if self.exists(path):
-                raise FileExistsError(path) from error
-            raise
+            raise FileExistsError(path) if self._fs.exists(target) else OSError(f"cannot create {path}")
 
     def first_lines(self, paths: Sequence[str]) -> list[str | None]:
         """The first line of each possibly compressed text file; None for an empty file."""
@@ -69,13 +67,26 @@ class Files:
         with ThreadPoolExecutor() as pool:
             return list(pool.map(first_line, paths))
 
-    def new_session_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Create a uniquely named folder, which is removed again when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self._new_folder(parent)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a uniquely named folder, and remove it again at the end of the block."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
+        folder = self.qualified(f"{parent}/loanlens-{uuid4().hex}")
+        self._fs.mkdirs(self._path(folder))
+        return folder
+
     def _glob(self, folder: str, pattern: str) -> Any:
         return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
 

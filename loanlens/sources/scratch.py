@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,11 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.errors import SettingsError
 from loanlens.sources.files import Files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes in the block, as a long-lived job has to."""
+    parent = _current_folder(spark)
+    with Files(spark.sparkContext, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -30,6 +49,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -42,4 +65,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    return Files(context, shared_folder).new_session_folder(shared_folder, "loanlens")
+    return Files(context, shared_folder).folder_until_exit(shared_folder)

@@ -28,6 +28,7 @@ from loanlens.concurrency import run_together
 from loanlens.errors import ConcurrentWrite, InputError, MissingTable
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import latest
+from loanlens.operators.projection import stack
 from loanlens.schema import TABLES
 from loanlens.sources.export import export_path
 from loanlens.sources.files import Files
@@ -71,10 +72,11 @@ class Snapshot(Mapping[str, DataFrame]):
             raise MissingTable(f"the store at {self.store.root} has no table '{name}'")
         layout = self.layouts[name]
         schema = StructType.fromJson(layout.schema)
-        rows = self._read(name, layout.parts, schema).select(*schema.names)
-        if layout.linked:
-            linked = self.store.spark.read.schema(schema).parquet(layout.linked)
-            rows = linked.unionByName(rows) if layout.parts else linked
+        reader = self.store.spark.read.schema(schema)
+        pieces = [reader.parquet(layout.linked)] if layout.linked else []
+        if layout.parts:
+            pieces.append(self._read(name, layout.parts, schema).select(*schema.names))
+        rows = stack(*pieces) if pieces else reader.parquet().limit(0)
         if layout.upserts:
             changes = self._read(name, layout.upserts, schema.add(DELETED, "boolean"))
             rows = _upserted(rows, latest(changes, layout.key, ["write"]), layout.key)
@@ -91,22 +93,22 @@ class Snapshot(Mapping[str, DataFrame]):
         return f"{self.store.root}/{self.artifacts[name]}"
 
     def _read(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.store.spark.read.schema(schema)
-        if not parts:
-            return reader.parquet().limit(0)
-        reader = reader.option("basePath", f"{self.store.root}/{name}")
+        reader = self.store.spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}")
         return reader.parquet(*[f"{self.store.root}/{part}" for part in parts])
 
 
 class Transaction:
-    """Changes to a store, based on the version ``before``. See ``Store.transaction``."""
+    """Changes to a store, based on the version ``before``. See ``Store.transaction``.
+
+    Small JSON values put in ``marks`` are published with the tables, to record a job's progress.
+    """
 
     def __init__(self, before: Snapshot) -> None:
         self.before = before
-        self.marks = dict(before.marks)
+        self.marks: dict[str, Any] = {}
         self._store = before.store
-        self._layouts = dict(before.layouts)
-        self._artifacts = dict(before.artifacts)
+        self._layouts: dict[str, _Layout] = {}
+        self._artifacts: dict[str, str] = {}
         self._writes: list[Callable[[], None]] = []
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -124,12 +126,15 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name; the table is created if it is new."""
-        if name not in self.before:
+        stored = self.before.layouts.get(name)
+        if not stored:
             self.replace(name, rows)
-            return
-        stored = self.before.layouts[name]
-        layout = self._claim(name, replace(stored, parts=list(stored.parts)))
-        self._write(name, self._in_stored_form(name, rows), layout.parts)
+        elif stored.upserts:
+            # A plain part would lie beneath the pending upserts, although it is newer.
+            self.upsert(name, rows, stored.key)
+        else:
+            layout = self._claim(name, replace(stored, parts=list(stored.parts)))
+            self._write(name, self._in_stored_form(name, rows), layout.parts)
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet, so that a rerun adds nothing."""
@@ -171,18 +176,37 @@ class Transaction:
         return f"{self._store.root}/{self._artifacts[name]}"
 
     def commit(self) -> None:
-        """Write all tables side by side, then publish them as the next version."""
+        """Write all tables side by side, then publish them as the next version.
+
+        Other jobs may have published meanwhile. That is fine unless they changed the same things.
+        """
         run_together(self._store.spark, self._writes)
-        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
-        listing = {"tables": tables, "artifacts": self._artifacts, "marks": self.marks}
-        path = self._store.version_path(self.before.version + 1)
-        try:
-            self._store.files.create_text(path, json.dumps(listing))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"another job changed {self._store.root} first") from error
+        newest = self.before
+        while True:
+            try:
+                self._publish_after(newest)
+                return
+            except FileExistsError:
+                newest = self._store.snapshot()
+
+    def _publish_after(self, newest: Snapshot) -> None:
+        def merged(changed: Mapping, then: Mapping, now: Mapping) -> dict:
+            for name in changed:
+                if now.get(name) != then.get(name):
+                    raise ConcurrentWrite(f"another job changed '{name}' in {self._store.root}")
+            return {**now, **changed}
+
+        layouts = merged(self._layouts, self.before.layouts, newest.layouts)
+        listing = {
+            "tables": {name: asdict(layout) for name, layout in layouts.items()},
+            "artifacts": merged(self._artifacts, self.before.artifacts, newest.artifacts),
+            "marks": merged(self.marks, self.before.marks, newest.marks),
+        }
+        path = self._store.version_path(newest.version + 1)
+        self._store.files.create_text(path, json.dumps(listing))
 
     def _claim(self, name: str, layout: _Layout) -> _Layout:
-        if self._layouts.get(name) is not self.before.layouts.get(name):
+        if name in self._layouts:
             raise ValueError(f"table '{name}' is changed twice in one transaction")
         self._layouts[name] = layout
         return layout
@@ -217,8 +241,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
         self.files = Files(spark.sparkContext, root)
+        self.root = self.files.qualified(root)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The current content of one table. Take a ``snapshot`` to read several consistently."""

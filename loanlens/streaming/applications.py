@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import InputError
-from loanlens.integrity.applications import screen
+from loanlens.integrity.applications import link_keys, screen
 from loanlens.jobs.ingest import load_outputs
 from loanlens.sources.applications import STANDARD_HEADER, stream_applications
 from loanlens.sources.csv_files import SOURCE_FILE, files_by_header
@@ -35,7 +35,7 @@ def ingest_stream(
     loaded_on = F.coalesce("delivered_on", F.current_date())
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        screened = materialize(batch)
+        screened = materialize(link_keys(batch))
         _require_header(screened, header)
         for name, rows in load_outputs(screened, loaded_on, datetime.now(UTC)).items():
             transaction.append(name, rows)

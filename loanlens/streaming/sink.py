@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import InputError
+from loanlens.sources.scratch import scratch_scope
 from loanlens.sources.store import Store, Transaction
 
 
@@ -35,7 +36,7 @@ def write_to_store(
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             write(transaction, batch)
             transaction.marks[mark] = number
 

@@ -165,6 +165,7 @@ def _stored_row_makers(draw: _Generator) -> dict:
             "principal_amount": draw.money() - (draw.random() < 0.05),
             "outstanding_balance": draw.maybe(draw.money() - (draw.random() < 0.1)),
             "term_months": draw.maybe(draw.choice([-6, 0, 12, 36])),
+            "interest_rate": draw.choice([None, "0", "0.075", "0.2", "-0.01"]),
             "loan_status": draw.choice([*LOAN_STATUSES, "active", "Active", None]),
             "last_payment_date": draw.maybe(draw.day()),
             "created_at": draw.stored_at(draw.day()),
@@ -205,6 +206,7 @@ def _stored_row_makers(draw: _Generator) -> dict:
             "loan_id": draw.maybe(loan_id()),
             **draw.dated("snapshot_date", draw.choice([draw.quarter_end(), date(2025, 7, 1)])),
             "probability": draw.choice(["0", "0.05", "0.5", "1", "1.5", "-0.1", f"{draw.random():.4f}"]),
+            "threshold": draw.choice([None, "0.5", "0.05"]),
             "predicted_label": draw.choice(FLAGS),
             "explain_json": draw.document({"top": draw.choice([[entry(), entry(), entry()], "[]"])}),
         },

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,7 +74,7 @@ def write_export(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
 
 def fill_store(store: Store, **tables: Iterable[Mapping]) -> Store:
     """Start a store with all nine tables, empty unless their rows are given."""
-    store.link_export(write_export(Path(f"{store.root}-export"), tables))
+    store.link_export(write_export(Path(f"{urlparse(store.root).path}-export"), tables))
     return store
 
 

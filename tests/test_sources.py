@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
@@ -17,7 +19,7 @@ from loanlens.sources import catalog
 from loanlens.sources.csv_files import read_csv
 from loanlens.sources.database import Database, append_rows, read_query, read_table
 from loanlens.sources.export import export_path, read_export
-from loanlens.sources.scratch import materialize, scratch_path
+from loanlens.sources.scratch import materialize, scratch_path, scratch_scope
 from loanlens.sources.store import Store
 from tests.builders import write_csv
 from tests.support import assert_same_rows, sample_export
@@ -104,6 +106,14 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = Path(urlparse(materialize(outer).inputFiles()[0]).path)
+        assert inner.exists()
+    assert not inner.exists() and outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

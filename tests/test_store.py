@@ -41,6 +41,27 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store["a"].count() == 2
 
 
+def test_writers_of_different_tables_both_succeed(spark, store):
+    with store.transaction() as slow:
+        slow.replace("a", spark.range(1))
+        slow.marks["slow"] = 1
+        with store.transaction() as fast:
+            fast.replace("b", spark.range(2))
+            fast.marks["fast"] = 2
+    assert (store["a"].count(), store["b"].count()) == (1, 2)
+    assert store.snapshot().marks == {"slow": 1, "fast": 2}
+
+
+def test_a_row_appended_after_its_deletion_is_there(frame, store):
+    row = frame([(1,)], "key int")
+    for deleted in (False, True):
+        with store.transaction() as transaction:
+            transaction.upsert("t", row.withColumn(DELETED, F.lit(deleted)), ["key"])
+    with store.transaction() as transaction:
+        transaction.append("t", row)
+    assert store["t"].count() == 1
+
+
 def test_appends_match_columns_by_name_and_can_skip_known_keys(frame, store):
     with store.transaction() as transaction:
         transaction.append("t", frame([(1, "a")], "key long, text string"))

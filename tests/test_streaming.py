@@ -36,7 +36,7 @@ def crash(monkeypatch):
 
     def run(start, published):
         def dying(transaction):
-            is_micro_batch = transaction.marks != transaction.before.marks
+            is_micro_batch = bool(transaction.marks)
             if published or not is_micro_batch:
                 commit(transaction)
             if is_micro_batch:
