@@ -11,7 +11,6 @@ from datetime import date, datetime
 from typing import Any
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import LoanLensError, SettingsError
@@ -67,7 +66,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as-of": {"type": date.fromisoformat, "help": "the business date, as YYYY-MM-DD"},
     "trees": {"type": int, "default": ForestSettings.n_trees, "help": "trees in the forest"},
     "depth": {"type": int, "default": ForestSettings.max_depth, "help": "depth of each tree"},
-    "interval": {"default": None, "help": "keep running, e.g. '1 minute'; else stop when caught up"},
+    "interval": {
+        "default": None,
+        "help": "keep running, e.g. '1 minute'; else stop when caught up",
+    },
     "how": {"choices": list(_CHANGE_JOBS), "help": "which changes to apply, and by which rules"},
     "job": {"choices": list(_STREAM_JOBS), "help": "which table to keep current"},
 }

@@ -2,7 +2,7 @@
 
 On its own, ``from_json`` skips over some damage, ignores whatever follows the first value, and
 reads ``2`` and ``"2"`` as the same text. Requests and payloads are validated on exactly those
-points, so the expressions here close the gaps. Where an object repeats a field, the last one counts.
+points, so the expressions here close the gaps. Of a repeated field, the last value counts.
 """
 
 from __future__ import annotations
@@ -96,7 +96,9 @@ def _whole_document(text: Column, object_type: str, seal: Column) -> Column:
     lies exactly between them only if it is one value, and no document can contain its own hash.
     """
     sealed = F.concat(F.lit(f'{{"{_SEAL}":'), seal, F.lit("}"))
-    listed = F.concat(F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+    listed = F.concat(
+        F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}")
+    )
 
     def between_seals(parsed: Column) -> Column:
         opening, found, closing = (F.get(parsed["items"], place) for place in range(3))

@@ -143,7 +143,7 @@ def check_stored_and_incoming(
 
 
 def check_insert_keys(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The inserts whose key is ``null``, already ``stored``, or ``repeated`` from an earlier one."""
+    """The inserts whose key is ``null``, already ``stored`` or ``repeated`` from before."""
     return key_conflicts(_inserts(feed, list(stored)), stored)
 
 
@@ -160,8 +160,8 @@ def key_conflicts(inserts: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
             "repeated": F.struct(*CHANGE_ORDER) != F.col("first"),
         }
     )
-    judged = lookup(claims, keys, TARGET_ROW).select("change_id", *TARGET_ROW, reason.alias("reason"))
-    return judged.where(F.isnotnull("reason"))
+    judged = lookup(claims, keys, TARGET_ROW).withColumn("reason", reason)
+    return judged.where(F.isnotnull("reason")).select("change_id", *TARGET_ROW, "reason")
 
 
 def stored_keys(stored: Mapping[str, DataFrame]) -> DataFrame:

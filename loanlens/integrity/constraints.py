@@ -28,7 +28,8 @@ ROW_REASONS = (*TYPE_REASONS, *NULL_REASONS, *ENUM_REASONS, *RANGE_REASONS)
 def broken_rules(value: Column, field: Field, is_text: bool = True) -> dict[str, Column]:
     """By reason, the conditions under which a value does not suit a field. Nulls meet none."""
     typed = cast_as(value, field)
-    well_formed = has_form(value, field.kind) if is_text and field.kind in TEXT_FORMS else F.lit(True)
+    needs_form = is_text and field.kind in TEXT_FORMS
+    well_formed = has_form(value, field.kind) if needs_form else F.lit(True)
     unreadable = value.isNotNull() & typed.isNull()
     rules = {}
     if field.kind in ("int", "decimal"):
@@ -58,7 +59,7 @@ def fault(column: str | Column, value: Column, reason: Column) -> Column:
 
 def default_of(field: Field, now: Column | datetime) -> Column:
     """The typed value that a field takes when it is omitted; null if it has no default."""
-    return F.lit(now if field.default == NOW else field.default).cast(field.data_type.simpleString())
+    return cast_as(F.lit(now if field.default == NOW else field.default), field)
 
 
 def apply_defaults(df: DataFrame, table: Table, now: Column | datetime) -> DataFrame:
@@ -71,7 +72,9 @@ def apply_defaults(df: DataFrame, table: Table, now: Column | datetime) -> DataF
 def conform(df: DataFrame, table: Table, now: Column | datetime) -> DataFrame:
     """Checked rows with exactly the table's columns, in its order and types, defaults filled."""
     filled = apply_defaults(df, table, now)
-    values = {name: F.col(name) if name in filled.columns else F.lit(None) for name in table.columns}
+    values = {
+        name: F.col(name) if name in filled.columns else F.lit(None) for name in table.columns
+    }
     return filled.select(*[cast_as(values[f.name], f).alias(f.name) for f in table.fields])
 
 
@@ -127,7 +130,8 @@ def check_primary_key(df: DataFrame, table: Table, stored: DataFrame | None = No
         keys = keys.join(stored.select(table.key, F.lit(True).alias("stored")), table.key, "left")
         rules["stored"] = F.col("stored")
     rules["repeated"] = F.col("count") > 1
-    return _offenders(keys.where(reduce(or_, rules.values())), table, table.key, first_reason(rules))
+    conflicts = keys.where(reduce(or_, rules.values()))
+    return _offenders(conflicts, table, table.key, first_reason(rules))
 
 
 def check_parents(df: DataFrame, table: Table, field: Field, parents: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ class Lifetimes:
         last = {"began": max_of(F.when(begins, at)), "ended": max_of(F.when(~begins, at))}
         timeline = self._scan(stack(self._questions, marks), "begins", before=last)
         exists = F.isnotnull("began") & (F.isnull("ended") | (F.col("began") > F.col("ended")))
-        return timeline.where(begins.isNull()).select(*self._questions.columns, exists.alias("exists"))
+        asked = timeline.where(begins.isNull())
+        return asked.select(*self._questions.columns, exists.alias("exists"))
 
     def _cascade(self, links: DataFrame, parent_ends: DataFrame) -> DataFrame:
         """End each child at its parent's next end, unless it has moved to another by then."""

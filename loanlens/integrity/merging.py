@@ -30,14 +30,16 @@ class Merge:
     refused: DataFrame
 
 
-def assignment(value: Column, when: Column | None = None, order: Sequence[str] = CHANGE_ORDER) -> Column:
+def assignment(
+    value: Column, when: Column | None = None, order: Sequence[str] = CHANGE_ORDER
+) -> Column:
     """A change's ``value`` for one column, as a struct that sorts by time; null if it sets none."""
     timed = F.struct(*order, value.alias("value"))
     return timed if when is None else F.when(when, timed)
 
 
 def stamped_assignments(table: Table, columns: Sequence[str]) -> dict[str, Column]:
-    """A change's assignments to those of the columns it names, and of its time to ``updated_at``."""
+    """A change's assignments to the columns that it names, and of its time to ``updated_at``."""
     assigned = {name: assignment(given_value(table.field(name)), names(name)) for name in columns}
     return {**assigned, "updated_at": assignment(F.col("changed_at"))}
 
@@ -84,7 +86,9 @@ def update_rows(stored: DataFrame, feed: DataFrame, table: Table, columns: Seque
     """
     judged = _judged(feed, table, [UPDATE], columns)
     sound = judged.where(_is_sound())
-    folded = last_assignments(sound, stamped_assignments(table, columns), F.count("*").alias("n_updates"))
+    folded = last_assignments(
+        sound, stamped_assignments(table, columns), F.count("*").alias("n_updates")
+    )
     rows = assign(stored, folded, table.key, "left").fillna(0, ["n_updates"])
 
     stored_keys = stored.select(F.col(table.key).alias("row_key"))
@@ -102,13 +106,17 @@ def upsert_rows(stored: DataFrame, feed: DataFrame, table: Table) -> Merge:
     columns = [field.name for field in table.attributes if field.kind != "timestamp"]
     judged = _judged(feed, table, [INSERT, UPDATE], [table.key, *columns])
     first_seen = F.min("changed_at").alias("first_seen")
-    folded = last_assignments(judged.where(_is_sound()), stamped_assignments(table, columns), first_seen)
+    folded = last_assignments(
+        judged.where(_is_sound()), stamped_assignments(table, columns), first_seen
+    )
     rows = assign(stored, folded, table.key, "full")
     rows = rows.withColumn("created_at", F.coalesce("created_at", "first_seen"))
     return Merge(rows.select(*stored.columns), _refused(judged))
 
 
-def judge_insert_batches(feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
+def judge_insert_batches(
+    feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]
+) -> DataFrame:
     """A table's inserts with their ``reasons``, their typed ``row`` and their batch's ``n_bad``.
 
     ``stored`` holds the table and its parents. A batch is to be appended only if ``n_bad`` is 0.
@@ -135,9 +143,13 @@ def judge_insert_batches(feed: DataFrame, table: Table, stored: Mapping[str, Dat
     return lookup(judged, batches, ["batch_id"])
 
 
-def _judged(feed: DataFrame, table: Table, kinds: Sequence[str], checked: Sequence[str]) -> DataFrame:
+def _judged(
+    feed: DataFrame, table: Table, kinds: Sequence[str], checked: Sequence[str]
+) -> DataFrame:
     """The distinct changes with their ``reasons``, parsed once for all later passes."""
-    found = F.filter(changes.faults([table.name]), lambda fault: fault["column_name"].isin(*checked))
+    found = F.filter(
+        changes.faults([table.name]), lambda fault: fault["column_name"].isin(*checked)
+    )
     parsed = changes.parse_changes(feed.distinct(), [table.name], kinds)
     return materialize(parsed.withColumn("reasons", changes.refusal_reasons(found)))
 

@@ -95,7 +95,7 @@ def _ordered_changes(feed: DataFrame) -> DataFrame:
 
 
 def _sound_batches(ordered: DataFrame) -> DataFrame:
-    """The changes of the batches that break no rule on their own, with where each batch ``starts``."""
+    """The changes of batches that break no rule on their own, with where the batch ``starts``."""
     batches = ordered.groupBy("batch_id").agg(
         F.min("at").alias("starts"), F.max(F.size("reasons")).alias("n_reasons")
     )
@@ -185,8 +185,9 @@ def _rewrite(
         if owner := table.owner:
             # A row that the feed never mentions keeps its parent, and so ends with it.
             parents = ended[owner.parent].select(F.col("row_key").alias(owner.name))
-            children = stored.join(parents, owner.name, "left_semi").select(table.key).toDF("row_key")
-            untracked = children.join(tracked.where(of_table), "row_key", "left_anti")
+            children = stored.join(parents, owner.name, "left_semi")
+            keys = children.select(F.col(table.key).alias("row_key"))
+            untracked = keys.join(tracked.where(of_table), "row_key", "left_anti")
             ended[name] = ended[name].unionByName(untracked, allowMissingColumns=True)
             if dependants([name]):
                 ended[name] = materialize(ended[name])
@@ -207,7 +208,9 @@ def _assignments(table: Table) -> dict[str, Column]:
     return assigned
 
 
-def _clear_ended_parents(rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]) -> DataFrame:
+def _clear_ended_parents(
+    rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]
+) -> DataFrame:
     """Null an optional foreign key whose parent ended after the key was last set."""
     for field in table.optional_keys:
         set_at = F.col(f"set_{field.name}")["at"]

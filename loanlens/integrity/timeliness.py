@@ -20,7 +20,7 @@ BUSINESS_DATES = {
 
 
 def late_arrivals(tables: Mapping[str, DataFrame], grace_days: int = 3) -> DataFrame:
-    """Per dated table and month: its rows, those stored after the grace days, and the worst delay."""
+    """Per table and month: the rows, those stored after the grace days, and the worst delay."""
     delays = [
         rows.select(
             F.lit(name).alias("table_name"),

@@ -46,7 +46,9 @@ def snapshot_model_inputs(store: Store, snapshot_date: date) -> None:
     """Snapshot the default model's inputs for every loan whose account and customer exist."""
     with store.transaction() as transaction:
         loans = loans_with_customers(**transaction.before.pick("loans", "accounts", "customers"))
-        inputs = with_age(loans, snapshot_date).withColumn("gender_numeric", feature("gender_numeric"))
+        inputs = with_age(loans, snapshot_date).withColumn(
+            "gender_numeric", feature("gender_numeric")
+        )
         write_feature_snapshot(transaction, inputs, list(MODEL_INPUT_TYPES), snapshot_date)
 
 

@@ -66,7 +66,9 @@ def report_summary(stored: Snapshot) -> DataFrame:
         lines("non_null", "profile", "column_name", "n_rows", "n_non_null"),
         lines("rate_by_job", "rate_by_job", "job", "n_facts", "default_rate"),
         lines("rate_by_band", "rate_by_band", "band_label", "n_facts", "default_rate"),
-        lines("principal_by_outcome", "principal_by_outcome", outcome, "n_facts", "total_principal"),
+        lines(
+            "principal_by_outcome", "principal_by_outcome", outcome, "n_facts", "total_principal"
+        ),
         lines("median_by_outcome", "boxes", outcome, "n", "median"),
         lines("extreme", "extremes", "extreme", "n_alike", _AMOUNT),
     ]

@@ -66,7 +66,9 @@ def request_results(scores: DataFrame, rejected: DataFrame) -> DataFrame:
 def explain_requests(store: Store, requests: DataFrame) -> None:
     """Replace ``explanations``: each valid request's score, contributions and ``explain_json``."""
     with store.transaction() as transaction:
-        explained = explain_scores(valid_requests(requests), transaction.before.artifact_path(MODEL))
+        explained = explain_scores(
+            valid_requests(requests), transaction.before.artifact_path(MODEL)
+        )
         documented = explained.drop(*INPUTS).withColumn("explain_json", explanation_document())
         transaction.replace(EXPLANATIONS, documented)
 

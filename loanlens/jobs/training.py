@@ -56,7 +56,11 @@ def build_training_set(store: Store, as_of: date) -> dict[str, int]:
         write_training_set(training_set, transaction.new_artifact(TRAINING_SET))
         transaction.replace(UNLABELLED, facts.where(F.isnull("default_flag")))
     n_facts, n_rows = facts.agg(F.count("*"), F.count("default_flag")).first()
-    return {"n_rows": n_rows, "n_columns": len(training_set.columns), "n_unlabelled": n_facts - n_rows}
+    return {
+        "n_rows": n_rows,
+        "n_columns": len(training_set.columns),
+        "n_unlabelled": n_facts - n_rows,
+    }
 
 
 def train_and_evaluate(
@@ -92,7 +96,7 @@ def train_and_evaluate(
 
 
 def _record_holdout(transaction: Transaction, scores: DataFrame) -> dict[str, float]:
-    """Store the hold-out's scores and reports; returns its cells, accuracy, precision and recall."""
+    """Store the hold-out's scores and reports; returns its headline figures."""
     scores = materialize(scores)
     judged = scores.withColumnsRenamed({TARGET: "actual", "prediction_label": "predicted"})
     transaction.replace(HOLDOUT_SCORES, scores)
@@ -113,7 +117,7 @@ def training_examples(facts: DataFrame, as_of: date) -> tuple[DataFrame, list[st
 
 
 def tune_forest(store: Store, as_of: date, settings: ForestSettings = ForestSettings()) -> None:
-    """Cross-validate the depth into ``depth_trials``, and save the best one refitted on all rows."""
+    """Cross-validate the depth into ``depth_trials``, and save the best refitted on all rows."""
     with store.transaction() as transaction:
         facts = loan_facts(**transaction.before.pick(*FACT_TABLES))
         examples, columns = training_examples(facts, as_of)

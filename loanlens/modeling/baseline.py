@@ -13,7 +13,9 @@ from loanlens.modeling.encoding import TARGET
 from loanlens.operators.sampling import balanced_weights, class_sizes, per_class
 
 
-def logistic_baseline(examples: DataFrame, columns: Sequence[str], penalty: float = 0.005) -> DataFrame:
+def logistic_baseline(
+    examples: DataFrame, columns: Sequence[str], penalty: float = 0.005
+) -> DataFrame:
     """Fit to convergence and add each example's ``probability_default``.
 
     The model minimises the weighted mean log loss on standardised features plus ``penalty`` times
@@ -39,7 +41,9 @@ def logistic_baseline(examples: DataFrame, columns: Sequence[str], penalty: floa
 
     kept = [name for name in examples.columns if name != "features"]
     scored = model.transform(examples.select(*kept, standardised))
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability_default"))
+    return scored.select(
+        *kept, vector_to_array(F.col("probability"))[1].alias("probability_default")
+    )
 
 
 def _standardised(examples: DataFrame, n_features: int) -> Column:

@@ -105,7 +105,9 @@ def backtest_behaviour_model(
     There are no rows unless both classes occur in training.
     """
     is_training, is_test = F.col("snapshot_date") <= train_until, F.col("snapshot_date") == test_on
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in BEHAVIOUR_FEATURES]
+    values = [
+        F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)) for name in BEHAVIOUR_FEATURES
+    ]
     examples = materialize(
         features.where(is_training | is_test)
         .join(labels.where(F.isnotnull(TARGET)), list(SNAPSHOT))

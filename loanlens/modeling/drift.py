@@ -16,7 +16,9 @@ BIN_WIDTHS = {"principal_amount": 1_000, "term_months": 12, "age": 10}
 
 def score_drift(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per named run and date: the stability index of its scores against its first date's."""
-    score_bin = F.greatest(F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)), F.lit(0))
+    score_bin = F.greatest(
+        F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)), F.lit(0)
+    )
     dates = (
         predictions.where(F.isnotnull("run_id"))
         .withColumn("bin", score_bin)
@@ -29,7 +31,10 @@ def score_drift(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
     )
     by_date = Window.partitionBy("run_id").orderBy("snapshot_date")
     compared = dates.withColumns(
-        {"baseline_date": F.first("snapshot_date").over(by_date), "n_first": F.first("n").over(by_date)}
+        {
+            "baseline_date": F.first("snapshot_date").over(by_date),
+            "n_first": F.first("n").over(by_date),
+        }
     )
     kept = ["run_id", "snapshot_date", "baseline_date", "n_predictions", "mean_probability"]
     bins = compared.select(*kept, F.inline(F.arrays_zip("n", "n_first")))

@@ -26,6 +26,8 @@ NUMERIC_FEATURES = ("principal_amount", "term_months", "age", "gender_numeric")
 CATEGORICAL_INPUTS = ("job", "product_type")
 MAX_LEVELS = 2_000
 
+_DESCRIPTION = "position int, column_name string, source_field string, level string, n_facts long"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -74,8 +76,7 @@ class Vocabulary:
         rows = [(name, None, None, None) for name in NUMERIC_FEATURES]
         for column, (name, level) in self.indicators().items():
             rows.append((column, name, level, self.levels[name][level]))
-        schema = "position int, column_name string, source_field string, level string, n_facts bigint"
-        return small_frame(spark, [(i, *row) for i, row in enumerate(rows)], schema)
+        return small_frame(spark, [(i, *row) for i, row in enumerate(rows)], _DESCRIPTION)
 
 
 def with_age(facts: DataFrame, as_of: date) -> DataFrame:

@@ -77,7 +77,9 @@ def explain_scores(applicants: DataFrame, model_path: str) -> DataFrame:
         F.sort_array(F.transform("credits", ranked)),
         lambda entry: F.struct(entry["feature"].alias("feature"), entry["value"].alias("value")),
     )
-    explained = credited.withColumns({"base_value": F.lit(base_value), "contributions": contributions})
+    explained = credited.withColumns(
+        {"base_value": F.lit(base_value), "contributions": contributions}
+    )
     return explained.drop("leaves", "credits")
 
 

@@ -22,10 +22,10 @@ _PROBABILITY_CHUNKS = 10_000
 
 def decision_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp``, with default as the positive class, and ``accuracy``."""
-    n = _multiplicity(scored)
+    n, actual, predicted = _multiplicity(scored), F.col("actual"), F.col("predicted")
     cell = {
-        name: sum_or_zero(F.when((F.col("actual") == actual) & (F.col("predicted") == predicted), n))
-        for name, (actual, predicted) in _CELLS.items()
+        name: sum_or_zero(F.when((actual == outcome) & (predicted == decision), n))
+        for name, (outcome, decision) in _CELLS.items()
     }
     counts = [count.alias(name) for name, count in cell.items()]
     share_correct = F.try_divide(cell["tn"] + cell["tp"], F.sum(n))
@@ -68,13 +68,15 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
         line("0", repaid, n_repaid),
         line("1", defaulted, n_defaulted),
         line("macro avg", [(r + d) / 2 for r, d in both], n_all),
-        line("weighted avg", [_ratio(r * n_repaid + d * n_defaulted, n_all) for r, d in both], n_all),
+        line(
+            "weighted avg", [_ratio(r * n_repaid + d * n_defaulted, n_all) for r, d in both], n_all
+        ),
     )
     return decision_counts(scored, by).select(*by, F.inline(lines), "accuracy")
 
 
 def outcomes_by_probability(scored: DataFrame, by: Sequence[str] = (), *also: Column) -> DataFrame:
-    """``n_predictions`` and ``n_defaults`` per distinct probability, and ``also`` any aggregates."""
+    """``n_predictions`` and ``n_defaults`` per probability, and ``also`` any aggregates."""
     n = _multiplicity(scored)
     return scored.groupBy(*by, "probability").agg(
         F.sum(n).alias("n_predictions"), F.sum(n * F.col("actual")).alias("n_defaults"), *also

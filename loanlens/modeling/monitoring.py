@@ -52,7 +52,7 @@ def _count_decisions(predictions: DataFrame, *by: str) -> DataFrame:
 def threshold_sweep(
     judged: DataFrame, loans: DataFrame, cutoffs: Sequence[Decimal] = CUTOFFS
 ) -> DataFrame:
-    """Per run and cutoff: what alerting above it would catch, and the principal it would approve."""
+    """Per run and cutoff: what alerts above it would catch, and the principal approved."""
     defaulted, principal = F.col("actual") == 1, F.col("principal_amount") * F.col("n")
     scores = outcomes_by_probability(
         judged.join(loans.select("loan_id", "principal_amount"), "loan_id"),
@@ -191,7 +191,7 @@ def decision_rates_by_group(
 
 
 def explanation_summary(predictions: DataFrame) -> DataFrame:
-    """Per run and explained feature: how often it is listed, raises the score and leads the list."""
+    """Per run and feature: how often it is listed, raises the score and leads the list."""
 
     def entry(member: Column) -> Column:
         feature, value = as_string(member["feature"]), as_number(member["value"])

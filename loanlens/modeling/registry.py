@@ -48,7 +48,9 @@ def stored_features(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
 def newest_documents(feature_store: DataFrame) -> DataFrame:
     """The last stored row of each loan and date, with the ``n_versions`` that there were."""
     n_versions = F.count("*").alias("n_versions")
-    return latest(feature_store, ["loan_id", "snapshot_date"], ["created_at", "feature_id"], n_versions)
+    return latest(
+        feature_store, ["loan_id", "snapshot_date"], ["created_at", "feature_id"], n_versions
+    )
 
 
 def newest_run_predictions(model_runs: DataFrame, predictions: DataFrame) -> DataFrame:

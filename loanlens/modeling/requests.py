@@ -62,7 +62,9 @@ def check_request_domain(
     """Add the inputs outside the form's limits as ``warnings``, and their number ``n_warnings``."""
     outside = {name: ~F.col(name).between(*ends) for name, ends in ranges.items()}
     outside |= {name: ~F.col(name).isin(*allowed) for name, allowed in choices.items()}
-    return requests.withColumns({"warnings": joined_names(outside), "n_warnings": n_true(outside.values())})
+    return requests.withColumns(
+        {"warnings": joined_names(outside), "n_warnings": n_true(outside.values())}
+    )
 
 
 def _without_copies(deliveries: DataFrame) -> DataFrame:

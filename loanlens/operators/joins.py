@@ -40,7 +40,8 @@ def sized(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return stats
     types = dict(stats.dtypes)
-    return F.broadcast(stats) if all(types[name] == "boolean" for name in by) else materialize(stats)
+    by_flags = all(types[name] == "boolean" for name in by)
+    return F.broadcast(stats) if by_flags else materialize(stats)
 
 
 def hot_key_slices(

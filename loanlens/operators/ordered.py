@@ -121,15 +121,17 @@ def magnitude_chunk(amount: Column) -> Column:
 
 
 def has_hot_group(df: DataFrame, by: Sequence[str], hot_rows: int = HOT_ROWS) -> bool:
-    """Whether a group has over ``hot_rows`` rows and over twice a shuffle partition's fair share."""
+    """Whether a group has over ``hot_rows`` rows and over twice a partition's fair share."""
     n_rows, largest = df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
     return bool(n_rows) and largest > max(hot_rows, 2 * n_rows / _shuffle_partitions(df))
 
 
-def range_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
+def range_chunks(
+    df: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column]:
     """Cut rows with any kind of order into even ranges: the rows to ``scan``, and their chunk.
 
-    The ranges come from a sample, so the rows are written out to keep them the same for all readers.
+    The ranges come from a sample, so they are written out to be the same for every reader.
     """
     ranged = materialize(df).repartitionByRange(_shuffle_partitions(df), *by, *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")

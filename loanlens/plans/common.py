@@ -47,6 +47,12 @@ def scratch_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return store
 
 
+def json_object_sql(column: str) -> str:
+    """SQL for a column's text if it is a JSON object, else null."""
+    is_object = f"json_type({column}) = 'OBJECT'"
+    return f"CASE WHEN json_valid({column}) THEN if({is_object}, {column}, NULL) END"
+
+
 def sql_list(values: tuple[str, ...]) -> str:
     """Text values as the items of a SQL list."""
     return ", ".join(f"'{value}'" for value in values)

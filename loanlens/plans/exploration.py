@@ -203,7 +203,9 @@ def _densities_sql(amounts: str, cut: int) -> str:
                    min(a) AS lo, max(a) AS hi, stddev_samp(a) * pow(count(*), -0.2) AS h
             FROM amounts GROUP BY grp HAVING min(a) < max(a)
         ),
-        points AS (SELECT *, lo - {cut} * h + point * (hi - lo + 2 * {cut} * h) / 199 AS x FROM grid),
+        points AS (
+            SELECT *, lo - {cut} * h + point * (hi - lo + 2 * {cut} * h) / 199 AS x FROM grid
+        ),
         curves AS (
             SELECT p.grp, point, x, h, n * (hi - lo) / 50 AS scale,
                    avg(exp(-pow((x - a) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS mean_kernel
@@ -330,8 +332,8 @@ PORTFOLIO_REPORT_SQL = f"""
     FROM ({DEFAULT_RATE_BY_AMOUNT_BAND_SQL})
     UNION ALL SELECT 'principal_by_outcome', outcome, n_facts, total_principal
     FROM ({PRINCIPAL_BY_OUTCOME_SQL})
-    UNION ALL SELECT 'median_by_outcome', if(default_flag, 'Pérdida (Default)', 'Ganancia (Pagado)'),
-                     n_facts, median
+    UNION ALL SELECT 'median_by_outcome',
+                     if(default_flag, 'Pérdida (Default)', 'Ganancia (Pagado)'), n_facts, median
     FROM ({AMOUNT_BOX_STATS_SQL})
     UNION ALL SELECT 'extreme', extreme, count(*), principal_amount
     FROM ({EXTREME_LOANS_SQL}) JOIN ({FACTS_SQL}) USING (principal_amount) GROUP BY ALL

@@ -14,6 +14,7 @@ from loanlens.operators import sampling
 from loanlens.plans.common import (
     FACTS_SQL,
     REPORTING_DATE,
+    json_object_sql,
     read_counted_facts,
     read_facts,
     scratch_store,
@@ -74,7 +75,9 @@ BUILD_TRAINING_SET_SQL = f"""
 """
 
 
-def build_training_set(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def build_training_set(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Write the numeric training file; returns it as read back, indicators as a digit string."""
     store = scratch_store(spark, data_dir, *FACT_TABLES)
     training.build_training_set(store, as_of)
@@ -118,14 +121,17 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = sampling.balanced_weights(n_train)
     return small_frame(
         spark,
-        [(label, sizes[label], n_test[label], n_train[label], weights.get(label)) for label in sizes],
+        [
+            (label, sizes[label], n_test[label], n_train[label], weights.get(label))
+            for label in sizes
+        ],
         "target int, n_rows bigint, n_test bigint, n_train bigint, weight double",
     )
 
 
 def _request_number_sql(name: str) -> str:
     return rf"""
-        if((doc ->> '{name}').regexp_full_match(' *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *'),
+        if(regexp_full_match(doc ->> '{name}', ' *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *'),
            try_cast(doc ->> '{name}' AS DOUBLE), NULL)
     """
 
@@ -133,7 +139,7 @@ def _request_number_sql(name: str) -> str:
 VALIDATE_REQUESTS_SQL = f"""
     WITH documents AS (
         SELECT DISTINCT request_id,
-               CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS doc,
+               {json_object_sql("body")} AS doc,
                {_request_number_sql("principal_amount")} AS amount,
                {_request_number_sql("term_months")} AS term,
                {_request_number_sql("age")} AS years

@@ -19,7 +19,17 @@ from loanlens.plans import (
     streams,
 )
 
-_AREAS = (storage, quality, maintenance, exploration, portfolio, features, models, monitoring, streams)
+_AREAS = (
+    storage,
+    quality,
+    maintenance,
+    exploration,
+    portfolio,
+    features,
+    models,
+    monitoring,
+    streams,
+)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

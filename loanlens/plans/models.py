@@ -51,7 +51,10 @@ def log_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trained_store(spark, data_dir, "model_runs")
     run_id = training.log_model_run(store, MODEL_NAME, MODEL_VERSION, utc_midnight(REPORTING_DATE))
     runs = store["model_runs"]
-    details = {"n_runs": runs.agg(F.count("*")).scalar(), "metrics": F.from_json("metrics", _METRICS)}
+    details = {
+        "n_runs": runs.agg(F.count("*")).scalar(),
+        "metrics": F.from_json("metrics", _METRICS),
+    }
     logged = runs.where(F.col("run_id") == run_id).withColumns(details)
     return logged.select("model_name", "model_version", "run_date", "run_id", "n_runs", "metrics.*")
 

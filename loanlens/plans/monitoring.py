@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.modeling import drift, metrics, monitoring
 from loanlens.modeling.encoding import labelled_rows
 from loanlens.modeling.requests import INPUTS, valid_requests
-from loanlens.plans.common import LOAN_OUTCOMES_SQL, REPORTING_DATE, read_counted_facts
+from loanlens.plans.common import (
+    LOAN_OUTCOMES_SQL,
+    REPORTING_DATE,
+    json_object_sql,
+    read_counted_facts,
+)
 from loanlens.plans.features import LABELLED_FACTS_SQL, VALIDATE_REQUESTS_SQL
 from loanlens.portfolio.facts import loans_with_customers
 from loanlens.sources.export import read_export, read_one
@@ -163,8 +168,8 @@ SCORE_DRIFT_SQL = """
     WITH shares AS (
         SELECT run_id, snapshot_date, bin, count(*) AS n_predictions,
                avg(probability::DOUBLE) AS mean_probability,
-               (count(*) FILTER (greatest(least(floor(10 * probability), 9), 0) = bin) + 0.5)::DOUBLE
-                   / (count(*) + 5) AS s,
+               (count(*) FILTER (greatest(least(floor(10 * probability), 9), 0) = bin) + 0.5)
+                   / (count(*) + 5)::DOUBLE AS s,
                min(snapshot_date) OVER (PARTITION BY run_id) AS baseline_date,
                first(s) OVER (PARTITION BY run_id, bin ORDER BY snapshot_date) AS b
         FROM (SELECT *, unnest(range(10)) AS bin FROM predictions WHERE run_id IS NOT NULL)
@@ -212,7 +217,9 @@ INFORMATION_VALUE_SQL = f"""
 """
 
 
-def information_value(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def information_value(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """How well each of the model's six inputs separates defaults from the rest on its own."""
     rows = labelled_rows(read_counted_facts(spark, data_dir), as_of)
     return drift.information_value(rows, weight="n_facts")
@@ -271,23 +278,23 @@ def decision_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.decision_rates_by_group(**_log(spark, data_dir), loans_with_customers=loans)
 
 
-EXPLANATION_SUMMARY_SQL = """
+EXPLANATION_SUMMARY_SQL = f"""
     WITH elements AS (
         SELECT prediction_id, run_id, unnest(top) AS element, generate_subscripts(top, 1) AS place
         FROM (
-            SELECT *, json_extract(if(json_valid(explain_json), explain_json, NULL), '$.top[*]') AS top
+            SELECT *, json_extract({json_object_sql("explain_json")}, '$.top[*]') AS top
             FROM predictions
         )
     ),
     entries AS (
         SELECT run_id, element ->> 'feature' AS feature, (element ->> 'value')::DOUBLE AS value,
-               row_number() OVER (PARTITION BY prediction_id ORDER BY abs(value) DESC, place) AS rank
+               row_number() OVER (PARTITION BY prediction_id ORDER BY abs(value) DESC, place) AS k
         FROM elements
         WHERE json_type(element, '$.feature') = 'VARCHAR'
           AND json_type(element, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
     )
     SELECT run_id, feature, count(*) AS n_entries, count(*) FILTER (value > 0) AS n_raising,
-           avg(abs(value)) AS mean_abs_value, count(*) FILTER (rank = 1) AS n_leading
+           avg(abs(value)) AS mean_abs_value, count(*) FILTER (k = 1) AS n_leading
     FROM entries GROUP BY ALL
 """
 

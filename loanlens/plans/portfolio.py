@@ -121,7 +121,9 @@ REPAYMENT_PROGRESS_SQL = f"""
 """
 
 
-def repayment_progress(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def repayment_progress(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """How much of what its repayment schedule asks for so far each loan has paid."""
     tables = read_export(spark, data_dir, "loans", "payments")
     return repayment.repayment_progress(**tables, as_of=as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.parsing import MISSING_TOKENS
 from loanlens.integrity import changes, constraints, timeliness
 from loanlens.jobs import ingest
-from loanlens.plans.common import scratch_store, sql_list
+from loanlens.plans.common import json_object_sql, scratch_store, sql_list
 from loanlens.schema import TABLES, Field, Table
 from loanlens.sources.export import read_export, read_one
 
@@ -24,17 +24,13 @@ def _declaration_sql(table: Table, field: Field) -> str:
 
 _DECLARATIONS_SQL = ", ".join(_declaration_sql(t, f) for t in TABLES.values() for f in t.fields)
 
-DISTINCT_CHANGES_SQL = """
-    SELECT DISTINCT *,
-           CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END
-               AS doc
-    FROM row_changes
-"""
+DISTINCT_CHANGES_SQL = f"SELECT DISTINCT *, {json_object_sql('payload')} AS doc FROM row_changes"
 
 # One row per readable change and declared column, with the rule that its value breaks, if any.
 CHANGE_CELLS_SQL = rf"""
     SELECT *, CASE
-        WHEN kind = 'uuid' AND NOT raw_value.regexp_full_match('(?i)[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}')
+        WHEN kind = 'uuid' AND NOT regexp_full_match(
+                 raw_value, '(?i)[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}')
           OR kind = 'boolean' AND lower(bare) NOT IN ('true', 'false')
           OR kind = 'int' AND NOT bare.regexp_full_match('[+-]?[0-9]+')
           OR kind = 'decimal' AND NOT bare.regexp_full_match('[+-]?[0-9]+(\.[0-9]+)?')

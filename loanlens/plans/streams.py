@@ -22,7 +22,9 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trained_store(spark, data_dir)
     requests.score_stream(store, stream_one(spark, data_dir, "score_requests")).awaitTermination()
     results = request_results(store[requests.LIVE_SCORES], store[requests.LIVE_REJECTED])
-    return results.select("request_id", "sent_at", "status", "probability_default", "prediction_label")
+    return results.select(
+        "request_id", "sent_at", "status", "probability_default", "prediction_label"
+    )
 
 
 HOURLY_REQUESTS_SQL = f"""
@@ -40,7 +42,8 @@ HOURLY_REQUESTS_SQL = f"""
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request volume, invalid messages and warnings per hour and channel."""
     store = scratch_store(spark, data_dir)
-    requests.monitor_requests(store, stream_one(spark, data_dir, "score_requests")).awaitTermination()
+    arriving = stream_one(spark, data_dir, "score_requests")
+    requests.monitor_requests(store, arriving).awaitTermination()
     return store[requests.HOURLY_REQUESTS]
 
 
@@ -55,7 +58,8 @@ PAID_MONTHS_SQL = """
 def stream_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly balance table, kept current as payments arrive."""
     store = scratch_store(spark, data_dir, "loans")
-    loans.maintain_monthly_balances(store, stream_one(spark, data_dir, "payments")).awaitTermination()
+    payments = stream_one(spark, data_dir, "payments")
+    loans.maintain_monthly_balances(store, payments).awaitTermination()
     return store[loans.MONTHLY_BALANCES]
 
 
@@ -98,13 +102,15 @@ DEFAULT_ALERTS_SQL = """
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current alert per loan that has been seen more than 90 days past due."""
     store = scratch_store(spark, data_dir)
-    loans.raise_default_alerts(store, stream_one(spark, data_dir, "delinquencies")).awaitTermination()
+    observations = stream_one(spark, data_dir, "delinquencies")
+    loans.raise_default_alerts(store, observations).awaitTermination()
     return store[loans.DEFAULT_ALERTS]
 
 
 PREDICTION_OUTCOMES_SQL = """
     SELECT prediction_id, delinquency_id, run_id, loan_id, probability, default_flag,
-           (as_of_date - snapshot_date)::INT AS days_later, predicted_label = default_flag AS correct
+           (as_of_date - snapshot_date)::INT AS days_later,
+           predicted_label = default_flag AS correct
     FROM predictions JOIN delinquencies USING (loan_id)
     WHERE default_flag IS NOT NULL AND days_later BETWEEN 1 AND 92
 """
@@ -113,7 +119,7 @@ PREDICTION_OUTCOMES_SQL = """
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions matched with the observations that follow them, as both arrive."""
     store = scratch_store(spark, data_dir, "predictions", "delinquencies")
-    loans.match_prediction_outcomes(
-        store, stream_one(spark, data_dir, "predictions"), stream_one(spark, data_dir, "delinquencies")
-    ).awaitTermination()
+    predictions = stream_one(spark, data_dir, "predictions")
+    observations = stream_one(spark, data_dir, "delinquencies")
+    loans.match_prediction_outcomes(store, predictions, observations).awaitTermination()
     return store[loans.PREDICTION_OUTCOMES]

@@ -64,7 +64,8 @@ def balance_reconciliation(loans: DataFrame, payments: DataFrame) -> DataFrame:
         F.max("payment_date").alias("ledger_date"),
         F.sum("n_repeated").alias("n_repeated"),
     )
-    same_balance = F.isnull("ledger_balance") | F.equal_null("ledger_balance", "outstanding_balance")
+    balance = F.col("ledger_balance")
+    same_balance = balance.isNull() | F.equal_null(balance, "outstanding_balance")
     compared = loans.join(ledger, "loan_id").select(
         "loan_id",
         "outstanding_balance",
@@ -85,7 +86,8 @@ def paying_customers(
     HyperLogLog sketches are built inside each task and merged, first by month and then over the
     months, so no list of customers is shuffled.
     """
-    paid_months = payments.groupBy("loan_id", month_start(F.col("payment_date")).alias("month")).agg(
+    month = month_start(F.col("payment_date")).alias("month")
+    paid_months = payments.groupBy("loan_id", month).agg(
         F.count("*").alias("n_payments"), F.sum("payment_amount").alias("total_paid")
     )
     monthly = (

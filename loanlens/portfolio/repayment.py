@@ -16,7 +16,8 @@ from loanlens.portfolio.ledger import last_balance
 def instalment(principal: Column, yearly_rate: Column, months: Column) -> Column:
     """The level monthly payment that repays a loan with interest over its term."""
     rate, amount = yearly_rate.cast("double") / 12, principal.cast("double")
-    return F.when(rate == 0, amount / months).otherwise(amount * rate / (1 - F.pow(1 + rate, -months)))
+    annuity = amount * rate / (1 - F.pow(1 + rate, -months))
+    return F.when(rate == 0, amount / months).otherwise(annuity)
 
 
 def repayment_progress(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -39,7 +40,9 @@ def repayment_progress(loans: DataFrame, payments: DataFrame, as_of: date) -> Da
     return progress.withColumn("paid_share", F.try_divide("paid_to_date", due))
 
 
-def loss_given_default(loans: DataFrame, payments: DataFrame, delinquencies: DataFrame) -> DataFrame:
+def loss_given_default(
+    loans: DataFrame, payments: DataFrame, delinquencies: DataFrame
+) -> DataFrame:
     """Per product: what defaulted loans owed when first seen in default, and have paid since.
 
     The ``exposure`` is the last ledger balance by that day, or else the principal, and never

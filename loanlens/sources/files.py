@@ -51,7 +51,9 @@ class Files:
             stream.write(text.encode())
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            raise FileExistsError(path) if self._fs.exists(target) else OSError(f"cannot create {path}")
+            if self._fs.exists(target):
+                raise FileExistsError(path)
+            raise OSError(f"cannot create {path}")
 
     def first_lines(self, paths: Sequence[str]) -> list[str | None]:
         """The first line of each possibly compressed text file; None for an empty file."""

@@ -93,8 +93,9 @@ class Snapshot(Mapping[str, DataFrame]):
         return f"{self.store.root}/{self.artifacts[name]}"
 
     def _read(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.store.spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}")
-        return reader.parquet(*[f"{self.store.root}/{part}" for part in parts])
+        root = self.store.root
+        reader = self.store.spark.read.schema(schema).option("basePath", f"{root}/{name}")
+        return reader.parquet(*[f"{root}/{part}" for part in parts])
 
 
 class Transaction:

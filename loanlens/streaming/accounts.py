@@ -16,7 +16,9 @@ from loanlens.streaming.sink import write_to_store
 _SETTABLE = ("customer_id", "account_type", "account_open_date", "account_status")
 
 
-def follow_account_changes(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_account_changes(
+    store: Store, feed: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Merge a stream of account changes into the store's ``accounts``, without validating them.
 
     Each column takes the value of the latest change that names it. An account exists once it is

@@ -62,13 +62,15 @@ def raise_default_alerts(
     def update(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(DEFAULT_ALERTS, changed, ["loan_id"])
 
-    return write_to_store(alerts.drop("calm_dates"), store, DEFAULT_ALERTS, update, "update", interval)
+    return write_to_store(
+        alerts.drop("calm_dates"), store, DEFAULT_ALERTS, update, "update", interval
+    )
 
 
 def match_prediction_outcomes(
     store: Store, predictions: DataFrame, delinquencies: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``prediction_outcomes`` each prediction's labelled observations of the next 92 days.
+    """Keep ``prediction_outcomes``: each prediction's labelled observations of the next 92 days.
 
     The two streams meet by loan and 92-day period, so a row is compared only with its neighbours in
     time. Loans that are hot in the store's own tables at the first start are salted as well.

@@ -37,7 +37,9 @@ def score_stream(store: Store, requests: DataFrame, interval: str | None = None)
     return write_to_store(validate_requests(requests), store, "scores", score, interval=interval)
 
 
-def monitor_requests(store: Store, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+def monitor_requests(
+    store: Store, requests: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``hourly_requests``: per UTC hour and channel, the volume and what was wrong with it."""
     is_valid = F.col("is_valid")
     hourly = (

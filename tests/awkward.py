@@ -80,7 +80,9 @@ class _Generator(Random):
         return {column: day, "created_at": self.stored_at(day)}
 
     def quarter_end(self) -> date:
-        return date.fromisoformat(self.choice(["2024-03-31", "2024-06-30", "2024-12-31", "2025-03-31"]))
+        return date.fromisoformat(
+            self.choice(["2024-03-31", "2024-06-30", "2024-12-31", "2025-03-31"])
+        )
 
     def document(self, members: dict) -> str | None:
         if self.random() < 0.08:
@@ -88,7 +90,9 @@ class _Generator(Random):
         return json.dumps(members, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
 
     def number(self):
-        return self.choice([1, -0.25, 0.25, 0, 1e-7, 12345678.5, "3", None, True, [1], {"value": 1}])
+        return self.choice(
+            [1, -0.25, 0.25, 0, 1e-7, 12345678.5, "3", None, True, [1], {"value": 1}]
+        )
 
     def payload_value(self, field: Field):
         if self.random() < 0.06:
@@ -108,7 +112,9 @@ class _Generator(Random):
         }
         bad = [None, True, [1], {"a": 1}, 36.5, "+5", "05", "NaN", "1e999", 2147483648, "1 2"]
         members = {n: self.choice(bad if self.random() < 0.04 else v) for n, v in good.items()}
-        return self.document({n: v for n, v in members.items() if self.random() < 0.98} | {"Age": 1})
+        return self.document(
+            {n: v for n, v in members.items() if self.random() < 0.98} | {"Age": 1}
+        )
 
 
 SIZES = {
@@ -205,10 +211,14 @@ def _stored_row_makers(draw: _Generator) -> dict:
             "run_id": draw.maybe(draw.key(SIZES["model_runs"])),
             "loan_id": draw.maybe(loan_id()),
             **draw.dated("snapshot_date", draw.choice([draw.quarter_end(), date(2025, 7, 1)])),
-            "probability": draw.choice(["0", "0.05", "0.5", "1", "1.5", "-0.1", f"{draw.random():.4f}"]),
+            "probability": draw.choice(
+                ["0", "0.05", "0.5", "1", "1.5", "-0.1", f"{draw.random():.4f}"]
+            ),
             "threshold": draw.choice([None, "0.5", "0.05"]),
             "predicted_label": draw.choice(FLAGS),
-            "explain_json": draw.document({"top": draw.choice([[entry(), entry(), entry()], "[]"])}),
+            "explain_json": draw.document(
+                {"top": draw.choice([[entry(), entry(), entry()], "[]"])}
+            ),
         },
     }
 
@@ -217,10 +227,14 @@ def _feeds(draw: _Generator) -> dict[str, list[dict]]:
     start = datetime(2025, 11, 2, 8, tzinfo=UTC)
 
     def moment() -> datetime:
-        return start + timedelta(minutes=20 * draw.randint(0, 12), microseconds=draw.choice([0, -1]))
+        return start + timedelta(
+            minutes=20 * draw.randint(0, 12), microseconds=draw.choice([0, -1])
+        )
 
     def requested_change(number: int) -> dict:
-        table = TABLES[draw.choice([*TABLES, "customers", "accounts", "loans", "loans", "payments"])]
+        table = TABLES[
+            draw.choice([*TABLES, "customers", "accounts", "loans", "loans", "payments"])
+        ]
         kind = draw.choice(["insert"] * 10 + ["update"] * 10 + ["delete", "archive"])
         share = 0.95 if kind == "insert" else 0.4
         members = {f.name: draw.payload_value(f) for f in table.attributes if draw.random() < share}

@@ -56,7 +56,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_rows(actual, expected) -> None:
     """Two collections of rows are equal as multisets, allowing for rounding in doubles."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = sorted(map(tuple, actual), key=_order), sorted(
+        map(tuple, expected), key=_order
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))

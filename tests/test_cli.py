@@ -31,7 +31,18 @@ def run(store):
 @pytest.fixture
 def applications(tmp_path):
     rows = [
-        [n, 20 + n % 40, "male", "cook", 100 * n, 12, "car", "Risk" if n > 60 else "No Risk", "1", ""]
+        [
+            n,
+            20 + n % 40,
+            "male",
+            "cook",
+            100 * n,
+            12,
+            "car",
+            "Risk" if n > 60 else "No Risk",
+            "1",
+            "",
+        ]
         for n in range(-1, 100)
     ]
     return write_csv(tmp_path / "landing" / "week.csv", STANDARD_HEADER, rows)
@@ -72,8 +83,15 @@ def test_each_stage_runs_alone_from_the_previous_output(run, store, applications
     assert store["predictions"].count() == 100
 
 
-def test_the_chain_stops_at_a_failure_and_resumes_there(run, store, applications, requests, monkeypatch):
-    options = {"name": "june", "applications": applications, "requests": requests, "as_of": "2025-06-30"}
+def test_the_chain_stops_at_a_failure_and_resumes_there(
+    run, store, applications, requests, monkeypatch
+):
+    options = {
+        "name": "june",
+        "applications": applications,
+        "requests": requests,
+        "as_of": "2025-06-30",
+    }
     with monkeypatch.context() as patched:
         patched.setattr(chain, "train_and_evaluate", lambda store, _: store["nothing"])
         assert run("run", **options, **SMALL_FOREST) == 1
@@ -92,7 +110,8 @@ def test_the_chain_stops_at_a_failure_and_resumes_there(run, store, applications
 def test_housekeeping_and_stream_commands(run, store, applications):
     export = sample_export("sf0.001")
     assert run("link", export=export) == 0
-    assert run("apply-changes", changes=export_path(export, "row_changes"), how="upsert-customers") == 0
+    feed = export_path(export, "row_changes")
+    assert run("apply-changes", changes=feed, how="upsert-customers") == 0
     assert run("snapshot-features", as_of="2025-07-31") == 0
     assert run("stream", job="default-alerts", source=export_path(export, "delinq*")) == 0
     assert run("stream-applications", applications=Path(applications).parent) == 0

@@ -22,9 +22,18 @@ def reasons(violations):
 
 
 def test_only_omitted_columns_take_their_default(frame):
-    filled = constraints.apply_defaults(frame([(None,)], "default_flag boolean"), DELINQUENCIES, NOON)
+    filled = constraints.apply_defaults(
+        frame([(None,)], "default_flag boolean"), DELINQUENCIES, NOON
+    )
     assert records(filled) == [
-        {"default_flag": None, "days_past_due": 0, "d30": False, "d60": False, "d90": False, "created_at": NOON}
+        {
+            "default_flag": None,
+            "days_past_due": 0,
+            "d30": False,
+            "d60": False,
+            "d90": False,
+            "created_at": NOON,
+        }
     ]
 
 
@@ -45,22 +54,36 @@ def test_each_check_reports_its_own_kind_of_fault(frame):
     assert reasons(constraints.check_not_null(rows, LOANS)) == [("account_id", "null")]
     assert reasons(constraints.check_enums(rows, LOANS)) == [("loan_status", "bad_enum")]
     assert reasons(constraints.check_ranges(rows, LOANS)) == [("principal_amount", "negative")]
-    assert reasons(constraints.check_not_null(rows.drop("account_id"), LOANS)) == [("account_id", "omitted")] * 2
+    assert reasons(constraints.check_not_null(rows.drop("account_id"), LOANS)) == [
+        ("account_id", "omitted")
+    ] * 2
 
 
 def test_typed_columns_are_checked_by_value(frame):
     rows = frame([(1e7, 12), (1e12, 2**31)], "principal_amount double, term_months long")
-    assert reasons(constraints.check_types(rows, LOANS)) == [("principal_amount", "overflow"), ("term_months", "overflow")]
+    assert reasons(constraints.check_types(rows, LOANS)) == [
+        ("principal_amount", "overflow"),
+        ("term_months", "overflow"),
+    ]
 
 
 def test_primary_keys_are_present_new_and_unique(frame, table):
     keys = frame([(None,), (uid(1),), (uid(2),), (uid(2),), (uid(3),)], "customer_id string")
     found = constraints.check_primary_key(keys, CUSTOMERS, table("customers", {}))
-    assert_same_rows(found.select("row_id", "reason").collect(), [(None, "null"), (uid(1), "stored"), (uid(2), "repeated")])
+    assert_same_rows(
+        found.select("row_id", "reason").collect(),
+        [(None, "null"), (uid(1), "stored"), (uid(2), "repeated")],
+    )
 
 
 def test_dependants_follow_every_foreign_key():
-    assert dependants(["accounts"]) == ["loans", "payments", "delinquencies", "feature_store", "predictions"]
+    assert dependants(["accounts"]) == [
+        "loans",
+        "payments",
+        "delinquencies",
+        "feature_store",
+        "predictions",
+    ]
     assert dependants(["payments"]) == []
 
 
@@ -73,7 +96,11 @@ def test_append_fills_defaults_and_one_bad_row_fails_all(frame, store):
 
     append_table(store, LOANS, frame([good], NEW_LOAN), NOON)
     (loan,) = records(store["loans"])
-    assert (loan["principal_amount"], loan["loan_status"], loan["created_at"]) == (Decimal("10.01"), "active", NOON)
+    assert (loan["principal_amount"], loan["loan_status"], loan["created_at"]) == (
+        Decimal("10.01"),
+        "active",
+        NOON,
+    )
     with pytest.raises(ConstraintViolation, match="1 stored"):
         append_table(store, LOANS, frame([good], NEW_LOAN), NOON)
 

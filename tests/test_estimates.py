@@ -50,7 +50,9 @@ def test_sketched_bands_are_exact_for_their_edges(spark, export):
     lower = min(amounts) - 1
     for band in bands:
         assert_near_quantile(band.upper_edge, amounts, (band.band + 1) / 4)
-        flags = [f["default_flag"] for f in facts if lower < f["principal_amount"] <= band.upper_edge]
+        flags = [
+            f["default_flag"] for f in facts if lower < f["principal_amount"] <= band.upper_edge
+        ]
         assert band.n_facts == len(flags)
         assert band.default_rate == pytest.approx(np.mean([f for f in flags if f is not None]))
         lower = band.upper_edge
@@ -69,7 +71,9 @@ def test_binned_densities_are_within_a_hundredth_of_the_peak(spark, export):
         curve = [row for row in curves if row.product_type == group["product_type"]]
         h = amounts.std(ddof=1) * len(amounts) ** -0.2
         grid = np.linspace(amounts.min() - 3 * h, amounts.max() + 3 * h, 200)
-        exact = np.exp(-(((grid[:, None] - amounts) / h) ** 2) / 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+        exact = np.exp(-(((grid[:, None] - amounts) / h) ** 2) / 2).mean(axis=1) / (
+            h * np.sqrt(2 * np.pi)
+        )
         assert [row.x for row in curve] == pytest.approx(grid)
         assert curve[0].bandwidth == pytest.approx(h)
         assert [row.density for row in curve] == pytest.approx(exact, abs=exact.max() / 100)
@@ -80,19 +84,21 @@ def test_paying_customers_are_within_five_percent(spark, export):
         export,
         """
         WITH paid AS (
-            SELECT region, date_trunc('month', payment_date)::DATE AS month, customer_id, payment_amount
+            SELECT region, date_trunc('month', payment_date)::DATE AS month,
+                   customer_id, payment_amount
             FROM payments JOIN loans USING (loan_id)
             JOIN accounts USING (account_id) JOIN customers USING (customer_id)
         )
         SELECT region, month, count(*) AS n_payments, sum(payment_amount) AS total_paid,
                count(DISTINCT customer_id) AS paying_customers,
                (SELECT count(DISTINCT customer_id) FROM paid
-                WHERE region IS NOT DISTINCT FROM p.region AND month <= p.month) AS customers_to_date
+                WHERE region IS NOT DISTINCT FROM p.region AND month <= p.month)
+                   AS customers_to_date
         FROM paid p GROUP BY region, month ORDER BY region NULLS FIRST, month
         """,
     ).to_pylist()
-    estimated = portfolio.approx_paying_customers(spark, export).orderBy("region", "month").collect()
-    for got, wanted in zip(estimated, exact, strict=True):
+    estimated = portfolio.approx_paying_customers(spark, export).orderBy("region", "month")
+    for got, wanted in zip(estimated.collect(), exact, strict=True):
         assert tuple(got)[:4] == tuple(wanted.values())[:4]
         for name in ("paying_customers", "customers_to_date"):
             assert got[name] == pytest.approx(wanted[name], rel=0.05, abs=2)

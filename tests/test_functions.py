@@ -37,7 +37,12 @@ def test_ages_count_years_only(apply):
 
 
 def test_labels_and_genders_match_exactly(apply):
-    assert apply(credit.risk_to_flag, ["Risk", "No Risk", "risk", None]) == [True, False, None, None]
+    assert apply(credit.risk_to_flag, ["Risk", "No Risk", "risk", None]) == [
+        True,
+        False,
+        None,
+        None,
+    ]
     assert apply(credit.encode_gender, ["male", "Male", "other", None]) == [1, 0, 0, 0]
 
 
@@ -45,7 +50,11 @@ def test_unknown_flags_stay_unknown(apply):
     flags = [True, False, None]
     assert apply(credit.flag_to_int, flags, "boolean") == [1, 0, None]
     assert apply(credit.verdict, flags, "boolean") == ["alert", "approved", None]
-    assert apply(credit.outcome_label, flags, "boolean") == ["Pérdida (Default)", "Ganancia (Pagado)", None]
+    assert apply(credit.outcome_label, flags, "boolean") == [
+        "Pérdida (Default)",
+        "Ganancia (Pagado)",
+        None,
+    ]
 
 
 def test_exactly_ninety_days_is_flagged_but_no_default(apply):
@@ -76,11 +85,23 @@ def test_utc_functions_ignore_the_session_zone(apply, configure):
     [
         (
             LOANS.field("principal_amount"),
-            {" 1.005 ": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 60: Decimal("0.44")},
+            {
+                " 1.005 ": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                "0." + "4" * 60: Decimal("0.44"),
+            },
             ["1e3", ".5", "5.", "1\n", "999999999999.995", "9" * 60],
         ),
-        (LOANS.field("term_months"), {" +007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "\t1"]),
-        (LOANS.field("origination_date"), {"2024-02-29 ": date(2024, 2, 29)}, ["2025-02-29", "2025", "0000-01-01"]),
+        (
+            LOANS.field("term_months"),
+            {" +007": 7, "-2147483648": -(2**31)},
+            ["2147483648", "1.0", "\t1"],
+        ),
+        (
+            LOANS.field("origination_date"),
+            {"2024-02-29 ": date(2024, 2, 29)},
+            ["2025-02-29", "2025", "0000-01-01"],
+        ),
         (DELINQUENCIES.field("d30"), {" TRUE ": True, "false": False}, ["y", "1", ""]),
     ],
     ids=["decimal", "int", "date", "boolean"],
@@ -93,7 +114,14 @@ def test_text_must_have_the_form_of_its_type(apply, field, readable, unreadable)
 def test_payload_values_that_are_not_strings_keep_their_json_text(apply):
     text = '{"a": 12345678.50, "b": 0.0005, "c": true, "d": {"x": [1]}, "e": ": 1.5", "a2": 7}'
     (members,) = apply(documents.read_text_map, [text])
-    assert [value for _, value in members] == ["12345678.50", "0.0005", "true", '{"x":[1]}', ": 1.5", "7"]
+    assert [value for _, value in members] == [
+        "12345678.50",
+        "0.0005",
+        "true",
+        '{"x":[1]}',
+        ": 1.5",
+        "7",
+    ]
 
 
 def generated_texts() -> list[str]:
@@ -104,7 +132,9 @@ def generated_texts() -> list[str]:
         lambda inner: st.lists(inner, max_size=2) | st.dictionaries(strings, inner, max_size=2),
         max_leaves=3,
     )
-    members = st.lists(st.tuples(st.sampled_from(["a", "b", "A", " a", "seal"]), values), max_size=4)
+    members = st.lists(
+        st.tuples(st.sampled_from(["a", "b", "A", " a", "seal"]), values), max_size=4
+    )
     damage = st.sampled_from(["", "", "", "", '"', "\\", "}", "]", ",", " ", "\n", "x", "0", ",{}"])
     texts = ['{"a":1},null] x', '{"a":1},{"seal":1}]}', '{}],"items":[{},{"a":1}', '{"a": {x}}']
     texts += ['{"a":NaN}', '{"a":"\\u0022 "}', " {} ", "7"]
@@ -112,7 +142,9 @@ def generated_texts() -> list[str]:
     @settings(max_examples=1_500, derandomize=True, database=None, deadline=None)
     @given(members, damage, st.integers(0, 60))
     def collect(pairs, inserted, position):
-        text = "{" + ",".join(f"{json.dumps(name)}: {json.dumps(value)}" for name, value in pairs) + "}"
+        text = "{" + ",".join(
+            f"{json.dumps(name)}: {json.dumps(value)}" for name, value in pairs
+        ) + "}"
         texts.append(text[:position] + inserted + text[position:])
 
     collect()

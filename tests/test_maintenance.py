@@ -56,12 +56,20 @@ def test_one_bad_payment_fails_its_batch(store, table):
     maintenance.append_payment_batches(store, feed)
     maintenance.append_payment_batches(store, feed)
     _, added = records(store["payments"].orderBy("payment_id"))
-    assert (added["payment_amount"], added["created_at"]) == (Decimal("40.13"), NOON + timedelta(minutes=1))
+    assert (added["payment_amount"], added["created_at"]) == (
+        Decimal("40.13"),
+        NOON + timedelta(minutes=1),
+    )
     assert refusals(store) == {2: [], 3: ["payment_id: stored", "loan_id: orphan"]}
 
 
 def test_updates_set_named_columns_stamp_rows_and_quarantine_the_rest(store, table):
-    loan = {"principal_amount": 100, "interest_rate": "0.1", "term_months": 12, "loan_status": "active"}
+    loan = {
+        "principal_amount": 100,
+        "interest_rate": "0.1",
+        "term_months": 12,
+        "loan_status": "active",
+    }
     fill_store(store, loans=[loan, loan])
     feed = table(
         "row_changes",
@@ -73,17 +81,26 @@ def test_updates_set_named_columns_stamp_rows_and_quarantine_the_rest(store, tab
         change(6, "loans", "update", uid(2), "[]"),
     )
     maintenance.update_loans(store, feed)
-    shown = store["loans"].orderBy("loan_id").select("interest_rate", "loan_status", "term_months", "updated_at")
+    shown = store["loans"].orderBy("loan_id").select(
+        "interest_rate", "loan_status", "term_months", "updated_at"
+    )
     assert [tuple(row.values()) for row in records(shown)] == [
         (None, "closed", 12, NOON + timedelta(minutes=3)),
         (Decimal("0.1"), "active", 12, NOON),
     ]
-    assert refusals(store) == {4: ["principal_amount: null"], 5: ["loan_id: unknown"], 6: ["payload: not_an_object"]}
+    assert refusals(store) == {
+        4: ["principal_amount: null"],
+        5: ["loan_id: unknown"],
+        6: ["payload: not_an_object"],
+    }
 
 
 def test_a_repeated_field_counts_with_its_last_value(store, table):
     fill_store(store)
-    feed = table("row_changes", change(1, "customers", "update", uid(1), '{"gender": "?", "gender": "other"}'))
+    feed = table(
+        "row_changes",
+        change(1, "customers", "update", uid(1), '{"gender": "?", "gender": "other"}'),
+    )
     maintenance.upsert_customers(store, feed)
     assert store["customers"].first().gender == "other"
 
@@ -98,17 +115,30 @@ def test_deleting_a_customer_spares_predictions_and_the_orphans_of_others(store,
         predictions=[{"loan_id": uid(1), "run_id": uid(5), "snapshot_date": "2025-06-30"}],
     )
     feed = [change(1, "customers", "delete", uid(1)), change(2, "customers", "delete", uid(9))]
-    maintenance.delete_rows(store, table("row_changes", *feed, change(3, "model_runs", "delete", uid(5))))
+    maintenance.delete_rows(
+        store, table("row_changes", *feed, change(3, "model_runs", "delete", uid(5)))
+    )
     assert [row.account_id for row in store["accounts"].collect()] == [uid(2)]
     assert store["payments"].isEmpty()
     assert tuple(store["predictions"].select("loan_id", "run_id").first()) == (None, uid(5))
 
 
 def test_status_history_of_a_hot_loan_is_stitched_across_tasks(spark, tmp_path):
-    statuses = ["active"] * 40 + ["closed", None, None, "active", "past_due"] * 20 + ["past_due"] * 60
-    feed = [change(n, "loans", "update", uid(1), {"loan_status": s}, changed_at=NOON) for n, s in enumerate(statuses)]
+    statuses = ["active"] * 40 + [
+        "closed",
+        None,
+        None,
+        "active",
+        "past_due",
+    ] * 20 + ["past_due"] * 60
+    feed = [
+        change(n, "loans", "update", uid(1), {"loan_status": s}, changed_at=NOON)
+        for n, s in enumerate(statuses)
+    ]
     export = write_export(tmp_path, {"loans": [{"loan_status": "active"}, {}], "row_changes": feed})
-    history = loan_status_history(*read_export(spark, export, "loans", "row_changes").values(), hot_rows=10)
+    history = loan_status_history(
+        *read_export(spark, export, "loans", "row_changes").values(), hot_rows=10
+    )
     assert_matches_sql(history, export, LOAN_STATUS_HISTORY_SQL)
 
 
@@ -127,14 +157,21 @@ def test_a_snapshot_replaces_its_own_date_only_and_writes_nulls(store):
         customers=[{}],
         accounts=[{"customer_id": uid(1)}],
         loans=[{"account_id": uid(1), "principal_amount": 5}, {"account_id": uid(9)}],
-        feature_store=[{"snapshot_date": "2025-03-31", "feature_json": "[]"}, {"snapshot_date": day}],
+        feature_store=[
+            {"snapshot_date": "2025-03-31", "feature_json": "[]"},
+            {"snapshot_date": day},
+        ],
     )
     for _ in range(2):
         feature_store.snapshot_model_inputs(store, day)
     earlier, written = store["feature_store"].orderBy("snapshot_date").collect()
     assert earlier.feature_json == "[]"
     unknown = dict.fromkeys(["term_months", "product_type", "job", "age"])
-    assert json.loads(written.feature_json) == {"principal_amount": 5, "gender_numeric": 0, **unknown}
+    assert json.loads(written.feature_json) == {
+        "principal_amount": 5,
+        "gender_numeric": 0,
+        **unknown,
+    }
 
 
 def test_compacting_again_changes_no_row(store, awkward_export):
@@ -146,7 +183,9 @@ def test_compacting_again_changes_no_row(store, awkward_export):
 
 def test_closing_balance_is_the_highest_unless_the_last_is_asked_for(table):
     balances = {"2025-01-05": 900, "2025-01-20": 800, "2025-01-25": None}
-    payments = [{"loan_id": uid(1), "payment_date": day, "balance_after": b} for day, b in balances.items()]
+    payments = [
+        {"loan_id": uid(1), "payment_date": day, "balance_after": b} for day, b in balances.items()
+    ]
     tables = table("loans", {}), table("payments", *payments)
     assert monthly_balances(*tables).first().closing_balance == 900
     assert monthly_balances(*tables, closing="last").first().closing_balance == 800
@@ -155,8 +194,15 @@ def test_closing_balance_is_the_highest_unless_the_last_is_asked_for(table):
 def test_the_report_writes_every_section(store, awkward_export):
     store.link_export(awkward_export)
     report.write_report(store)
-    sizes = {"preview": 5, "histogram": 50, "histogram_curve": 200, "densities": 400, "boxes_hazen": 2}
+    sizes = {
+        "preview": 5,
+        "histogram": 50,
+        "histogram_curve": 200,
+        "densities": 400,
+        "boxes_hazen": 2,
+    }
     assert {name: store[report.PREFIX + name].count() for name in sizes} == sizes
     n_facts = store["report_profile"].first().n_rows
     assert sum(row.n for row in store["report_histogram"].collect()) == n_facts
-    assert sum(row.n_outliers for row in store["report_boxes"].collect()) == store["report_outliers"].count()
+    n_outliers = store["report_outliers"].count()
+    assert sum(row.n_outliers for row in store["report_boxes"].collect()) == n_outliers

@@ -61,7 +61,9 @@ def scores(trained, requests):
 def test_the_holdout_is_the_stratified_split_and_beats_chance(spark, export, trained):
     held_out = trained[training.HOLDOUT_SCORES].collect()
     split = features.stratified_split(spark, export).collect()
-    assert {row.delinquency_id for row in held_out} == {row.delinquency_id for row in split if row.split == "test"}
+    assert {row.delinquency_id for row in held_out} == {
+        row.delinquency_id for row in split if row.split == "test"
+    }
     assert len(held_out) == ceil(len(split) / 5)
     assert all(row.prediction_label == (row.probability_default > 0.5) for row in held_out)
     assert area_under_curve(held_out) >= 0.65
@@ -78,9 +80,19 @@ def test_every_request_is_scored_or_rejected_once(trained, requests, applicants,
     assert trained[scoring.SCORES].count() + len(rejected) == requests.distinct().count()
     for row in scores.values():
         assert row.verdict == ("alert" if row.probability_default > 0.5 else "approved")
-        assert float(row.probability_percent) == pytest.approx(row.probability_default * 100, abs=0.005)
-    large = [scores[key].probability_default for key, row in applicants.items() if row.principal_amount > 5_000]
-    small = [scores[key].probability_default for key, row in applicants.items() if row.principal_amount < 2_000]
+        assert float(row.probability_percent) == pytest.approx(
+            row.probability_default * 100, abs=0.005
+        )
+    large = [
+        scores[key].probability_default
+        for key, row in applicants.items()
+        if row.principal_amount > 5_000
+    ]
+    small = [
+        scores[key].probability_default
+        for key, row in applicants.items()
+        if row.principal_amount < 2_000
+    ]
     assert fmean(large) > fmean(small)
 
 
@@ -92,7 +104,8 @@ def test_a_scenario_that_changes_nothing_moves_nothing(trained, requests, applic
         own = scores[row.request_id].probability_default
         inputs = applicants[row.request_id].asDict() | explain.FORM_SCENARIOS[row.scenario]
         assert [row[name] for name in INPUTS] == [inputs[name] for name in INPUTS]
-        assert by_inputs.setdefault(tuple(row[name] for name in INPUTS), row.probability_default) == row.probability_default
+        alike = by_inputs.setdefault(tuple(row[name] for name in INPUTS), row.probability_default)
+        assert row.probability_default == alike
         assert row.probability_change == row.probability_default - own
         assert row.label_changed == ((own > 0.5) != (row.probability_default > 0.5))
 
@@ -103,10 +116,16 @@ def test_contributions_add_up_to_the_score(trained, requests, applicants, scores
     for row in trained[scoring.EXPLANATIONS].collect():
         effects = dict(row.contributions)
         assert sorted(effects) == sorted(INPUTS)
-        assert row.base_value + sum(effects.values()) == pytest.approx(scores[row.request_id].probability_default, abs=1e-9)
+        assert row.base_value + sum(effects.values()) == pytest.approx(
+            scores[row.request_id].probability_default, abs=1e-9
+        )
         assert list(effects.values()) == sorted(effects.values(), key=abs, reverse=True)
-        assert json.loads(row.explain_json) == {"top": [entry.asDict() for entry in row.contributions[:3]]}
-        amount_effects[applicants[row.request_id].principal_amount > 5_000].append(effects["principal_amount"])
+        assert json.loads(row.explain_json) == {
+            "top": [entry.asDict() for entry in row.contributions[:3]]
+        }
+        amount_effects[applicants[row.request_id].principal_amount > 5_000].append(
+            effects["principal_amount"]
+        )
     assert fmean(amount_effects[True]) > fmean(amount_effects[False])
 
 
@@ -138,20 +157,30 @@ def test_the_decision_is_taken_before_rounding(frame, store):
     scored = frame([(uid(1), 0.50001), (uid(2), 0.5)], "loan_id string, probability_default double")
     with store.transaction() as transaction:
         scoring.log_predictions(transaction, scored, uid(9), AS_OF)
-    assert_same_rows(store["predictions"].select("probability", "predicted_label").toPandas().astype(float).values, [(0.5, 1.0), (0.5, 0.0)])
+    logged = store["predictions"].orderBy("loan_id").select("probability", "predicted_label")
+    assert [tuple(row) for row in logged.collect()] == [(0.5, True), (0.5, False)]
 
 
 def test_a_forest_is_the_same_for_any_layout_and_after_reloading(spark, tmp_path):
     columns = ["age", "gender_numeric", "job_a.b"]
-    rows = spark.range(300).selectExpr("id", "id % 60 AS age", "'male' AS gender", "if(id % 7 = 0, 'a.b', 'c') AS job")
-    examples = rows.withColumns({"features": encoding.feature_array(columns), "target": (F.col("age") < 20).cast("int")})
+    rows = spark.range(300).selectExpr(
+        "id", "id % 60 AS age", "'male' AS gender", "if(id % 7 = 0, 'a.b', 'c') AS job"
+    )
+    examples = rows.withColumns(
+        {"features": encoding.feature_array(columns), "target": (F.col("age") < 20).cast("int")}
+    )
     model = forest.train_forest(examples, columns, ["id"], SMALL)
     scored = model.score(rows).collect()
     assert all(row.prediction_label == (row.age < 20) for row in scored)
 
-    assert_same_rows(forest.train_forest(examples.repartition(3), columns, ["id"], SMALL).score(rows).collect(), scored)
+    assert_same_rows(
+        forest.train_forest(examples.repartition(3), columns, ["id"], SMALL).score(rows).collect(),
+        scored,
+    )
     forest.save_model(spark, model, str(tmp_path / "model"))
-    assert_same_rows(forest.load_model(spark, str(tmp_path / "model")).score(rows).collect(), scored)
+    assert_same_rows(
+        forest.load_model(spark, str(tmp_path / "model")).score(rows).collect(), scored
+    )
     explained = explain.explain_scores(rows, str(tmp_path / "model")).collect()
     assert {dict(row.contributions)["gender"] for row in explained} == {0}
 
@@ -170,13 +199,24 @@ def test_a_training_file_without_a_target_fails_clearly(spark, tmp_path):
 def test_training_and_scoring_encode_awkward_levels_alike(spark, store, awkward_export):
     store.link_export(awkward_export)
     summary = training.build_training_set(store, AS_OF)
-    written = training_file.read_training_set(spark, store.snapshot().artifact_path(training.TRAINING_SET))
+    written = training_file.read_training_set(
+        spark, store.snapshot().artifact_path(training.TRAINING_SET)
+    )
     assert {"job_skilled", "job_Skilled", "job_skilled ", "job_ñ\n😀"} < set(written.columns)
-    assert summary == {"n_rows": written.count(), "n_columns": len(written.columns), "n_unlabelled": store[training.UNLABELLED].count()}
+    assert summary == {
+        "n_rows": written.count(),
+        "n_columns": len(written.columns),
+        "n_unlabelled": store[training.UNLABELLED].count(),
+    }
 
     from_file, columns = training_file.split_features_label(written)
-    facts = encoding.labelled_rows(read_facts(spark, awkward_export), AS_OF).where(encoding.is_complete())
-    assert_same_rows(from_file.collect(), facts.select("delinquency_id", "target", encoding.feature_array(columns)).collect())
+    facts = encoding.labelled_rows(read_facts(spark, awkward_export), AS_OF).where(
+        encoding.is_complete()
+    )
+    assert_same_rows(
+        from_file.collect(),
+        facts.select("delinquency_id", "target", encoding.feature_array(columns)).collect(),
+    )
 
 
 def test_free_text_is_refused_as_a_category(spark):
@@ -188,14 +228,19 @@ def test_free_text_is_refused_as_a_category(spark):
 def test_metrics_of_a_model_that_never_alerts(frame):
     scored = frame([(0, 0), (0, 0), (1, 0), (1, 0)], "actual int, predicted int")
     assert metrics.accuracy(scored).first().accuracy == 0.5
-    assert_same_rows(metrics.confusion_matrix(scored).collect(), [(0, 0, 2), (0, 1, 0), (1, 0, 2), (1, 1, 0)])
-    assert tuple(metrics.classification_report(scored).where("label = '1'").first()) == ("1", 0, 0, 0, 2, 0.5)
+    assert_same_rows(
+        metrics.confusion_matrix(scored).collect(), [(0, 0, 2), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
+    )
+    defaults = metrics.classification_report(scored).where("label = '1'").first()
+    assert tuple(defaults) == ("1", 0, 0, 0, 2, 0.5)
 
 
 def test_the_distributed_area_under_the_curve_is_exact(trained):
     held_out = trained[training.HOLDOUT_SCORES]
     scored = held_out.withColumnsRenamed({"target": "actual", "probability_default": "probability"})
-    assert metrics.ranking_quality(scored).first().auc == pytest.approx(area_under_curve(held_out.collect()))
+    assert metrics.ranking_quality(scored).first().auc == pytest.approx(
+        area_under_curve(held_out.collect())
+    )
 
 
 def test_tuning_scores_each_fold_by_a_forest_that_never_saw_its_loans(spark, store, export):
@@ -216,15 +261,20 @@ def test_tuning_scores_each_fold_by_a_forest_that_never_saw_its_loans(spark, sto
 
 
 def test_the_logistic_baseline_reaches_the_minimum_that_newton_finds(spark, export):
-    rows = run_sql(export, features.BUILD_TRAINING_SET_SQL).to_pandas().dropna(subset=["age", "term_months"])
-    x = np.hstack([rows[list(encoding.NUMERIC_FEATURES)], [list(digits) for digits in rows.indicators]]).astype(float)
+    rows = run_sql(export, features.BUILD_TRAINING_SET_SQL).to_pandas().dropna(
+        subset=["age", "term_months"]
+    )
+    indicators = [list(digits) for digits in rows.indicators]
+    x = np.hstack([rows[list(encoding.NUMERIC_FEATURES)], indicators]).astype(float)
     x = np.hstack([np.ones((len(x), 1)), (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)])
     y = rows.target.to_numpy()
     weight = 1 / (2 * np.bincount(y)[y])
     penalty, w = np.diag([0, *[0.01] * (x.shape[1] - 1)]), np.zeros(x.shape[1])
     for _ in range(15):
         p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve((x.T * weight * p * (1 - p)) @ x + penalty, x.T @ (weight * (p - y)) + penalty @ w)
+        w -= np.linalg.solve(
+            (x.T * weight * p * (1 - p)) @ x + penalty, x.T @ (weight * (p - y)) + penalty @ w
+        )
 
     fitted = dict(models.logistic_baseline(spark, export).drop("target").collect())
     assert fitted == pytest.approx(dict(zip(rows.delinquency_id, p)), abs=1e-7)

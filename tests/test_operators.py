@@ -36,7 +36,10 @@ def counts(amounts):
 @pytest.mark.parametrize("chunking", ["none", "magnitude", "ranges"])
 def test_scan_equals_a_loop_however_it_is_chunked(frame, chunking):
     draw = Random(1)
-    rows = [(draw.choice(["a", "a", None]), v, draw.choice([None, 1, 5])) for v in draw.sample(range(-9000, 9000), 300)]
+    rows = [
+        (draw.choice(["a", "a", None]), v, draw.choice([None, 1, 5]))
+        for v in draw.sample(range(-9000, 9000), 300)
+    ]
     df, chunk = frame(rows, "g string, v int, x int"), None
     if chunking == "magnitude":
         chunk = ordered.magnitude_chunk(F.col("v"))
@@ -68,21 +71,47 @@ def test_scan_equals_a_loop_however_it_is_chunked(frame, chunking):
 def test_as_of_join_takes_the_last_entry_that_was_known(frame):
     days = [date(2025, 1, day) for day in range(1, 6)]
     history = frame(
-        [("a", days[1], days[1], 10), ("a", days[0], days[2], 20), ("a", days[2], days[4], 30), (None, days[0], days[0], 40)],
+        [
+            ("a", days[1], days[1], 10),
+            ("a", days[0], days[2], 20),
+            ("a", days[2], days[4], 30),
+            (None, days[0], days[0], 40),
+        ],
         "key string, dated date, stored date, score int",
     )
     probes = frame([*[("a", day) for day in days], (None, days[4])], "key string, day date")
-    joined = ordered.as_of_join(probes, history, "key", "day", F.col("stored"), ["dated"], ["score"])
-    assert [row.score for row in joined.orderBy("key", "day").collect()] == [None, None, 10, 10, 10, 30]
+    joined = ordered.as_of_join(
+        probes, history, "key", "day", F.col("stored"), ["dated"], ["score"]
+    )
+    assert [row.score for row in joined.orderBy("key", "day").collect()] == [
+        None,
+        None,
+        10,
+        10,
+        10,
+        30,
+    ]
 
 
 def test_grid_join_makes_every_pair_once(frame):
-    sizes = {"both": (40, 25), "left": (30, 1), "right": (1, 30), "lonely": (20, 0), "cold": (2, 2), None: (9, 9)}
+    sizes = {
+        "both": (40, 25),
+        "left": (30, 1),
+        "right": (1, 30),
+        "lonely": (20, 0),
+        "cold": (2, 2),
+        None: (9, 9),
+    }
     left = frame([(k, i) for k, (n, _) in sizes.items() for i in range(n)], "key string, a int")
-    right = frame([(k, i // 9) for k, (_, n) in sizes.items() for i in range(n)], "key string, b int")
+    right = frame(
+        [(k, i // 9) for k, (_, n) in sizes.items() for i in range(n)], "key string, b int"
+    )
     slices = joins.hot_key_slices(left, right, "key", rows_per_slice=3)
     assert_same_rows(slices.collect(), [("both", 14, 9), ("left", 10, 1), ("right", 1, 10)])
-    assert_same_rows(joins.grid_join(left, right, "key", slices).collect(), left.join(right, "key", "left").collect())
+    assert_same_rows(
+        joins.grid_join(left, right, "key", slices).collect(),
+        left.join(right, "key", "left").collect(),
+    )
 
 
 def test_components_follow_long_chains_stars_and_cycles(frame):
@@ -96,8 +125,13 @@ def test_components_follow_long_chains_stars_and_cycles(frame):
 @pytest.mark.parametrize("rule", [quantiles.linear, quantiles.hazen])
 def test_quantiles_agree_with_numpy(frame, rule):
     draw = Random(3)
-    groups = {n: [draw.choice([0, 7, draw.randint(-500, 90_000)]) for _ in range(n)] for n in (1, 2, 3, 4, 5, 200)}
-    rows = [(g, Decimal(v).scaleb(-2)) for g, values in groups.items() for v in values] + [(1, None)]
+    groups = {
+        n: [draw.choice([0, 7, draw.randint(-500, 90_000)]) for _ in range(n)]
+        for n in (1, 2, 3, 4, 5, 200)
+    }
+    rows = [
+        (g, Decimal(v).scaleb(-2)) for g, values in groups.items() for v in values
+    ] + [(1, None)]
     counted = quantiles.value_counts(frame(rows, "g int, v decimal(14,2)"), "v", ["g"])
     for group, *got in quantiles.quantiles(counted, ["g"], quantiles.QUARTILES, rule).collect():
         wanted = np.quantile(groups[group], [0.25, 0.5, 0.75], method=rule.__name__)
@@ -107,7 +141,9 @@ def test_quantiles_agree_with_numpy(frame, rule):
 def test_bands_are_closed_on_the_right_like_qcut(amounts):
     values = [1, 2, 2, 3, 4, 4, 4, 5, 9, 20, 21]
     banded = quantiles.quantile_bands(amounts(values), "amount", list("abcd")).orderBy("amount")
-    assert [row.band_label for row in banded.collect()] == list(pd.qcut(values, 4, labels=list("abcd")))
+    assert [row.band_label for row in banded.collect()] == list(
+        pd.qcut(values, 4, labels=list("abcd"))
+    )
 
 
 def test_bands_with_equal_edges_fail_clearly(counts):
@@ -117,8 +153,18 @@ def test_bands_with_equal_edges_fail_clearly(counts):
 
 def test_the_two_box_rules_differ_in_their_quartiles(amounts, counts):
     assert tuple(quantiles.box_stats(counts(LONG_TAIL), []).first()) == (9, 3, 5, 7, 1, 8, 1)
-    assert tuple(quantiles.box_stats_hazen(counts(LONG_TAIL), []).first()) == (9, 2.75, 5, 7.25, 1, 8, 1)
-    assert_same_rows(quantiles.box_outliers(amounts(LONG_TAIL), "amount", []).collect(), [(100, "high", 13.0)])
+    assert tuple(quantiles.box_stats_hazen(counts(LONG_TAIL), []).first()) == (
+        9,
+        2.75,
+        5,
+        7.25,
+        1,
+        8,
+        1,
+    )
+    assert_same_rows(
+        quantiles.box_outliers(amounts(LONG_TAIL), "amount", []).collect(), [(100, "high", 13.0)]
+    )
     assert quantiles.box_outliers(amounts([*range(1, 9), 13]), "amount", []).isEmpty()
 
 
@@ -137,7 +183,9 @@ def test_histogram_decides_edges_exactly(counts, values, bins, edges, filled):
     assert [rows[0].lower_edge, *[row.upper_edge for row in rows]] == pytest.approx(edges)
 
 
-@pytest.mark.parametrize("values", [LONG_TAIL, [10**9 + v for v in LONG_TAIL], [*[0, 1] * 2_000, 10**6]])
+@pytest.mark.parametrize(
+    "values", [LONG_TAIL, [10**9 + v for v in LONG_TAIL], [*[0, 1] * 2_000, 10**6]]
+)
 def test_density_equals_the_mean_of_the_kernels(counts, values):
     curve = distributions.kde_by_group(counts(values), []).orderBy("point").toPandas()
     bandwidth = np.std(values, ddof=1) * len(values) ** -0.2
@@ -153,7 +201,12 @@ def test_a_single_value_has_no_density(counts):
 
 @pytest.mark.parametrize(
     ("sizes", "quotas"),
-    [({0: 70, 1: 30}, {0: 14, 1: 6}), ({0: 1, 1: 1}, {0: 1, 1: 0}), ({0: 7, 1: 8}, {0: 1, 1: 2}), ({}, {})],
+    [
+        ({0: 70, 1: 30}, {0: 14, 1: 6}),
+        ({0: 1, 1: 1}, {0: 1, 1: 0}),
+        ({0: 7, 1: 8}, {0: 1, 1: 2}),
+        ({}, {}),
+    ],
 )
 def test_holdout_is_shared_by_largest_remainder(sizes, quotas):
     assert sampling.holdout_quotas(sizes) == quotas
@@ -185,8 +238,12 @@ def test_split_refuses_rows_without_a_label(frame):
 
 def test_isotonic_fit_equals_the_minimax_formula(frame):
     draw = Random(4)
-    rows = [(g, x, draw.randint(0, n), n) for g in "ab" for x in range(25) for n in [draw.randint(1, 6)]]
-    fitted = isotonic_rates(frame(rows[::-1], "g string, x int, k long, n long"), ["g"], "x", "k", "n", "fit")
+    rows = [
+        (g, x, draw.randint(0, n), n) for g in "ab" for x in range(25) for n in [draw.randint(1, 6)]
+    ]
+    fitted = isotonic_rates(
+        frame(rows[::-1], "g string, x int, k long, n long"), ["g"], "x", "k", "n", "fit"
+    )
 
     def rate(group, first, last):
         pool = [(k, n) for g, x, k, n in rows if g == group and first <= x <= last]
@@ -199,11 +256,16 @@ def test_isotonic_fit_equals_the_minimax_formula(frame):
 
 def test_extremes_skip_nulls_and_give_ties_to_the_smallest_key(frame):
     rows = frame([(2, 5), (1, 5), (0, None)], "key int, amount int")
-    assert_same_rows(profiling.extreme_rows(rows, "amount", "key").collect(), [("largest", 1, 5), ("smallest", 1, 5)])
+    assert_same_rows(
+        profiling.extreme_rows(rows, "amount", "key").collect(),
+        [("largest", 1, 5), ("smallest", 1, 5)],
+    )
 
 
 def test_alignment_adds_drops_and_orders_by_exact_name(frame):
-    df = trim_headers(frame([(1, 2, None, 4)], "a int, b int, c int, d int").toDF(" x ", "X", "a.b", "extra"))
+    df = trim_headers(
+        frame([(1, 2, None, 4)], "a int, b int, c int, d int").toDF(" x ", "X", "a.b", "extra")
+    )
     aligned = align_columns(df, ["X", "missing", "a.b", "x"])
     assert aligned.columns == ["X", "missing", "a.b", "x"]
     assert tuple(aligned.first()) == (2, 0, 0, 1)

@@ -34,7 +34,9 @@ def comparisons(request, spark, awkward_export, empty_export):
     def compare(name, export):
         assert_matches_sql(QUERIES[name](spark, folders[export]), folders[export], SQL[name])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["export"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -19,7 +19,9 @@ from tests.support import sample_export
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "500"})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "500"}
+    )
 
 
 @pytest.fixture
@@ -61,7 +63,8 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, query):
 
 
 def test_scans_read_only_what_they_need(plan_of):
-    assert set(re.findall("ReadSchema: struct<(.*?)>", plan_of(exploration.default_rate_by_job))) == {
+    plan = plan_of(exploration.default_rate_by_job)
+    assert set(re.findall("ReadSchema: struct<(.*?)>", plan)) == {
         "loan_id:string,default_flag:boolean",
         "loan_id:string,account_id:string",
         "account_id:string,customer_id:string",
@@ -111,4 +114,6 @@ def test_a_grid_spreads_the_pairs_of_a_hot_key(skewed):
 def test_only_a_large_and_outsized_group_is_hot(skewed):
     assert has_hot_group(skewed, ["key"], hot_rows=1_000)
     assert not has_hot_group(skewed, ["key"], hot_rows=30_000)
-    assert not has_hot_group(skewed.withColumn("key", F.col("payload") % 10), ["key"], hot_rows=1_000)
+    assert not has_hot_group(
+        skewed.withColumn("key", F.col("payload") % 10), ["key"], hot_rows=1_000
+    )

@@ -41,7 +41,9 @@ def delete(database, name, key):
 
 
 def run_change(database, requested) -> str:
-    table, key, kind = TABLES[requested["target_table"]], requested["row_key"], requested["change_kind"]
+    table, key, kind = TABLES[
+        requested["target_table"]
+    ], requested["row_key"], requested["change_kind"]
     rows, now = database[table.name], requested["changed_at"]
     if requested["payload"] == "{" or (kind == "insert" and key in rows):
         raise Refused
@@ -95,7 +97,9 @@ def random_history(seed):
                 if field.parent:
                     values[field.name] = uid(draw.randint(1, 13))
                 elif field.kind in TEXT:
-                    values[field.name] = TEXT[field.kind] + "7" * (field.kind == "int") * draw.randint(0, 3)
+                    values[field.name] = TEXT[field.kind] + "7" * (
+                        field.kind == "int"
+                    ) * draw.randint(0, 3)
         return values
 
     def stored_row(table):
@@ -110,7 +114,9 @@ def random_history(seed):
         body = "{" if body is not None and draw.random() < 0.02 else body
         key = uid(draw.randint(9, 24) if kind == "insert" else draw.randint(4, 14))
         at = NOON + timedelta(minutes=number // 3 + draw.randint(0, 3))
-        feed.append(change(number, table.name, kind, key, body, batch_id=number * 2 // 3, changed_at=at))
+        feed.append(
+            change(number, table.name, kind, key, body, batch_id=number * 2 // 3, changed_at=at)
+        )
     return stored, feed
 
 
@@ -122,7 +128,10 @@ def test_replay_equals_running_the_batches_one_by_one(table, seed, hot_rows):
 
 def assert_replays_like_the_loop(table, stored, feed, hot_rows):
     database = {
-        name: {row[TABLES[name].key]: row for row in arrow_table(name, stored.get(name, ())).to_pylist()}
+        name: {
+            row[TABLES[name].key]: row
+            for row in arrow_table(name, stored.get(name, ())).to_pylist()
+        }
         for name in TABLES
     }
     expected, outcomes = run_one_by_one(database, feed)
@@ -131,7 +140,9 @@ def assert_replays_like_the_loop(table, stored, feed, hot_rows):
     result = replay(tables, table("row_changes", *feed, *feed[:5]), hot_rows)
 
     failed = {"refused": "failed", "rolled_back": "failed"}
-    assert {r["change_id"]: failed.get(r["outcome"], r["outcome"]) for r in records(result.log)} == outcomes
+    assert {
+        r["change_id"]: failed.get(r["outcome"], r["outcome"]) for r in records(result.log)
+    } == outcomes
     for name, rows in result.tables.items():
         wanted = [[row[column] for column in rows.columns] for row in expected[name].values()]
         assert_same_rows([row.values() for row in records(rows)], wanted)
@@ -140,8 +151,13 @@ def assert_replays_like_the_loop(table, stored, feed, hot_rows):
 def test_a_hot_row_is_split_between_tasks_with_the_same_result(table):
     owner = {"customer_id": uid(1)}
     stored = {"customers": [{}], "accounts": [owner] * 20}
-    feed = [change(n, "accounts", "insert", uid(100 + n), owner) for n in range(60) if n not in (20, 40)]
-    feed += [change(20, "customers", "delete", uid(1)), change(40, "customers", "insert", uid(1), {})]
+    feed = [
+        change(n, "accounts", "insert", uid(100 + n), owner) for n in range(60) if n not in (20, 40)
+    ]
+    feed += [
+        change(20, "customers", "delete", uid(1)),
+        change(40, "customers", "insert", uid(1), {}),
+    ]
     assert_replays_like_the_loop(table, stored, feed, hot_rows=10)
 
 
@@ -174,7 +190,10 @@ def test_the_log_gives_reasons_and_a_rerun_changes_nothing(store, table):
         ("refused", ["target_table: unknown"]),
         ("refused", ["change_kind: unknown"]),
     ]
-    assert_same_rows(store["customers"].select("customer_id", "job").collect(), [(uid(1), None), (uid(2), "cook")])
+    assert_same_rows(
+        store["customers"].select("customer_id", "job").collect(),
+        [(uid(1), None), (uid(2), "cook")],
+    )
     assert store["accounts"].count() == 2
 
 
@@ -189,5 +208,9 @@ def test_the_sample_feed_leaves_valid_tables_and_no_new_orphans(spark, store):
     assert outcomes.total() == feed.distinct().count()
     assert outcomes["applied"] > 0 and outcomes["refused"] > 0
     assert check_foreign_keys(after).subtract(check_foreign_keys(before)).isEmpty()
-    checks = [check(after[t.name], t) for t in TABLES.values() for check in (check_rows, check_primary_key)]
+    checks = [
+        check(after[t.name], t)
+        for t in TABLES.values()
+        for check in (check_rows, check_primary_key)
+    ]
     assert stack(*checks).isEmpty()

@@ -33,13 +33,22 @@ def database():
 
 def test_declared_tables_match_the_sample_export(spark):
     for name, declared in TABLES.items():
-        assert spark.read.parquet(export_path(sample_export("sf0.001"), name)).schema == declared.struct
+        assert spark.read.parquet(
+            export_path(sample_export("sf0.001"), name)
+        ).schema == declared.struct
 
 
 def test_csv_types_are_inferred_around_missing_tokens(spark, tmp_path):
     rows = [[" 7 ", "1.5", "x", "NA"], ["N/A", "2", " 3", ""]]
-    read = read_csv(spark, write_csv(tmp_path / "a file.csv", [" Age ", "a.b", "Text", "Void"], rows))
-    assert read.dtypes == [("Age", "bigint"), ("a.b", "double"), ("Text", "string"), ("Void", "double")]
+    read = read_csv(
+        spark, write_csv(tmp_path / "a file.csv", [" Age ", "a.b", "Text", "Void"], rows)
+    )
+    assert read.dtypes == [
+        ("Age", "bigint"),
+        ("a.b", "double"),
+        ("Text", "string"),
+        ("Void", "double"),
+    ]
     assert_same_rows(read.collect(), [(7, 1.5, "x", None), (None, 2.0, " 3", None)])
 
 
@@ -47,13 +56,23 @@ def test_csv_types_are_inferred_around_missing_tokens(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_cells_survive_quotes_commas_and_line_breaks(spark, tmp_path, quoting, line_end):
     texts = ['a, "b"', '"', '""', "x\ny", "\n", "\\", '\\"', " pad ", "#note", "確認😀", "z" * 50_000]
-    path = write_csv(tmp_path / "t.csv", ["text", "n"], [(t, i) for i, t in enumerate(texts)], quoting=quoting, lineterminator=line_end)
+    path = write_csv(
+        tmp_path / "t.csv",
+        ["text", "n"],
+        [(t, i) for i, t in enumerate(texts)],
+        quoting=quoting,
+        lineterminator=line_end,
+    )
     assert [row.text for row in read_csv(spark, path).orderBy("n").collect()] == texts
 
 
 def test_csv_files_are_matched_by_name_whatever_their_layout(spark, tmp_path):
     write_csv(tmp_path / "one.csv", ["a", "b"], [[1, "x"]])
-    write_csv(tmp_path / "deep" / "two [final].csv", ["\N{BYTE ORDER MARK}b ", "extra", " a"], [["y", "?", 2]])
+    write_csv(
+        tmp_path / "deep" / "two [final].csv",
+        ["\N{BYTE ORDER MARK}b ", "extra", " a"],
+        [["y", "?", 2]],
+    )
     (tmp_path / "three.csv.gz").write_bytes(gzip.compress(b"a,b\n3,z\n"))
     (tmp_path / "empty.csv").touch()
     read = read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b string"))
@@ -64,7 +83,11 @@ def test_csv_files_are_matched_by_name_whatever_their_layout(spark, tmp_path):
 
 def test_database_settings_are_all_required_and_the_password_is_hidden():
     # Made-up settings that reach no database.
-    given = {"LOANLENS_DB_URL": "jdbc:none", "LOANLENS_DB_USER": "u", "LOANLENS_DB_PASSWORD": "made-up"}
+    given = {
+        "LOANLENS_DB_URL": "jdbc:none",
+        "LOANLENS_DB_USER": "u",
+        "LOANLENS_DB_PASSWORD": "made-up",
+    }
     assert "made-up" not in repr(Database.from_settings(given))
     with pytest.raises(SettingsError, match="LOANLENS_DB_USER"):
         Database.from_settings(given | {"LOANLENS_DB_USER": ""})
@@ -77,10 +100,14 @@ def test_database_appends_by_name_and_split_reads_lose_no_row(spark, frame, data
     split = read_table(spark, database, "things", split_by="term")
     assert split.rdd.getNumPartitions() == 3
     assert_same_rows(split.collect(), rows)
-    assert_same_rows(read_query(spark, database, 'SELECT * FROM things WHERE "id" < 4', "id").collect(), rows[:4])
+    assert_same_rows(
+        read_query(spark, database, 'SELECT * FROM things WHERE "id" < 4', "id").collect(), rows[:4]
+    )
 
 
-def test_a_store_survives_the_trip_through_a_database(spark, store, database, awkward_export, tmp_path):
+def test_a_store_survives_the_trip_through_a_database(
+    spark, store, database, awkward_export, tmp_path
+):
     store.link_export(awkward_export)
     push_to_database(store, database)
     copy = Store(spark, str(tmp_path / "copy"))

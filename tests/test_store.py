@@ -82,7 +82,9 @@ def test_upserts_overwrite_delete_and_get_folded_in(frame, store, monkeypatch):
     ]
     for rows, expected in steps:
         with store.transaction() as transaction:
-            transaction.upsert("t", frame(rows, f"key string, value int, {DELETED} boolean"), ["key"])
+            transaction.upsert(
+                "t", frame(rows, f"key string, value int, {DELETED} boolean"), ["key"]
+            )
         assert_same_rows(store["t"].collect(), expected.items())
     assert not store.snapshot().layouts["t"].upserts
 
@@ -98,7 +100,8 @@ def test_replacing_one_date_keeps_the_files_of_the_others(table, store):
     march_files = set(store["feature_store"].inputFiles())
     replace(june, 2)
     replace(june, 3)
-    assert dict(store["feature_store"].groupBy("snapshot_date").count().collect()) == {march: 1, june: 3}
+    sizes = store["feature_store"].groupBy("snapshot_date").count()
+    assert dict(sizes.collect()) == {march: 1, june: 3}
     assert march_files < set(store["feature_store"].inputFiles())
 
 

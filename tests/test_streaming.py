@@ -31,7 +31,7 @@ def store(store, awkward_export, configure):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """``crash(start, published)`` runs a stream that dies just before or after publishing a batch."""
+    """``crash(start, published)`` runs a stream that dies just before or after it publishes."""
     commit = Transaction.commit
 
     def run(start, published):
@@ -42,7 +42,9 @@ def crash(monkeypatch):
             if is_micro_batch:
                 raise OSError("the machine is gone")
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="is gone"):
+        with monkeypatch.context() as patched, pytest.raises(
+            StreamingQueryException, match="is gone"
+        ):
             patched.setattr(Transaction, "commit", dying)
             start().awaitTermination()
 
@@ -59,10 +61,14 @@ def run_roughly(spark, store, awkward_export, tmp_path, crash):
                 rows = pq.read_table(export_path(awkward_export, name))
                 order = Random(0).sample(range(len(rows)), len(rows))
                 (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[piece::N_DELIVERIES]), tmp_path / name / f"{piece}.parquet")
+                pq.write_table(
+                    rows.take(order[piece::N_DELIVERIES]), tmp_path / name / f"{piece}.parquet"
+                )
 
         def start():
-            return job(store, *[stream_parquet(spark, str(tmp_path / name), name, 1) for name in feeds])
+            return job(
+                store, *[stream_parquet(spark, str(tmp_path / name), name, 1) for name in feeds]
+            )
 
         deliver(0)
         crash(start, published=True)
@@ -99,7 +105,9 @@ def test_prediction_outcomes_with_a_salted_loan(run_roughly, store, awkward_expo
     slices = loans.hot_key_slices
     monkeypatch.setattr(loans, "hot_key_slices", lambda *sides: slices(*sides, rows_per_slice=50))
     run_roughly(loans.match_prediction_outcomes, "predictions", "delinquencies")
-    assert_matches_sql(store[loans.PREDICTION_OUTCOMES], awkward_export, streams.PREDICTION_OUTCOMES_SQL)
+    assert_matches_sql(
+        store[loans.PREDICTION_OUTCOMES], awkward_export, streams.PREDICTION_OUTCOMES_SQL
+    )
 
 
 def test_streamed_scores_equal_batch_scores(spark, run_roughly, store, awkward_export):
@@ -116,7 +124,9 @@ def test_applications_are_loaded_once_under_their_delivery_date(store, tmp_path,
 
     def deliver(day, *numbers, sex="male", header=STANDARD_HEADER):
         rows = [[n, "30", sex, "cook", "100", "12", "car", "Risk", "1", "a,\n"] for n in numbers]
-        write_csv(landing / f"delivered_on={day}" / "week.csv", [f" {name}" for name in header], rows)
+        write_csv(
+            landing / f"delivered_on={day}" / "week.csv", [f" {name}" for name in header], rows
+        )
 
     def start():
         return applications.ingest_stream(store, str(landing), files_per_batch=1)
@@ -128,11 +138,15 @@ def test_applications_are_loaded_once_under_their_delivery_date(store, tmp_path,
     deliver("2025-01-13", 4, sex="?")
     start().awaitTermination()
 
-    loaded = ingest.loaded_applications(store.snapshot()).select("application_id", "as_of_date", "birth_date")
+    loaded = ingest.loaded_applications(store.snapshot()).select(
+        "application_id", "as_of_date", "birth_date"
+    )
     december, january = (date(2024, 12, 30), date(1994, 1, 1)), (date(2025, 1, 6), date(1995, 1, 1))
     assert_same_rows(loaded.collect(), [(1, *december), (2, *december), (3, *january)])
     assert store["loans"].count() == n_loans + 3
-    assert_same_rows(ingest.rejected_cells(store.snapshot()).collect(), [(4, "sex", "?", "bad_enum")])
+    assert_same_rows(
+        ingest.rejected_cells(store.snapshot()).collect(), [(4, "sex", "?", "bad_enum")]
+    )
 
     deliver("2025-01-20", 5, header=STANDARD_HEADER[::-1])
     with pytest.raises(StreamingQueryException, match="does not start with the columns"):
