@@ -96,10 +96,13 @@ def _density(
         *grids.columns, "point", (n * F.exp(distance * distance / -2)).alias("kernel")
     )
     every_point = grids.select("*", _each_of(points), F.lit(0.0))
-    summed = kernels.union(every_point).groupBy(*grids.columns, "point")
-    density = F.sum("kernel") / (F.col("n_all") * bandwidth * sqrt(2 * pi))
+    # The two sides may have summed the same bandwidth in different orders, so it is no group key.
+    shape = [F.max(name).alias(name) for name in grids.columns if name not in by]
+    summed = kernels.union(every_point).groupBy(*by, "point")
+    summed = summed.agg(*shape, F.sum("kernel").alias("kernel"))
+    density = F.col("kernel") / (F.col("n_all") * bandwidth * sqrt(2 * pi))
     significant = F.when(density >= _SMALLEST_DENSITY, density).otherwise(0.0)
-    return summed.agg(significant.alias("density")).withColumn("x", x)
+    return summed.withColumns({"x": x, "density": significant})
 
 
 def _grids(values: DataFrame, by: Sequence[str], cut: float) -> DataFrame:

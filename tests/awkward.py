@@ -45,13 +45,24 @@ BAD_TEXT = {
 CELLS = {
     "age": ["30", "45", " 7 ", "61", "22", "999", "NA", "", None, "1000", "-5", "27.5"],
     "sex": ["male", "female", "other", "male", "female", "None", None, "Male"],
-    "job": [*JOBS, "😀" * 100, "x" * 101, "#N/A N/A"],
+    "job": [*JOBS, "😀" * 100, "x" * 101, "#N/A N/A", "a\r\nb\rc", "\0\t"],
     "loan_amount": [*"250 1000.005 8000 3100 0 -0.004 +9 -0.005 1e3 nan".split(), " 12.5 ", None],
     "loan_duration": ["6", "24", " +36 ", "48", "-1", "null", None, "2147483648"],
     "loan_purpose": PRODUCTS,
     "risk": ["Risk", "No Risk", "No Risk", "risk", "No Risk ", None],
     "branch_code": ["014", "9223372036854775807", "7", "7", "7", "-1.#IND"],
-    "remarks": ['a, "b"', "line\nbreak", "\\", '\\"', " ", '"', "#", "x" * 5_000, None],
+    "remarks": [
+        'a, "b"',
+        "line\nbreak",
+        "a\r\nb\rc",
+        "\\",
+        '\\"',
+        " ",
+        '"',
+        "#",
+        "x" * 5_000,
+        None,
+    ],
 }
 
 
