@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import joined_names, n_true, once
 from loanlens.functions.documents import as_number, as_string, read_object
+from loanlens.operators.copies import drop_copies
 from loanlens.schema import GENDERS
 
 INPUTS = ("principal_amount", "term_months", "age", "gender", "job", "product_type")
@@ -38,7 +39,7 @@ def validate_requests(deliveries: DataFrame) -> DataFrame:
     inputs |= {name: as_string(message[name]) for name in FORM_CHOICES}
     failing = joined_names({name: F.isnull(name) for name in INPUTS})
     return (
-        _without_copies(deliveries)
+        drop_copies(deliveries, "request_id")
         .withColumn("message", once(read_object(F.col("body"), INPUTS)))
         .withColumns(inputs)
         .withColumns({name: _whole(F.col(name)) for name in ("term_months", "age")})
@@ -67,10 +68,5 @@ def check_request_domain(
     )
 
 
-def _without_copies(deliveries: DataFrame) -> DataFrame:
-    """Copies are identical rows. A batch can hash them away; a stream remembers only the ids."""
-    return deliveries.dropDuplicates(["request_id"] if deliveries.isStreaming else None)
-
-
 def _whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))

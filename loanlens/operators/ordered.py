@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup
+from loanlens.session import shuffle_partitions
 from loanlens.sources.scratch import materialize
 
 # One task sorts a smaller group faster than it could be split.
@@ -123,7 +124,9 @@ def magnitude_chunk(amount: Column) -> Column:
 def has_hot_group(df: DataFrame, by: Sequence[str], hot_rows: int = HOT_ROWS) -> bool:
     """Whether a group has over ``hot_rows`` rows and over twice a partition's fair share."""
     n_rows, largest = df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    return bool(n_rows) and largest > max(hot_rows, 2 * n_rows / _shuffle_partitions(df))
+    return bool(n_rows) and largest > max(
+        hot_rows, 2 * n_rows / shuffle_partitions(df.sparkSession)
+    )
 
 
 def range_chunks(
@@ -133,14 +136,10 @@ def range_chunks(
 
     The ranges come from a sample, so they are written out to be the same for every reader.
     """
-    ranged = materialize(df).repartitionByRange(_shuffle_partitions(df), *by, *order)
+    ranged = materialize(df).repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _before(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
 from loanlens.functions.columns import n_true, row_weight, sum_or_zero
+from loanlens.operators.copies import repeat_rows
 from loanlens.operators.joins import lookup, sized
 from loanlens.operators.ordered import magnitude_chunk, scan, sum_of
 from loanlens.sources.scratch import materialize
@@ -76,12 +77,17 @@ def quantiles(
 
 
 def approx_quantiles(
-    df: DataFrame, column: str, by: Sequence[str], fractions: Mapping[str, Fraction]
+    df: DataFrame,
+    column: str,
+    by: Sequence[str],
+    fractions: Mapping[str, Fraction],
+    weight: str | None = None,
 ) -> DataFrame:
     """Like ``quantiles``, from raw rows in one pass: actual values within 0.01% in rank."""
+    rows = repeat_rows(df.select(*by, column, weight), weight) if weight else df
     points = [float(p) for p in fractions.values()]
     sketch = F.percentile_approx(column, points, SKETCH_ACCURACY)
-    return df.groupBy(*by).agg(*[sketch[i].alias(name) for i, name in enumerate(fractions)])
+    return rows.groupBy(*by).agg(*[sketch[i].alias(name) for i, name in enumerate(fractions)])
 
 
 def band_edges(counts: DataFrame, n_bands: int = 4) -> Edges:
@@ -122,11 +128,13 @@ def box_stats_hazen(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return box_stats(counts, by, hazen)
 
 
-def approx_box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def approx_box_stats(
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """``box_stats`` from sketched quartiles, in two passes over ``df`` that shuffle no rows."""
     # A sketch depends on the order in which it is merged, so its result is fixed before use.
-    quartiles = materialize(approx_quantiles(df, column, by, QUARTILES))
-    values = df.select(*by, F.col(column).alias("value"), F.lit(1).alias("n"))
+    quartiles = materialize(approx_quantiles(df, column, by, QUARTILES, weight))
+    values = df.select(*by, F.col(column).alias("value"), row_weight(weight).alias("n"))
     return _box(values.where(F.isnotnull("value")), quartiles, by)
 
 

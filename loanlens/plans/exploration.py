@@ -141,7 +141,7 @@ def default_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_default_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates per quartile band of loan amount, with sketched band edges."""
-    bands = rates.approx_default_rate_by_band(read_facts(spark, data_dir))
+    bands = rates.approx_default_rate_by_band(read_counted_facts(spark, data_dir), weight="n_facts")
     upper_edge = F.col("upper_edge").cast("decimal(14,2)")
     return bands.select("band", "band_label", upper_edge, "n_facts", "default_rate")
 
@@ -319,8 +319,9 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box summaries of loan amounts per product and outcome, from sketched quartiles."""
     by = ["product_type", "default_flag"]
-    amounts = materialize(labelled(read_facts(spark, data_dir)).select(*by, _AMOUNT))
-    return quantiles.approx_box_stats(amounts, _AMOUNT, by).withColumnRenamed("n", "n_facts")
+    facts = labelled(read_counted_facts(spark, data_dir)).select(*by, _AMOUNT, "n_facts")
+    boxes = quantiles.approx_box_stats(materialize(facts), _AMOUNT, by, weight="n_facts")
+    return boxes.withColumnRenamed("n", "n_facts")
 
 
 PORTFOLIO_REPORT_SQL = f"""

@@ -40,18 +40,21 @@ def default_rate_by_band(
     """The default rate in equally filled bands of a column, with their exact edges."""
     counts = materialize(quantiles.value_counts(facts, column, ["default_flag"], weight))
     edges = quantiles.band_edges(quantiles.value_counts(counts, "value", weight="n"), len(labels))
-    return _band_rates(counts, "value", edges, labels, "n")
+    return _band_rates(counts, "value", edges, labels)
 
 
 def approx_default_rate_by_band(
-    facts: DataFrame, column: str = "principal_amount", labels: Sequence[str] = BAND_LABELS
+    facts: DataFrame,
+    column: str = "principal_amount",
+    labels: Sequence[str] = BAND_LABELS,
+    weight: str | None = None,
 ) -> DataFrame:
     """``default_rate_by_band`` with inner edges from a sketch; the rates are exact for them."""
     fractions = {f"edge_{i}": Fraction(i, len(labels)) for i in range(len(labels) + 1)}
-    values = materialize(facts.select(column, "default_flag"))
-    (sketched,) = quantiles.approx_quantiles(values, column, [], fractions).collect()
+    values = materialize(facts.select(column, "default_flag", row_weight(weight).alias("n")))
+    (sketched,) = quantiles.approx_quantiles(values, column, [], fractions, "n").collect()
     edges = [edge for edge in sketched if edge is not None]
-    return _band_rates(values, column, edges, labels, None)
+    return _band_rates(values, column, edges, labels)
 
 
 def principal_by_outcome(facts: DataFrame, weight: str | None = None) -> DataFrame:
@@ -97,9 +100,9 @@ def _default_measures(weight: str | None) -> list[Column]:
 
 
 def _band_rates(
-    facts: DataFrame, column: str, edges: quantiles.Edges, labels: Sequence[str], weight: str | None
+    facts: DataFrame, column: str, edges: quantiles.Edges, labels: Sequence[str]
 ) -> DataFrame:
-    """One row per band between the edges, empty bands included."""
+    """One row per band between the edges, empty bands included, from facts counted in ``n``."""
     band, edge_list = F.col("id").cast("int"), F.lit(edges or [0.0])
     bands = facts.sparkSession.range(0, len(edges[1:]), numPartitions=1).select(
         band.alias("band"),
@@ -108,5 +111,5 @@ def _band_rates(
         F.get(edge_list, band + 1).alias("upper_edge"),
     )
     banded = facts.withColumn("band", quantiles.band_of(F.col(column), edges))
-    rates = bands.join(default_rate_by(banded, "band", weight), "band", "left")
+    rates = bands.join(default_rate_by(banded, "band", "n"), "band", "left")
     return rates.fillna(0, ["n_facts", "n_defaults"]).drop("n_labelled")

@@ -26,3 +26,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. The master and resources are left to ``spark-submit``."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is sized for the cluster and data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanlens.errors import InputError
 from loanlens.operators import distributions, joins, ordered, profiling, quantiles, sampling
 from loanlens.operators.components import connected_components
+from loanlens.operators.copies import repeat_rows
 from loanlens.operators.isotonic import isotonic_rates
 from loanlens.operators.projection import align_columns, trim_headers
 from tests.support import assert_same_rows
@@ -114,6 +115,12 @@ def test_grid_join_makes_every_pair_once(frame):
     )
 
 
+def test_rows_are_repeated_exactly_across_blocks(frame):
+    wanted = {"none": 0, "few": 3, "one block": 10, "many": 47}
+    repeated = repeat_rows(frame(list(wanted.items()), "name string, n long"), "n", block=10)
+    assert Counter(row.name for row in repeated.collect()) == Counter(wanted)
+
+
 def test_components_follow_long_chains_stars_and_cycles(frame):
     nodes = Random(2).sample(range(400), 400)
     chain, star, cycle = nodes[:250], nodes[250:380], nodes[380:]
