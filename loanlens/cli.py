@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -17,6 +17,7 @@ from loanlens.errors import LoanLensError, SettingsError
 from loanlens.jobs import chain, feature_store, ingest, maintenance, report, scoring, training
 from loanlens.jobs import tables as table_jobs
 from loanlens.modeling.forest import ForestSettings
+from loanlens.modeling.requests import INPUTS
 from loanlens.plans.listing import ready_made_queries
 from loanlens.schema import TABLES
 from loanlens.session import build_session
@@ -70,6 +71,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "default": None,
         "help": "keep running, e.g. '1 minute'; else stop when caught up",
     },
+    "without": {"nargs": "+", "choices": INPUTS, "default": (), "help": "inputs not to learn from"},
     "how": {"choices": list(_CHANGE_JOBS), "help": "which changes to apply, and by which rules"},
     "job": {"choices": list(_STREAM_JOBS), "help": "which table to keep current"},
 }
@@ -108,7 +110,8 @@ def _features(args: Namespace) -> dict[str, int]:
 
 def _train(args: Namespace) -> dict[str, float]:
     """Fit, evaluate and save the model."""
-    return training.train_and_evaluate(args.store, ForestSettings(args.trees, args.depth))
+    settings = ForestSettings(args.trees, args.depth)
+    return training.train_and_evaluate(args.store, settings, without=args.without)
 
 
 def _tune(args: Namespace) -> None:
@@ -195,7 +198,7 @@ def _query(args: Namespace) -> None:
     """Run a ready-made query over an export and write its result as Parquet."""
     queries = ready_made_queries()
     if args.name not in queries:
-        raise SettingsError(f"there is no query '{args.name}'; choose from {', '.join(queries)}")
+        raise SettingsError(f"there is no query '{args.name}'; 'query --help' lists them")
     queries[args.name](args.spark, args.export).write.parquet(args.output)
 
 
@@ -206,7 +209,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "catalog": (_catalog, "store database output"),
     "ingest": (_ingest, "store applications as-of"),
     "features": (_features, "store as-of"),
-    "train": (_train, "store trees depth"),
+    "train": (_train, "store trees depth without"),
     "tune": (_tune, "store as-of trees"),
     "log-run": (_log_run, "store name version run-date"),
     "score": (_score, "store requests"),
@@ -255,4 +258,8 @@ def _parser() -> ArgumentParser:
         for option in options.split():
             settings = _OPTIONS[option]
             command.add_argument(f"--{option}", required="default" not in settings, **settings)
+    queries = ready_made_queries()
+    listed = [f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
+    commands.choices["query"].epilog = "\n".join(["queries:", *listed])
+    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
     return parser

@@ -34,9 +34,9 @@ def read_object(text: Column, names: Sequence[str]) -> Column:
     Read the members with ``as_string``, ``as_number``, ``as_array`` and ``as_object``.
     """
     # After a closing quote the tag is mere white space, so only escaped quotes need the slow way.
-    tagged = F.when(
-        text.contains('\\"'), F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
-    ).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')))
+    after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
+    after_opening_quotes = F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
+    tagged = F.when(text.contains('\\"'), after_opening_quotes).otherwise(after_every_quote)
     members = _whole_document(tagged, _text_struct([*_tagged(names), _SEAL]), _seal_of(text))
     return members.cast(_text_struct([*names, f"_{_SEAL}"]))
 

@@ -17,7 +17,8 @@ from loanlens.functions.parsing import parse_as
 from loanlens.integrity import changes
 from loanlens.integrity.changes import CHANGE_ORDER, FEED_COLUMNS, INSERT, UPDATE, given, names
 from loanlens.integrity.constraints import default_of
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import absent_from, lookup
+from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Field, Table
 from loanlens.sources.scratch import materialize
 
@@ -63,6 +64,15 @@ def assign(stored: DataFrame, folded: DataFrame, key: str, how: str) -> DataFram
     return joined.withColumns(values)
 
 
+def assign_or_create(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
+    """``assign`` to all stored rows, and to an empty row for each key that is new.
+
+    Unlike a full outer join, this need not shuffle the stored rows when the changes are few.
+    """
+    new_keys = absent_from(folded.select(F.col("row_key").alias(key)), stored, key)
+    return assign(stack(stored, new_keys), folded, key, "left")
+
+
 def given_value(field: Field) -> Column:
     """The typed value that a checked payload gives for a field.
 
@@ -91,8 +101,7 @@ def update_rows(stored: DataFrame, feed: DataFrame, table: Table, columns: Seque
     )
     rows = assign(stored, folded, table.key, "left").fillna(0, ["n_updates"])
 
-    stored_keys = stored.select(F.col(table.key).alias("row_key"))
-    unknown = sound.join(stored_keys, "row_key", "left_anti")
+    unknown = absent_from(sound, stored.withColumnRenamed(table.key, "row_key"), "row_key")
     unknown = unknown.withColumn("reasons", F.lit([f"{table.key}: unknown"]))
     return Merge(rows.select(*stored.columns, "n_updates"), _refused(judged.unionByName(unknown)))
 
@@ -109,7 +118,7 @@ def upsert_rows(stored: DataFrame, feed: DataFrame, table: Table) -> Merge:
     folded = last_assignments(
         judged.where(_is_sound()), stamped_assignments(table, columns), first_seen
     )
-    rows = assign(stored, folded, table.key, "full")
+    rows = assign_or_create(stored, folded, table.key)
     rows = rows.withColumn("created_at", F.coalesce("created_at", "first_seen"))
     return Merge(rows.select(*stored.columns), _refused(judged))
 
@@ -125,6 +134,7 @@ def judge_insert_batches(
     readable = inserts.where(F.isnotnull("fields"))
     conflicts = changes.key_conflicts(readable, {table.name: stored[table.name]})
     judged = inserts.join(conflicts.select("change_id", "reason"), "change_id", "left")
+    # A null key is among a change's own faults already.
     further = {table.key: F.nullif(F.col("reason"), F.lit("null"))}
     for field in table.foreign_keys:
         parents = stored[field.parent].select(F.col(TABLES[field.parent].key).alias(field.name))

@@ -36,7 +36,8 @@ from loanlens.integrity.changes import (
 from loanlens.integrity.lifetimes import Lifetimes
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import HOT_ROWS
-from loanlens.schema import TABLES, Field, Table, dependants
+from loanlens.operators.projection import stack
+from loanlens.schema import TABLES, Field, Table
 from loanlens.sources.scratch import materialize
 
 
@@ -177,25 +178,37 @@ def _rewrite(
     lasting = written.join(ends, list(TARGET_ROW), "left")
     lasting = lasting.where(F.isnull("ended_at") | (F.col("at") > F.col("ended_at")))
 
-    ended: dict[str, DataFrame] = {}
+    ended = _ended_rows(tables, ends, tracked)
     rewritten = {}
+    for name, table in TABLES.items():
+        gone = ended[name].select(F.col("row_key").alias(table.key))
+        kept = tables[name].join(gone, table.key, "left_anti")
+        its_changes = lasting.where(F.col("target_table") == name)
+        folded = merging.last_assignments(its_changes, _assignments(table))
+        rows = merging.assign_or_create(kept, folded, table.key)
+        rewritten[name] = _clear_ended_parents(rows, table, ended).select(*table.columns)
+    return rewritten
+
+
+def _ended_rows(
+    tables: Mapping[str, DataFrame], ends: DataFrame, tracked: DataFrame
+) -> dict[str, DataFrame]:
+    """Per table, the ``row_key`` of each row that ended; tracked rows have their last ``ended_at``.
+
+    A row that the feed never mentions keeps its parent, and so ends if that one ever does.
+    """
+    ended: dict[str, DataFrame] = {}
     for name, table in TABLES.items():
         of_table = F.col("target_table") == name
-        stored, ended[name] = tables[name], ends.where(of_table).select("row_key", "ended_at")
+        keys = ends.where(of_table).select("row_key", "ended_at")
         if owner := table.owner:
-            # A row that the feed never mentions keeps its parent, and so ends with it.
             parents = ended[owner.parent].select(F.col("row_key").alias(owner.name))
-            children = stored.join(parents, owner.name, "left_semi")
-            keys = children.select(F.col(table.key).alias("row_key"))
-            untracked = keys.join(tracked.where(of_table), "row_key", "left_anti")
-            ended[name] = ended[name].unionByName(untracked, allowMissingColumns=True)
-            if dependants([name]):
-                ended[name] = materialize(ended[name])
-        kept = stored.join(ended[name].select("row_key").toDF(table.key), table.key, "left_anti")
-        folded = merging.last_assignments(lasting.where(of_table), _assignments(table))
-        rows = _clear_ended_parents(merging.assign(kept, folded, table.key, "full"), table, ended)
-        rewritten[name] = rows.select(*table.columns)
-    return rewritten
+            children = tables[name].join(parents, owner.name, "left_semi")
+            children = children.select(F.col(table.key).alias("row_key"))
+            untracked = children.join(tracked.where(of_table), "row_key", "left_anti")
+            keys = materialize(stack(keys, untracked))
+        ended[name] = keys
+    return ended
 
 
 def _assignments(table: Table) -> dict[str, Column]:

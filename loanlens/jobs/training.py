@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from uuid import NAMESPACE_OID, uuid5
@@ -64,17 +65,21 @@ def build_training_set(store: Store, as_of: date) -> dict[str, int]:
 
 
 def train_and_evaluate(
-    store: Store, settings: ForestSettings = ForestSettings(), test_size: float = 0.2
+    store: Store,
+    settings: ForestSettings = ForestSettings(),
+    test_size: float = 0.2,
+    without: Collection[str] = (),
 ) -> dict[str, float]:
     """Replace the model by one fitted to the training file; returns its hold-out metrics.
 
     The stratified hold-out is scored with the model as reloaded, so the figures describe what was
-    saved. Its scores, per-class report and confusion matrix are stored next to the model.
+    saved. Its scores, per-class report and confusion matrix are stored next to the model. Name
+    inputs such as ``gender`` in ``without`` to keep them out of it.
     """
     spark = store.spark
     with store.transaction() as transaction:
         training_set = read_training_set(spark, transaction.before.artifact_path(TRAINING_SET))
-        examples, columns = split_features_label(training_set)
+        examples, columns = split_features_label(training_set, without)
         examples = materialize(examples)
         sizes = class_sizes(examples, TARGET)
         split = stratified_split(examples, TARGET, KEY, test_size, settings.seed, sizes)

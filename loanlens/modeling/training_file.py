@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,34 +14,38 @@ from loanlens.sources.csv_files import CSV_OPTIONS
 
 KEY = "delinquency_id"
 
+# The line ending is fixed, since a level in the header could mislead Spark's guess at it.
+_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
 _TYPES = {KEY: "string", TARGET: "int"}
 
 
 def write_training_set(rows: DataFrame, path: str) -> None:
     """Write the rows as CSV with a header to a new folder."""
-    rows.write.options(**CSV_OPTIONS).csv(path)
+    rows.write.options(**_OPTIONS).csv(path)
 
 
 def read_training_set(spark: SparkSession, path: str) -> DataFrame:
     """Read a training file under its exact column names, with every feature as a double."""
     # Read as a record, the header keeps names that Spark would renumber for differing in case only.
-    header = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(path).first()
+    header = spark.read.options(**_OPTIONS).option("header", "false").csv(path).first()
     if header is None or TARGET not in header.asDict().values():
         raise InputError(f"the training file at {path} has no '{TARGET}' column")
     schema = ", ".join(f"_{i} {_TYPES.get(name, 'double')}" for i, name in enumerate(header))
-    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", nullValue="NA")
+    reader = spark.read.options(**_OPTIONS, mode="FAILFAST", nullValue="NA")
     return reader.schema(schema).csv(path).toDF(*header)
 
 
-def split_features_label(training_set: DataFrame) -> tuple[DataFrame, list[str]]:
+def split_features_label(
+    training_set: DataFrame, without: Collection[str] = ()
+) -> tuple[DataFrame, list[str]]:
     """The complete rows as key, ``target`` and ``features``, and the features' names in order.
 
-    Every column but the key and the target is a feature.
+    Every other column is a feature, unless it comes from an input to do ``without``.
     """
     missing = [name for name in (KEY, TARGET) if name not in training_set.columns]
     if missing:
         raise InputError(f"the training set has no '{missing[0]}' column")
-    names = [name for name in training_set.columns if name not in (KEY, TARGET)]
+    names = [name for name in training_set.columns if input_of(name) not in (KEY, TARGET, *without)]
     rows, column = by_exact_name(training_set)
     features = F.array(*[column[name] for name in names]).cast("array<double>")
     examples = rows.dropna().select(column[KEY], column[TARGET], features)

@@ -15,7 +15,8 @@ from random import Random
 from loanlens.schema import LOAN_STATUSES, TABLES, Field
 from tests.builders import uid
 
-JOBS = ["skilled", "skilled", "Skilled", "skilled ", "", "a.b", 'say "hi", `x`', "ñ\n😀", "￮", None]
+JOBS = ["skilled", "skilled", "Skilled", "skilled ", "", None]
+JOBS += ["a.b", "a\r\nb", "a\rb", 'say "hi", `x`', "ñ\n😀", "￮"]
 PRODUCTS = ["car", "car", "Car", "radio/TV", "job_x", "back\\slash", "NA", None]
 DAYS_LATE = [None, -3, 0, 0, 0, 29, 30, 59, 60, 89, 90, 91, 200]
 FLAGS = [True, False, False, None]
@@ -45,7 +46,7 @@ BAD_TEXT = {
 CELLS = {
     "age": ["30", "45", " 7 ", "61", "22", "999", "NA", "", None, "1000", "-5", "27.5"],
     "sex": ["male", "female", "other", "male", "female", "None", None, "Male"],
-    "job": [*JOBS, "😀" * 100, "x" * 101, "#N/A N/A", "a\r\nb\rc", "\0\t"],
+    "job": [*JOBS, "😀" * 100, "x" * 101, "#N/A N/A", "\0\t"],
     "loan_amount": [*"250 1000.005 8000 3100 0 -0.004 +9 -0.005 1e3 nan".split(), " 12.5 ", None],
     "loan_duration": ["6", "24", " +36 ", "48", "-1", "null", None, "2147483648"],
     "loan_purpose": PRODUCTS,

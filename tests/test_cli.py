@@ -75,8 +75,9 @@ def test_each_stage_runs_alone_from_the_previous_output(run, store, applications
     assert printed()["loans"] == 100
     assert run("features", as_of="2025-06-30") == 0
     assert printed() == {"n_rows": 100, "n_columns": 6, "n_unlabelled": 0}
-    assert run("train", **SMALL_FOREST) == 0
+    assert run("train", without="gender", **SMALL_FOREST) == 0
     assert printed()["n_test"] == 20
+    assert scoring.current_model(store).columns == ["principal_amount", "term_months", "age"]
     assert run("score", requests=requests) == 0
     assert run("log-run", name="forest", version="1", run_date="2025-06-30T00:00Z") == 0
     assert run("score-portfolio", run_id=printed()["run_id"], as_of="2025-06-30") == 0

@@ -9,11 +9,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.integrity.merging import upsert_rows
 from loanlens.modeling.registry import read_snapshot
 from loanlens.operators.joins import hot_key_slices, lookup, spread_over_grid
 from loanlens.operators.ordered import has_hot_group
 from loanlens.plans import exploration, features, monitoring, portfolio, quality, storage
-from tests.builders import AS_OF
+from loanlens.schema import CUSTOMERS
+from loanlens.sources.export import read_one
+from tests.builders import AS_OF, change, uid
 from tests.support import sample_export
 
 
@@ -92,6 +95,14 @@ def test_the_loan_summary_shuffles_each_table_once(plan_of):
     assert plan_of(portfolio.loan_summary).count("Exchange") == 3
 
 
+def test_a_few_changes_do_not_shuffle_the_stored_table(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    customers = read_one(spark, sample_export("sf0.1"), "customers")
+    feed = table("row_changes", change(1, "customers", "insert", uid(1), {}))
+    plan = explained(upsert_rows(customers, feed, CUSTOMERS).rows)
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed, configure):
     configure(
         {

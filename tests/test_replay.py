@@ -120,12 +120,6 @@ def random_history(seed):
     return stored, feed
 
 
-@pytest.mark.parametrize(("seed", "hot_rows"), [(1, 1_000), (2, 1_000)])
-def test_replay_equals_running_the_batches_one_by_one(table, seed, hot_rows):
-    stored, feed = random_history(seed)
-    assert_replays_like_the_loop(table, stored, feed, hot_rows)
-
-
 def assert_replays_like_the_loop(table, stored, feed, hot_rows):
     database = {
         name: {
@@ -148,6 +142,11 @@ def assert_replays_like_the_loop(table, stored, feed, hot_rows):
         assert_same_rows([row.values() for row in records(rows)], wanted)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_replay_equals_running_the_batches_one_by_one(table, seed):
+    assert_replays_like_the_loop(table, *random_history(seed), hot_rows=1_000)
+
+
 def test_a_hot_row_is_split_between_tasks_with_the_same_result(table):
     owner = {"customer_id": uid(1)}
     stored = {"customers": [{}], "accounts": [owner] * 20}
