@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.documents import to_document
 from loanlens.modeling.encoding import input_of
-from loanlens.modeling.forest import DefaultModel, load_model
+from loanlens.modeling.forest import DefaultModel, load_model, spread_for_scoring
 from loanlens.modeling.requests import INPUTS
 
 # Each scenario sets one input to the value that the application form starts with.
@@ -30,9 +30,9 @@ def what_if(
     applicants: DataFrame,
     scenarios: Mapping[str, Mapping[str, object]] = FORM_SCENARIOS,
 ) -> DataFrame:
-    """Score every applicant under every ``scenario``, against their own score. Nothing shuffles."""
+    """Score every applicant under every ``scenario``, against their own score."""
     own = {"probability_default": "own_probability", "prediction_label": "own_label"}
-    scored = model.score(applicants).withColumnsRenamed(own)
+    scored = model.score(spread_for_scoring(applicants)).withColumnsRenamed(own)
     varied = scored.withColumn("scenario", F.explode(F.lit(list(scenarios))))
     for scenario, inputs in scenarios.items():
         applies = F.col("scenario") == scenario
@@ -72,7 +72,7 @@ def explain_scores(applicants: DataFrame, model_path: str) -> DataFrame:
 
     model.forest.setLeafCol("leaves")
     leaves = vector_to_array(F.col("leaves")).cast("array<int>")
-    credited = model.score(applicants).withColumn("credits", credit_of(leaves))
+    credited = model.score(spread_for_scoring(applicants)).withColumn("credits", credit_of(leaves))
     contributions = F.transform(
         F.sort_array(F.transform("credits", ranked)),
         lambda entry: F.struct(entry["feature"].alias("feature"), entry["value"].alias("value")),

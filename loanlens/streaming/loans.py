@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.functions.credit import in_arrears, in_default
 from loanlens.functions.dates import month_start
 from loanlens.operators.joins import hot_key_slices, spread_over_grid
+from loanlens.sources.literals import small_frame
 from loanlens.sources.store import Store, Transaction
 from loanlens.streaming.sink import write_to_store
 
@@ -116,6 +117,9 @@ def _hot_loans(store: Store) -> DataFrame:
     """The salting decides where state lives, so it is measured once and kept for every restart."""
     if _HOT_LOANS not in store.snapshot():
         with store.transaction() as transaction:
-            history = transaction.before.pick("predictions", "delinquencies").values()
+            nothing = small_frame(store.spark, [], "loan_id string")
+            history = [
+                transaction.before.get(name, nothing) for name in ("predictions", "delinquencies")
+            ]
             transaction.replace(_HOT_LOANS, hot_key_slices(*history, "loan_id"))
     return store[_HOT_LOANS]

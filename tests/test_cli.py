@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 
 from loanlens.cli import main
-from loanlens.jobs import chain, scoring
+from loanlens.jobs import chain, feature_store, maintenance, report, scoring, training
 from loanlens.sources.applications import STANDARD_HEADER
 from loanlens.sources.export import export_path
 from tests.builders import write_csv
@@ -108,7 +109,7 @@ def test_the_chain_stops_at_a_failure_and_resumes_there(
     assert store.snapshot().version == finished.version
 
 
-def test_housekeeping_and_stream_commands(run, store, applications):
+def test_housekeeping_and_stream_commands(spark, run, store, applications, tmp_path):
     export = sample_export("sf0.001")
     assert run("link", export=export) == 0
     feed = export_path(export, "row_changes")
@@ -117,9 +118,38 @@ def test_housekeeping_and_stream_commands(run, store, applications):
     assert run("stream", job="default-alerts", source=export_path(export, "delinq*")) == 0
     assert run("stream-applications", applications=Path(applications).parent) == 0
     assert run("compact", table="loans") == 0
+    assert run("catalog", database="from_cli", output=tmp_path / "catalog") == 0
+    assert spark.table("from_cli.vw_loan_summary").count() == 200
     assert store["loans"].count() == 200 and not store["default_alerts"].isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "module", "job", "options"),
+    [
+        ("tune", training, "tune_forest", {"as_of": "2025-06-30"}),
+        ("explain", scoring, "explain_requests", {"requests": "."}),
+        ("report", report, "write_report", {}),
+        ("fill-flags", maintenance, "fill_delinquency_flags", {}),
+        ("compact-features", feature_store, "compact_feature_store", {}),
+    ],
+)
+def test_a_command_calls_its_job(run, store, monkeypatch, command, module, job, options):
+    stand_in = create_autospec(getattr(module, job))
+    monkeypatch.setattr(module, job, stand_in)
+    assert run(command, **options) == 0
+    assert stand_in.call_args.args[0].root == store.root
+
+
+def test_outcomes_can_be_streamed_into_a_new_store(run, store):
+    export = sample_export("sf0.001")
+    feeds = {
+        "predictions": export_path(export, "pred*"),
+        "observations": export_path(export, "delinq*"),
+    }
+    assert run("stream-outcomes", **feeds) == 0
+    assert not store["prediction_outcomes"].isEmpty()
+
+
 def test_a_ready_made_query_is_written_where_asked(spark, tmp_path):
     options = [f"--export={sample_export('sf0.001')}", f"--output={tmp_path / 'out'}"]
     assert main(["query", "--name=nonsense", *options]) == 2

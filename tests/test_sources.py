@@ -16,6 +16,7 @@ from loanlens.errors import InputError, SettingsError
 from loanlens.jobs.tables import pull_from_database, push_to_database
 from loanlens.schema import TABLES
 from loanlens.sources import catalog
+from loanlens.sources import database as database_module
 from loanlens.sources.csv_files import read_csv
 from loanlens.sources.database import Database, append_rows, read_query, read_table
 from loanlens.sources.export import export_path, read_export
@@ -105,6 +106,20 @@ def test_database_appends_by_name_and_split_reads_lose_no_row(spark, frame, data
     )
 
 
+def test_a_repeated_or_failed_task_appends_no_stray_rows(spark, database, monkeypatch):
+    write, repeats = database_module._write, [2, 1]
+
+    def write_twice_at_first(rows, target, table, mode):
+        for _ in range(repeats.pop(0) if mode == "append" and repeats else 1):
+            write(rows, target, table, mode)
+
+    monkeypatch.setattr(database_module, "_write", write_twice_at_first)
+    append_rows(spark.range(5), database, "things")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        append_rows(spark.range(9).selectExpr("8 DIV (8 - id) AS id"), database, "things")
+    assert read_table(spark, database, "things").count() == 5
+
+
 def test_a_store_survives_the_trip_through_a_database(
     spark, store, database, awkward_export, tmp_path
 ):
