@@ -1,3 +1 @@
 """Credit-risk data jobs and analytics on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -7,7 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.errors import PySparkException
@@ -22,6 +22,7 @@ from loanlens.plans.listing import ready_made_queries
 from loanlens.schema import TABLES
 from loanlens.session import build_session
 from loanlens.sources import catalog
+from loanlens.sources.csv_files import read_csv_text
 from loanlens.sources.database import Database
 from loanlens.sources.export import read_parquet, stream_parquet
 from loanlens.sources.store import Store
@@ -53,6 +54,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "export": {"help": "folder that holds each table as <name>.parquet"},
     "output": {"help": "new folder for the result"},
     "applications": {"help": "CSV file, folder or pattern of loan applications"},
+    "files": {"help": "CSV file, folder or pattern whose header names the table's columns"},
+    "to": {"choices": list(TABLES), "help": "the table to add to"},
     "requests": {"help": "Parquet files of scoring requests"},
     "changes": {"help": "Parquet files of the change feed"},
     "source": {"help": "folder in which Parquet files arrive"},
@@ -103,6 +106,12 @@ def _ingest(args: Namespace) -> dict[str, int]:
     return ingest.ingest(args.store, args.applications, args.as_of)
 
 
+def _append(args: Namespace) -> None:
+    """Add the rows of CSV files to one of the nine tables, unless any row breaks its rules."""
+    rows = read_csv_text(args.spark, args.files)
+    table_jobs.append_table(args.store, TABLES[args.to], rows, datetime.now(UTC))
+
+
 def _features(args: Namespace) -> dict[str, int]:
     """Write the training file."""
     return training.build_training_set(args.store, args.as_of)
@@ -208,6 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "push": (_push, "store"),
     "catalog": (_catalog, "store database output"),
     "ingest": (_ingest, "store applications as-of"),
+    "append": (_append, "store files to"),
     "features": (_features, "store as-of"),
     "train": (_train, "store trees depth without"),
     "tune": (_tune, "store as-of trees"),

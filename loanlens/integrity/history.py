@@ -25,14 +25,7 @@ def loan_status_history(loans: DataFrame, feed: DataFrame, hot_rows: int = HOT_R
     Only updates that give a known status or null count, and one that repeats the current status is
     skipped. A loan with more than ``hot_rows`` updates is spread over several tasks.
     """
-    status = given("loan_status")
-    updates = materialize(
-        parse_changes(feed, ["loans"], [UPDATE])
-        .where(names("loan_status") & (status.isNull() | status.isin(*LOAN_STATUSES)))
-        .select(F.col("row_key").alias("loan_id"), status.alias("loan_status"), *CHANGE_ORDER)
-        .distinct()
-        .join(loans, "loan_id", "left_semi")
-    )
+    updates = materialize(_status_updates(feed).join(loans, "loan_id", "left_semi"))
     # The stored status has no time, so it sorts first.
     events = updates.unionByName(loans.select("loan_id", "loan_status"), allowMissingColumns=True)
     chunk = None
@@ -59,3 +52,13 @@ def loan_status_history(loans: DataFrame, feed: DataFrame, hot_rows: int = HOT_R
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
     )
+
+
+def _status_updates(feed: DataFrame) -> DataFrame:
+    status = given("loan_status")
+    return (
+        parse_changes(feed, ["loans"], [UPDATE])
+        .where(names("loan_status") & (status.isNull() | status.isin(*LOAN_STATUSES)))
+        .select(F.col("row_key").alias("loan_id"), status.alias("loan_status"), *CHANGE_ORDER)
+        .distinct()
+    )

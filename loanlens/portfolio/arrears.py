@@ -73,20 +73,7 @@ def default_chain_forecast(delinquencies: DataFrame, as_of: date, months: int =
         F.array(*[arrivals(F.col("from_state") == s) for s in _OPEN_STATES]).alias("moves"),
         F.slice(arrivals(F.col("is_current")), 1, len(_OPEN_STATES)).alias("book"),
     )
-
-    def total(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
-
-    def one_month_longer(chances: Column, _: Column) -> Column:
-        def from_state(counts: Column, state: Column) -> Column:
-            weighted = F.zip_with(counts, F.array_append(chances, 1.0), lambda n, p: n * p)
-            return F.coalesce(F.try_divide(total(weighted), total(counts)), F.get(chances, state))
-
-        return F.transform("moves", from_state)
-
-    chances = F.aggregate(
-        F.sequence(F.lit(1), "horizon_months"), F.lit([0.0] * len(_OPEN_STATES)), one_month_longer
-    )
+    chances = _default_chances(F.col("moves"), F.col("horizon_months"))
     horizons = chain.withColumn("horizon_months", F.explode(F.sequence(F.lit(1), F.lit(months))))
     forecast = horizons.select("*", F.posexplode(chances).alias("index", "default_probability"))
     return forecast.select(
@@ -157,6 +144,23 @@ def arrears_episodes(delinquencies: DataFrame) -> DataFrame:
     )
 
 
+def _default_chances(moves: Column, months: Column) -> Column:
+    """Each open state's chance of default within the months, from its counts of moves by state."""
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+    def one_month_longer(chances: Column, _: Column) -> Column:
+        def from_state(counts: Column, state: Column) -> Column:
+            weighted = F.zip_with(counts, F.array_append(chances, 1.0), lambda n, p: n * p)
+            return F.coalesce(F.try_divide(total(weighted), total(counts)), F.get(chances, state))
+
+        return F.transform(moves, from_state)
+
+    at_once = F.lit([0.0] * len(_OPEN_STATES))
+    return F.aggregate(F.sequence(F.lit(1), months), at_once, one_month_longer)
+
+
 def _last_states(delinquencies: DataFrame, *period: Column) -> DataFrame:
     last_days = F.max_by("days_past_due", F.struct("as_of_date", "created_at", "delinquency_id"))
     observed = delinquencies.where(F.isnotnull("days_past_due"))

@@ -48,6 +48,7 @@ class Field:
 
     @property
     def data_type(self) -> T.DataType:
+        """The Spark type that the column is stored as."""
         return T.DecimalType(*self.digits) if self.digits else _STORAGE_TYPES[self.kind]
 
 
@@ -63,14 +64,17 @@ class Table:
 
     @property
     def fields(self) -> tuple[Field, ...]:
+        """The key and the attributes, in stored order."""
         return (Field(self.key, "uuid", required=True), *self.attributes)
 
     @property
     def columns(self) -> list[str]:
+        """The names of the ``fields``."""
         return [field.name for field in self.fields]
 
     @property
     def foreign_keys(self) -> list[Field]:
+        """The attributes that point to another table."""
         return [field for field in self.attributes if field.parent]
 
     @property
@@ -85,9 +89,11 @@ class Table:
 
     @property
     def struct(self) -> T.StructType:
+        """The Spark schema. As in any Parquet file, it lets every column be null."""
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])
 
     def field(self, name: str) -> Field:
+        """One of the ``fields`` by name."""
         return self.fields[self.columns.index(name)]
 
 

@@ -40,6 +40,7 @@ class Files:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, path: str) -> str:
+        """The whole content of a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 

@@ -76,13 +76,24 @@ def match_prediction_outcomes(
     The two streams meet by loan and 92-day period, so a row is compared only with its neighbours in
     time. Loans that are hot in the store's own tables at the first start are salted as well.
     """
+    matches = _outcome_matches(predictions, delinquencies, _hot_loans(store))
+
+    def append(transaction: Transaction, new_matches: DataFrame) -> None:
+        transaction.append(PREDICTION_OUTCOMES, new_matches)
+
+    return write_to_store(matches, store, PREDICTION_OUTCOMES, append, interval=interval)
+
+
+def _outcome_matches(
+    predictions: DataFrame, delinquencies: DataFrame, slices: DataFrame
+) -> DataFrame:
     scored, observed = spread_over_grid(
         predictions.select(
             "prediction_id", "run_id", "loan_id", "snapshot_date", "probability", "predicted_label"
         ),
         delinquencies.select("delinquency_id", "loan_id", "as_of_date", "default_flag").dropna(),
         "loan_id",
-        _hot_loans(store),
+        slices,
     )
 
     def period(day: Column) -> Column:
@@ -92,26 +103,18 @@ def match_prediction_outcomes(
     scored = scored.withColumn("period", F.explode(F.sequence(*ends)))
     observed = observed.withColumn("period", period(F.col("as_of_date")))
     days_later = F.datediff("as_of_date", "snapshot_date")
-    matches = (
-        scored.join(observed, ["loan_id", "period", "_cell"])
-        .where(days_later.between(1, OUTCOME_DAYS))
-        .select(
-            "prediction_id",
-            "delinquency_id",
-            "run_id",
-            "loan_id",
-            "probability",
-            "default_flag",
-            days_later.alias("days_later"),
-            (F.col("predicted_label") == F.col("default_flag")).alias("correct"),
-        )
+    neighbours = scored.join(observed, ["loan_id", "period", "_cell"])
+    return neighbours.where(days_later.between(1, OUTCOME_DAYS)).select(
+        "prediction_id",
+        "delinquency_id",
+        "run_id",
+        "loan_id",
+        "probability",
+        "default_flag",
+        days_later.alias("days_later"),
+        (F.col("predicted_label") == F.col("default_flag")).alias("correct"),
     )
 
-    def append(transaction: Transaction, new_matches: DataFrame) -> None:
-        transaction.append(PREDICTION_OUTCOMES, new_matches)
-
-    return write_to_store(matches, store, PREDICTION_OUTCOMES, append, interval=interval)
-
 
 def _hot_loans(store: Store) -> DataFrame:
     """The salting decides where state lives, so it is measured once and kept for every restart."""

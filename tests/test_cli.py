@@ -150,6 +150,14 @@ def test_outcomes_can_be_streamed_into_a_new_store(run, store):
     assert not store["prediction_outcomes"].isEmpty()
 
 
+def test_csv_rows_are_appended_as_text_or_not_at_all(run, store, tmp_path):
+    good = write_csv(tmp_path / "good.csv", [" zip_code", "gender"], [["00712", "NA"]])
+    bad = write_csv(tmp_path / "bad.csv", ["zip_code", "gender"], [["1", "male"], ["2", "M"]])
+    assert run("append", files=good, to="customers") == 0
+    assert run("append", files=bad, to="customers") == 1
+    assert [(row.zip_code, row.gender) for row in store["customers"].collect()] == [("00712", None)]
+
+
 def test_a_ready_made_query_is_written_where_asked(spark, tmp_path):
     options = [f"--export={sample_export('sf0.001')}", f"--output={tmp_path / 'out'}"]
     assert main(["query", "--name=nonsense", *options]) == 2
