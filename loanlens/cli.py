@@ -75,6 +75,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "help": "keep running, e.g. '1 minute'; else stop when caught up",
     },
     "without": {"nargs": "+", "choices": INPUTS, "default": (), "help": "inputs not to learn from"},
+    "explain": {"action": "store_true", "default": False, "help": "log explanations as well"},
     "how": {"choices": list(_CHANGE_JOBS), "help": "which changes to apply, and by which rules"},
     "job": {"choices": list(_STREAM_JOBS), "help": "which table to keep current"},
 }
@@ -145,7 +146,7 @@ def _explain(args: Namespace) -> None:
 
 def _score_portfolio(args: Namespace) -> None:
     """Score the loan book and log the predictions."""
-    scoring.score_portfolio(args.store, args.run_id, args.as_of)
+    scoring.score_portfolio(args.store, args.run_id, args.as_of, args.explain)
 
 
 def _run(args: Namespace) -> dict[str, Any]:
@@ -185,6 +186,11 @@ def _compact(args: Namespace) -> None:
     table_jobs.compact_table(args.store, args.table)
 
 
+def _unused(args: Namespace) -> list[str]:
+    """List the store's folders that only earlier versions or stopped jobs used."""
+    return table_jobs.unused_folders(args.store)
+
+
 def _stream(args: Namespace) -> StreamingQuery:
     """Keep a table current from arriving Parquet files."""
     start, feed = _STREAM_JOBS[args.job]
@@ -224,7 +230,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "log-run": (_log_run, "store name version run-date"),
     "score": (_score, "store requests"),
     "explain": (_explain, "store requests"),
-    "score-portfolio": (_score_portfolio, "store run-id as-of"),
+    "score-portfolio": (_score_portfolio, "store run-id as-of explain"),
     "run": (_run, "store name applications requests as-of trees depth"),
     "report": (_report, "store"),
     "snapshot-features": (_snapshot_features, "store as-of"),
@@ -232,6 +238,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "fill-flags": (_fill_flags, "store"),
     "apply-changes": (_apply_changes, "store changes how"),
     "compact": (_compact, "store table"),
+    "unused": (_unused, "store"),
     "stream": (_stream, "store job source interval"),
     "stream-applications": (_stream_applications, "store applications interval"),
     "stream-outcomes": (_stream_outcomes, "store predictions observations interval"),

@@ -66,11 +66,8 @@ def request_results(scores: DataFrame, rejected: DataFrame) -> DataFrame:
 def explain_requests(store: Store, requests: DataFrame) -> None:
     """Replace ``explanations``: each valid request's score, contributions and ``explain_json``."""
     with store.transaction() as transaction:
-        explained = explain_scores(
-            valid_requests(requests), transaction.before.artifact_path(MODEL)
-        )
-        documented = explained.drop(*INPUTS).withColumn("explain_json", explanation_document())
-        transaction.replace(EXPLANATIONS, documented)
+        model_path = transaction.before.artifact_path(MODEL)
+        transaction.replace(EXPLANATIONS, _explained(valid_requests(requests), model_path))
 
 
 def log_predictions(
@@ -101,22 +98,33 @@ def log_predictions(
     transaction.append("predictions", conform(rows, PREDICTIONS, utc_midnight(snapshot_date)))
 
 
-def score_portfolio(store: Store, run_id: str, snapshot_date: date) -> None:
+def score_portfolio(store: Store, run_id: str, snapshot_date: date, explain: bool = False) -> None:
     """Score every loan with a registered run's model and log the predictions under that date.
 
-    Loans without a term, or without a customer of known age, go to ``unscored_loans``.
+    With ``explain``, each prediction also gets its ``explain_json``. Loans without a term, or
+    without a customer of known age, go to ``unscored_loans``.
     """
     with store.transaction() as transaction:
         stored = transaction.before
-        model = _model_of_run(stored, run_id)
+        model_path = _model_path(stored, run_id)
         book = loans_with_customers(**stored.pick("loans", "accounts", "customers"), how="left")
         book = materialize(with_age(book, snapshot_date).select("loan_id", *INPUTS))
-        log_predictions(transaction, model.score(book.where(is_complete())), run_id, snapshot_date)
+        complete = book.where(is_complete())
+        if explain:
+            scored = _explained(complete, model_path)
+        else:
+            scored = load_model(store.spark, model_path).score(complete)
+        log_predictions(transaction, scored, run_id, snapshot_date)
         transaction.replace(UNSCORED, book.where(~is_complete()))
 
 
-def _model_of_run(stored: Snapshot, run_id: str) -> DefaultModel:
+def _explained(applicants: DataFrame, model_path: str) -> DataFrame:
+    explained = explain_scores(applicants, model_path).drop(*INPUTS)
+    return explained.withColumn("explain_json", explanation_document())
+
+
+def _model_path(stored: Snapshot, run_id: str) -> str:
     run = stored["model_runs"].where(F.col("run_id") == run_id).first()
     if run is None or run.artifact_path is None:
         raise InputError(f"there is no run {run_id} with a saved model")
-    return load_model(stored.store.spark, run.artifact_path)
+    return run.artifact_path

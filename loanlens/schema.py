@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 NOW = "now"
+
+# The values that the two enum columns allow.
 GENDERS = ("male", "female", "other")
 LOAN_STATUSES = ("active", "closed", "defaulted", "charged_off", "past_due")
 

@@ -92,6 +92,12 @@ class Snapshot(Mapping[str, DataFrame]):
             raise InputError(f"the store at {self.store.root} has no saved {name}")
         return f"{self.store.root}/{self.artifacts[name]}"
 
+    def folders(self) -> set[str]:
+        """The written folders that this version reads."""
+        parts = [part for table in self.layouts.values() for part in table.parts + table.upserts]
+        writes = {"/".join(part.split("/")[:2]) for part in (*parts, *self.artifacts.values())}
+        return {f"{self.store.root}/{write}" for write in writes}
+
     def _read(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
         root = self.store.root
         reader = self.store.spark.read.schema(schema).option("basePath", f"{root}/{name}")
@@ -273,6 +279,15 @@ class Store:
             for name in names:
                 transaction.link(name, export_path(folder, name))
 
+    def folders(self) -> set[str]:
+        """Every folder that was ever written, whether or not it was published."""
+        names = self.files.names(self.root, "[!_.]*")
+        return {
+            f"{self.root}/{name}/{write}"
+            for name in names
+            for write in self.files.names(f"{self.root}/{name}", "write=*")
+        }
+
     def version_path(self, version: int) -> str:
         """The file that lists the folders of one version."""
         return f"{self.root}/_versions/{version:010d}.json"

@@ -15,9 +15,10 @@ from loanlens.errors import InputError
 from loanlens.jobs import scoring, training
 from loanlens.modeling import encoding, explain, forest, metrics, training_file
 from loanlens.modeling.forest import ForestSettings
+from loanlens.modeling.monitoring import explanation_summary
 from loanlens.modeling.requests import INPUTS, valid_requests
 from loanlens.operators.sampling import fold_of
-from loanlens.plans import features, models, monitoring
+from loanlens.plans import features, models, monitoring, streams
 from loanlens.plans.common import read_facts
 from loanlens.sources.export import read_one
 from tests.builders import AS_OF, NOON, uid, write_csv
@@ -39,7 +40,12 @@ def export():
 
 @pytest.fixture(scope="module")
 def trained(spark, export):
-    return models.trained_store(spark, export, "model_runs", "predictions")
+    """One fitted store, which the ready-made queries get too instead of fitting their own."""
+    store = models.trained_store(spark, export, "model_runs", "predictions")
+    with pytest.MonkeyPatch.context() as patched:
+        for module in (models, streams):
+            patched.setattr(module, "trained_store", lambda *_: store)
+        yield store
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +59,17 @@ def applicants(requests):
 
 
 @pytest.fixture(scope="module")
-def scores(trained, requests):
-    scoring.score_batch(trained, requests)
-    return {row.request_id: row for row in trained[scoring.SCORES].collect()}
+def results(spark, export, trained):
+    return models.score_batch(spark, export).collect()
+
+
+@pytest.fixture(scope="module")
+def scores(results):
+    return {row.request_id: row for row in results if row.status == "scored"}
 
 
 def test_the_holdout_is_the_stratified_split_and_beats_chance(spark, export, trained):
-    held_out = trained[training.HOLDOUT_SCORES].collect()
+    held_out = models.train_and_evaluate(spark, export).collect()
     split = features.stratified_split(spark, export).collect()
     assert {row.delinquency_id for row in held_out} == {
         row.delinquency_id for row in split if row.split == "test"
@@ -71,88 +81,103 @@ def test_the_holdout_is_the_stratified_split_and_beats_chance(spark, export, tra
     for cell in trained[training.HOLDOUT_CONFUSION].collect():
         assert cell.n == sum((row.target, row.prediction_label) == cell[:2] for row in held_out)
     share_correct = fmean(row.target == row.prediction_label for row in held_out)
-    assert trained[training.HOLDOUT_REPORT].first().accuracy == pytest.approx(share_correct)
+    assert models.holdout_report(spark, export).first().accuracy == pytest.approx(share_correct)
 
 
-def test_every_request_is_scored_or_rejected_once(trained, requests, applicants, scores):
-    rejected = trained[scoring.REJECTED].collect()
-    assert scores.keys() == applicants.keys() and all(row.errors for row in rejected)
-    assert trained[scoring.SCORES].count() + len(rejected) == requests.distinct().count()
+def test_every_request_is_scored_or_rejected_once(requests, applicants, results, scores):
+    assert scores.keys() == applicants.keys()
+    assert len(results) == len({row.request_id for row in results}) == requests.distinct().count()
+    assert {tuple(row)[2:] for row in results if row.status == "rejected"} == {(None,) * 4}
     for row in scores.values():
-        assert row.verdict == ("alert" if row.probability_default > 0.5 else "approved")
-        assert float(row.probability_percent) == pytest.approx(
-            row.probability_default * 100, abs=0.005
-        )
-    large = [
-        scores[key].probability_default
-        for key, row in applicants.items()
-        if row.principal_amount > 5_000
-    ]
-    small = [
-        scores[key].probability_default
-        for key, row in applicants.items()
-        if row.principal_amount < 2_000
+        percent = row.probability_default * 100
+        assert row.verdict == ("alert" if percent > 50 else "approved")
+        assert float(row.probability_percent) == pytest.approx(percent, abs=0.005)
+
+
+def test_larger_amounts_score_higher(applicants, scores):
+    pairs = [
+        (applicants[key].principal_amount, row.probability_default) for key, row in scores.items()
     ]
-    assert fmean(large) > fmean(small)
+    large = fmean(score for amount, score in pairs if amount > 5_000)
+    assert large > fmean(score for amount, score in pairs if amount < 2_000)
+
+
+def test_the_stream_gives_the_results_of_the_batch(spark, export, results):
+    streamed = streams.score_stream(spark, export).drop("sent_at")
+    assert_same_rows(streamed.collect(), [row[:4] for row in results])
 
 
-def test_a_scenario_that_changes_nothing_moves_nothing(trained, requests, applicants, scores):
-    varied = explain.what_if(scoring.current_model(trained), valid_requests(requests)).collect()
+def test_equal_inputs_score_equally_in_every_scenario(spark, export, applicants, scores):
+    varied = models.what_if_scores(spark, export).collect()
     assert len(varied) == 5 * len(applicants) and any(row.probability_change for row in varied)
     by_inputs = {tuple(applicants[key])[1:]: row.probability_default for key, row in scores.items()}
     for row in varied:
         own = scores[row.request_id].probability_default
         inputs = applicants[row.request_id].asDict() | explain.FORM_SCENARIOS[row.scenario]
-        assert [row[name] for name in INPUTS] == [inputs[name] for name in INPUTS]
-        alike = by_inputs.setdefault(tuple(row[name] for name in INPUTS), row.probability_default)
+        assert all(row[name] == inputs[name] for name in INPUTS if name in row)
+        alike = by_inputs.setdefault(tuple(inputs.values())[1:], row.probability_default)
         assert row.probability_default == alike
         assert row.probability_change == row.probability_default - own
         assert row.label_changed == ((own > 0.5) != (row.probability_default > 0.5))
 
 
-def test_contributions_add_up_to_the_score(trained, requests, applicants, scores):
-    scoring.explain_requests(trained, requests)
-    amount_effects = defaultdict(list)
-    for row in trained[scoring.EXPLANATIONS].collect():
-        effects = dict(row.contributions)
-        assert sorted(effects) == sorted(INPUTS)
-        assert row.base_value + sum(effects.values()) == pytest.approx(
-            scores[row.request_id].probability_default, abs=1e-9
-        )
-        assert list(effects.values()) == sorted(effects.values(), key=abs, reverse=True)
-        assert json.loads(row.explain_json) == {
-            "top": [entry.asDict() for entry in row.contributions[:3]]
-        }
-        amount_effects[applicants[row.request_id].principal_amount > 5_000].append(
-            effects["principal_amount"]
-        )
-    assert fmean(amount_effects[True]) > fmean(amount_effects[False])
-
-
-def test_importances_are_shares_in_which_amount_and_age_beat_gender(spark, trained):
-    rows = forest.feature_importance(spark, scoring.current_model(trained)).collect()
+def test_contributions_add_up_to_the_score(spark, export, trained, applicants, scores):
+    explained = models.explain_scores(spark, export).orderBy("feature_rank").collect()
+    (base_value,) = {row.base_value for row in explained}
+    effects = defaultdict(dict)
+    for row in explained:
+        effects[row.request_id][row.feature] = row.contribution
+    assert effects.keys() == scores.keys()
+
+    documents = dict(trained[scoring.EXPLANATIONS].select("request_id", "explain_json").collect())
+    by_size = defaultdict(list)
+    for key, effect in effects.items():
+        values = list(effect.values())
+        assert sorted(effect) == sorted(INPUTS) and values == sorted(values, key=abs, reverse=True)
+        assert base_value + sum(values) == pytest.approx(scores[key].probability_default, abs=1e-9)
+        entries = [{"feature": name, "value": value} for name, value in effect.items()]
+        assert json.loads(documents[key]) == {"top": entries[:3]}
+        by_size[applicants[key].principal_amount > 5_000].append(effect["principal_amount"])
+    assert fmean(by_size[True]) > fmean(by_size[False])
+
+
+def test_importances_are_shares_in_which_amount_and_age_beat_gender(spark, export, trained):
+    rows = models.feature_importance(spark, export).collect()
     rank = {row.column_name: row.importance_rank for row in rows}
+    assert_same_rows(
+        [row[:2] for row in rows],
+        [row[:2] for row in features.model_columns(spark, export).collect()],
+    )
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert max(rank["principal_amount"], rank["age"]) < rank["gender_numeric"]
 
 
-def test_a_run_and_its_predictions_are_logged_once(spark, trained):
+def test_a_run_and_its_predictions_are_logged_once(spark, export, trained):
     before = trained.snapshot()
     for _ in range(2):
-        run_id = training.log_model_run(trained, "forest", "1", NOON)
-        scoring.score_portfolio(trained, run_id, AS_OF)
+        (logged,) = models.log_model_run(spark, export).collect()
+        scored = models.score_portfolio(spark, export).collect()
 
     (run,) = trained["model_runs"].exceptAll(before["model_runs"]).collect()
-    logged = json.loads(run.metrics)
-    assert logged["accuracy"] == (logged["tn"] + logged["tp"]) / logged["n_test"]
+    assert logged.n_runs == before["model_runs"].count() + 1
+    assert logged.accuracy == (logged.tn + logged.tp) / logged.n_test
     assert forest.load_model(spark, run.artifact_path).forest.getNumTrees == 100
 
-    added = trained["predictions"].exceptAll(before["predictions"]).collect()
-    assert {row.run_id for row in added} == {run_id}
-    assert len(added) + trained[scoring.UNSCORED].count() == trained["loans"].count()
+    assert {row.run_id for row in scored} == {run.run_id}
+    assert len(scored) + trained[scoring.UNSCORED].count() == trained["loans"].count()
+    assert trained["predictions"].count() == before["predictions"].count() + len(scored)
     assert before["predictions"].exceptAll(trained["predictions"]).isEmpty()
 
 
+def test_logged_explanations_can_be_summarised(trained):
+    run_id = training.log_model_run(trained, "explained", "1", NOON)
+    scoring.score_portfolio(trained, run_id, AS_OF, explain=True)
+    logged = trained["predictions"].where(F.col("run_id") == run_id)
+    summary = explanation_summary(logged).collect()
+    assert {row.feature for row in summary} <= set(INPUTS)
+    assert sum(row.n_entries for row in summary) == 3 * logged.count() > 0
+
+
 def test_the_decision_is_taken_before_rounding(frame, store):
     scored = frame([(uid(1), 0.50001), (uid(2), 0.5)], "loan_id string, probability_default double")
     with store.transaction() as transaction:

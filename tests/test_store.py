@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.errors import ConcurrentWrite, InputError
-from loanlens.jobs.tables import compact_table
+from loanlens.jobs.tables import compact_table, unused_folders
 from loanlens.sources import store as store_module
 from loanlens.sources.store import DELETED
 from tests.support import assert_same_rows
@@ -105,6 +105,18 @@ def test_replacing_one_date_keeps_the_files_of_the_others(table, store):
     assert march_files < set(store["feature_store"].inputFiles())
 
 
+def test_only_superseded_folders_are_unused(spark, table, store):
+    models = []
+    for _ in range(3):
+        with store.transaction() as transaction:
+            models.append(transaction.new_artifact("model"))
+            spark.range(1).write.parquet(models[-1])
+    with store.transaction() as transaction:
+        transaction.replace("model_runs", table("model_runs", {"artifact_path": models[0]}))
+        transaction.replace("predictions", table("predictions", {"snapshot_date": "2025-06-30"}))
+    assert unused_folders(store) == [models[1]]
+
+
 def test_missing_things_and_double_changes_fail_clearly(spark, store):
     with pytest.raises(InputError, match="no table 'loans'"):
         store["loans"].count()
