@@ -153,8 +153,8 @@ class Transaction:
         """Replace one date of a partitioned table, without rewriting the other dates."""
         column = TABLES[name].partition_by
         stored = self.before.layouts.get(name)
-        if stored and stored.linked:
-            # Linked files are not laid out by date, so they are copied this one time.
+        if stored and (stored.linked or stored.upserts):
+            # These rows are not laid out by date, so they are copied this one time.
             self.replace(name, self.before[name].where(F.col(column) != value).unionByName(rows))
             return
         self.append(name, rows)

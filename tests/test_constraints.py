@@ -54,9 +54,8 @@ def test_each_check_reports_its_own_kind_of_fault(frame):
     assert reasons(constraints.check_not_null(rows, LOANS)) == [("account_id", "null")]
     assert reasons(constraints.check_enums(rows, LOANS)) == [("loan_status", "bad_enum")]
     assert reasons(constraints.check_ranges(rows, LOANS)) == [("principal_amount", "negative")]
-    assert reasons(constraints.check_not_null(rows.drop("account_id"), LOANS)) == [
-        ("account_id", "omitted")
-    ] * 2
+    without_account = constraints.check_not_null(rows.drop("account_id"), LOANS)
+    assert reasons(without_account) == [("account_id", "omitted")] * 2
 
 
 def test_typed_columns_are_checked_by_value(frame):

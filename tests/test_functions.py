@@ -142,9 +142,8 @@ def generated_texts() -> list[str]:
     @settings(max_examples=1_500, derandomize=True, database=None, deadline=None)
     @given(members, damage, st.integers(0, 60))
     def collect(pairs, inserted, position):
-        text = "{" + ",".join(
-            f"{json.dumps(name)}: {json.dumps(value)}" for name, value in pairs
-        ) + "}"
+        written = [f"{json.dumps(name)}: {json.dumps(value)}" for name, value in pairs]
+        text = "{" + ",".join(written) + "}"
         texts.append(text[:position] + inserted + text[position:])
 
     collect()

@@ -124,13 +124,8 @@ def test_deleting_a_customer_spares_predictions_and_the_orphans_of_others(store,
 
 
 def test_status_history_of_a_hot_loan_is_stitched_across_tasks(spark, tmp_path):
-    statuses = ["active"] * 40 + [
-        "closed",
-        None,
-        None,
-        "active",
-        "past_due",
-    ] * 20 + ["past_due"] * 60
+    flapping = ["closed", None, None, "active", "past_due"] * 20
+    statuses = ["active"] * 40 + flapping + ["past_due"] * 60
     feed = [
         change(n, "loans", "update", uid(1), {"loan_status": s}, changed_at=NOON)
         for n, s in enumerate(statuses)

@@ -136,9 +136,8 @@ def test_quantiles_agree_with_numpy(frame, rule):
         n: [draw.choice([0, 7, draw.randint(-500, 90_000)]) for _ in range(n)]
         for n in (1, 2, 3, 4, 5, 200)
     }
-    rows = [
-        (g, Decimal(v).scaleb(-2)) for g, values in groups.items() for v in values
-    ] + [(1, None)]
+    rows = [(g, Decimal(v).scaleb(-2)) for g, values in groups.items() for v in values]
+    rows.append((1, None))
     counted = quantiles.value_counts(frame(rows, "g int, v decimal(14,2)"), "v", ["g"])
     for group, *got in quantiles.quantiles(counted, ["g"], quantiles.QUARTILES, rule).collect():
         wanted = np.quantile(groups[group], [0.25, 0.5, 0.75], method=rule.__name__)

@@ -21,12 +21,12 @@ from loanlens.sources.export import read_one
 from tests.builders import NOON, arrow_table, change, fill_store, uid
 from tests.support import assert_same_rows, records, sample_export
 
-TEXT = {"date": "2025-07-01", "decimal": "0.50", "text": "x", "int": "7", "boolean": "true"}
+TEXT = {"date": "2025-07-0{}", "decimal": "0.{}0", "text": "x{}", "int": "{}", "boolean": "true"}
 READ = {"date": date.fromisoformat, "decimal": Decimal, "int": int, "boolean": "true".__eq__}
 
 
 class Refused(Exception):
-    pass
+    """A change fails, and with it its batch."""
 
 
 def delete(database, name, key):
@@ -41,9 +41,8 @@ def delete(database, name, key):
 
 
 def run_change(database, requested) -> str:
-    table, key, kind = TABLES[
-        requested["target_table"]
-    ], requested["row_key"], requested["change_kind"]
+    table = TABLES[requested["target_table"]]
+    key, kind = requested["row_key"], requested["change_kind"]
     rows, now = database[table.name], requested["changed_at"]
     if requested["payload"] == "{" or (kind == "insert" and key in rows):
         raise Refused
@@ -90,27 +89,25 @@ def random_history(seed):
     """Few keys and many changes, so that rows are moved, deleted and inserted again."""
     draw = Random(seed)
 
-    def payload(table, share):
+    def payload(table, with_required=True):
         values = {}
         for field in table.attributes:
-            if (field.required and share == 1) or draw.random() < 0.5:
+            if (field.required and with_required) or draw.random() < 0.5:
                 if field.parent:
                     values[field.name] = uid(draw.randint(1, 13))
                 elif field.kind in TEXT:
-                    values[field.name] = TEXT[field.kind] + "7" * (
-                        field.kind == "int"
-                    ) * draw.randint(0, 3)
+                    values[field.name] = TEXT[field.kind].format(draw.randint(1, 9))
         return values
 
     def stored_row(table):
-        return {n: READ.get(table.field(n).kind, str)(v) for n, v in payload(table, 1).items()}
+        return {n: READ.get(table.field(n).kind, str)(v) for n, v in payload(table).items()}
 
     stored = {name: [stored_row(table) for _ in range(11)] for name, table in TABLES.items()}
     feed = []
     for number in range(220):
         table = TABLES[draw.choice([*TABLES, "customers", "accounts", "loans"])]
         kind = draw.choice(["insert"] * 4 + ["update"] * 4 + ["delete"])
-        body = None if kind == "delete" else payload(table, 1 if kind == "insert" else 0.5)
+        body = None if kind == "delete" else payload(table, with_required=kind == "insert")
         body = "{" if body is not None and draw.random() < 0.02 else body
         key = uid(draw.randint(9, 24) if kind == "insert" else draw.randint(4, 14))
         at = NOON + timedelta(minutes=number // 3 + draw.randint(0, 3))
@@ -134,9 +131,8 @@ def assert_replays_like_the_loop(table, stored, feed, hot_rows):
     result = replay(tables, table("row_changes", *feed, *feed[:5]), hot_rows)
 
     failed = {"refused": "failed", "rolled_back": "failed"}
-    assert {
-        r["change_id"]: failed.get(r["outcome"], r["outcome"]) for r in records(result.log)
-    } == outcomes
+    logged = result.log.select("change_id", "outcome").collect()
+    assert {number: failed.get(outcome, outcome) for number, outcome in logged} == outcomes
     for name, rows in result.tables.items():
         wanted = [[row[column] for column in rows.columns] for row in expected[name].values()]
         assert_same_rows([row.values() for row in records(rows)], wanted)
