@@ -307,6 +307,25 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.customer_exposure(**read_export(spark, data_dir, *names))
 
 
+DEBT_CONCENTRATION_SQL = """
+    WITH debtors AS (
+        SELECT region, sum(outstanding_balance) AS debt,
+               debt::DOUBLE / sum(debt) OVER (PARTITION BY region) AS share
+        FROM loans JOIN accounts USING (account_id) JOIN customers USING (customer_id)
+        WHERE outstanding_balance > 0 GROUP BY region, customer_id
+    )
+    SELECT region, count(*) AS n_debtors, sum(debt)::DECIMAL(24,2) AS outstanding,
+           max(share) AS largest_share, sum(share * share) AS herfindahl_index
+    FROM debtors GROUP BY region
+"""
+
+
+def debt_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's open debt rests on few customers."""
+    tables = read_export(spark, data_dir, "customers", "accounts", "loans")
+    return exposure.debt_concentration(**tables)
+
+
 LINKED_CUSTOMERS_SQL = """
     WITH RECURSIVE people AS (
         SELECT customer_id, birth_date,

@@ -67,6 +67,28 @@ def _with_region_rank(exposure: DataFrame) -> DataFrame:
     return lookup(exposure, ranks, ["region", "total_outstanding"])
 
 
+def debt_concentration(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per region: how much of the open debt rests on few customers.
+
+    ``herfindahl_index`` is the sum of the debtors' squared shares. Its inverse is the number of
+    equal debtors that would carry the same risk of a single large loss.
+    """
+    open_loans = loans.where(F.col("outstanding_balance") > 0)
+    by_account = open_loans.groupBy("account_id").agg(F.sum("outstanding_balance").alias("debt"))
+    debts = accounts.join(by_account, "account_id").groupBy("customer_id").agg(money_total("debt"))
+    debt, total = F.col("debt").cast("double"), F.sum("debt").cast("double")
+    return (
+        customers.join(debts, "customer_id")
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("n_debtors"),
+            money_total("outstanding", F.col("debt")),
+            (F.max(debt) / total).alias("largest_share"),
+            (F.sum(debt * debt) / (total * total)).alias("herfindahl_index"),
+        )
+    )
+
+
 def linked_customers(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
     """Each customer's borrower, with that borrower's customer rows, loans and debt.
 
