@@ -45,11 +45,15 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             if self._fs.exists(target):
