@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")))
-    while True:
-        links = materialize(_skip_to_roots(_merge_roots(links)))
-        if links.where("moved").isEmpty():
-            return links.select("node", "root")
+    result_path = scratch_path(edges.sparkSession, "components")
+    with scratch_scope(edges.sparkSession):
+        links = materialize(links.where(F.col("node") != F.col("root")))
+        while True:
+            links = materialize(_skip_to_roots(_merge_roots(links)))
+            if links.where("moved").isEmpty():
+                return materialize(links.select("node", "root"), result_path)
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:

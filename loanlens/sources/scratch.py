@@ -26,6 +26,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` that lasts until the application ends, whatever scope it is taken in."""
+    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that this thread takes in the block, as a long-lived job has to."""
@@ -38,13 +44,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a frame once, write it to scratch space and return it as read from there.
 
     This cuts the lineage, fixes anything that is not deterministic, and gives the optimizer the
-    true size of the result along with column pruning for each later pass.
+    true size of the result along with column pruning for each later pass. A result that is to
+    outlive the current scope goes to a ``path`` that was taken before it.
     """
-    path = scratch_path(df.sparkSession, "table")
+    path = path or scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
