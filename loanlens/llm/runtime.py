@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.text import text_slices
 from loanlens.sources.files import Files
-from loanlens.sources.scratch import scratch_path
+from loanlens.sources.scratch import lasting_path
 
 _SMALL_SHARE_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 1 << 20
@@ -37,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark, 'library')}.zip"
+        path = f"{lasting_path(spark, 'library')}.zip"
         Files(context, path).create_bytes(path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)
