@@ -97,10 +97,10 @@ def identify_languages(
     prior = F.when(F.isnull("host"), priors.overall).otherwise(of_others)
     joint = _times(_times("belief", prior), F.coalesce("declared_odds", priors.neutral))
     fused = rows.select("key", joint.alias("joint"))
-    best = F.array_position("joint", F.array_max("joint")).cast("int")
+    best = F.coalesce(F.array_position("joint", F.array_max("joint")), F.lit(1)).cast("int")
     decided = fused.select(
         "key",
-        F.coalesce(F.element_at(priors.languages, best), F.lit(UNDETERMINED)).alias("lang"),
+        F.element_at(priors.languages, best).alias("lang"),
         F.coalesce(F.array_max("joint") / _total("joint"), F.lit(0.0)).alias("confidence"),
     )
     accepted = (F.col("lang") != UNDETERMINED) & (F.col("confidence") >= min_confidence)

@@ -6,18 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An element or comment that is never closed runs to the end, which keeps the search linear.
-_NOT_CONTENT = r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+_MAIN_CONTENT = r"(?is)<(main|article)\b.*?(?:</\1\s*>|\z)"
+_NOT_CONTENT = (
+    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+)
 _ENTITY = r"&#?\w{1,10};"
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)"""
 _META_LANGUAGE = r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([\w-]+)"""
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 # Second-level labels under which country registries give out names, as in example.co.uk.
-_DOMAIN = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
+_DOMAIN = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]*)$"
 
 
 def visible_text(html: Column | str) -> Column:
-    """A page without its tags, scripts, styles, comments and navigation."""
-    return F.regexp_replace(F.regexp_replace(html, _NOT_CONTENT, " "), _ENTITY, " ")
+    """A page's articles, or all of it if it marks none, without markup and navigation."""
+    articles = F.array_join(F.regexp_extract_all(html, F.lit(_MAIN_CONTENT), 0), " ")
+    content = F.when(F.rlike(html, F.lit(r"(?i)<(main|article)\b")), articles)
+    without_markup = F.regexp_replace(F.coalesce(content, html), _NOT_CONTENT, " ")
+    return F.regexp_replace(without_markup, _ENTITY, " ")
 
 
 def declared_language(html: Column | str) -> Column:
