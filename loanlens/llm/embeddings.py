@@ -114,21 +114,29 @@ def _placed(points: DataFrame) -> DataFrame:
 def _find_crowds(points: DataFrame, threshold: float, limit: int) -> tuple[DataFrame, DataFrame]:
     """The points with their ``clique``, if any, and the cells that hold over ``limit`` points.
 
-    A cell's ``core`` is its largest clique. Its anchor is a random member, but the same one in all
-    cells that have it, so that a crowd ends up as one clique.
+    Each such cell has its ``n_points``, and its largest clique as ``core`` with ``n_core`` of them.
     """
-    lot = F.xxhash64("node")
-    anchors = _placed(points).groupBy(*_CELL).agg(
-        F.count("*").alias("n_points"),
-        F.min(lot).alias("lot"),
-        F.min_by("node", lot).alias("anchor"),
+    sizes = _placed(points).groupBy(*_CELL).agg(F.count("*").alias("n_points"))
+    crowds, nobody = materialize(sizes.where(F.col("n_points") > limit)), F.lit(None).cast("long")
+    if crowds.isEmpty():
+        no_cores = crowds.withColumns({"core": nobody, "n_core": nobody})
+        return points.withColumn("clique", nobody), no_cores
+
+    members = _clique_members(lookup(_placed(points), crowds, _CELL), threshold)
+    points = materialize(lookup(points, members, ["embedding"], "left"))
+    shares = _placed(points).where(F.isnotnull("clique")).groupBy(*_CELL, "clique").count()
+    cores = shares.groupBy(*_CELL).agg(
+        F.max_by("clique", "count").alias("core"), F.max("count").alias("n_core")
     )
-    anchors = materialize(anchors.where(F.col("n_points") > limit))
-    nobody = F.lit(None).cast("long")
-    if anchors.isEmpty():
-        return points.withColumn("clique", nobody), anchors.withColumns(
-            {"core": nobody, "n_core": nobody}
-        )
+    return points, materialize(lookup(crowds, cores, _CELL, "left"))
+
+
+def _clique_members(crowded: DataFrame, threshold: float) -> DataFrame:
+    """Each ``embedding`` that is within half the linking angle of an anchor, with its ``clique``.
+
+    A cell's anchor is the member that draws the lowest lot. Lots are the same in every round, so
+    that a crowd ends up as one clique.
+    """
 
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -137,18 +145,11 @@ def _find_crowds(points: DataFrame, threshold: float, limit: int) -> tuple[DataF
             cosines[rows] = (left * right).sum(axis=1)
         return pa.array(cosines)
 
-    centres = points.select(F.col("node").alias("anchor"), F.col("embedding").alias("centre"))
-    centred = anchors.join(centres, "anchor").groupBy(*anchors.columns)
-    crowded = lookup(_placed(points), materialize(centred.agg(F.min("centre").alias("centre"))), _CELL)
-    near = crowded.where(cosine("embedding", "centre") > math.sqrt((1 + threshold) / 2) + 1e-9)
-    members = near.groupBy("embedding").agg(F.min_by("anchor", "lot").alias("clique"))
-    points = materialize(lookup(points, members, ["embedding"], "left"))
-
-    shares = _placed(points).where(F.isnotnull("clique")).groupBy(*_CELL, "clique").count()
-    cores = shares.groupBy(*_CELL).agg(
-        F.max_by("clique", "count").alias("core"), F.max("count").alias("n_core")
-    )
-    return points, materialize(lookup(anchors, cores, _CELL, "left"))
+    anchor = F.min(F.struct(F.xxhash64("node").alias("lot"), "node", "embedding"))
+    anchors = materialize(crowded.groupBy(*_CELL).agg(anchor.alias("anchor")))
+    is_near = cosine("embedding", "anchor.embedding") > math.sqrt((1 + threshold) / 2) + 1e-9
+    near = lookup(crowded, anchors, _CELL).where(is_near)
+    return near.groupBy("embedding").agg(F.min_by("anchor.node", "anchor.lot").alias("clique"))
 
 
 def _tiled(points: DataFrame, crowds: DataFrame, tile_rows: int) -> DataFrame:
@@ -191,7 +192,8 @@ def _link_tile(tile: pa.Table, test: CollisionTest) -> pa.Table:
 
     rows, columns = np.nonzero(is_open)
     left, right, nodes, copies = left[rows], right[columns], tile["node"], tile["copies"].to_numpy()
-    n_links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile)).astype(np.int64)
+    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
+    n_links = np.bincount(ends, copies[partners], len(tile)).astype(np.int64)
     roots = nodes.take(smallest_reachable(len(tile), left, right))
     return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
@@ -199,9 +201,8 @@ def _link_tile(tile: pa.Table, test: CollisionTest) -> pa.Table:
 def _clique_links(points: DataFrame) -> DataFrame:
     members = points.where(F.isnotnull("clique")).select("node", "copies", "clique")
     sizes = members.groupBy("clique").agg(F.sum("copies").alias("n_members"))
-    return lookup(members, sizes, ["clique"]).select(
-        "node", (F.col("n_members") - F.col("copies")).alias("n_links"), F.col("clique").alias("root")
-    )
+    sized = lookup(members, sizes, ["clique"])
+    return sized.selectExpr("node", "n_members - copies AS n_links", "clique AS root")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

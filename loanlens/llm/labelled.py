@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     wanted = small_frame(docs.sparkSession, chosen, "doc_id long, label int, weight double")
     found = identified_texts(docs).join(F.broadcast(wanted), "doc_id")
     return found.groupBy(*wanted.columns).agg(F.max("text").alias("text"))
+
+
+def fetch_sample(sample: DataFrame) -> pa.Table:
+    """Bring a ``labelled_sample`` to the driver, in an order that no shuffle can change."""
+    return sample.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])

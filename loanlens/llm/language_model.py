@@ -42,7 +42,7 @@ class LanguageModel:
         """A row per text and a column per language; all zero for a text without letters."""
         words = Words.of(texts)
         slots, owners = _trigrams(words.distinct)
-        by_word = (np.bincount(owners, ratios[slots], len(words.distinct)) for ratios in self.log_ratios)
+        by_word = (np.bincount(owners, row[slots], len(words.distinct)) for row in self.log_ratios)
         by_text = [reduce_lists(np.add, sums[words.codes], words.lengths) for sums in by_word]
         return np.stack(by_text, axis=1) / _GRAM_WIDTH
 
@@ -76,8 +76,8 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 5_000) -> Langu
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
-            counts = np.zeros(_SLOTS)
-            for _, texts in text_slices(batch["text"].filter(pc.equal(batch["language"], language))):
+            counts, is_own = np.zeros(_SLOTS), pc.equal(batch["language"], language)
+            for _, texts in text_slices(batch["text"].filter(is_own)):
                 words = Words.of(texts)
                 slots, owners = _trigrams(words.distinct)
                 counts += np.bincount(slots, np.bincount(words.codes)[owners], _SLOTS)

@@ -39,12 +39,13 @@ class Lexicon:
     @classmethod
     def fit(cls, words: Words, labels: np.ndarray) -> Lexicon:
         """Choose the terms from the words of labelled texts, counting a word once per text."""
-        n_distinct = len(words.distinct)
-        present = np.unique(owners_of(words.lengths) * n_distinct + words.codes, return_counts=True)
-        texts, codes = np.divmod(present[0], max(n_distinct, 1))
-        counts = np.stack([np.bincount(codes[labels[texts] == n], None, n_distinct) for n in (0, 1)])
-        chosen = [_choose(hashes, counts[:, owners]) for hashes, owners in _terms_of(words.distinct)]
-        return cls([terms for terms, _ in chosen], np.concatenate([ratio for _, ratio in chosen]))
+        n_words = len(words.distinct)
+        occurrences = np.sort(owners_of(words.lengths) * n_words + words.codes)
+        texts, codes = np.divmod(occurrences[np.diff(occurrences, prepend=-1) > 0], max(n_words, 1))
+        by_label = [np.bincount(codes[labels[texts] == n], minlength=n_words) for n in (0, 1)]
+        counts, kinds = np.stack(by_label), _terms_of(words.distinct)
+        terms, evidence = zip(*[_choose(hashes, counts[:, owners]) for hashes, owners in kinds])
+        return cls(list(terms), np.concatenate(evidence))
 
     @property
     def n_words(self) -> int:
@@ -83,11 +84,13 @@ def _choose(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     observed = np.stack([np.bincount(numbers, row, len(terms)) for row in counts])
     totals = observed.sum(axis=0)
     shares = (observed.sum(axis=1, keepdims=True) + 1) / (totals.sum() + 2)
-    surprise = (observed * np.log(np.maximum(observed, 1) / (np.maximum(totals, 1) * shares))).sum(0)
+    expected = np.maximum(totals, 1) * shares
+    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     negative, positive = (observed + shares) / shares
     bar = np.log(1 + np.count_nonzero(totals >= _LEAST_COUNT))
     is_telling = (surprise > bar) & (positive > _LEAST_RATIO * negative)
 
-    telling = np.argsort(-surprise * is_telling, kind="stable")[: min(_TELLING_TERMS, is_telling.sum())]
+    n_telling = min(_TELLING_TERMS, np.count_nonzero(is_telling))
+    telling = np.argsort(-surprise * is_telling, kind="stable")[:n_telling]
     chosen = np.union1d(telling, np.argsort(-totals, kind="stable")[:_COMMON_TERMS])
     return terms[chosen], (is_telling * np.log(positive / negative))[chosen]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanlens.llm.labelled import labelled_sample
+from loanlens.llm.labelled import fetch_sample, labelled_sample
 from loanlens.llm.ragged import owners_of, row_lists
 from loanlens.llm.runtime import identified_texts, per_text
 from loanlens.llm.text import Spans, Words, scrambled, string_hashes, text_bytes
@@ -17,7 +18,7 @@ from loanlens.llm.text import Spans, Words, scrambled, string_hashes, text_bytes
 _WORD_SLOTS = 384
 _BYTE_PAIR_SLOTS = 384
 _GAP_SLOTS = 12
-_CHARACTER_KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,")
+_CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".,")
 _LENGTH_STEPS = (2, 4, 7, 16)
 _SHAPE = (len(_CHARACTER_KINDS) + 1, len(_CHARACTER_KINDS) + 1, len(_LENGTH_STEPS) + 1)
 _N_TERMS = _WORD_SLOTS + _BYTE_PAIR_SLOTS + int(np.prod(_SHAPE)) + _GAP_SLOTS
@@ -73,7 +74,7 @@ def fit_quality_model(
     """
     profile = per_text(docs.sparkSession, lambda t: row_lists(term_profiles(t)), "array<float>")
     sample = labelled_sample(docs, labels, max_rows).withColumn("profile", profile("text"))
-    sample = sample.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    sample = fetch_sample(sample.drop("text"))
     profiles = sample["profile"].combine_chunks().flatten().to_numpy().reshape(-1, _N_TERMS)
 
     rarity = 1 + np.log((1 + len(profiles)) / (1 + np.count_nonzero(profiles, axis=0)))
@@ -86,7 +87,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone and with no shuffle.
+    """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone.
 
     A null text or one without words scores 0. A text that resembles no labelled document, as any
     does when there are none, scores 0.5.
@@ -130,7 +131,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
     """The kinds of a word's first and last character and its rough length, as one number."""
     kinds = np.where(np.arange(256) < 128, len(_CHARACTER_KINDS), 0)
     for kind, members in enumerate(_CHARACTER_KINDS):
-        kinds[list(members)] = kind
+        kinds[list(members.encode())] = kind
     content, offsets = text_bytes(words)
     first, last = kinds[content[offsets[:-1]]], kinds[content[offsets[1:] - 1]]
     length = np.searchsorted(_LENGTH_STEPS, np.diff(offsets), "right")

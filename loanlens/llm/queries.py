@@ -152,5 +152,5 @@ def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

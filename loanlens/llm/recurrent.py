@@ -90,7 +90,10 @@ class _Sweep:
     activations: np.ndarray
 
     @classmethod
-    def run(cls, weights: Parameters, direction: int, inputs: np.ndarray, mask: np.ndarray) -> _Sweep:
+    def run(
+        cls, weights: Parameters, direction: int, inputs: np.ndarray, mask: np.ndarray
+    ) -> _Sweep:
+        """Step through the inputs. Padding closes the update gate, so the state passes over it."""
         from_input, from_state, bias = (weights[name][direction] for name in cls.PARAMETERS)
         size = from_state.shape[1]
         states = np.zeros((len(inputs) + 1, size, inputs.shape[2]), inputs.dtype)
@@ -105,7 +108,9 @@ class _Sweep:
             np.add(state, update * (candidate - state), out=states[step + 1])
         return cls(states, activations)
 
-    def unwind(self, from_state: np.ndarray, of_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def unwind(
+        self, from_state: np.ndarray, of_states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of what the inputs and of what the earlier states add to the gates."""
         update, reset, candidate = np.split(self.activations, 3, axis=1)
         earlier, size = self.states[:-1], from_state.shape[1]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.labelled import labelled_sample
+from loanlens.llm.labelled import fetch_sample, labelled_sample
 from loanlens.llm.lexicon import Lexicon, plain_words
 from loanlens.llm.ragged import offsets_of, owners_of, ranges, reduce_lists
 from loanlens.llm.recurrent import Adam, Parameters, Pass, initial_parameters, sigmoid
@@ -67,15 +67,14 @@ def fit_toxicity_model(
         sizes = sorted(sample.select(turn, "doc_id", "label", size.alias("size")).collect())
         n_fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), max_bytes, "right")
         keys = small_frame(spark, [row[1:3] for row in sizes[:n_fitting]], "doc_id long, label int")
-        rows = sample.join(F.broadcast(keys), keys.columns).toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        rows = fetch_sample(sample.join(F.broadcast(keys), keys.columns))
     slices = [part for _, part in text_slices(rows["text"].combine_chunks())]
     texts = pa.chunked_array(slices, pa.string()).combine_chunks()
     return train(texts, rows["label"].to_numpy(), rows["weight"].to_numpy(), seed=seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone and with no shuffle.
+    """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone.
 
     A null text or one without words scores 0.
     """
@@ -114,8 +113,8 @@ def train(
         suspects = windows.worst(windows.logits(parameters) if done else windows.evidence())
         for step in range(steps):
             batch = random.integers(len(labels), size=_TRAINING_BATCH)
-            gradients = windows.gradients(parameters, suspects[batch], labels[batch], weights[batch])
-            optimizer.step(gradients, _LEARNING_RATE * (1 - (done + step / steps) / rounds))
+            found = windows.gradients(parameters, suspects[batch], labels[batch], weights[batch])
+            optimizer.step(found, _LEARNING_RATE * (1 - (done + step / steps) / rounds))
     return ToxicityModel(lexicon, parameters)
 
 
@@ -184,8 +183,8 @@ class _Windows:
         mask = steps < self._lengths[batch]
         return self._codes[self._starts[batch] + steps * mask], mask
 
-    def _embed(self, parameters: Parameters, entries: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
-        parts = self._shares[entries] * parameters["embeddings"][self._terms[entries], None]
+    def _embed(self, weights: Parameters, entries: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+        parts = self._shares[entries] * weights["embeddings"][self._terms[entries], None]
         return reduce_lists(np.add, parts.reshape(-1, 2 * _EMBEDDING_SIZE), n_terms)
 
 
