@@ -20,6 +20,7 @@ from loanlens.functions.documents import read_text_map
 from loanlens.integrity import constraints
 from loanlens.operators.joins import lookup
 from loanlens.schema import NOW, TABLES, Field
+from loanlens.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -149,10 +150,11 @@ def check_insert_keys(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataF
 
 def key_conflicts(inserts: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """``check_insert_keys`` for inserts that are parsed already."""
-    claims = inserts.select(*TARGET_ROW, *CHANGE_ORDER).distinct()
+    # Written claims have a known size. Few are broadcast, and the stored keys are only scanned.
+    claims = materialize(inserts.select(*TARGET_ROW, *CHANGE_ORDER).distinct())
     first_claims = claims.groupBy(*TARGET_ROW).agg(F.min(F.struct(*CHANGE_ORDER)).alias("first"))
-    taken = stored_keys(stored).withColumn("stored", F.lit(True))
-    keys = first_claims.join(taken, list(TARGET_ROW), "left")
+    taken = stored_keys(stored).join(first_claims, list(TARGET_ROW), "left_semi")
+    keys = first_claims.join(taken.withColumn("stored", F.lit(True)), list(TARGET_ROW), "left")
     reason = constraints.first_reason(
         {
             "null": F.isnull("row_key"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.errors import ConstraintViolation
 from loanlens.functions.parsing import TEXT_FORMS, cast_as, has_form
+from loanlens.operators.joins import keys_among
 from loanlens.schema import NOW, TABLES, Field, Table
 
 TYPE_REASONS = ("malformed", "overflow", "too_long")
@@ -127,7 +128,8 @@ def check_primary_key(df: DataFrame, table: Table, stored: DataFrame | None = No
     keys = df.groupBy(table.key).count()
     rules = {"null": F.isnull(table.key)}
     if stored is not None:
-        keys = keys.join(stored.select(table.key, F.lit(True).alias("stored")), table.key, "left")
+        taken = keys_among(stored, df, table.key).withColumn("stored", F.lit(True))
+        keys = keys.join(taken, table.key, "left")
         rules["stored"] = F.col("stored")
     rules["repeated"] = F.col("count") > 1
     conflicts = keys.where(reduce(or_, rules.values()))

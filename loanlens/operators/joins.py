@@ -31,14 +31,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def keys_among(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Those of a large table's keys that the rows name. Few rows leave the table unshuffled."""
+    return table.select(key).join(rows.select(key).distinct(), key, "left_semi")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among the unique keys of a table that may be far larger.
 
-    An anti join cannot broadcast its left side. So the table is first cut down to the keys in
-    question, and is never shuffled if they are few.
+    An anti join cannot broadcast its left side, so the table is first cut down to ``keys_among``.
     """
-    present = table.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return lookup(rows, present, [key], "left_anti")
+    return lookup(rows, keys_among(table, rows, key), [key], "left_anti")
 
 
 def sized(stats: DataFrame, by: Sequence[str]) -> DataFrame:

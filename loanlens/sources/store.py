@@ -26,12 +26,13 @@ from pyspark.sql.types import StructType
 
 from loanlens.concurrency import run_together
 from loanlens.errors import ConcurrentWrite, InputError, MissingTable
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import absent_from, lookup
 from loanlens.operators.ordered import latest
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES
 from loanlens.sources.export import export_path
 from loanlens.sources.files import Files
+from loanlens.sources.scratch import materialize, scratch_scope
 
 DELETED = "is_deleted"
 MAX_PENDING_UPSERTS = 64
@@ -143,10 +144,10 @@ class Transaction:
             layout = self._claim(name, replace(stored, parts=list(stored.parts)))
             self._write(name, self._in_stored_form(name, rows), layout.parts)
 
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(self, name: str, rows: DataFrame, key: str) -> None:
         """Add the rows whose key the table does not hold yet, so that a rerun adds nothing."""
         if name in self.before:
-            rows = rows.join(self.before[name], list(key), "left_anti")
+            rows = absent_from(materialize(rows), self.before[name], key)
         self.append(name, rows)
 
     def replace_partition(self, name: str, value: Any, rows: DataFrame) -> None:
@@ -268,10 +269,14 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Gather changes, and publish them at the end of the block unless it raises."""
-        transaction = Transaction(self.snapshot())
-        yield transaction
-        transaction.commit()
+        """Gather changes, and publish them at the end of the block unless it raises.
+
+        Either way, the scratch space that the block took is freed.
+        """
+        with scratch_scope(self.spark):
+            transaction = Transaction(self.snapshot())
+            yield transaction
+            transaction.commit()
 
     def link_export(self, folder: str, names: Sequence[str] = tuple(TABLES)) -> None:
         """Start the named tables from an export, without copying or ever changing its files."""

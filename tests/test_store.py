@@ -66,7 +66,7 @@ def test_appends_match_columns_by_name_and_can_skip_known_keys(frame, store):
     with store.transaction() as transaction:
         transaction.append("t", frame([(1, "a")], "key long, text string"))
     with store.transaction() as transaction:
-        transaction.append_new("t", frame([("x", 1), ("b", 2)], "text string, key int"), ["key"])
+        transaction.append_new("t", frame([("x", 1), ("b", 2)], "text string, key int"), "key")
     assert_same_rows(store["t"].collect(), [(1, "a"), (2, "b")])
     compact_table(store, "t")
     assert len(store["t"].inputFiles()) == 1 and store["t"].count() == 2
