@@ -42,7 +42,7 @@ def report_sections(facts: DataFrame) -> dict[str, DataFrame]:
         "profile": profiling.profile(facts.select(*FACT_COLUMNS)),
         "preview": profiling.preview(facts, _KEY),
         "rate_by_job": rates.sort_by_rate(rates.default_rate_by(facts, "job")),
-        "rate_by_band": rates.default_rate_by_band(amounts, weight="n"),
+        "rate_by_band": rates.default_rate_by_band(amounts, weight="n", allow_ties=True),
         "principal_by_outcome": rates.principal_by_outcome(amounts, weight="n"),
         "histogram": distributions.histogram(counts),
         "histogram_curve": distributions.histogram_kde(counts),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup
 from loanlens.session import shuffle_partitions
+from loanlens.sources.literals import small_frame
 from loanlens.sources.scratch import materialize
 
 # One task sorts a smaller group faster than it could be split.
@@ -140,6 +141,24 @@ def range_chunks(
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")
 
 
+def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add each row's number from 1 in a unique ``order``, with no task sorting more than a range.
+
+    The ranges come from a sample, so they are written out. Only their sizes reach the driver.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(place))
+    sizes = ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts, n_before = [], 0
+    for number, first_id, n_rows in sorted(sizes):
+        shifts.append((number, n_before + 1 - first_id))
+        n_before += n_rows
+    by_range = F.broadcast(small_frame(df.sparkSession, shifts, "_range int, _shift long"))
+    numbered = ranged.join(by_range, "_range").withColumn(name, F.col("_id") + F.col("_shift"))
+    return numbered.drop(*place, "_shift")
+
+
 def _before(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

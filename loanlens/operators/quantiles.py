@@ -90,12 +90,12 @@ def approx_quantiles(
     return rows.groupBy(*by).agg(*[sketch[i].alias(name) for i, name in enumerate(fractions)])
 
 
-def band_edges(counts: DataFrame, n_bands: int = 4) -> Edges:
+def band_edges(counts: DataFrame, n_bands: int = 4, allow_ties: bool = False) -> Edges:
     """The edges of equally filled bands, from minimum to maximum; none if there are no values."""
     fractions = {f"edge_{i}": Fraction(i, n_bands) for i in range(n_bands + 1)}
     (row,) = quantiles(counts, [], fractions).collect()
     edges = [edge for edge in row if edge is not None]
-    if any(lower == upper for lower, upper in pairwise(edges)):
+    if not allow_ties and any(lower == upper for lower, upper in pairwise(edges)):
         listed = ", ".join(str(float(edge)) for edge in edges)
         raise InputError(f"cannot form {n_bands} bands: the edges {listed} are not all different")
     return edges

@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import money_total, row_weight, sum_or_zero
 from loanlens.functions.credit import BAND_LABELS, outcome_label
 from loanlens.operators import quantiles
+from loanlens.operators.ordered import number_rows
 from loanlens.portfolio.facts import labelled
 from loanlens.sources.scratch import materialize
 
@@ -27,8 +28,8 @@ def default_rate_by(facts: DataFrame, by: str = "job", weight: str | None = None
 
 def sort_by_rate(rates: DataFrame, by: str = "job") -> DataFrame:
     """Number the categories from the highest default rate down, ties by name, and sort them."""
-    riskiest_first = Window.orderBy(F.desc_nulls_last("default_rate"), by)
-    return rates.withColumn("position", F.row_number().over(riskiest_first)).orderBy("position")
+    numbered = number_rows(rates, [F.desc_nulls_last("default_rate"), by], "position")
+    return numbered.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
 
 def default_rate_by_band(
@@ -36,10 +37,15 @@ def default_rate_by_band(
     column: str = "principal_amount",
     labels: Sequence[str] = BAND_LABELS,
     weight: str | None = None,
+    allow_ties: bool = False,
 ) -> DataFrame:
-    """The default rate in equally filled bands of a column, with their exact edges."""
+    """The default rate in equally filled bands of a column, with their exact edges.
+
+    Two equal edges are an error, or with ``allow_ties`` leave a band empty.
+    """
     counts = materialize(quantiles.value_counts(facts, column, ["default_flag"], weight))
-    edges = quantiles.band_edges(quantiles.value_counts(counts, "value", weight="n"), len(labels))
+    by_value = quantiles.value_counts(counts, "value", weight="n")
+    edges = quantiles.band_edges(by_value, len(labels), allow_ties)
     return _band_rates(counts, "value", edges, labels)
 
 

@@ -7,15 +7,20 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from loanlens.integrity.merging import upsert_rows
+from loanlens.integrity.changes import check_insert_keys
+from loanlens.integrity.constraints import check_primary_key
+from loanlens.integrity.merging import judge_insert_batches, upsert_rows
 from loanlens.modeling.registry import read_snapshot
 from loanlens.operators.joins import hot_key_slices, lookup, spread_over_grid
 from loanlens.operators.ordered import has_hot_group
 from loanlens.plans import exploration, features, monitoring, portfolio, quality, storage
-from loanlens.schema import CUSTOMERS
-from loanlens.sources.export import read_one
+from loanlens.plans.common import read_counted_facts
+from loanlens.portfolio.rates import default_rate_by, sort_by_rate
+from loanlens.schema import CUSTOMERS, PAYMENTS
+from loanlens.sources.export import read_export, read_one
 from tests.builders import AS_OF, change, uid
 from tests.support import sample_export
 
@@ -38,6 +43,19 @@ def skewed(spark):
     return spark.range(60_000).select(key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all frames that are written out during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(explained(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def explained(df) -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain()
@@ -66,7 +84,7 @@ def test_no_cross_join_forced_broadcast_or_python(plan_of, query):
 
 
 def test_scans_read_only_what_they_need(plan_of):
-    plan = plan_of(exploration.default_rate_by_job)
+    plan = plan_of(lambda *export: default_rate_by(read_counted_facts(*export), weight="n_facts"))
     assert set(re.findall("ReadSchema: struct<(.*?)>", plan)) == {
         "loan_id:string,default_flag:boolean",
         "loan_id:string,account_id:string",
@@ -103,6 +121,30 @@ def test_a_few_changes_do_not_shuffle_the_stored_table(spark, table, configure):
     assert "SortMergeJoin" not in plan
 
 
+def test_a_few_inserts_do_not_shuffle_the_stored_keys(spark, table, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    stored = read_export(spark, sample_export("sf0.1"), "payments", "loans")
+    feed = table("row_changes", change(1, "payments", "insert", uid(1), {"loan_id": uid(1)}))
+    results = [
+        check_insert_keys(feed, stored),
+        check_primary_key(table("payments", {}), PAYMENTS, stored["payments"]),
+        judge_insert_batches(feed, PAYMENTS, stored),
+    ]
+    plans = "".join([*map(explained, results), *written_plans])
+    n_stored_scans = len(re.findall(r"FileScan .*sf0\.1/", plans))
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plans)) == n_stored_scans == 5
+
+
+def test_categories_are_ranked_in_many_tasks(spark, configure, written_plans):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rate = "nullif(id % 7, 0) / 7 AS default_rate"
+    rates = spark.range(5_000).selectExpr("string(id) AS job", rate)
+    ranked = sort_by_rate(rates)
+    assert not re.search("Window|SinglePartition", "".join([explained(ranked), *written_plans]))
+    in_order = sorted(rates.collect(), key=lambda row: (-(row.default_rate or 0), row.job))
+    assert ranked.collect() == [(*row, n) for n, row in enumerate(in_order, start=1)]
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed, configure):
     configure(
         {
