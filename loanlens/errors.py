@@ -19,6 +19,10 @@ class MissingTable(InputError, KeyError):
     __str__ = InputError.__str__
 
 
+class NothingToLearn(InputError):
+    """There is no champion to beat, or the training rows lack one of the two classes."""
+
+
 class ConstraintViolation(LoanLensError):
     """Rows break the rules of their table, so nothing was written."""
 

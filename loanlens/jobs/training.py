@@ -8,18 +8,13 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 from uuid import NAMESPACE_OID, uuid5
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.errors import NothingToLearn
 from loanlens.modeling import metrics
-from loanlens.modeling.encoding import (
-    TARGET,
-    Vocabulary,
-    feature_array,
-    is_complete,
-    labelled_rows,
-    select_training_columns,
-)
+from loanlens.modeling.encoding import TARGET, Vocabulary, is_complete, labelled_rows, with_features
 from loanlens.modeling.forest import ForestSettings, load_model, save_model, train_forest
 from loanlens.modeling.training_file import (
     KEY,
@@ -33,7 +28,7 @@ from loanlens.portfolio.facts import FACT_TABLES, loan_facts
 from loanlens.schema import MODEL_RUNS
 from loanlens.sources.literals import small_frame
 from loanlens.sources.scratch import materialize
-from loanlens.sources.store import Store
+from loanlens.sources.store import Store, Transaction
 
 TRAINING_SET = "training_set"
 MODEL = "model"
@@ -42,7 +37,8 @@ HOLDOUT_SCORES = "holdout_scores"
 HOLDOUT_REPORT = "holdout_report"
 HOLDOUT_CONFUSION = "holdout_confusion"
 DEPTH_TRIALS = "depth_trials"
-_MODEL_METRICS = "model_metrics"
+FILE_SCORES = "training_file_scores"
+MODEL_METRICS = "model_metrics"
 
 
 def build_training_set(store: Store, as_of: date) -> dict[str, int]:
@@ -53,15 +49,11 @@ def build_training_set(store: Store, as_of: date) -> dict[str, int]:
     with store.transaction() as transaction:
         facts = materialize(loan_facts(**transaction.before.pick(*FACT_TABLES)))
         rows = labelled_rows(facts, as_of)
-        training_set = select_training_columns(rows, Vocabulary.fit(rows), KEY)
-        write_training_set(training_set, transaction.new_artifact(TRAINING_SET))
+        path = transaction.new_artifact(TRAINING_SET)
+        header = write_training_set(rows, Vocabulary.fit(rows), path)
         transaction.replace(UNLABELLED, facts.where(F.isnull("default_flag")))
-    n_facts, n_rows = facts.agg(F.count("*"), F.count("default_flag")).first()
-    return {
-        "n_rows": n_rows,
-        "n_columns": len(training_set.columns),
-        "n_unlabelled": n_facts - n_rows,
-    }
+        n_facts, n_rows = facts.agg(F.count("*"), F.count("default_flag")).first()
+    return {"n_rows": n_rows, "n_columns": len(header), "n_unlabelled": n_facts - n_rows}
 
 
 def train_and_evaluate(
@@ -76,28 +68,61 @@ def train_and_evaluate(
     saved. Its scores, per-class report and confusion matrix are stored next to the model. Name
     inputs such as ``gender`` in ``without`` to keep them out of it.
     """
-    spark = store.spark
     with store.transaction() as transaction:
-        training_set = read_training_set(spark, transaction.before.artifact_path(TRAINING_SET))
-        examples, columns = split_features_label(training_set, without)
-        examples = materialize(examples)
-        sizes = class_sizes(examples, TARGET)
-        split = stratified_split(examples, TARGET, KEY, test_size, settings.seed, sizes)
-        quotas = holdout_quotas(sizes, test_size)
-        train_sizes = {label: size - quotas[label] for label, size in sizes.items()}
+        path = transaction.before.artifact_path(TRAINING_SET)
+        examples, columns = split_features_label(read_training_set(store.spark, path), without)
+        _fit_and_test(transaction, materialize(examples), columns, settings, test_size)
+    return transaction.marks[MODEL_METRICS]
 
-        path = transaction.new_artifact(MODEL)
-        model = train_forest(split.where("split = 'train'"), columns, [KEY], settings, train_sizes)
-        save_model(spark, model, path)
 
-        held_out = split.where("split = 'test'").select(KEY, TARGET, "features")
-        figures = {
-            "n_train": sum(train_sizes.values()),
-            "n_test": sum(quotas.values()),
-            **_record_holdout(transaction, load_model(spark, path).predict(held_out)),
-        }
-        transaction.marks[_MODEL_METRICS] = figures
-    return figures
+def train_from_file(
+    store: Store,
+    path: str,
+    settings: ForestSettings = ForestSettings(),
+    test_size: float = 0.2,
+    without: Collection[str] = (),
+) -> dict[str, float]:
+    """``train_and_evaluate`` on any numeric CSV file with a 0/1 ``target``; it needs no key.
+
+    Every other column is a feature, and identical records all count. Each complete record goes to
+    ``training_file_scores`` with its ``values``, its ``split`` and its score.
+    """
+    with store.transaction() as transaction:
+        examples, columns = split_features_label(read_training_set(store.spark, path), without)
+        examples = materialize(examples).withColumn("values", vector_to_array(F.col("features")))
+        sizes = class_sizes(examples, TARGET)
+        quotas = holdout_quotas(sizes, test_size)
+        if sum(size > quotas[label] for label, size in sizes.items()) < 2:
+            raise NothingToLearn(f"the training records of {path} do not have both classes")
+        scores = _fit_and_test(transaction, examples, columns, settings, test_size)
+        transaction.replace(FILE_SCORES, scores)
+    return transaction.marks[MODEL_METRICS]
+
+
+def _fit_and_test(
+    transaction: Transaction,
+    examples: DataFrame,
+    columns: list[str],
+    settings: ForestSettings,
+    test_size: float,
+) -> DataFrame:
+    """Save the model with its hold-out's reports; returns all examples, split and scored."""
+    spark, sizes = examples.sparkSession, class_sizes(examples, TARGET)
+    split = stratified_split(examples, TARGET, KEY, test_size, settings.seed, sizes)
+    quotas = holdout_quotas(sizes, test_size)
+    train_sizes = {label: size - quotas[label] for label, size in sizes.items()}
+
+    path = transaction.new_artifact(MODEL)
+    model = train_forest(split.where("split = 'train'"), columns, [KEY], settings, train_sizes)
+    save_model(spark, model, path)
+
+    scores = load_model(spark, path).predict(split.drop("class_test_rows"))
+    transaction.marks[MODEL_METRICS] = {
+        "n_train": sum(train_sizes.values()),
+        "n_test": sum(quotas.values()),
+        **_record_holdout(transaction, scores.where("split = 'test'").drop("split")),
+    }
+    return scores
 
 
 def _record_holdout(transaction: Transaction, scores: DataFrame) -> dict[str, float]:
@@ -116,9 +141,9 @@ def training_examples(facts: DataFrame, as_of: date) -> tuple[DataFrame, list[st
     The rows have key, ``loan_id``, ``target`` and ``features``, and are cheap to read repeatedly.
     """
     rows = materialize(labelled_rows(facts, as_of))
-    columns = Vocabulary.fit(rows).columns
-    features = feature_array(columns).alias("features")
-    return rows.where(is_complete()).select(KEY, "loan_id", TARGET, features), columns
+    columns = Vocabulary.fit(rows).column_names()
+    examples = with_features(rows.where(is_complete()), columns)
+    return examples.select(KEY, "loan_id", TARGET, "features"), columns
 
 
 def tune_forest(store: Store, as_of: date, settings: ForestSettings = ForestSettings()) -> None:
@@ -131,7 +156,7 @@ def tune_forest(store: Store, as_of: date, settings: ForestSettings = ForestSett
         model = train_forest(examples, columns, [KEY], replace(settings, max_depth=best.max_depth))
         save_model(store.spark, model, transaction.new_artifact(MODEL))
         transaction.replace(DEPTH_TRIALS, trials)
-        transaction.marks[_MODEL_METRICS] = best.asDict()
+        transaction.marks[MODEL_METRICS] = best.asDict()
 
 
 def log_model_run(store: Store, name: str, version: str, run_date: datetime) -> str:
@@ -139,12 +164,24 @@ def log_model_run(store: Store, name: str, version: str, run_date: datetime) ->
 
     The id follows from name, version and time, so a retry finds the run and adds nothing.
     """
-    identity = json.dumps([name, version, run_date.astimezone(UTC).isoformat()])
-    run_id = str(uuid5(NAMESPACE_OID, identity))
     with store.transaction() as transaction:
         path = transaction.before.artifact_path(MODEL)
-        figures = json.dumps(transaction.before.marks[_MODEL_METRICS])
-        run = (run_id, name, version, run_date, figures, path)
-        row = small_frame(store.spark, [run], MODEL_RUNS.struct)
-        transaction.append_new("model_runs", row, ["run_id"])
+        figures = transaction.before.marks[MODEL_METRICS]
+        return append_run(transaction, name, version, run_date, figures, path)
+
+
+def run_id_of(name: str, version: str, run_date: datetime) -> str:
+    """The id of a run, which is the same for every attempt at it."""
+    identity = json.dumps([name, version, run_date.astimezone(UTC).isoformat()])
+    return str(uuid5(NAMESPACE_OID, identity))
+
+
+def append_run(
+    transaction: Transaction, name: str, version: str, run_date: datetime, figures: dict, path: str
+) -> str:
+    """Add a run with its metrics and saved model to ``model_runs``, once; returns its id."""
+    run_id = run_id_of(name, version, run_date)
+    run = (run_id, name, version, run_date, json.dumps(figures), path)
+    row = small_frame(transaction.before.store.spark, [run], MODEL_RUNS.struct)
+    transaction.append_new("model_runs", row, "run_id")
     return run_id

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.modeling.encoding import TARGET
 from loanlens.operators.sampling import balanced_weights, class_sizes, per_class
 
 
-def logistic_baseline(
-    examples: DataFrame, columns: Sequence[str], penalty: float = 0.005
-) -> DataFrame:
+def logistic_baseline(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
     """Fit to convergence and add each example's ``probability_default``.
 
     The model minimises the weighted mean log loss on standardised features plus ``penalty`` times
@@ -25,37 +23,33 @@ def logistic_baseline(
     sizes = class_sizes(examples, TARGET)
     if len(sizes) < 2:
         return examples.limit(0).withColumn("probability_default", F.lit(0.0)).drop("features")
-    standardised = array_to_vector(_standardised(examples, len(columns))).alias("features")
+    scaler = _unit_deviations(examples, sum(sizes.values()))
 
     # Identical examples add the same term to the loss, so the solver sees each once, weighted.
     weight = F.col("count") * per_class(TARGET, balanced_weights(sizes))
     distinct = examples.groupBy("features", TARGET).count()
     model = LogisticRegression(
+        featuresCol="scaled",
         labelCol=TARGET,
         weightCol="weight",
         regParam=2 * penalty,
         standardization=False,
         maxIter=1_000,
         tol=1e-14,
-    ).fit(distinct.select(standardised, TARGET, weight.alias("weight")))
+    ).fit(scaler.transform(distinct).withColumn("weight", weight))
 
     kept = [name for name in examples.columns if name != "features"]
-    scored = model.transform(examples.select(*kept, standardised))
+    scored = model.transform(scaler.transform(examples))
     return scored.select(
         *kept, vector_to_array(F.col("probability"))[1].alias("probability_default")
     )
 
 
-def _standardised(examples: DataFrame, n_features: int) -> Column:
-    """``features`` centred and divided by their population deviation; constant ones become 0."""
-    values = [F.col("features")[i] for i in range(n_features)]
-    means, deviations = examples.agg(
-        F.array(*[F.avg(value) for value in values]),
-        F.array(*[F.stddev_pop(value) for value in values]),
-    ).first()
-    return F.array(
-        *[
-            (value - mean) / deviation if deviation else F.lit(0.0)
-            for value, mean, deviation in zip(values, means, deviations)
-        ]
-    )
+def _unit_deviations(examples: DataFrame, n_rows: int) -> ElementwiseProduct:
+    """Divides ``features`` by their population deviation; constant ones become 0.
+
+    They are not centred and so stay sparse: the intercept has no penalty and absorbs the means.
+    """
+    variances = examples.agg(Summarizer.variance(F.col("features"))).first()[0]
+    scales = [(value * (n_rows - 1) / n_rows) ** -0.5 if value else 0.0 for value in variances]
+    return ElementwiseProduct(scalingVec=scales, inputCol="features", outputCol="scaled")

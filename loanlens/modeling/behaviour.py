@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ def backtest_behaviour_model(
         features.where(is_training | is_test)
         .join(labels.where(F.isnotnull(TARGET)), list(SNAPSHOT))
         .join(loans.select("loan_id", "principal_amount", "term_months"), "loan_id")
-        .select(*SNAPSHOT, TARGET, F.array(*values).alias("features"))
+        .select(*SNAPSHOT, TARGET, array_to_vector(F.array(*values)).alias("features"))
     )
     training, test = examples.where(is_training), examples.where(is_test)
     sizes = class_sizes(training, TARGET)

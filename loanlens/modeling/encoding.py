@@ -2,81 +2,85 @@
 
 The ordered list of column names is all that training and scoring have to share: a name such as
 ``job_retired`` says how its column is computed, so both encode an applicant identically.
+
+Jobs and products are free text and may have any number of levels. A row is encoded from the
+positions of its own two levels, so no query plan has an expression or a column per level.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
 from loanlens.functions.columns import n_true, row_weight
 from loanlens.functions.credit import age_from_birth_date, encode_gender, flag_to_int
+from loanlens.operators.joins import lookup
+from loanlens.operators.ordered import number_rows
+from loanlens.operators.projection import stack
 from loanlens.portfolio.facts import labelled
-from loanlens.sources.files import Files
 from loanlens.sources.literals import small_frame
+from loanlens.sources.scratch import materialize
 
 TARGET = "target"
 NUMERIC_FEATURES = ("principal_amount", "term_months", "age", "gender_numeric")
 CATEGORICAL_INPUTS = ("job", "product_type")
-MAX_LEVELS = 2_000
-
-_DESCRIPTION = "position int, column_name string, source_field string, level string, n_facts long"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each categorical input's levels in code point order, with the rows that have them."""
+    """A table of the categorical inputs' levels, and how many indicators they make.
+
+    ``levels`` has ``source_field``, ``level``, ``n_facts`` and ``indicator``. That numbers them
+    from 0 by input and code point, and is null for each input's first level, which gets none.
+    """
 
-    levels: Mapping[str, Mapping[str, int]]
+    levels: DataFrame
+    n_indicators: int
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, inputs: Sequence[str] = CATEGORICAL_INPUTS, weight: str | None = None
-    ) -> Vocabulary:
-        """Find the non-null levels in one pass. Fails if there are too many to be columns."""
-        named = F.map_from_arrays(F.lit(list(inputs)), F.array(*inputs))
-        values = df.select(F.explode(named).alias("input", "level"), row_weight(weight).alias("n"))
-        found = values.dropna().groupBy("input", "level").sum("n")
-        rows = found.orderBy("level").limit(MAX_LEVELS + 1).collect()
-        if len(rows) > MAX_LEVELS:
-            raise InputError(f"{' and '.join(inputs)} have more than {MAX_LEVELS} distinct values")
-        return cls({name: {level: n for of, level, n in rows if of == name} for name in inputs})
+    def fit(cls, df: DataFrame, weight: str | None = None) -> Vocabulary:
+        """Find the non-null levels in one pass over the rows."""
+        named = F.map_from_arrays(F.lit(list(CATEGORICAL_INPUTS)), F.array(*CATEGORICAL_INPUTS))
+        order = ["source_field", "level"]
+        values = df.select(F.explode(named).alias(*order), row_weight(weight).alias("n")).dropna()
+        counted = values.groupBy(*order).agg(F.sum("n").alias("n_facts"))
+        numbered, number = number_rows(counted, order, "number"), F.col("number")
+        inputs = numbered.groupBy("source_field").agg(F.min(number), F.count("*")).collect()
+        firsts = [first for _, first, _ in inputs]
+        indicator = F.when(~number.isin(firsts), number - 1 - n_true(number > n for n in firsts))
+        levels = numbered.select(*counted.columns, indicator.cast("int").alias("indicator"))
+        return cls(materialize(levels), sum(n_levels - 1 for _, _, n_levels in inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         """Read a vocabulary that ``save`` wrote."""
-        return cls(json.loads(Files(spark.sparkContext, path).read_text(path))["levels"])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the levels and the ordered column list to a new JSON file."""
-        document = json.dumps({"columns": self.columns, "levels": self.levels}, indent=2)
-        Files(spark.sparkContext, path).create_text(path, document)
-
-    @property
-    def columns(self) -> list[str]:
-        """The model's features in order."""
-        return [*NUMERIC_FEATURES, *self.indicators()]
-
-    def indicators(self, drop_first: bool = True) -> dict[str, tuple[str, str]]:
-        """The input and level behind each indicator column, by column name and in order."""
-        return {
-            f"{name}_{level}": (name, level)
-            for name, levels in self.levels.items()
-            for level in list(levels)[int(drop_first) :]
-        }
-
-    def describe(self, spark: SparkSession) -> DataFrame:
-        """The features as a table; indicators have their source field, level and count."""
-        rows = [(name, None, None, None) for name in NUMERIC_FEATURES]
-        for column, (name, level) in self.indicators().items():
-            rows.append((column, name, level, self.levels[name][level]))
-        return small_frame(spark, [(i, *row) for i, row in enumerate(rows)], _DESCRIPTION)
+        levels = spark.read.parquet(path)
+        return cls(levels, levels.dropna().count())
+
+    def save(self, path: str) -> None:
+        """Write the levels to a new folder."""
+        self.levels.write.parquet(path)
+
+    def describe(self) -> DataFrame:
+        """The features by ``position``; indicators have their source field, level and count."""
+        numeric = list(enumerate(NUMERIC_FEATURES))
+        indicators = self.levels.dropna().select(
+            (F.col("indicator") + len(numeric)).alias("position"),
+            F.concat_ws("_", "source_field", "level").alias("column_name"),
+            *self.levels.drop("indicator").columns,
+        )
+        spark = self.levels.sparkSession
+        return stack(small_frame(spark, numeric, "position int, column_name string"), indicators)
+
+    def column_names(self) -> list[str]:
+        """The features in order, for what needs them in one place: a file's header or a model."""
+        return [row.column_name for row in sorted(self.describe().collect())]
 
 
 def with_age(facts: DataFrame, as_of: date) -> DataFrame:
@@ -102,29 +106,59 @@ def input_of(column: str) -> str:
 
 
 def feature(column: str) -> Column:
-    """Compute a feature from an applicant's inputs, by its name."""
-    source = input_of(column)
-    if source in CATEGORICAL_INPUTS:
-        return _indicator(source, column.removeprefix(f"{source}_"))
-    return encode_gender(F.col(source)) if source == "gender" else F.col(source)
-
-
-def feature_array(columns: Sequence[str]) -> Column:
-    """An applicant's features in the given order, as the array of doubles that models take."""
-    return F.array(*[feature(column).cast("double") for column in columns])
-
-
-def one_hot(df: DataFrame, vocabulary: Vocabulary, drop_first: bool = True) -> DataFrame:
-    """Replace the categorical inputs by 0/1 columns; null and unseen values give only zeros."""
-    kept = [name for name in df.columns if name not in vocabulary.levels]
-    indicators = vocabulary.indicators(drop_first)
-    return df.select(*kept, *[_indicator(*of).alias(name) for name, of in indicators.items()])
+    """Compute a numeric feature from an applicant's inputs, by its name."""
+    return encode_gender(F.col("gender")) if column == "gender_numeric" else F.col(column)
+
+
+def with_features(applicants: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``features``: the given columns in order, as the sparse vector that models take."""
+    if unknown := set(map(input_of, columns)).difference(applicants.columns):
+        raise InputError(f"the model reads '{min(unknown)}', which these rows do not have")
+    indicators = [name for name in columns if input_of(name) in CATEGORICAL_INPUTS]
+    numbers = [name for name in columns if input_of(name) not in CATEGORICAL_INPUTS]
+    parts = [f"_{name}" for name in numbers]
+    rows = applicants.select("*", *[feature(name).alias(f"_{name}") for name in numbers])
+    if indicators:
+        inputs = sorted(set(map(input_of, indicators)))
+        names = F.array_compact(F.array(*[F.concat(F.lit(f"{name}_"), name) for name in inputs]))
+        by_name = CountVectorizerModel.from_vocabulary(indicators, "_names", "_indicators")
+        rows, parts = by_name.transform(rows.withColumn("_names", names)), [*parts, "_indicators"]
+    rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+
+    places = {name: place for place, name in enumerate([*numbers, *indicators])}
+    if list(places) != list(columns):
+        order = [places[name] for name in columns]
+        reorder = VectorSlicer(inputCol="_assembled", outputCol="features", indices=order)
+        rows = reorder.transform(rows.withColumnRenamed("features", "_assembled"))
+    return rows.select(*applicants.columns, "features")
+
+
+def one_hot(df: DataFrame, vocabulary: Vocabulary, separator: str = "") -> DataFrame:
+    """Replace the categorical inputs by ``indicators``, a text of one 0 or 1 for each.
+
+    Every digit follows a ``separator``. Null and unseen values give only zeros, and ``n_unseen``
+    counts them.
+    """
+    for name in CATEGORICAL_INPUTS:
+        own = vocabulary.levels.where(F.col("source_field") == name)
+        known = own.select(F.col("level").alias(name), F.struct("indicator").alias(f"_{name}"))
+        df = lookup(df, known, [name], "left")
+    found = [f"_{name}" for name in CATEGORICAL_INPUTS]
+    # Each input's digits end with its 1, and the zeros after the last of those close the text.
+    pieces, n_written = [], F.lit(0)
+    for indicator in (F.col(name)["indicator"] for name in found):
+        zeros = F.repeat(F.lit(f"{separator}0"), indicator - n_written)
+        pieces.append(F.concat(zeros, F.lit(f"{separator}1")))
+        n_written = F.coalesce(indicator + 1, n_written)
+    pieces.append(F.repeat(F.lit(f"{separator}0"), vocabulary.n_indicators - n_written))
+    encoded = {"indicators": F.concat_ws("", *pieces), "n_unseen": n_true(map(F.isnull, found))}
+    return df.withColumns(encoded).drop(*CATEGORICAL_INPUTS, *found)
 
 
 def select_training_columns(rows: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
     """``labelled_rows`` as the training file has them: key, numbers, target, then indicators."""
     numbers = [feature(name).alias(name) for name in NUMERIC_FEATURES]
-    return one_hot(rows.select(key, *numbers, TARGET, *vocabulary.levels), vocabulary)
+    return one_hot(rows, vocabulary, separator=",").select(key, *numbers, TARGET, "indicators")
 
 
 def encode_requests(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -132,15 +166,5 @@ def encode_requests(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``n_unseen`` counts the categorical inputs whose value did not occur in training.
     """
-    digits = F.array_join(F.array(*[feature(name) for name in vocabulary.indicators()]), "")
-    unseen = [~F.col(name).isin(list(levels)) for name, levels in vocabulary.levels.items()]
-    return requests.select(
-        "request_id",
-        *[feature(name).alias(name) for name in NUMERIC_FEATURES],
-        digits.alias("indicators"),
-        n_true(unseen).alias("n_unseen"),
-    )
-
-
-def _indicator(name: str, level: str) -> Column:
-    return F.col(name).eqNullSafe(level).cast("int")
+    numbers = [feature(name).alias(name) for name in NUMERIC_FEATURES]
+    return one_hot(requests, vocabulary).select("request_id", *numbers, "indicators", "n_unseen")

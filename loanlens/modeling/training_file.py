@@ -1,75 +1,163 @@
-"""The training file: a wide CSV folder that hands features from one job, or tool, to the next."""
+"""The training file: wide CSV with a header, which hands features from one job or tool to the next.
+
+It can have many thousands of columns, so a record is written and read as one line of text rather
+than as a Spark column per cell. Cells are numbers, and keys are percent-encoded, so no record holds
+a comma of its own or a line break. Unlike general CSV, a large file can then be split among tasks.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import accumulate
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
-from loanlens.modeling.encoding import NUMERIC_FEATURES, TARGET, input_of
-from loanlens.operators.projection import by_exact_name
-from loanlens.sources.csv_files import CSV_OPTIONS
+from loanlens.functions.columns import once
+from loanlens.functions.parsing import null_if_missing
+from loanlens.modeling.encoding import (
+    NUMERIC_FEATURES,
+    TARGET,
+    Vocabulary,
+    input_of,
+    select_training_columns,
+)
+from loanlens.operators.joins import lookup
+from loanlens.sources.files import Files
+from loanlens.sources.literals import small_frame
 
 KEY = "delinquency_id"
 
-# The line ending is fixed, since a level in the header could mislead Spark's guess at it.
-_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
-_TYPES = {KEY: "string", TARGET: "int"}
+_LEADING_COLUMNS = (KEY, *NUMERIC_FEATURES, TARGET)
+# The low bits of an increasing id count the rows of a partition.
+_ROWS_PER_PARTITION = 1 << 33
+# A quote that is still open after so many characters is never going to be closed.
+_LONGEST_HEADER = 1 << 26
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """A training file: its exact column names, and each of its ``records`` as a ``line``."""
 
+    columns: list[str]
+    records: DataFrame
 
-def write_training_set(rows: DataFrame, path: str) -> None:
-    """Write the rows as CSV with a header to a new folder."""
-    rows.write.options(**_OPTIONS).csv(path)
 
+def write_training_set(rows: DataFrame, vocabulary: Vocabulary, path: str) -> list[str]:
+    """Write ``labelled_rows`` to a new folder of files that each have the header; returns that."""
+    header = [*_LEADING_COLUMNS, *vocabulary.column_names()[len(NUMERIC_FEATURES) :]]
+    written = io.StringIO()
+    csv.writer(written).writerow(header)
+    heading = written.getvalue().removesuffix("\r\n") + "\n"
 
-def read_training_set(spark: SparkSession, path: str) -> DataFrame:
-    """Read a training file under its exact column names, with every feature as a double."""
-    # Read as a record, the header keeps names that Spark would renumber for differing in case only.
-    header = spark.read.options(**_OPTIONS).option("header", "false").csv(path).first()
-    if header is None or TARGET not in header.asDict().values():
+    numbers = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _LEADING_COLUMNS[1:]]
+    is_first = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    line = F.concat(
+        F.when(is_first, heading).otherwise(""),
+        F.concat_ws(",", F.url_encode(KEY), *numbers),
+        "indicators",
+    )
+    lines = select_training_columns(rows, vocabulary, KEY).select(line.alias("line"))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+    # A training set without records still has its columns.
+    Files(rows.sparkSession.sparkContext, path).create_text(f"{path}/header.csv", heading)
+    return header
+
+
+def read_training_set(spark: SparkSession, path: str) -> TrainingSet:
+    """Read a file, or a folder of files with the same header. It must have a ``target``."""
+    lines = spark.read.text(path, lineSep="\n")
+    heading = _heading(lines.where("_metadata.file_block_start = 0"))
+    columns = next(csv.reader(f"{line}\n" for line in heading), [])
+    if TARGET not in columns:
         raise InputError(f"the training file at {path} has no '{TARGET}' column")
-    schema = ", ".join(f"_{i} {_TYPES.get(name, 'double')}" for i, name in enumerate(header))
-    reader = spark.read.options(**_OPTIONS, mode="FAILFAST", nullValue="NA")
-    return reader.schema(schema).csv(path).toDF(*header)
+    records = lines.where(~F.col("value").isin(*heading, "", "\r"))
+    return TrainingSet(columns, records.toDF("line"))
 
 
 def split_features_label(
-    training_set: DataFrame, without: Collection[str] = ()
+    training_set: TrainingSet, without: Collection[str] = ()
 ) -> tuple[DataFrame, list[str]]:
-    """The complete rows as key, ``target`` and ``features``, and the features' names in order.
+    """The complete records as key, ``target`` and ``features``, and the features' names in order.
 
-    Every other column is a feature, unless it comes from an input to do ``without``.
+    Every other column is a feature, unless it comes from an input to do ``without``. True and false
+    are 1 and 0; any other cell that is neither a number nor missing fails the job. A file without
+    keys gets the places of its records, so write the result out before reading it twice.
     """
-    missing = [name for name in (KEY, TARGET) if name not in training_set.columns]
-    if missing:
-        raise InputError(f"the training set has no '{missing[0]}' column")
-    names = [name for name in training_set.columns if input_of(name) not in (KEY, TARGET, *without)]
-    rows, column = by_exact_name(training_set)
-    features = F.array(*[column[name] for name in names]).cast("array<double>")
-    examples = rows.dropna().select(column[KEY], column[TARGET], features)
-    return examples.toDF(KEY, TARGET, "features"), names
+    columns, skipped = training_set.columns, (KEY, TARGET, *without)
+    names = [name for name in columns if input_of(name) not in skipped]
+    if not names:
+        raise InputError("the training set has no features")
+    others = [place for place, name in enumerate(columns) if input_of(name) in skipped]
+
+    cells = F.col("cells")
+    split = F.split(F.replace("line", F.lit('"')), ",")
+    is_whole = F.assert_true(F.size(cells) == len(columns), "a record does not match the header")
+    key = F.try_url_decode(cells[columns.index(KEY)]) if KEY in columns else F.lit(None)
+    values = F.transform(F.filter(cells, lambda _, place: ~place.isin(others)), _number)
+    parsed = (
+        training_set.records.select(once(split).alias("cells"))
+        .where(is_whole.isNull())
+        .withColumn(KEY, F.coalesce(key, F.monotonically_increasing_id().cast("string")))
+        .withColumn(TARGET, _number(cells[columns.index(TARGET)]))
+        .select(KEY, TARGET, once(values).alias("values"))
+    )
+    complete = parsed.where(F.isnotnull(TARGET) & F.forall("values", F.isnotnull))
+    not_binary = F.raise_error(f"a {TARGET} is neither 0 nor 1")
+    target = F.when(F.col(TARGET).isin(0, 1), F.col(TARGET).cast("int")).otherwise(not_binary)
+    features = array_to_vector(F.col("values")).alias("features")
+    return complete.select(KEY, target.alias(TARGET), features), names
 
 
-def condense(training_set: DataFrame) -> DataFrame:
-    """A training set in a form whose columns do not depend on the data.
+def condense(training_set: TrainingSet) -> DataFrame:
+    """What ``write_training_set`` wrote, in a form whose columns do not depend on the data.
 
     The indicators become one string of digits, next to the names of those that are set.
     """
-    rows, column = by_exact_name(training_set)
-    indicators = [name for name in column if name not in (KEY, TARGET, *NUMERIC_FEATURES)]
-
-    def set_indicator(source: str) -> Column:
-        names = [F.when(column[name] == 1, name) for name in indicators if input_of(name) == source]
-        return F.coalesce(*names, F.lit(None).cast("string"))
-
-    digits = F.array(*[column[name] for name in indicators]).cast("array<int>")
-    return rows.select(
-        column[KEY].alias(KEY),
-        column["principal_amount"].cast("decimal(14,2)").alias("principal_amount"),
-        *[column[name].cast("int").alias(name) for name in (*NUMERIC_FEATURES[1:], TARGET)],
-        set_indicator("job").alias("job_column"),
-        set_indicator("product_type").alias("product_column"),
-        F.array_join(digits, "").alias("indicators"),
+    indicators = training_set.columns[len(_LEADING_COLUMNS) :]
+    n_jobs = sum(input_of(name) == "job" for name in indicators)
+    cells = F.split("line", ",", len(_LEADING_COLUMNS) + 1)
+    rest = F.coalesce(F.get("cells", len(_LEADING_COLUMNS)), F.lit(""))
+    types = ["decimal(14,2)", *["int"] * len(NUMERIC_FEATURES)]
+    rows = training_set.records.select(cells.alias("cells")).select(
+        F.url_decode(F.get("cells", 0)).alias(KEY),
+        *[
+            F.get("cells", place).try_cast(data_type).alias(_LEADING_COLUMNS[place])
+            for place, data_type in enumerate(types, start=1)
+        ],
+        F.replace(rest, F.lit(",")).alias("digits"),
     )
+    numbered = list(enumerate(indicators, start=1))
+    first_set = F.locate("1", "digits")
+    for name, digit in (
+        ("job_column", F.when(first_set <= n_jobs, first_set)),
+        ("product_column", F.locate("1", "digits", n_jobs + 1)),
+    ):
+        header = small_frame(rows.sparkSession, numbered, f"digit int, {name} string")
+        rows = lookup(rows.withColumn("digit", digit), header, ["digit"], "left").drop("digit")
+    return rows.withColumn("indicators", F.col("digits")).drop("digits")
+
+
+def _heading(lines: DataFrame) -> list[str]:
+    """The lines of the header, which goes on for as long as a quote is open."""
+    n_lines = 1
+    while True:
+        heading = [row.value for row in lines.head(n_lines)]
+        for end, n_quotes in enumerate(accumulate(line.count('"') for line in heading), start=1):
+            if n_quotes % 2 == 0:
+                return heading[:end]
+        if len(heading) < n_lines or sum(map(len, heading)) > _LONGEST_HEADER:
+            return []
+        n_lines *= 8
+
+
+def _number(cell: Column) -> Column:
+    bare = F.btrim(cell, F.lit(" \r"))
+    flag = F.when(F.lower(bare) == "true", 1.0).when(F.lower(bare) == "false", 0.0)
+    number = F.coalesce(cell.try_cast("double"), flag, null_if_missing(bare).cast("double"))
+    return F.nanvl(number, F.lit(None).cast("double"))

@@ -52,9 +52,9 @@ MODEL_COLUMNS_SQL = f"""
 
 def model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ordered column list that training and scoring share; returns it as reloaded."""
-    path = f"{scratch_path(spark, 'vocabulary')}/columns.json"
-    _vocabulary(spark, data_dir).save(spark, path)
-    return Vocabulary.load(spark, path).describe(spark)
+    path = scratch_path(spark, "vocabulary")
+    _vocabulary(spark, data_dir).save(path)
+    return Vocabulary.load(spark, path).describe()
 
 
 _INDICATOR_DIGITS_SQL = """
