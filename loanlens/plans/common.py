@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.portfolio.facts import FACT_TABLES, counted_facts, loan_facts
+from loanlens.sources.database import URL_SETTING, Database
 from loanlens.sources.export import read_export
 from loanlens.sources.scratch import scratch_path
 from loanlens.sources.store import Store
@@ -47,6 +51,20 @@ def scratch_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return store
 
 
+def trial_database(spark: SparkSession) -> Database:
+    """The relational database, with table names of its own so that a trial touches no real table.
+
+    The connection comes from the environment. In local mode it may be left unset, and a Derby
+    database inside Spark's own process stands in; executors of a cluster could not see that one.
+    """
+    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if in_one_process and URL_SETTING not in os.environ:
+        database = Database("jdbc:derby:memory:loanlens;create=true")
+    else:
+        database = Database.from_settings(os.environ)
+    return replace(database, table_prefix=f"trial_{uuid4().hex}_")
+
+
 def json_object_sql(column: str) -> str:
     """SQL for a column's text if it is a JSON object, else null."""
     is_object = f"json_type({column}) = 'OBJECT'"
