@@ -1,86 +1,83 @@
-"""When rows begin and end over the course of a change feed, cascading deletes included."""
+"""When rows begin and end over the course of a change feed, cascading deletes included.
+
+An event happens to a row ``at`` a number. It ``begins`` the row, ends it, or (with a null there)
+only moves it; ``parent_key`` is the parent that the row has from then on.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.integrity.changes import DELETE, INSERT, TARGET_ROW, given, is_kind, per_table
-from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import Fold, has_hot_group, max_of, min_of, range_chunks, scan
+from loanlens.operators.ordered import Fold, max_of, min_of, range_chunks, scan
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Table
 from loanlens.sources.scratch import materialize
 
-_BEFORE_THE_FEED = -1
+BEFORE_THE_FEED = -1
+
 _OWNERS = {name: table.owner for name, table in TABLES.items() if table.owner}
 
 
 class Lifetimes:
-    """Answers which rows exist at given points of a feed, for any choice of batches to leave out.
+    """Answers which rows exist at given points of a series of events.
 
-    ``changes`` are numbered ``at`` in the order they run, and ``questions`` name a row and such a
-    number. The stored tables are read once, for the ``tracked`` rows: those in question and their
-    ancestors. If one row is mentioned over ``hot_rows`` times, its history is split between tasks.
+    With a ``scope``, each value of those columns has a history of its own. If ``is_skewed``, the
+    history of a single row is split between tasks.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        changes: DataFrame,
-        questions: DataFrame,
-        hot_rows: int,
-    ) -> None:
-        self.tracked = _stored_with_ancestors(tables, questions.select(*TARGET_ROW))
-        self._questions = questions
-        # An event begins a row, ends it, or (with a null ``begins``) moves it to another parent.
-        events = changes.select(
-            *TARGET_ROW,
-            "batch_id",
-            "at",
-            F.when(is_kind(INSERT), True).when(is_kind(DELETE), False).alias("begins"),
-            F.when(~is_kind(DELETE), _named_owner()).alias("parent_key"),
-        )
-        self._events = materialize(events.dropna(how="all", subset=["begins", "parent_key"]))
-        mentions = questions.select(*TARGET_ROW).union(self.tracked.select(*_parent()).dropna())
-        self._is_skewed = has_hot_group(mentions, TARGET_ROW, hot_rows)
-
-    def marks(self, without_batches: DataFrame) -> DataFrame:
-        """The points ``at`` which a row ``begins`` or ends, if those batches never ran.
-
-        A row may be marked as ending when it has ended already, which changes nothing.
-        """
-        stored = self.tracked.withColumns({"at": F.lit(_BEFORE_THE_FEED), "begins": F.lit(True)})
+    def __init__(self, events: DataFrame, is_skewed: bool, scope: Sequence[str] = ()) -> None:
+        self._is_skewed, self._scope, self._row = is_skewed, scope, [*scope, *TARGET_ROW]
         events = self._scan(
-            stack(lookup(self._events, without_batches, ["batch_id"], "left_anti"), stored),
+            events.select(*self._row, "at", "begins", "parent_key"),
             before={"has_begun": max_of(F.col("begins"))},
             after={"moves_at": min_of(F.when(F.isnotnull("parent_key"), F.col("at")))},
         )
         # Deleting a row that never existed must not reach the orphans that point to it.
-        events = materialize(events.where(F.col("begins") | F.col("has_begun")))
+        self._events = materialize(events.where(F.col("begins") | F.col("has_begun")))
+
+    def marks(self) -> DataFrame:
+        """The points ``at`` which a row ``begins`` or ends.
 
-        marks = events.where(F.isnotnull("begins")).select(*TARGET_ROW, "at", "begins")
+        A row may be marked as ending when it has ended already, which changes nothing.
+        """
+        marks = self._events.where(F.isnotnull("begins")).select(*self._row, "at", "begins")
         parent_ends = deletes = marks.where(~F.col("begins"))
         for generation in _generations()[1:]:
-            links = events.where(F.col("target_table").isin(generation) & F.isnotnull("parent_key"))
+            links = self._links().where(F.col("target_table").isin(generation))
             cascaded = self._cascade(links, parent_ends)
             marks, parent_ends = marks.union(cascaded), deletes.union(cascaded)
         return marks
 
-    def answer(self, marks: DataFrame) -> DataFrame:
+    def answer(self, questions: DataFrame) -> DataFrame:
         """The questions, with whether their row ``exists`` just before their point."""
         begins, at = F.col("begins"), F.col("at")
         last = {"began": max_of(F.when(begins, at)), "ended": max_of(F.when(~begins, at))}
-        timeline = self._scan(stack(self._questions, marks), "begins", before=last)
+        timeline = self._scan(stack(questions, self.marks()), "begins", before=last)
         exists = F.isnotnull("began") & (F.isnull("ended") | (F.col("began") > F.col("ended")))
-        asked = timeline.where(begins.isNull())
-        return asked.select(*self._questions.columns, exists.alias("exists"))
+        return timeline.where(begins.isNull()).select(*questions.columns, exists.alias("exists"))
+
+    def with_ancestors(self, questions: DataFrame) -> DataFrame:
+        """The questions with their row's ``parent_key`` then, and the same for its ancestors."""
+        is_link = F.isnotnull("parent_key")
+        last_link = {"link": max_of(F.when(is_link, F.struct("at", "parent_key")))}
+        others, found = questions.drop(*TARGET_ROW).columns, []
+        for _ in _generations()[1:]:
+            timeline = self._scan(stack(questions, self._links()), "parent_key", before=last_link)
+            found.append(timeline.where(~is_link).select(*others, *TARGET_ROW, "link.parent_key"))
+            questions = found[-1].where(is_link).select(*others, *parent_row())
+        return stack(*found, questions).distinct()
+
+    def _links(self) -> DataFrame:
+        return self._events.where(F.isnotnull("parent_key"))
 
     def _cascade(self, links: DataFrame, parent_ends: DataFrame) -> DataFrame:
         """End each child at its parent's next end, unless it has moved to another by then."""
-        by_parent = links.select(*_parent(), "at", "moves_at", F.struct(*TARGET_ROW).alias("child"))
+        child = F.struct(*self._row).alias("child")
+        by_parent = links.select(*self._scope, *parent_row(), "at", "moves_at", child)
         next_end = min_of(F.when(F.isnull("child"), F.col("at")))
         timeline = self._scan(stack(by_parent, parent_ends), "child", after={"ends_at": next_end})
         still_there = F.isnull("moves_at") | (F.col("ends_at") < F.col("moves_at"))
@@ -88,38 +85,80 @@ class Lifetimes:
         return reached.select("child.*", F.col("ends_at").alias("at"), F.lit(False).alias("begins"))
 
     def _scan(self, rows: DataFrame, *tie_breakers: str, **folds: Mapping[str, Fold]) -> DataFrame:
-        order, chunk = ["at", *tie_breakers], None
-        if self._is_skewed:
-            rows, chunk = range_chunks(rows, TARGET_ROW, order)
-        return scan(rows, TARGET_ROW, order, chunk, **folds)
-
-
-def _generations() -> list[list[str]]:
-    """The tables by their distance from the top of a cascade."""
-    generations = [[name for name in TABLES if name not in _OWNERS]]
-    while children := [name for name, owner in _OWNERS.items() if owner.parent in generations[-1]]:
-        generations.append(children)
-    return generations
+        return scan_history(rows, self._row, ["at", *tie_breakers], self._is_skewed, **folds)
+
+
+def scan_history(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    is_skewed: bool,
+    **folds: Mapping[str, Fold],
+) -> DataFrame:
+    """A ``scan`` that splits its groups between tasks if they may be large."""
+    chunk = None
+    if is_skewed:
+        rows, chunk = range_chunks(rows, by, order)
+    return scan(rows, by, order, chunk, **folds)
+
+
+def events_of(changes: DataFrame) -> DataFrame:
+    """The events of numbered changes, each with its ``batch_id``."""
+    owner = per_table({name: given(field.name) for name, field in _OWNERS.items()})
+    events = changes.select(
+        *TARGET_ROW,
+        "batch_id",
+        "at",
+        F.when(is_kind(INSERT), True).when(is_kind(DELETE), False).alias("begins"),
+        F.when(~is_kind(DELETE), owner).alias("parent_key"),
+    )
+    return events.dropna(how="all", subset=["begins", "parent_key"])
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """The events by which rows with a ``parent_key`` are there from the start."""
+    return rows.withColumns({"at": F.lit(BEFORE_THE_FEED).cast("long"), "begins": F.lit(True)})
+
+
+def stored_with_ancestors(tables: Mapping[str, DataFrame], asked: DataFrame) -> DataFrame:
+    """The stored rows among those asked for and their ancestors, each with its ``parent_key``."""
+    found, wanted = [], asked
+    for generation in reversed(_generations()):
+        stored = stack(*[_keys(tables[name], TABLES[name]) for name in generation])
+        wanted = wanted.where(F.col("target_table").isin(generation)).distinct()
+        found.append(materialize(stored.join(wanted, list(TARGET_ROW), "left_semi")))
+        wanted = asked.union(found[-1].select(*parent_row()))
+    return stack(*found)
 
 
-def _named_owner() -> Column:
-    return per_table({name: given(owner.name) for name, owner in _OWNERS.items()})
+def with_relatives(rows: DataFrame, events: DataFrame, upwards: bool) -> DataFrame:
+    """The rows, and all that any of the events could make their ancestors or their descendants."""
+    ends = [F.struct(*TARGET_ROW), F.struct(*parent_row())]
+    links = events.where(F.isnotnull("parent_key")).select(ends if upwards else ends[::-1])
+    links, found = links.toDF("row", "relative"), [rows.select(ends[0].alias("row"))]
+    for _ in _generations()[1:]:
+        reached = links.join(found[-1].distinct(), "row", "left_semi")
+        found.append(reached.select(F.col("relative").alias("row")))
+    return stack(*found).distinct().select("row.*")
 
 
-def _parent() -> list[Column]:
+def parent_row() -> list[Column]:
     """The row that ``parent_key`` points to."""
     table = per_table({name: F.lit(owner.parent) for name, owner in _OWNERS.items()})
     return [table.alias("target_table"), F.col("parent_key").alias("row_key")]
 
 
-def _stored_with_ancestors(tables: Mapping[str, DataFrame], asked: DataFrame) -> DataFrame:
-    found, wanted = [], asked
-    for generation in reversed(_generations()):
-        stored = stack(*[_keys(tables[name], TABLES[name]) for name in generation])
-        wanted = wanted.where(F.col("target_table").isin(generation)).distinct()
-        found.append(materialize(stored.join(wanted, list(TARGET_ROW), "left_semi")))
-        wanted = asked.union(found[-1].select(*_parent()))
-    return stack(*found)
+def depth() -> Column:
+    """How many tables lie above a row's own in the cascade."""
+    return per_table({name: F.lit(n) for n, names in enumerate(_generations()) for name in names})
+
+
+def _generations() -> list[list[str]]:
+    """The tables by their distance from the top of a cascade."""
+    generations = [[name for name in TABLES if name not in _OWNERS]]
+    while children := [name for name, owner in _OWNERS.items() if owner.parent in generations[-1]]:
+        generations.append(children)
+    return generations
 
 
 def _keys(rows: DataFrame, table: Table) -> DataFrame:

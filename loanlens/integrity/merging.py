@@ -17,7 +17,7 @@ from loanlens.functions.parsing import parse_as
 from loanlens.integrity import changes
 from loanlens.integrity.changes import CHANGE_ORDER, FEED_COLUMNS, INSERT, UPDATE, given, names
 from loanlens.integrity.constraints import default_of
-from loanlens.operators.joins import absent_from, lookup
+from loanlens.operators.joins import absent_from, keys_among, lookup
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Field, Table
 from loanlens.sources.scratch import materialize
@@ -25,10 +25,15 @@ from loanlens.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Merge:
-    """The ``rows`` that result from a feed, and the changes ``refused`` with their reasons."""
+    """The ``rows`` that result from a feed, and the changes ``refused`` with their reasons.
+
+    ``versions`` has the changed rows' last assignments. Given back as ``earlier`` with another
+    feed, they keep its late, older changes from undoing them.
+    """
 
     rows: DataFrame
     refused: DataFrame
+    versions: DataFrame
 
 
 def assignment(
@@ -88,25 +93,34 @@ def inserted_value(field: Field) -> Column:
     return F.when(names(field.name), given_value(field)).otherwise(default)
 
 
-def update_rows(stored: DataFrame, feed: DataFrame, table: Table, columns: Sequence[str]) -> Merge:
-    """Apply a feed's updates to the given columns, adding each row's ``n_updates``.
+def update_rows(
+    stored: DataFrame,
+    feed: DataFrame,
+    table: Table,
+    columns: Sequence[str],
+    earlier: DataFrame | None = None,
+) -> Merge:
+    """Apply a feed's updates to the given columns; the ``versions`` count each row's ``n_updates``.
 
     An update is refused whole if one of those values breaks a rule or its key is unknown. Every
     applied update stamps ``updated_at``, even if it changes no value.
     """
     judged = _judged(feed, table, [UPDATE], columns)
-    sound = judged.where(_is_sound())
-    folded = last_assignments(
+    sound, keyed = judged.where(_is_sound()), stored.withColumnRenamed(table.key, "row_key")
+    known = materialize(keys_among(keyed, sound, "row_key"))
+    versions = last_assignments(
         sound, stamped_assignments(table, columns), F.count("*").alias("n_updates")
-    )
-    rows = assign(stored, folded, table.key, "left").fillna(0, ["n_updates"])
+    ).join(known, "row_key", "left_semi")
+    rows = assign(stored, _newer_than(versions, earlier), table.key, "left").select(*stored.columns)
 
-    unknown = absent_from(sound, stored.withColumnRenamed(table.key, "row_key"), "row_key")
+    unknown = lookup(sound, known, ["row_key"], "left_anti")
     unknown = unknown.withColumn("reasons", F.lit([f"{table.key}: unknown"]))
-    return Merge(rows.select(*stored.columns, "n_updates"), _refused(judged.unionByName(unknown)))
+    return Merge(rows, _refused(judged.unionByName(unknown)), versions)
 
 
-def upsert_rows(stored: DataFrame, feed: DataFrame, table: Table) -> Merge:
+def upsert_rows(
+    stored: DataFrame, feed: DataFrame, table: Table, earlier: DataFrame | None = None
+) -> Merge:
     """Merge a feed's inserts and updates alike: an unknown key first creates an empty row.
 
     Payloads cannot set the two timestamps. A change is refused whole if its key or any of its
@@ -115,12 +129,25 @@ def upsert_rows(stored: DataFrame, feed: DataFrame, table: Table) -> Merge:
     columns = [field.name for field in table.attributes if field.kind != "timestamp"]
     judged = _judged(feed, table, [INSERT, UPDATE], [table.key, *columns])
     first_seen = F.min("changed_at").alias("first_seen")
-    folded = last_assignments(
+    versions = last_assignments(
         judged.where(_is_sound()), stamped_assignments(table, columns), first_seen
     )
-    rows = assign_or_create(stored, folded, table.key)
+    rows = assign_or_create(stored, _newer_than(versions, earlier), table.key)
     rows = rows.withColumn("created_at", F.coalesce("created_at", "first_seen"))
-    return Merge(rows.select(*stored.columns), _refused(judged))
+    return Merge(rows.select(*stored.columns), _refused(judged), versions)
+
+
+def _newer_than(versions: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Drop each assignment that is no later than one made to the same cell by an earlier feed."""
+    if earlier is None:
+        return versions
+    assigned = [name for name in versions.columns if name.startswith("set_")]
+    of_same_rows = earlier.join(versions, "row_key", "left_semi").groupBy("row_key")
+    last_of_each = F.struct(*[F.max(name).alias(name) for name in assigned])
+    latest = of_same_rows.agg(last_of_each.alias("was"))
+    is_stale = {name: (F.col(name) <= F.col("was")[name]).eqNullSafe(True) for name in assigned}
+    newer = {name: F.when(~stale, F.col(name)) for name, stale in is_stale.items()}
+    return versions.join(latest, "row_key", "left").withColumns(newer).drop("was")
 
 
 def judge_insert_batches(
@@ -138,6 +165,8 @@ def judge_insert_batches(
     further = {table.key: F.nullif(F.col("reason"), F.lit("null"))}
     for field in table.foreign_keys:
         parents = stored[field.parent].select(F.col(TABLES[field.parent].key).alias(field.name))
+        named = inserts.select(given(field.name).alias(field.name))
+        parents = keys_among(parents, named, field.name)
         judged = judged.join(parents, given(field.name) == F.col(field.name), "left")
         further[field.name] = F.when(given(field.name).isNotNull() & F.isnull(field.name), "orphan")
 

@@ -1,16 +1,12 @@
 """Replaying a whole change feed over the nine tables, with every batch as a transaction.
 
-Batches run in the order of their first change. Within a batch, inserts and updates run in feed
-order and deletes run last. A batch is rolled back whole if one of its changes breaks a rule of its
-columns, inserts a key that exists at that moment, or points to a parent that does not. Updating or
-deleting a row that does not exist has no effect.
-
-Running the batches one by one would cost a Spark job each. Instead all of them are assumed to
-commit, every change is checked against the history that this implies, and the check is repeated
-with the refused batches left out until the verdicts no longer change. A verdict depends only on
-earlier batches, so this ends at the one-by-one result, after as many passes as the longest chain
-of batches that depend on one another. A pass involves only the keys that the feed mentions and
-their ancestors; the tables themselves are rewritten once, at the end.
+Batches run in the order of their first change, and the changes of a batch in feed order. A batch is
+rolled back whole if one of its changes breaks a rule of its columns, inserts a key that exists at
+that moment, or points to a parent that does not. Updating or deleting a row that does not exist has
+no effect.
+
+The verdicts are found from the keys that the feed mentions and their ancestors. The tables that
+change are then rewritten once.
 """
 
 from __future__ import annotations
@@ -29,21 +25,20 @@ from loanlens.integrity.changes import (
     INSERT,
     TARGET_ROW,
     UPDATE,
-    given,
     is_kind,
     names,
 )
-from loanlens.integrity.lifetimes import Lifetimes
+from loanlens.integrity.verdicts import Settlement, refused_batches, settle
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import HOT_ROWS
 from loanlens.operators.projection import stack
-from loanlens.schema import TABLES, Field, Table
+from loanlens.schema import TABLES, Table
 from loanlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The ``tables`` after a feed, and a ``log`` of its changes with ``outcome`` and ``reasons``.
+    """The ``tables`` that a feed changes, and a ``log`` with each ``outcome`` and its ``reasons``.
 
     An outcome is ``applied``, ``no_effect``, ``refused``, or ``rolled_back`` with its batch.
     """
@@ -53,24 +48,14 @@ class Replay:
 
 
 def replay(tables: Mapping[str, DataFrame], feed: DataFrame, hot_rows: int = HOT_ROWS) -> Replay:
-    """Apply a feed to the nine tables as the module describes."""
-    ordered = _ordered_changes(feed)
-    candidates = _sound_batches(ordered)
-    questions = materialize(_questions(candidates))
-    lifetimes = Lifetimes(tables, candidates, questions, hot_rows)
-
-    refused = ordered.select("batch_id").limit(0)
-    while True:
-        marks = lifetimes.marks(without_batches=refused)
-        verdicts = materialize(_verdicts(lifetimes.answer(marks)))
-        assumed, refused = refused, _refused_batches(verdicts)
-        if assumed.union(refused).groupBy("batch_id").count().where("count = 1").isEmpty():
-            break
+    """Apply a feed to the nine tables as the module describes.
 
-    log = materialize(_log(ordered, verdicts))
-    ends = marks.where(~F.col("begins")).groupBy(*TARGET_ROW).agg(F.max("at").alias("ended_at"))
-    rewritten = _rewrite(tables, log, materialize(ends), lifetimes.tracked)
-    return Replay(rewritten, log.select(*FEED_COLUMNS, "outcome", "reasons"))
+    A change with a text in the optional column ``objection`` is refused for that reason.
+    """
+    ordered = _ordered_changes(feed)
+    settled = settle(tables, _sound_batches(ordered), hot_rows)
+    log = materialize(_log(ordered, settled.verdicts))
+    return Replay(_rewrite(tables, log, settled), log.select(*FEED_COLUMNS, "outcome", "reasons"))
 
 
 def _ordered_changes(feed: DataFrame) -> DataFrame:
@@ -86,10 +71,12 @@ def _ordered_changes(feed: DataFrame) -> DataFrame:
         .when(is_kind(INSERT) | is_kind(UPDATE), changes.refusal_reasons(found))
         .otherwise(F.lit(["change_kind: unknown"]))
     )
+    if "objection" in feed.columns:
+        reasons = F.concat(reasons, F.array_compact(F.array("objection")))
     starts = feed.groupBy("batch_id").agg(F.min("changed_at").alias("batch_at"))
     numbered = (
         lookup(feed.distinct(), starts, ["batch_id"])
-        .orderBy("batch_at", "batch_id", is_kind(DELETE), *CHANGE_ORDER)
+        .orderBy("batch_at", "batch_id", *CHANGE_ORDER)
         .withColumn("at", F.monotonically_increasing_id())
     )
     return materialize(changes.with_fields(numbered).withColumn("reasons", reasons))
@@ -103,63 +90,11 @@ def _sound_batches(ordered: DataFrame) -> DataFrame:
     return lookup(ordered, batches.where("n_reasons = 0"), ["batch_id"])
 
 
-def _questions(candidates: DataFrame) -> DataFrame:
-    """The rows whose existence decides a change: its own, and each parent that it names ``via``.
-
-    They are asked ``at`` the start of the batch. What the batch has inserted itself by then does
-    not depend on any verdict, and is noted as ``made_in_batch``.
-    """
-    own_row = F.struct(*TARGET_ROW, F.lit(None).cast("string").alias("via"))
-    parents = [
-        changes.per_table({table.name: _named_parent(field)})
-        for table in TABLES.values()
-        for field in table.foreign_keys
-    ]
-    rows = F.inline(F.array_compact(F.array(own_row, *parents)))
-    asked = candidates.select("change_id", "batch_id", "change_kind", "at", "starts", rows)
-    inserted = candidates.where(is_kind(INSERT)).groupBy("batch_id", *TARGET_ROW)
-    inserted = inserted.agg(F.min("at").alias("inserted_at"))
-    made_in_batch = (F.col("inserted_at") < F.col("at")).eqNullSafe(True)
-    return (
-        lookup(asked, inserted, ["batch_id", *TARGET_ROW], "left")
-        .withColumns({"made_in_batch": made_in_batch, "at": F.col("starts")})
-        .drop("starts", "inserted_at")
-    )
-
-
-def _named_parent(field: Field) -> Column:
-    parent = F.struct(
-        F.lit(field.parent).alias("target_table"),
-        given(field.name).alias("row_key"),
-        F.lit(field.name).alias("via"),
-    )
-    return F.when(~is_kind(DELETE) & given(field.name).isNotNull(), parent)
-
-
-def _verdicts(answers: DataFrame) -> DataFrame:
-    """The changes that do not simply apply: with ``reasons`` to refuse them, or without effect."""
-    exists, is_own_row = F.col("exists") | F.col("made_in_batch"), F.isnull("via")
-    must_be_absent = is_own_row & is_kind(INSERT)
-    reason = F.when(is_own_row, "row_key: stored").otherwise(F.concat("via", F.lit(": orphan")))
-    # A change asks about its row and at most two parents, which bounds the list.
-    surprises = (
-        answers.where(exists == must_be_absent)
-        .groupBy("change_id", "batch_id")
-        .agg(F.collect_list(reason).alias("reasons"), F.bool_or(is_own_row & ~exists).alias("moot"))
-    )
-    reasons = F.when(F.col("moot"), F.array()).otherwise(F.sort_array("reasons"))
-    return surprises.select("change_id", "batch_id", reasons.alias("reasons"))
-
-
-def _refused_batches(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size("reasons") > 0).select("batch_id").distinct()
-
-
 def _log(ordered: DataFrame, verdicts: DataFrame) -> DataFrame:
     conflicts = verdicts.select("change_id", F.col("reasons").alias("conflicts"))
     judged = ordered.join(conflicts, "change_id", "left")
     judged = judged.withColumn("reasons", F.coalesce("conflicts", "reasons"))
-    refused = _refused_batches(ordered).union(_refused_batches(verdicts))
+    refused = refused_batches(ordered).union(refused_batches(verdicts))
     outcome = (
         F.when(F.size("reasons") > 0, "refused")
         .when(F.col("batch_refused"), "rolled_back")
@@ -171,18 +106,21 @@ def _log(ordered: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _rewrite(
-    tables: Mapping[str, DataFrame], log: DataFrame, ends: DataFrame, tracked: DataFrame
+    tables: Mapping[str, DataFrame], log: DataFrame, settled: Settlement
 ) -> dict[str, DataFrame]:
     """The stored rows that never ended, merged with what was written since a row last ended."""
     written = log.where((F.col("outcome") == "applied") & ~is_kind(DELETE))
-    lasting = written.join(ends, list(TARGET_ROW), "left")
+    lasting = written.join(settled.ends, list(TARGET_ROW), "left")
     lasting = lasting.where(F.isnull("ended_at") | (F.col("at") > F.col("ended_at")))
 
-    ended = _ended_rows(tables, ends, tracked)
-    rewritten = {}
+    written_to, ended, rewritten = _tables_in(written), _ended_rows(tables, settled), {}
     for name, table in TABLES.items():
-        gone = ended[name].select(F.col("row_key").alias(table.key))
-        kept = tables[name].join(gone, table.key, "left_anti")
+        loose_parents = [field.parent for field in table.optional_keys]
+        if name not in written_to and ended.keys().isdisjoint([name, *loose_parents]):
+            continue
+        kept = tables[name]
+        if name in ended:
+            kept = kept.join(ended[name], F.col(table.key) == F.col("row_key"), "left_anti")
         its_changes = lasting.where(F.col("target_table") == name)
         folded = merging.last_assignments(its_changes, _assignments(table))
         rows = merging.assign_or_create(kept, folded, table.key)
@@ -190,24 +128,29 @@ def _rewrite(
     return rewritten
 
 
-def _ended_rows(
-    tables: Mapping[str, DataFrame], ends: DataFrame, tracked: DataFrame
-) -> dict[str, DataFrame]:
-    """Per table, the ``row_key`` of each row that ended; tracked rows have their last ``ended_at``.
+def _tables_in(rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select("target_table").distinct().collect()}
+
+
+def _ended_rows(tables: Mapping[str, DataFrame], settled: Settlement) -> dict[str, DataFrame]:
+    """Per table that lost rows, the ``row_key`` of each; tracked rows have their last ``ended_at``.
 
     A row that the feed never mentions keeps its parent, and so ends if that one ever does.
     """
-    ended: dict[str, DataFrame] = {}
+    with_ends, ended = _tables_in(settled.ends), {}
     for name, table in TABLES.items():
         of_table = F.col("target_table") == name
-        keys = ends.where(of_table).select("row_key", "ended_at")
-        if owner := table.owner:
+        keys = settled.ends.where(of_table).select("row_key", "ended_at")
+        has_any = name in with_ends
+        if (owner := table.owner) and owner.parent in ended:
             parents = ended[owner.parent].select(F.col("row_key").alias(owner.name))
             children = tables[name].join(parents, owner.name, "left_semi")
             children = children.select(F.col(table.key).alias("row_key"))
-            untracked = children.join(tracked.where(of_table), "row_key", "left_anti")
+            untracked = children.join(settled.tracked.where(of_table), "row_key", "left_anti")
             keys = materialize(stack(keys, untracked))
-        ended[name] = keys
+            has_any = has_any or not keys.isEmpty()
+        if has_any:
+            ended[name] = keys
     return ended
 
 
@@ -225,7 +168,7 @@ def _clear_ended_parents(
     rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Null an optional foreign key whose parent ended after the key was last set."""
-    for field in table.optional_keys:
+    for field in (field for field in table.optional_keys if field.parent in ended):
         set_at = F.col(f"set_{field.name}")["at"]
         lost = F.isnotnull("row_key") & (set_at.isNull() | (set_at < F.col("ended_at")))
         rows = rows.join(ended[field.parent], F.col(field.name) == F.col("row_key"), "left")

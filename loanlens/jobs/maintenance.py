@@ -9,20 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import sum_or_zero
+from loanlens.functions.columns import money_total
 from loanlens.functions.credit import delinquency_flags, in_default
 from loanlens.integrity import deletion, merging
-from loanlens.integrity.changes import FEED_COLUMNS
+from loanlens.integrity.changes import CHANGE_ORDER, FEED_COLUMNS, INSERT, TARGET_ROW, is_kind
 from loanlens.integrity.history import loan_status_history
 from loanlens.integrity.replay import replay
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import absent_from, keys_among, lookup
+from loanlens.operators.projection import stack
 from loanlens.schema import CUSTOMERS, LOANS, PAYMENTS, TABLES
-from loanlens.sources.scratch import materialize
-from loanlens.sources.store import Store
+from loanlens.sources.scratch import materialize, scratch_path
+from loanlens.sources.store import Snapshot, Store, Transaction
 
 REFUSED = "refused_changes"
 CHANGE_LOG = "change_log"
-PAYMENT_BATCHES = "payment_batches"
+PAYMENT_CHANGES = "payment_changes"
+DELETED_ROWS = "deleted_rows"
 STATUS_HISTORY = "loan_status_history"
 EDITABLE_LOAN_COLUMNS = (
     "principal_amount",
@@ -32,6 +34,9 @@ EDITABLE_LOAN_COLUMNS = (
     "next_payment_due_date",
 )
 
+_LATECOMER = "batch_id: closed"
+_STALE = "changed_at: stale"
+
 
 def fill_delinquency_flags(store: Store) -> DataFrame:
     """Recompute ``d30``, ``d60`` and ``d90`` of every observation from its days past due.
@@ -51,50 +56,75 @@ def fill_delinquency_flags(store: Store) -> DataFrame:
 
 
 def append_payment_batches(store: Store, feed: DataFrame) -> None:
-    """Append each batch of new payments whole or not at all, and record it in ``payment_batches``.
+    """Append each batch of new payments whole or not at all, and note them in ``payment_changes``.
 
-    Batches that are recorded there already are skipped, so a feed can be given again as it grows.
+    Changes that are noted there already are skipped, so a feed can be given again as it grows. A
+    change that comes after the rest of its batch was settled is refused.
     """
     is_good = F.col("n_bad") == 0
     with store.transaction() as transaction:
         stored = transaction.before
-        new_batches = _unseen_batches(feed, stored.get(PAYMENT_BATCHES))
-        judged = merging.judge_insert_batches(new_batches, PAYMENTS, stored)
-        batches = judged.groupBy("batch_id").agg(
-            F.count("*").alias("n_rows"),
-            F.max("n_bad").alias("n_bad"),
-            F.when(F.bool_and(is_good), "appended").otherwise("rejected").alias("status"),
-            F.count_if(is_good).alias("n_appended"),
-            sum_or_zero(F.when(is_good, F.col("row.payment_amount"))).alias("amount_appended"),
+        inserts = feed.where((F.col("target_table") == PAYMENTS.name) & is_kind(INSERT))
+        fresh, late = _new_changes(inserts, stored.get(PAYMENT_CHANGES))
+        judged = merging.judge_insert_batches(fresh, PAYMENTS, stored)
+        judged = stack(judged, late.withColumn("n_bad", F.lit(1)))
+        noted = judged.select(
+            "change_id",
+            "batch_id",
+            (F.size("reasons") > 0).alias("is_bad"),
+            F.when(is_good, F.col("row_key")).alias("payment_id"),
         )
-        rejected = judged.where(~is_good).select(*FEED_COLUMNS, "reasons")
         transaction.append("payments", judged.where(is_good).select("row.*"))
-        transaction.append(PAYMENT_BATCHES, batches)
-        transaction.append(REFUSED, rejected)
+        transaction.append(PAYMENT_CHANGES, noted)
+        transaction.append(REFUSED, judged.where(~is_good).select(*FEED_COLUMNS, "reasons"))
+
+
+def payment_batches(stored: Snapshot) -> DataFrame:
+    """Per batch of payments: its rows, its bad rows, and what the written table has from it."""
+    noted = stored[PAYMENT_CHANGES]
+    written = stored["payments"].select("payment_id", "payment_amount")
+    written = written.join(noted.dropna(), "payment_id", "left_semi")
+    return (
+        noted.join(written, "payment_id", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_bad").alias("n_bad"),
+            F.when(F.count("payment_id") > 0, "appended").otherwise("rejected").alias("status"),
+            F.count("payment_amount").alias("n_appended"),
+            money_total("amount_appended", F.col("payment_amount")),
+        )
+    )
 
 
 def update_loans(store: Store, feed: DataFrame) -> DataFrame:
-    """Apply the feed's updates to ``EDITABLE_LOAN_COLUMNS``; returns loans with ``n_updates``."""
+    """Apply the feed's updates to ``EDITABLE_LOAN_COLUMNS``; an older one never undoes a newer.
+
+    Returns the loans as written, with the ``n_updates`` that this feed has for each.
+    """
+    counts_path = scratch_path(store.spark, "updates")
     with store.transaction() as transaction:
-        merge = merging.update_rows(transaction.before["loans"], feed, LOANS, EDITABLE_LOAN_COLUMNS)
-        transaction.replace("loans", merge.rows.drop("n_updates"))
-        transaction.append_new(REFUSED, merge.refused, ["change_id"])
-    return merge.rows
+        loans, earlier = transaction.before["loans"], transaction.before.get(_versions("loans"))
+        merge = merging.update_rows(loans, feed, LOANS, EDITABLE_LOAN_COLUMNS, earlier)
+        _publish(transaction, "loans", merge)
+        counts = materialize(merge.versions.select("row_key", "n_updates"), counts_path)
+    counted = store["loans"].join(counts.toDF("loan_id", "n_updates"), "loan_id", "left")
+    return counted.fillna(0, ["n_updates"])
 
 
 def upsert_customers(store: Store, feed: DataFrame) -> None:
-    """Merge the feed's new and changed customers into the master table."""
+    """Merge new and changed customers into the master table; an older change undoes no newer."""
     with store.transaction() as transaction:
-        merge = merging.upsert_rows(transaction.before["customers"], feed, CUSTOMERS)
-        transaction.replace("customers", merge.rows)
-        transaction.append_new(REFUSED, merge.refused, ["change_id"])
+        earlier = transaction.before.get(_versions("customers"))
+        merge = merging.upsert_rows(transaction.before["customers"], feed, CUSTOMERS, earlier)
+        _publish(transaction, "customers", merge)
 
 
 def delete_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Carry out the feed's deletes in the tables that the store holds; returns the deleted rows.
 
     Dependent rows are deleted too, except predictions, which only lose their run or loan. Tables
-    that lose nothing are not rewritten.
+    that lose nothing are not rewritten. The last run's deleted rows stay in ``deleted_rows``.
     """
     with store.transaction() as transaction:
         tables = transaction.before.pick(*[name for name in TABLES if name in transaction.before])
@@ -106,7 +136,8 @@ def delete_rows(store: Store, feed: DataFrame) -> DataFrame:
                 kept = deletion.without_deleted(tables[table.name], table, deleted)
                 cleared = deletion.delete_set_null(kept, table, deleted)
                 transaction.replace(table.name, cleared.select(*table.columns))
-    return deleted
+        transaction.replace(DELETED_ROWS, deleted)
+    return store[DELETED_ROWS]
 
 
 def record_status_history(store: Store, feed: DataFrame) -> None:
@@ -116,19 +147,50 @@ def record_status_history(store: Store, feed: DataFrame) -> None:
 
 
 def replay_changes(store: Store, feed: DataFrame) -> None:
-    """Apply the whole feed to all nine tables, and record every change in ``change_log``.
+    """Apply the whole feed to the nine tables, and record every change in ``change_log``.
 
-    Batches that the log already has are skipped, so a feed can be given again as it grows.
+    Changes that the log already has are skipped, so a feed can be given again as it grows. Two
+    kinds then come too late and are refused: a change whose batch has run without it, and one that
+    is older than a change already applied to the same row.
     """
     with store.transaction() as transaction:
-        stored = transaction.before
-        result = replay(stored.pick(*TABLES), _unseen_batches(feed, stored.get(CHANGE_LOG)))
-        for name, rows in result.tables.items():
-            transaction.replace(name, rows)
-        transaction.append(CHANGE_LOG, result.log)
+        log = transaction.before.get(CHANGE_LOG)
+        fresh, late = _new_changes(feed, log)
+        entries = late.select(*FEED_COLUMNS, F.lit("refused").alias("outcome"), "reasons")
+        if not fresh.isEmpty():
+            result = replay(transaction.before.pick(*TABLES), _objecting_to_stale(fresh, log))
+            for name, rows in result.tables.items():
+                transaction.replace(name, rows)
+            entries = stack(result.log, entries)
+        transaction.append(CHANGE_LOG, entries)
+
+
+def _versions(table: str) -> str:
+    return f"{table}_versions"
+
+
+def _publish(transaction: Transaction, table: str, merge: merging.Merge) -> None:
+    transaction.replace(table, merge.rows)
+    transaction.append(_versions(table), merge.versions)
+    transaction.append_new(REFUSED, merge.refused, "change_id")
+
+
+def _new_changes(feed: DataFrame, record: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The changes that a record lacks: those of new batches, and latecomers with ``reasons``."""
+    fresh, late = feed, feed.limit(0)
+    if record is not None:
+        unseen = materialize(absent_from(feed.distinct(), record, "change_id"))
+        closed = keys_among(record, unseen, "batch_id").distinct()
+        fresh = lookup(unseen, closed, ["batch_id"], "left_anti")
+        late = lookup(unseen, closed, ["batch_id"], "left_semi")
+    return fresh, late.withColumn("reasons", F.lit([_LATECOMER]))
 
 
-def _unseen_batches(feed: DataFrame, record: DataFrame | None) -> DataFrame:
-    if record is None:
+def _objecting_to_stale(feed: DataFrame, log: DataFrame | None) -> DataFrame:
+    if log is None:
         return feed
-    return lookup(feed, record.select("batch_id").distinct(), ["batch_id"], "left_anti")
+    time, named = F.struct(*CHANGE_ORDER), feed.select(*TARGET_ROW).distinct()
+    applied = lookup(log.where(F.col("outcome") == "applied"), named, TARGET_ROW, "left_semi")
+    newest = applied.groupBy(*TARGET_ROW).agg(F.max(time).alias("newest"))
+    objection = F.when(time < F.col("newest"), _STALE).alias("objection")
+    return lookup(feed, newest, TARGET_ROW, "left").select(*feed.columns, objection)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanlens.integrity import deletion
-from loanlens.jobs import maintenance
+from loanlens.jobs import maintenance, tables
 from loanlens.plans.common import scratch_store
 from loanlens.plans.quality import (
     CHANGE_CELLS_SQL,
@@ -14,7 +14,7 @@ from loanlens.plans.quality import (
     DISTINCT_CHANGES_SQL,
     STORED_KEYS_SQL,
 )
-from loanlens.schema import CUSTOMERS, LOANS, PREDICTIONS, TABLES, Field
+from loanlens.schema import CUSTOMERS, LOANS, TABLES, Field, Table
 from loanlens.sources.export import read_one
 
 _CASCADING_TABLES = [name for name in TABLES if name not in ("model_runs", "predictions")]
@@ -58,7 +58,7 @@ def append_payment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the incoming batches of payments, all or nothing; returns one row per batch."""
     store = scratch_store(spark, data_dir, "payments", "loans")
     maintenance.append_payment_batches(store, _feed(spark, data_dir))
-    return store[maintenance.PAYMENT_BATCHES]
+    return maintenance.payment_batches(store.snapshot())
 
 
 def last_given_sql(field: Field) -> str:
@@ -166,10 +166,14 @@ def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested runs and loans; returns the predictions, which outlive both."""
     parents = ("customers", "accounts", "loans", "model_runs")
     store = scratch_store(spark, data_dir, *parents, "predictions")
-    logged, feed = store["predictions"], _feed(spark, data_dir)
-    deleted = maintenance.delete_rows(store, feed.where(feed["target_table"].isin(*parents)))
-    cleared = deletion.delete_set_null(logged, PREDICTIONS, deleted)
-    return cleared.drop("threshold", "predicted_label", "explain_json", "created_at")
+    had = [F.isnotnull(f"{name}_id").alias(f"had_{name}") for name in ("run", "loan")]
+    before, feed = store["predictions"].select("prediction_id", *had), _feed(spark, data_dir)
+    maintenance.delete_rows(store, feed.where(feed["target_table"].isin(*parents)))
+    return store["predictions"].join(before, "prediction_id").selectExpr(
+        *("prediction_id", "run_id", "loan_id", "snapshot_date", "probability"),
+        "had_run AND run_id IS NULL AS run_cleared",
+        "had_loan AND loan_id IS NULL AS loan_cleared",
+    )
 
 
 LOAN_STATUS_HISTORY_SQL = f"""
@@ -199,8 +203,17 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed to all nine tables, batch by batch; returns each change's outcome."""
+    return _replayed(spark, data_dir, "row_changes")
+
+
+def replay_back_office_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the back office's feed, whose batches mix tables and kinds and build on each other."""
+    return _replayed(spark, data_dir, "mixed_changes")
+
+
+def _replayed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store = scratch_store(spark, data_dir, *TABLES)
-    maintenance.replay_changes(store, _feed(spark, data_dir))
+    maintenance.replay_changes(store, read_one(spark, data_dir, feed))
     return store[maintenance.CHANGE_LOG].selectExpr(
         "change_id",
         "batch_id",
@@ -210,3 +223,64 @@ def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome",
         "array_join(reasons, '; ') AS reasons",
     )
+
+
+def _bad_value_sql(field: Field) -> str:
+    value = f"own.{field.name}"
+    if field.kind == "uuid":
+        form = "-".join(f"[0-9a-fA-F]{{{digits}}}" for digits in (8, 4, 4, 4, 12))
+        return f"NOT regexp_full_match({value}, '{form}')"
+    if field.choices:
+        return f"{value} NOT IN {field.choices}"
+    if field.length:
+        return f"length({value}) > {field.length}"
+    return "false" if field.minimum is None else f"{value} < {field.minimum}"
+
+
+def _lost_parent_sql(field: Field) -> str:
+    return f"""
+        CASE WHEN own.{field.name} IS NULL THEN NULL
+             WHEN own.{field.name} NOT IN (SELECT row_id FROM judged_{field.parent}) THEN 'orphan'
+             WHEN own.{field.name} IN (
+                 SELECT row_id FROM judged_{field.parent} WHERE reason IS NOT NULL
+             ) THEN 'parent_removed' END
+    """
+
+
+def _judged_rows_sql(table: Table) -> str:
+    bad = " ".join(f"WHEN {_bad_value_sql(field)} THEN '{field.name}'" for field in table.fields)
+    owner = table.owner
+    return f"""
+        judged_{table.name} AS (
+            SELECT '{table.name}' AS table_name, {table.key} AS row_id, CASE {bad} END AS bad,
+                   coalesce(bad, '{owner.name if owner else ""}') AS column_name,
+                   if(bad IS NULL, {_lost_parent_sql(owner) if owner else "NULL"}, 'bad_value')
+                       AS reason
+            FROM {table.name} own
+        )
+    """
+
+
+def _cleared_sql(field: Field) -> str:
+    return f"""
+        SELECT table_name, row_id, '{field.name}', 'cleared', {_lost_parent_sql(field)}
+        FROM predictions own JOIN judged_predictions ON row_id = prediction_id WHERE bad IS NULL
+    """
+
+
+REPAIR_EXPORT_SQL = f"""
+    WITH {", ".join(map(_judged_rows_sql, TABLES.values()))}
+    FROM (
+        SELECT table_name, row_id, column_name, 'removed' AS action, reason
+        FROM ({" UNION ALL ".join(f"FROM judged_{name}" for name in TABLES)})
+        UNION ALL {" UNION ALL ".join(map(_cleared_sql, TABLES["predictions"].optional_keys))}
+    )
+    WHERE reason IS NOT NULL
+"""
+
+
+def repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine tables as the schema accepts them; returns what was removed or cleared."""
+    store = scratch_store(spark, data_dir, *TABLES)
+    tables.repair_tables(store)
+    return store[tables.REPAIR_LOG]

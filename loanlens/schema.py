@@ -1,4 +1,4 @@
-"""The credit database: nine stored tables with their rules, and the three raw feeds.
+"""The credit database: nine stored tables with their rules, and the raw feeds.
 
 Parquet enforces no keys, lengths or defaults, so they are declared here once and every reader,
 check and writer works from this declaration.
@@ -270,12 +270,17 @@ APPLICATION_HEADERS = {
     "remarks": "Remarks",
 }
 
+_CHANGES = (
+    "change_id bigint, batch_id bigint, changed_at timestamp, "
+    "target_table string, change_kind string, row_key string, payload string"
+)
+
 FEED_SCHEMAS = {
     "applications": "application_id bigint, delivered_on date, "
     + ", ".join(f"{cell} string" for cell in APPLICATION_HEADERS),
     "score_requests": "request_id bigint, sent_at timestamp, channel string, body string",
-    "row_changes": "change_id bigint, batch_id bigint, changed_at timestamp, "
-    "target_table string, change_kind string, row_key string, payload string",
+    "row_changes": _CHANGES,
+    "mixed_changes": _CHANGES,
 }
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from loanlens.integrity.constraints import check_foreign_keys
 from loanlens.integrity.history import loan_status_history
-from loanlens.jobs import feature_store, maintenance, report
+from loanlens.jobs import feature_store, maintenance, report, tables
 from loanlens.plans.maintenance import LOAN_STATUS_HISTORY_SQL
 from loanlens.portfolio.views import monthly_balances
 from loanlens.sources.export import read_export, read_one
@@ -63,6 +63,73 @@ def test_one_bad_payment_fails_its_batch(store, table):
     assert refusals(store) == {2: [], 3: ["payment_id: stored", "loan_id: orphan"]}
 
 
+def test_a_payment_that_comes_after_its_batch_is_quarantined_once(store, table):
+    fill_store(store, loans=[{}])
+    payment = {"loan_id": uid(1), "payment_date": "2025-07-01", "payment_amount": "5"}
+    feed = [change(n, "payments", "insert", uid(n), payment, batch_id=n // 3) for n in (1, 2, 3)]
+    for n_arrived in (1, 3, 3):
+        maintenance.append_payment_batches(store, table("row_changes", *feed[:n_arrived] * 2))
+    assert sorted(row.payment_id for row in store["payments"].collect()) == [uid(1), uid(3)]
+    assert store[maintenance.REFUSED].select("change_id", "reasons").collect() == [
+        (2, ["batch_id: closed"])
+    ]
+    assert sorted(maintenance.payment_batches(store.snapshot()).collect()) == [
+        (0, 2, 1, "appended", 1, 5),
+        (1, 1, 0, "appended", 1, 5),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "both", "older_only"),
+    [
+        (maintenance.update_loans, "loans", "principal_amount", "outstanding_balance"),
+        (maintenance.upsert_customers, "customers", "job", "region"),
+    ],
+)
+def test_a_late_older_update_sets_only_what_no_newer_one_did(
+    store, table, job, name, both, older_only
+):
+    fill_store(store, **{name: [{}]})
+    for number, payload in ((2, {both: "2"}), (1, {both: "1", older_only: "1"})):
+        job(store, table("row_changes", change(number, name, "update", uid(1), payload)))
+    (row,) = records(store[name])
+    assert (int(row[both]), int(row[older_only])) == (2, 1)
+    assert row["updated_at"] == NOON + timedelta(minutes=2)
+
+
+def test_a_repair_accounts_for_every_row_and_leaves_nothing_to_repair(store):
+    day, payments = {"snapshot_date": "2025-06-30"}, [(2, 1), (2, -1), (1, 0)]
+    fill_store(
+        store,
+        customers=[{}, {"gender": "Male", "job": "x" * 101}],
+        accounts=[{"customer_id": key} for key in (uid(1), uid(2), uid(9), "9")],
+        loans=[{"account_id": uid(1)}, {"account_id": uid(2)}],
+        payments=[{"loan_id": uid(n), "payment_amount": paid} for n, paid in payments],
+        predictions=[{"loan_id": uid(2), "run_id": uid(5), **day}, {"run_id": "5", **day}, day],
+    )
+    before = store.snapshot()
+    tables.repair_tables(store)
+    after = store.snapshot()
+    assert sorted(after[tables.REPAIR_LOG].collect()) == [
+        ("accounts", uid(2), "customer_id", "removed", "parent_removed"),
+        ("accounts", uid(3), "customer_id", "removed", "orphan"),
+        ("accounts", uid(4), "customer_id", "removed", "bad_value"),
+        ("customers", uid(2), "gender", "removed", "bad_value"),
+        ("loans", uid(2), "account_id", "removed", "parent_removed"),
+        ("payments", uid(1), "loan_id", "removed", "parent_removed"),
+        ("payments", uid(2), "payment_amount", "removed", "bad_value"),
+        ("predictions", uid(1), "loan_id", "cleared", "parent_removed"),
+        ("predictions", uid(1), "run_id", "cleared", "orphan"),
+        ("predictions", uid(2), "run_id", "removed", "bad_value"),
+    ]
+    for name in ("customers", "accounts", "loans", "payments"):
+        removed = after[tables.REMOVED_PREFIX + name].drop("column_name", "reason")
+        assert_same_rows(after[name].union(removed).collect(), before[name].collect())
+    assert after["predictions"].count() == 2 and check_foreign_keys(after).isEmpty()
+    tables.repair_tables(store)
+    assert store[tables.REPAIR_LOG].isEmpty()
+
+
 def test_updates_set_named_columns_stamp_rows_and_quarantine_the_rest(store, table):
     loan = {
         "principal_amount": 100,
@@ -186,6 +253,15 @@ def test_closing_balance_is_the_highest_unless_the_last_is_asked_for(table):
     assert monthly_balances(*tables, closing="last").first().closing_balance == 800
 
 
+def test_the_report_is_written_even_if_quartiles_coincide(store):
+    loans = [{"account_id": uid(1), "principal_amount": amount} for amount in (5, 5, 5, 5, 9)]
+    observed = [{"loan_id": uid(n), "default_flag": n == 5} for n in range(1, 6)]
+    owner = {"customers": [{}], "accounts": [{"customer_id": uid(1)}]}
+    report.write_report(fill_store(store, loans=loans, delinquencies=observed, **owner))
+    bands = store["report_rate_by_band"].orderBy("band").select("n_facts", "default_rate")
+    assert bands.collect() == [(4, 0), (0, None), (0, None), (1, 1)]
+
+
 def test_the_report_writes_every_section(store, awkward_export):
     store.link_export(awkward_export)
     report.write_report(store)

@@ -12,6 +12,7 @@ from random import Random
 
 import pytest
 
+from loanlens.integrity import verdicts
 from loanlens.integrity.constraints import check_foreign_keys, check_primary_key, check_rows
 from loanlens.integrity.replay import replay
 from loanlens.jobs.maintenance import CHANGE_LOG, replay_changes
@@ -71,8 +72,7 @@ def run_one_by_one(database, feed):
         starts.setdefault(requested["batch_id"], requested["changed_at"])
 
     def order(c):
-        batch = c["batch_id"]
-        return starts[batch], batch, c["change_kind"] == "delete", c["changed_at"], c["change_id"]
+        return starts[c["batch_id"]], c["batch_id"], c["changed_at"], c["change_id"]
 
     outcomes = {}
     for _, batch in groupby(sorted(feed, key=order), key=lambda c: c["batch_id"]):
@@ -85,7 +85,7 @@ def run_one_by_one(database, feed):
     return database, outcomes
 
 
-def random_history(seed):
+def random_history(seed, batch_size):
     """Few keys and many changes, so that rows are moved, deleted and inserted again."""
     draw = Random(seed)
 
@@ -111,9 +111,8 @@ def random_history(seed):
         body = "{" if body is not None and draw.random() < 0.02 else body
         key = uid(draw.randint(9, 24) if kind == "insert" else draw.randint(4, 14))
         at = NOON + timedelta(minutes=number // 3 + draw.randint(0, 3))
-        feed.append(
-            change(number, table.name, kind, key, body, batch_id=number * 2 // 3, changed_at=at)
-        )
+        batch = int(number / batch_size)
+        feed.append(change(number, table.name, kind, key, body, batch_id=batch, changed_at=at))
     return stored, feed
 
 
@@ -133,14 +132,70 @@ def assert_replays_like_the_loop(table, stored, feed, hot_rows):
     failed = {"refused": "failed", "rolled_back": "failed"}
     logged = result.log.select("change_id", "outcome").collect()
     assert {number: failed.get(outcome, outcome) for number, outcome in logged} == outcomes
-    for name, rows in result.tables.items():
+    for name, rows in (tables | result.tables).items():
         wanted = [[row[column] for column in rows.columns] for row in expected[name].values()]
         assert_same_rows([row.values() for row in records(rows)], wanted)
+    return outcomes, set(result.tables)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_replay_equals_running_the_batches_one_by_one(table, seed):
-    assert_replays_like_the_loop(table, *random_history(seed), hot_rows=1_000)
+@pytest.mark.parametrize(("seed", "batch_size"), [(1, 1.5), (2, 3)])
+def test_replay_equals_running_the_batches_one_by_one(table, seed, batch_size):
+    assert_replays_like_the_loop(table, *random_history(seed, batch_size), hot_rows=1_000)
+
+
+def test_each_change_sees_what_its_own_batch_did_before_it(table):
+    stored = {
+        "customers": [{"job": "cook"}] * 12,
+        "accounts": [{"customer_id": uid(n)} for n in range(1, 13)],
+        "loans": [{"account_id": uid(n), "principal_amount": 1} for n in range(1, 13)],
+    }
+
+    def drop(n):
+        return "customers", "delete", uid(n), None
+
+    def pay(n):
+        payment = {"loan_id": uid(n), "payment_date": "2025-07-01", "payment_amount": "1"}
+        return "payments", "insert", uid(n), payment
+
+    def move(account, to):
+        return "accounts", "update", uid(account), {"customer_id": uid(to)}
+
+    batches = [
+        ([drop(1), ("customers", "insert", uid(1), {})], "applied"),
+        ([drop(2), ("accounts", "insert", uid(20), {"customer_id": uid(2)})], "failed"),
+        ([pay(2)], "applied"),
+        ([drop(3), pay(3)], "failed"),
+        ([drop(4), ("customers", "insert", uid(4), {}), pay(4)], "failed"),
+        ([move(5, to=6), drop(5), pay(5)], "applied"),
+        ([move(7, to=8), drop(8), pay(7)], "failed"),
+        ([move(9, to=10)], "applied"),
+        ([drop(10), pay(9)], "failed"),
+        ([drop(11), ("accounts", "insert", uid(11), {"customer_id": uid(6)})], "applied"),
+        ([drop(12), move(12, to=6)], "no_effect"),
+    ]
+    steps = [(batch, step) for batch, (own, _) in enumerate(batches) for step in own]
+    feed = [change(n, *step, batch_id=batch) for n, (batch, step) in enumerate(steps)]
+    outcomes, rewritten = assert_replays_like_the_loop(table, stored, feed, hot_rows=1_000)
+    last_outcomes = {c["batch_id"]: outcomes[c["change_id"]] for c in feed}
+    assert list(last_outcomes.values()) == [outcome for _, outcome in batches]
+    assert rewritten == {"customers", "accounts", "loans", "payments"}
+
+
+def test_later_passes_judge_only_the_batches_that_a_changed_verdict_reaches(table, monkeypatch):
+    judge, n_batches = verdicts._judge, []
+
+    def counting(questions, *history):
+        n_batches.append(questions.select("batch_id").distinct().count())
+        return judge(questions, *history)
+
+    monkeypatch.setattr(verdicts, "_judge", counting)
+    feed = [
+        change(1, "accounts", "insert", uid(1), {"customer_id": uid(1)}),
+        change(2, "loans", "insert", uid(1), {"account_id": uid(1), "principal_amount": "1"}),
+        *[change(n, "customers", "insert", uid(n), {}) for n in range(3, 41)],
+    ]
+    assert_replays_like_the_loop(table, {}, feed, hot_rows=1_000)
+    assert n_batches == [40, 1]
 
 
 def test_a_hot_row_is_split_between_tasks_with_the_same_result(table):
@@ -192,6 +247,26 @@ def test_the_log_gives_reasons_and_a_rerun_changes_nothing(store, table):
     assert store["accounts"].count() == 2
 
 
+def test_a_feed_cut_in_mid_batch_accounts_for_every_change_once(store, table):
+    fill_store(store, customers=[{}])
+    feed = [
+        change(5, "customers", "update", uid(1), {"job": "newer"}),
+        change(6, "customers", "insert", uid(2), {}, batch_id=5),
+        change(1, "customers", "update", uid(1), {"job": "older"}),
+        change(7, "customers", "insert", uid(3), {}),
+    ]
+    for n_arrived in (1, 4, 4):
+        replay_changes(store, table("row_changes", *feed[:n_arrived]))
+    assert sorted(store[CHANGE_LOG].select("change_id", "outcome", "reasons").collect()) == [
+        (1, "refused", ["changed_at: stale"]),
+        (5, "applied", []),
+        (6, "refused", ["batch_id: closed"]),
+        (7, "applied", []),
+    ]
+    jobs = dict(store["customers"].select("customer_id", "job").collect())
+    assert jobs == {uid(1): "newer", uid(3): None}
+
+
 def test_the_sample_feed_leaves_valid_tables_and_no_new_orphans(spark, store):
     export = sample_export("sf0.001")
     store.link_export(export)
