@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
@@ -16,11 +15,8 @@ class Files:
     """The file system that holds ``location``. Meant for metadata; data goes through Spark."""
 
     def __init__(self, context: SparkContext, location: str) -> None:
-        self._jvm = context._jvm
-        self._conf = context._jsc.hadoopConfiguration()
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(self._conf)
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
         """A path in full, so that it means the same from any working directory."""
@@ -60,20 +56,6 @@ class Files:
                 raise FileExistsError(path)
             raise OSError(f"cannot create {path}")
 
-    def first_lines(self, paths: Sequence[str]) -> list[str | None]:
-        """The first line of each possibly compressed text file; None for an empty file."""
-        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._conf)
-        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
-
-        def first_line(name: str) -> str | None:
-            path = self._path(name)
-            codec, raw = codecs.getCodec(path), self._fs.open(path)
-            with closing(codec.createInputStream(raw) if codec else raw) as stream:
-                return buffered(decoded(stream, "UTF-8")).readLine()
-
-        with ThreadPoolExecutor() as pool:
-            return list(pool.map(first_line, paths))
-
     def folder_until_exit(self, parent: str) -> str:
         """Create a uniquely named folder, which is removed again when the application ends."""
         folder = self._new_folder(parent)

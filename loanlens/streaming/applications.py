@@ -2,52 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.errors import InputError
-from loanlens.integrity.applications import link_keys, screen
-from loanlens.jobs.ingest import load_outputs
-from loanlens.sources.applications import STANDARD_HEADER, stream_applications
-from loanlens.sources.csv_files import SOURCE_FILE, files_by_header
+from loanlens.integrity.applications import is_faulty, link_keys, screen
+from loanlens.integrity.constraints import fault
+from loanlens.jobs.ingest import LOADED, load_outputs
+from loanlens.operators.joins import absent_from, lookup
+from loanlens.sources.applications import GIVEN_ID, LACKING, read_arrivals
+from loanlens.sources.csv_files import SOURCE_FILE, stream_file_names
 from loanlens.sources.scratch import materialize
 from loanlens.sources.store import Store, Transaction
 from loanlens.streaming.sink import write_to_store
 
 
 def ingest_stream(
-    store: Store,
-    path: str,
-    header: Sequence[str] = STANDARD_HEADER,
-    files_per_batch: int = 1_000,
-    interval: str | None = None,
+    store: Store, path: str, files_per_batch: int = 1_000, interval: str | None = None
 ) -> StreamingQuery:
     """Load each new file under ``path`` like ``jobs.ingest``, but adding to the tables.
 
-    A record is dated by its ``delivered_on=<date>`` folder, or else by the day it is loaded, and is
-    loaded once even if it is delivered again. A file with another header stops the stream.
+    Files are read by their own headers, and a record is dated by its ``delivered_on=<date>`` folder
+    or else by the day it is loaded. Every record is either loaded or quarantined with its reasons.
+    Beyond those of a batch load, these are: its file lacks a required column, or its
+    ``ApplicationId`` is missing, no number, or that of a record loaded before it. In a file without
+    that column, a record is identified by the file and its place there.
     """
     loaded_on = F.coalesce("delivered_on", F.current_date())
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        screened = materialize(link_keys(batch))
-        _require_header(screened, header)
-        for name, rows in load_outputs(screened, loaded_on, datetime.now(UTC)).items():
+        arrived = read_arrivals(store.spark, [file for (file,) in batch.collect()])
+        screened = materialize(_with_record_key(screen(arrived)))
+        judged = _refuse_repeats(screened, transaction.before.get(LOADED))
+        keyed = materialize(link_keys(judged, "record_key").drop("record_key", "place"))
+        for name, rows in load_outputs(keyed, loaded_on, datetime.now(UTC)).items():
             transaction.append(name, rows)
 
-    applications = stream_applications(store.spark, path, header, files_per_batch)
-    new_records = screen(applications).dropDuplicates(["application_id"])
-    return write_to_store(new_records, store, "applications", load, interval=interval)
+    files = stream_file_names(store.spark, path, files_per_batch)
+    return write_to_store(files, store, "applications", load, interval=interval)
 
 
-def _require_header(batch: DataFrame, header: Sequence[str]) -> None:
-    """A stream reads columns by position, so check the few files of this micro-batch."""
-    files = [unquote(file) for (file,) in batch.select(SOURCE_FILE).distinct().collect()]
-    for found, its_files in files_by_header(batch.sparkSession, files).items():
-        if found[: len(header)] != tuple(header):
-            raise InputError(f"{its_files[0]} does not start with the columns {', '.join(header)}")
+def _with_record_key(screened: DataFrame) -> DataFrame:
+    """Add the ``record_key`` that ids derive from, and the faults of a record's id and file."""
+    in_file = Window.partitionBy(SOURCE_FILE).orderBy("place")
+    placed = screened.withColumn("place", F.monotonically_increasing_id())
+    placed = placed.withColumn("place", F.row_number().over(in_file))
+    given = F.col(GIVEN_ID)
+    bad_id = F.when(given == "", "missing").when(given.isNotNull(), "bad_type")
+    absent = F.transform(LACKING, lambda name: fault(name, F.lit(None), F.lit("omitted")))
+    by_place = F.concat_ws("#", SOURCE_FILE, "place")
+    return (
+        placed.withColumn("faults", F.when(F.size(LACKING) > 0, absent).otherwise(F.col("faults")))
+        .withColumn("faults", _with_id_fault(given, F.when(F.isnull("application_id"), bad_id)))
+        .withColumn("record_key", F.coalesce(F.col("application_id").cast("string"), by_place))
+        .drop(GIVEN_ID, LACKING)
+    )
+
+
+def _refuse_repeats(screened: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Of the sound records that share an id, accept only the first, and none if it is loaded."""
+    claims, turn = F.isnotnull("application_id") & ~is_faulty(), F.struct(SOURCE_FILE, "place")
+    firsts = screened.where(claims).groupBy("application_id").agg(F.min(turn).alias("first"))
+    if loaded is not None:
+        # Ids are running numbers, so this range lets the scan skip nearly all earlier files.
+        low, high = screened.agg(F.min("application_id"), F.max("application_id")).first()
+        nearby = loaded.where(F.col("application_id").between(low, high))
+        firsts = absent_from(firsts, nearby, "application_id")
+    repeated = F.when(claims & ~turn.eqNullSafe(F.col("first")), "repeated")
+    faults = _with_id_fault(F.col("application_id"), repeated)
+    judged = lookup(screened, firsts, ["application_id"], "left")
+    return judged.withColumn("faults", faults).drop("first")
+
+
+def _with_id_fault(value: Column, reason: Column) -> Column:
+    more = F.array_append("faults", fault("application_id", value, reason))
+    return F.when(reason.isNull(), F.col("faults")).otherwise(more)

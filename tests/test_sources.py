@@ -6,23 +6,35 @@ import csv
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import StructType
 
-from loanlens.errors import InputError, SettingsError
+from loanlens.errors import ConstraintViolation, InputError, LoanLensError, SettingsError
+from loanlens.jobs import ingest
+from loanlens.jobs.maintenance import upsert_customers
 from loanlens.jobs.tables import pull_from_database, push_to_database
+from loanlens.portfolio.facts import FACT_TABLES
 from loanlens.schema import TABLES
-from loanlens.sources import catalog
+from loanlens.sources import catalog, csv_files
 from loanlens.sources import database as database_module
+from loanlens.sources.applications import STANDARD_HEADER
 from loanlens.sources.csv_files import read_csv
-from loanlens.sources.database import Database, append_rows, read_query, read_table
+from loanlens.sources.database import (
+    Database,
+    append_rows,
+    create_tables,
+    load_tables,
+    read_query,
+    read_table,
+)
 from loanlens.sources.export import export_path, read_export
 from loanlens.sources.scratch import materialize, scratch_path, scratch_scope
 from loanlens.sources.store import Store
-from tests.builders import write_csv
+from tests.builders import AS_OF, change, fill_store, uid, write_csv
 from tests.support import assert_same_rows, sample_export
 
 
@@ -82,6 +94,15 @@ def test_csv_files_are_matched_by_name_whatever_their_layout(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("extra string"))
 
 
+def test_two_thousand_files_of_one_layout_cost_the_driver_one_header(spark, tmp_path, monkeypatch):
+    for n in range(2_000):
+        (tmp_path / f"{n}.csv").write_text(f"a,b\n{n},x\n")
+    fetch = Mock(wraps=csv_files._header)
+    monkeypatch.setattr(csv_files, "_header", fetch)
+    assert csv_files.files_by_header(spark, [str(tmp_path)]) == {("a", "b"): [str(tmp_path)]}
+    assert fetch.call_count == 1
+
+
 def test_database_settings_are_all_required_and_the_password_is_hidden():
     # Made-up settings that reach no database.
     given = {
@@ -120,17 +141,49 @@ def test_a_repeated_or_failed_task_appends_no_stray_rows(spark, database, monkey
     assert read_table(spark, database, "things").count() == 5
 
 
-def test_a_store_survives_the_trip_through_a_database(
+def test_a_store_survives_being_pushed_twice_and_pulled(
     spark, store, database, awkward_export, tmp_path
 ):
     store.link_export(awkward_export)
     push_to_database(store, database)
+    push_to_database(store, database)
     copy = Store(spark, str(tmp_path / "copy"))
     pull_from_database(copy, database)
     for name in TABLES:
         assert_same_rows(copy[name].collect(), store[name].collect())
 
 
+def test_a_database_with_enforced_keys_is_reloaded_whole_or_not_at_all(
+    spark, store, database, tmp_path
+):
+    def sizes():
+        counts = {name: read_table(spark, database, name).count() for name in TABLES}
+        return {name: count for name, count in counts.items() if count}
+
+    def reload(*ids):
+        records = [[n, "30", "male", "cook", n, "12", "car", "Risk"] for n in ids]
+        path = write_csv(tmp_path / f"{uuid4().hex}.csv", STANDARD_HEADER[:8], records)
+        ingest.reload_database(store, database, path, AS_OF)
+
+    create_tables(spark, database)
+    children = {"loans": [{"account_id": uid(1)}], "payments": [{"loan_id": uid(1)}]}
+    parents = {"customers": [{}], "accounts": [{"customer_id": uid(1)}]}
+    fill_store(store, model_runs=[{}], **parents, **children)
+    push_to_database(store, database)
+    filled = sizes()
+    with pytest.raises(ConstraintViolation):
+        reload(1, 1)
+    with pytest.raises(LoanLensError, match="refused"):
+        load_tables(spark, database, {"loans": store["loans"]}, ["loans", "accounts"])
+    assert sizes() == filled and filled["payments"] == 1
+
+    reload(-1, 1, 2)
+    reload(-1, 1, 2)
+    assert sizes() == dict.fromkeys(FACT_TABLES, 2) | {"model_runs": 1}
+    (rejected,) = ingest.rejected_cells(store.snapshot()).collect()
+    assert rejected == (-1, "loan_amount", "-1", "negative")
+
+
 def test_catalog_can_be_created_and_loaded_twice(spark, tmp_path):
     tables, sizes = read_export(spark, sample_export("sf0.001"), *TABLES), []
     for _ in range(2):
@@ -156,6 +209,16 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
     assert not inner.exists() and outer.count() == 3
 
 
+def test_a_finished_job_leaves_no_scratch_table(spark, store, table, tmp_path):
+    folder = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    before = set(folder.iterdir())
+    fill_store(store)
+    upsert_customers(store, table("row_changes", change(1, "customers", "insert", uid(1), {})))
+    record = [1, "30", "male", "cook", "5", "12", "car", "Risk"]
+    ingest.ingest(store, write_csv(tmp_path / "one.csv", STANDARD_HEADER[:8], [record]), AS_OF)
+    assert set(folder.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
