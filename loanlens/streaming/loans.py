@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.functions.credit import in_arrears, in_default
 from loanlens.functions.dates import month_start
-from loanlens.operators.joins import hot_key_slices, spread_over_grid
-from loanlens.sources.literals import small_frame
+from loanlens.operators.joins import hot_key_slices, lookup, spread_over_grid
+from loanlens.operators.projection import stack
+from loanlens.sources.scratch import materialize
 from loanlens.sources.store import Store, Transaction
 from loanlens.streaming.sink import write_to_store
 
@@ -21,7 +22,11 @@ MONTHLY_BALANCES = "monthly_balances"
 DEFAULT_ALERTS = "default_alerts"
 PREDICTION_OUTCOMES = "prediction_outcomes"
 OUTCOME_DAYS = 92
-_HOT_LOANS = "prediction_outcomes_hot_loans"
+ROWS_PER_SLICE = 2_000
+
+_ARRIVALS = "prediction_outcome_arrivals"
+_SCORED = ("prediction_id", "run_id", "loan_id", "snapshot_date", "probability", "predicted_label")
+_OBSERVED = ("delinquency_id", "loan_id", "as_of_date", "default_flag")
 
 
 def maintain_monthly_balances(
@@ -73,28 +78,42 @@ def match_prediction_outcomes(
 ) -> StreamingQuery:
     """Keep ``prediction_outcomes``: each prediction's labelled observations of the next 92 days.
 
-    The two streams meet by loan and 92-day period, so a row is compared only with its neighbours in
-    time. Loans that are hot in the store's own tables at the first start are salted as well.
+    Either side may come however late, so all arrivals are kept, in a table rather than in stream
+    state. Each micro-batch is joined to the earlier arrivals of its own loans and dates, and the
+    loans that are hot by then are salted.
     """
-    matches = _outcome_matches(predictions, delinquencies, _hot_loans(store))
-
-    def append(transaction: Transaction, new_matches: DataFrame) -> None:
-        transaction.append(PREDICTION_OUTCOMES, new_matches)
-
-    return write_to_store(matches, store, PREDICTION_OUTCOMES, append, interval=interval)
-
-
-def _outcome_matches(
-    predictions: DataFrame, delinquencies: DataFrame, slices: DataFrame
-) -> DataFrame:
-    scored, observed = spread_over_grid(
-        predictions.select(
-            "prediction_id", "run_id", "loan_id", "snapshot_date", "probability", "predicted_label"
-        ),
-        delinquencies.select("delinquency_id", "loan_id", "as_of_date", "default_flag").dropna(),
-        "loan_id",
-        slices,
-    )
+    arriving = stack(predictions.select(*_SCORED), delinquencies.select(*_OBSERVED).dropna())
+
+    def match(transaction: Transaction, batch: DataFrame) -> None:
+        new, earlier = materialize(batch), transaction.before.get(_ARRIVALS)
+        rows = new.withColumn("is_new", F.lit(True))
+        if earlier is not None:
+            rows = stack(rows, materialize(_possible_partners(earlier, new)))
+        transaction.append(PREDICTION_OUTCOMES, _outcome_matches(rows))
+        transaction.append(_ARRIVALS, new)
+
+    of_loans = arriving.where(F.isnotnull("loan_id"))
+    return write_to_store(of_loans, store, PREDICTION_OUTCOMES, match, interval=interval)
+
+
+def _possible_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    day = F.coalesce("snapshot_date", "as_of_date")
+    first, last = F.date_sub(F.min(day), OUTCOME_DAYS), F.date_add(F.max(day), OUTCOME_DAYS)
+    bounds = new.agg(F.unix_date(first), F.unix_date(last)).first()
+    span = [F.date_from_unix_date(F.lit(bound)) for bound in bounds]
+    is_near = F.col("snapshot_date").between(*span) | F.col("as_of_date").between(*span)
+    in_time = earlier.where(is_near)
+    return lookup(in_time, new.select("loan_id").distinct(), ["loan_id"], "left_semi")
+
+
+def _outcome_matches(rows: DataFrame) -> DataFrame:
+    """The matches in which the prediction, the observation or both are new."""
+    sides = [
+        rows.where(F.isnotnull(columns[0])).select(*columns, F.col("is_new").alias(flag))
+        for columns, flag in ((_SCORED, "is_new_score"), (_OBSERVED, "is_new_observation"))
+    ]
+    slices = materialize(hot_key_slices(*sides, "loan_id", ROWS_PER_SLICE))
+    scored, observed = spread_over_grid(*sides, "loan_id", slices)
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / OUTCOME_DAYS)
@@ -104,7 +123,8 @@ def _outcome_matches(
     observed = observed.withColumn("period", period(F.col("as_of_date")))
     days_later = F.datediff("as_of_date", "snapshot_date")
     neighbours = scored.join(observed, ["loan_id", "period", "_cell"])
-    return neighbours.where(days_later.between(1, OUTCOME_DAYS)).select(
+    matches = neighbours.where(days_later.between(1, OUTCOME_DAYS))
+    return matches.where("is_new_score OR is_new_observation").select(
         "prediction_id",
         "delinquency_id",
         "run_id",
@@ -114,15 +134,3 @@ def _outcome_matches(
         days_later.alias("days_later"),
         (F.col("predicted_label") == F.col("default_flag")).alias("correct"),
     )
-
-
-def _hot_loans(store: Store) -> DataFrame:
-    """The salting decides where state lives, so it is measured once and kept for every restart."""
-    if _HOT_LOANS not in store.snapshot():
-        with store.transaction() as transaction:
-            nothing = small_frame(store.spark, [], "loan_id string")
-            history = [
-                transaction.before.get(name, nothing) for name in ("predictions", "delinquencies")
-            ]
-            transaction.replace(_HOT_LOANS, hot_key_slices(*history, "loan_id"))
-    return store[_HOT_LOANS]

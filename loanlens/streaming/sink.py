@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import InputError
-from loanlens.sources.scratch import scratch_scope
+from loanlens.session import STATE_SETTINGS, default_settings
 from loanlens.sources.store import Store, Transaction
 
 
@@ -25,6 +25,7 @@ def write_to_store(
     The batch's number is published together with its rows. So when Spark repeats a batch after a
     stop, the store either has all of it and skips it, or has none of it. With an ``interval`` such
     as ``'1 minute'`` the stream keeps running; without one it ends when it has caught up.
+    State is kept in RocksDB unless the session names another provider.
     """
     mark = f"stream:{name}"
 
@@ -36,15 +37,16 @@ def write_to_store(
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark), store.transaction() as transaction:
+        with store.transaction() as transaction:
             write(transaction, batch)
             transaction.marks[mark] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return (
+            stream.writeStream.foreachBatch(commit)
+            .outputMode(mode)
+            .option("checkpointLocation", f"{store.root}/_streams/{name}")
+            .trigger(**trigger)
+            .start()
+        )

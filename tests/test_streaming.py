@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from loanlens.jobs import ingest, scoring, training
 from loanlens.modeling.forest import ForestSettings
 from loanlens.plans import streams
+from loanlens.session import STATE_SETTINGS
 from loanlens.sources.applications import STANDARD_HEADER
-from loanlens.sources.export import export_path, read_one, stream_parquet
-from loanlens.sources.store import Transaction
+from loanlens.sources.export import export_path, read_one, stream_one, stream_parquet
+from loanlens.sources.store import Store, Transaction
 from loanlens.streaming import accounts, applications, loans, requests
-from tests.builders import AS_OF, write_csv
+from tests.builders import AS_OF, arrow_table, uid, write_csv
 from tests.support import assert_matches_sql, assert_same_rows
 
 N_DELIVERIES = 3
@@ -102,14 +104,48 @@ def test_account_changes(run_roughly, store, awkward_export):
 
 
 def test_prediction_outcomes_with_a_salted_loan(run_roughly, store, awkward_export, monkeypatch):
-    slices = loans.hot_key_slices
-    monkeypatch.setattr(loans, "hot_key_slices", lambda *sides: slices(*sides, rows_per_slice=50))
+    monkeypatch.setattr(loans, "ROWS_PER_SLICE", 20)
     run_roughly(loans.match_prediction_outcomes, "predictions", "delinquencies")
     assert_matches_sql(
         store[loans.PREDICTION_OUTCOMES], awkward_export, streams.PREDICTION_OUTCOMES_SQL
     )
 
 
+def test_a_loan_that_turns_hot_later_is_split_from_then_on(spark, tmp_path, monkeypatch):
+    spread, cells = loans.spread_over_grid, []
+
+    def counting(*arguments):
+        sides = spread(*arguments)
+        cells.append(sides[0].select("_cell").distinct().count())
+        return sides
+
+    monkeypatch.setattr(loans, "spread_over_grid", counting)
+    monkeypatch.setattr(loans, "ROWS_PER_SLICE", 10)
+    new_store = Store(spark, str(tmp_path / "new"))
+    rows = {
+        "predictions": {"loan_id": uid(1), "snapshot_date": "2025-03-31"},
+        "delinquencies": {"loan_id": uid(1), "as_of_date": "2025-04-30", "default_flag": True},
+    }
+    for first, last in ((0, 2), (2, 30)):
+        for name, row in rows.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            delivery = arrow_table(name, [row] * last)[first:]
+            pq.write_table(delivery, tmp_path / name / f"{first}.parquet")
+        feeds = [stream_parquet(spark, str(tmp_path / name), name) for name in rows]
+        loans.match_prediction_outcomes(new_store, *feeds).awaitTermination()
+    pairs = new_store[loans.PREDICTION_OUTCOMES].select("prediction_id", "delinquency_id")
+    assert sorted(pairs.collect()) == list(product(map(uid, range(1, 31)), repeat=2))
+    assert cells == [1, 9]
+
+
+def test_state_is_kept_on_disk_in_a_session_that_names_no_provider(spark, store, awkward_export):
+    session, (provider, _) = spark.newSession(), STATE_SETTINGS
+    session.conf.unset(provider)
+    query = loans.raise_default_alerts(store, stream_one(session, awkward_export, "delinquencies"))
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json and session.conf.get(provider, None) is None
+
+
 def test_streamed_scores_equal_batch_scores(spark, run_roughly, store, awkward_export):
     training.build_training_set(store, AS_OF)
     training.train_and_evaluate(store, ForestSettings(n_trees=5, max_depth=3))
@@ -122,11 +158,10 @@ def test_streamed_scores_equal_batch_scores(spark, run_roughly, store, awkward_e
 def test_applications_are_loaded_once_under_their_delivery_date(store, tmp_path, crash):
     landing, n_loans = tmp_path / "landing", store["loans"].count()
 
-    def deliver(day, *numbers, sex="male", header=STANDARD_HEADER):
+    def deliver(day, *numbers, sex="male"):
         rows = [[n, "30", sex, "cook", "100", "12", "car", "Risk", "1", "a,\n"] for n in numbers]
-        write_csv(
-            landing / f"delivered_on={day}" / "week.csv", [f" {name}" for name in header], rows
-        )
+        header = [f" {name}" for name in STANDARD_HEADER]
+        write_csv(landing / f"delivered_on={day}" / "week.csv", header, rows)
 
     def start():
         return applications.ingest_stream(store, str(landing), files_per_batch=1)
@@ -144,10 +179,43 @@ def test_applications_are_loaded_once_under_their_delivery_date(store, tmp_path,
     december, january = (date(2024, 12, 30), date(1994, 1, 1)), (date(2025, 1, 6), date(1995, 1, 1))
     assert_same_rows(loaded.collect(), [(1, *december), (2, *december), (3, *january)])
     assert store["loans"].count() == n_loans + 3
+    assert sorted(ingest.rejected_cells(store.snapshot()).collect()) == [
+        (2, "application_id", "2", "repeated"),
+        (4, "sex", "?", "bad_enum"),
+    ]
+
+
+def test_every_record_of_any_layout_is_loaded_or_quarantined(store, tmp_path, crash):
+    landing = tmp_path / "landing zone"
+
+    def deliver(file, header, *ids):
+        cells = ["30", "male", file, "100", "12", "car", "Risk", "1", "a,\n"]
+        records = [dict(zip(STANDARD_HEADER, [given, *cells])) for given in ids]
+        write_csv(landing / file, header, [[row.get(name) for name in header] for row in records])
+
+    def start():
+        return applications.ingest_stream(store, str(landing))
+
+    deliver("nine [1] 100%", STANDARD_HEADER[1:], None, None)
+    deliver("reordered", ("Extra", *STANDARD_HEADER[::-1]), 1, 2, 2)
+    crash(start, published=True)
+    deliver("restarted", STANDARD_HEADER, 1, "A-7", "", 3)
+    deliver("riskless", STANDARD_HEADER[:7], 4)
+    (landing / "empty").touch()
+    start().awaitTermination()
+
+    loaded = ingest.loaded_applications(store.snapshot()).select("job", "application_id")
     assert_same_rows(
-        ingest.rejected_cells(store.snapshot()).collect(), [(4, "sex", "?", "bad_enum")]
+        loaded.collect(),
+        [*[("nine [1] 100%", None)] * 2, ("reordered", 1), ("reordered", 2), ("restarted", 3)],
+    )
+    assert_same_rows(
+        store[ingest.REJECTED].selectExpr("job", "inline(faults)").collect(),
+        [
+            ("reordered", "application_id", "2", "repeated"),
+            ("restarted", "application_id", "1", "repeated"),
+            ("restarted", "application_id", "A-7", "bad_type"),
+            ("restarted", "application_id", "", "missing"),
+            ("riskless", "risk", None, "omitted"),
+        ],
     )
-
-    deliver("2025-01-20", 5, header=STANDARD_HEADER[::-1])
-    with pytest.raises(StreamingQueryException, match="does not start with the columns"):
-        start().awaitTermination()
