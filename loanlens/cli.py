@@ -14,7 +14,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.errors import LoanLensError, SettingsError
-from loanlens.jobs import chain, feature_store, ingest, maintenance, report, scoring, training
+from loanlens.jobs import (
+    chain,
+    feature_store,
+    ingest,
+    maintenance,
+    promotion,
+    report,
+    scoring,
+    training,
+)
 from loanlens.jobs import tables as table_jobs
 from loanlens.modeling.forest import ForestSettings
 from loanlens.modeling.requests import INPUTS
@@ -23,7 +32,7 @@ from loanlens.schema import TABLES
 from loanlens.session import build_session
 from loanlens.sources import catalog
 from loanlens.sources.csv_files import read_csv_text
-from loanlens.sources.database import Database
+from loanlens.sources.database import Database, create_tables
 from loanlens.sources.export import read_parquet, stream_parquet
 from loanlens.sources.store import Store
 from loanlens.streaming import accounts, applications, loans, requests
@@ -65,7 +74,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"help": "name of a table of the store"},
     "name": {"help": "name of the query, model or run"},
     "version": {"help": "version of the model"},
-    "run-id": {"help": "id of a registered model run"},
+    "run-id": {"default": None, "help": "id of a registered model run; else the run in use"},
+    "file": {"default": None, "help": "numeric CSV with a target column; else the store's own"},
+    "scenarios": {"type": json.loads, "help": 'JSON such as {"longer": {"term_months": 48}}'},
     "run-date": {"type": datetime.fromisoformat, "help": "when the run was made, in ISO form"},
     "as-of": {"type": date.fromisoformat, "help": "the business date, as YYYY-MM-DD"},
     "trees": {"type": int, "default": ForestSettings.n_trees, "help": "trees in the forest"},
@@ -92,10 +103,26 @@ def _pull(args: Namespace) -> None:
 
 
 def _push(args: Namespace) -> None:
-    """Append the store's declared tables to the relational database."""
+    """Replace the relational database's tables by those that the store holds."""
     table_jobs.push_to_database(args.store, Database.from_settings(os.environ))
 
 
+def _create_database(args: Namespace) -> None:
+    """Create the nine tables, with their keys, in the relational database."""
+    create_tables(args.spark, Database.from_settings(os.environ))
+
+
+def _reload_database(args: Namespace) -> None:
+    """Empty the relational database and load it from a set of application files."""
+    database = Database.from_settings(os.environ)
+    ingest.reload_database(args.store, database, args.applications, args.as_of)
+
+
+def _repair(args: Namespace) -> None:
+    """Set aside the stored rows that the schema would refuse, and those that depend on them."""
+    table_jobs.repair_tables(args.store)
+
+
 def _catalog(args: Namespace) -> None:
     """Create and load the nine tables and two views in Spark's catalog."""
     catalog.create_catalog(args.spark, args.database, args.output)
@@ -121,6 +148,8 @@ def _features(args: Namespace) -> dict[str, int]:
 def _train(args: Namespace) -> dict[str, float]:
     """Fit, evaluate and save the model."""
     settings = ForestSettings(args.trees, args.depth)
+    if args.file:
+        return training.train_from_file(args.store, args.file, settings, without=args.without)
     return training.train_and_evaluate(args.store, settings, without=args.without)
 
 
@@ -129,6 +158,12 @@ def _tune(args: Namespace) -> None:
     training.tune_forest(args.store, args.as_of, ForestSettings(args.trees))
 
 
+def _promote(args: Namespace) -> dict[str, Any]:
+    """Retrain, and put the new model in use if it beats the current one."""
+    run, settings = (args.name, args.version, args.run_date), ForestSettings(args.trees, args.depth)
+    return promotion.retrain_and_promote(args.store, *run, settings)
+
+
 def _log_run(args: Namespace) -> dict[str, str]:
     """Register the saved model in the run table."""
     return {"run_id": training.log_model_run(args.store, args.name, args.version, args.run_date)}
@@ -144,6 +179,18 @@ def _explain(args: Namespace) -> None:
     scoring.explain_requests(args.store, read_parquet(args.spark, args.requests, "score_requests"))
 
 
+def _what_if(args: Namespace) -> None:
+    """Score requests again with inputs of your own choosing, using the saved model."""
+    feed = read_parquet(args.spark, args.requests, "score_requests")
+    scoring.score_scenarios(args.store, feed, args.scenarios)
+
+
+def _score_edits(args: Namespace) -> None:
+    """Try proposed updates of loans and customers on the saved model, without applying them."""
+    feed = read_parquet(args.spark, args.changes, "row_changes")
+    scoring.score_proposed_edits(args.store, feed, args.as_of)
+
+
 def _score_portfolio(args: Namespace) -> None:
     """Score the loan book and log the predictions."""
     scoring.score_portfolio(args.store, args.run_id, args.as_of, args.explain)
@@ -221,15 +268,21 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "link": (_link, "store export"),
     "pull": (_pull, "store"),
     "push": (_push, "store"),
+    "create-database": (_create_database, ""),
+    "reload-database": (_reload_database, "store applications as-of"),
+    "repair": (_repair, "store"),
     "catalog": (_catalog, "store database output"),
     "ingest": (_ingest, "store applications as-of"),
     "append": (_append, "store files to"),
     "features": (_features, "store as-of"),
-    "train": (_train, "store trees depth without"),
+    "train": (_train, "store file trees depth without"),
     "tune": (_tune, "store as-of trees"),
+    "promote": (_promote, "store name version run-date trees depth"),
     "log-run": (_log_run, "store name version run-date"),
     "score": (_score, "store requests"),
     "explain": (_explain, "store requests"),
+    "what-if": (_what_if, "store requests scenarios"),
+    "score-edits": (_score_edits, "store changes as-of"),
     "score-portfolio": (_score_portfolio, "store run-id as-of explain"),
     "run": (_run, "store name applications requests as-of trees depth"),
     "report": (_report, "store"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,11 @@ from loanlens.functions.columns import surrogate_key
 from loanlens.functions.credit import percentage, verdict
 from loanlens.functions.dates import utc_midnight
 from loanlens.integrity.constraints import conform
+from loanlens.jobs.promotion import RUN_IN_USE
 from loanlens.jobs.training import MODEL
+from loanlens.modeling.edits import proposed_edits, score_edits
 from loanlens.modeling.encoding import is_complete, with_age
-from loanlens.modeling.explain import explain_scores, explanation_document
+from loanlens.modeling.explain import check_scenarios, explain_scores, explanation_document, what_if
 from loanlens.modeling.forest import ALERT_THRESHOLD, DefaultModel, load_model
 from loanlens.modeling.registry import read_snapshot
 from loanlens.modeling.requests import INPUTS, valid_requests, validate_requests
@@ -27,6 +30,9 @@ SCORES = "scores"
 REJECTED = "rejected_requests"
 EXPLANATIONS = "explanations"
 UNSCORED = "unscored_loans"
+SCENARIO_SCORES = "scenario_scores"
+EDIT_SCORES = "edit_scores"
+REJECTED_EDITS = "rejected_edits"
 
 
 def current_model(store: Store) -> DefaultModel:
@@ -70,6 +76,32 @@ def explain_requests(store: Store, requests: DataFrame) -> None:
         transaction.replace(EXPLANATIONS, _explained(valid_requests(requests), model_path))
 
 
+def score_scenarios(
+    store: Store, requests: DataFrame, scenarios: Mapping[str, Mapping[str, object]]
+) -> None:
+    """Replace ``scenario_scores``: each valid request under each scenario, by the saved model."""
+    check_scenarios(scenarios)
+    model = current_model(store)
+    with store.transaction() as transaction:
+        varied = what_if(model, valid_requests(requests), scenarios)
+        worded = verdict(F.col("prediction_label") == 1)
+        transaction.replace(SCENARIO_SCORES, varied.withColumn("verdict", worded))
+
+
+def score_proposed_edits(store: Store, feed: DataFrame, as_of: date) -> None:
+    """Try a feed's updates of model inputs on the saved model, without applying any of them.
+
+    Replaces ``edit_scores``, and ``rejected_edits`` for those whose values break a rule.
+    """
+    model = current_model(store)
+    with store.transaction() as transaction:
+        book = loans_with_customers(**transaction.before.pick("loans", "accounts", "customers"))
+        edits = materialize(proposed_edits(feed, book, as_of))
+        rejected = edits.where(F.size("errors") > 0).select("change_id", "loan_id", "errors")
+        transaction.replace(EDIT_SCORES, score_edits(model, edits, as_of))
+        transaction.replace(REJECTED_EDITS, rejected)
+
+
 def log_predictions(
     transaction: Transaction,
     scored: DataFrame,
@@ -98,14 +130,17 @@ def log_predictions(
     transaction.append("predictions", conform(rows, PREDICTIONS, utc_midnight(snapshot_date)))
 
 
-def score_portfolio(store: Store, run_id: str, snapshot_date: date, explain: bool = False) -> None:
+def score_portfolio(
+    store: Store, run_id: str | None, snapshot_date: date, explain: bool = False
+) -> None:
     """Score every loan with a registered run's model and log the predictions under that date.
 
-    With ``explain``, each prediction also gets its ``explain_json``. Loans without a term, or
-    without a customer of known age, go to ``unscored_loans``.
+    Without a ``run_id`` it takes the run in use. With ``explain``, each prediction also gets its
+    ``explain_json``. Loans without a term, or a customer of known age, go to ``unscored_loans``.
     """
     with store.transaction() as transaction:
         stored = transaction.before
+        run_id = run_id or stored.marks.get(RUN_IN_USE, "in use")
         model_path = _model_path(stored, run_id)
         book = loans_with_customers(**stored.pick("loans", "accounts", "customers"), how="left")
         book = materialize(with_age(book, snapshot_date).select("loan_id", *INPUTS))

@@ -10,10 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.errors import InputError
 from loanlens.functions.documents import to_document
 from loanlens.modeling.encoding import input_of
 from loanlens.modeling.forest import DefaultModel, load_model, spread_for_scoring
 from loanlens.modeling.requests import INPUTS
+from loanlens.sources.scratch import materialize
 
 # Each scenario sets one input to the value that the application form starts with.
 FORM_SCENARIOS = {
@@ -24,26 +26,51 @@ FORM_SCENARIOS = {
     "product_car": {"product_type": "car"},
 }
 
+_VALUE_TYPES = dict.fromkeys(INPUTS, (str,)) | {
+    "principal_amount": (int, float),
+    "term_months": (int,),
+    "age": (int,),
+}
+
 
 def what_if(
     model: DefaultModel,
     applicants: DataFrame,
     scenarios: Mapping[str, Mapping[str, object]] = FORM_SCENARIOS,
 ) -> DataFrame:
-    """Score every applicant under every ``scenario``, against their own score."""
+    """Score every applicant under every ``scenario``, against their own score.
+
+    The own score is computed once, and is reused wherever a scenario changes none of the inputs.
+    """
     own = {"probability_default": "own_probability", "prediction_label": "own_label"}
-    scored = model.score(spread_for_scoring(applicants)).withColumnsRenamed(own)
-    varied = scored.withColumn("scenario", F.explode(F.lit(list(scenarios))))
+    scored = materialize(model.score(spread_for_scoring(applicants)).withColumnsRenamed(own))
+    varied = scored.withColumn("own_inputs", F.struct(*INPUTS))
+    varied = varied.withColumn("scenario", F.explode(F.lit(list(scenarios))))
     for scenario, inputs in scenarios.items():
         applies = F.col("scenario") == scenario
         varied = varied.withColumns(
             {name: F.when(applies, value).otherwise(F.col(name)) for name, value in inputs.items()}
         )
+    is_same = F.struct(*INPUTS) == F.col("own_inputs")
+    reused = varied.where(is_same).withColumns({name: F.col(of) for name, of in own.items()})
     differences = {
         "probability_change": F.col("probability_default") - F.col("own_probability"),
         "label_changed": F.col("prediction_label") != F.col("own_label"),
     }
-    return model.score(varied).withColumns(differences).drop(*own.values())
+    both = model.score(varied.where(~is_same)).unionByName(reused)
+    return both.withColumns(differences).drop("own_inputs", *own.values())
+
+
+def check_scenarios(scenarios: object) -> None:
+    """Fail clearly unless this maps names to inputs with values of the right type."""
+    if not scenarios or not isinstance(scenarios, Mapping):
+        raise InputError("give at least one scenario, as {name: {input: value}}")
+    for scenario, inputs in scenarios.items():
+        if not isinstance(inputs, Mapping):
+            raise InputError(f"scenario '{scenario}' must map inputs to values")
+        for name, value in inputs.items():
+            if type(value) not in _VALUE_TYPES.get(name, ()):
+                raise InputError(f"scenario '{scenario}' cannot set '{name}' to {value!r}")
 
 
 def explain_scores(applicants: DataFrame, model_path: str) -> DataFrame:

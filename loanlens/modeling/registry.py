@@ -53,16 +53,20 @@ def newest_documents(feature_store: DataFrame) -> DataFrame:
     )
 
 
+def runs_with_predictions(model_runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The runs that have logged anything, newest first."""
+    used = model_runs.join(predictions.select("run_id").distinct(), "run_id")
+    return used.orderBy(F.desc("run_date"), F.desc("run_id"))
+
+
 def newest_run_predictions(model_runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The predictions of the latest run that has any, with its details and worded as verdicts.
 
     The run is looked up first, so that its id reaches the scan of the log as a plain filter.
     """
     accuracy = as_number(read_object(F.col("metrics"), ["accuracy"])["accuracy"])
-    runs = (
-        model_runs.join(predictions.select("run_id").distinct(), "run_id")
-        .orderBy(F.desc("run_date"), F.desc("run_id"))
-        .select("run_id", "model_name", "model_version", accuracy.alias("run_accuracy"))
+    runs = runs_with_predictions(model_runs, predictions).select(
+        "run_id", "model_name", "model_version", accuracy.alias("run_accuracy")
     )
     newest = runs.first() or dict.fromkeys(runs.columns)
     return predictions.where(F.col("run_id") == F.lit(newest["run_id"])).select(

@@ -7,20 +7,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.errors import NothingToLearn
 from loanlens.functions.dates import utc_midnight
-from loanlens.jobs import scoring, training
+from loanlens.jobs import promotion, scoring, training
 from loanlens.modeling import baseline, behaviour, explain, forest
 from loanlens.modeling.registry import read_snapshot
-from loanlens.modeling.requests import valid_requests
+from loanlens.modeling.requests import INPUTS, valid_requests
 from loanlens.plans.common import REPORTING_DATE, read_facts, scratch_store
 from loanlens.plans.features import default_within_horizon, point_in_time_features
 from loanlens.portfolio.facts import FACT_TABLES
 from loanlens.sources.export import read_one
+from loanlens.sources.literals import small_frame
 from loanlens.sources.store import Store
 
 MODEL_NAME, MODEL_VERSION = "default_forest", "3.0"
 
 _METRICS = "n_train long, n_test long, tn long, fp long, fn long, tp long, accuracy double"
+_CONTEST = (
+    "loan_id string, outcome int, champion_probability decimal(6,4), challenger_probability double"
+)
+_DECISION = {
+    "n_train": "long",
+    "champion_auc": "double",
+    "challenger_auc": "double",
+    "promoted": "boolean",
+}
 
 
 def trained_store(spark: SparkSession, data_dir: str, *more_tables: str) -> Store:
@@ -106,6 +117,27 @@ def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_proposed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back office's edits of loans and borrowers, each tried alone on the saved model."""
+    store = trained_store(spark, data_dir)
+    scoring.score_proposed_edits(store, read_one(spark, data_dir, "mixed_changes"), REPORTING_DATE)
+    results = scoring.request_results(store[scoring.EDIT_SCORES], store[scoring.REJECTED_EDITS])
+    scores = ("probability_before", "probability_after", "verdict")
+    return results.select("change_id", "loan_id", "status", *INPUTS, *scores)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test a new forest against the run in use; returns both scores of each loan and who won."""
+    store = scratch_store(spark, data_dir, *FACT_TABLES, "model_runs", "predictions")
+    try:
+        run_date = utc_midnight(REPORTING_DATE)
+        figures = promotion.retrain_and_promote(store, MODEL_NAME, MODEL_VERSION, run_date)
+        contest = store[promotion.CONTEST]
+    except NothingToLearn:
+        figures, contest = {}, small_frame(spark, [], _CONTEST)
+    return contest.withColumns({n: F.lit(figures.get(n)).cast(t) for n, t in _DECISION.items()})
+
+
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each request's explanation; returns the contribution of each of its six inputs."""
     store = trained_store(spark, data_dir)
@@ -130,8 +162,8 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's probability under the class-balanced logistic baseline."""
-    examples, columns = training.training_examples(read_facts(spark, data_dir), REPORTING_DATE)
-    return baseline.logistic_baseline(examples.drop("loan_id"), columns)
+    examples, _ = training.training_examples(read_facts(spark, data_dir), REPORTING_DATE)
+    return baseline.logistic_baseline(examples.drop("loan_id"))
 
 
 def backtest_behaviour_model(

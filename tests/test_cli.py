@@ -9,13 +9,23 @@ from unittest.mock import create_autospec
 import pytest
 
 from loanlens.cli import main
-from loanlens.jobs import chain, feature_store, maintenance, report, scoring, training
+from loanlens.jobs import (
+    chain,
+    feature_store,
+    maintenance,
+    promotion,
+    report,
+    scoring,
+    tables,
+    training,
+)
 from loanlens.sources.applications import STANDARD_HEADER
 from loanlens.sources.export import export_path
 from tests.builders import write_csv
 from tests.support import sample_export
 
 SMALL_FOREST = {"trees": 3, "depth": 3}
+RUN = {"name": "forest", "version": "1", "run_date": "2025-06-30T00:00Z"}
 
 
 @pytest.fixture
@@ -59,6 +69,7 @@ def test_missing_settings_exit_with_two(run, monkeypatch):
         run("ingest", as_of="2025-06-30")
     monkeypatch.delenv("LOANLENS_DB_URL", raising=False)
     assert run("pull") == 2
+    assert run("reload-database", applications=".", as_of="2025-06-30") == 2
 
 
 def test_failures_exit_with_one(run, requests, tmp_path):
@@ -80,7 +91,7 @@ def test_each_stage_runs_alone_from_the_previous_output(run, store, applications
     assert printed()["n_test"] == 20
     assert scoring.current_model(store).columns == ["principal_amount", "term_months", "age"]
     assert run("score", requests=requests) == 0
-    assert run("log-run", name="forest", version="1", run_date="2025-06-30T00:00Z") == 0
+    assert run("log-run", **RUN) == 0
     assert run("score-portfolio", run_id=printed()["run_id"], as_of="2025-06-30") == 0
     assert store["predictions"].count() == 100
 
@@ -128,6 +139,11 @@ def test_housekeeping_and_stream_commands(spark, run, store, applications, tmp_p
     [
         ("tune", training, "tune_forest", {"as_of": "2025-06-30"}),
         ("explain", scoring, "explain_requests", {"requests": "."}),
+        ("train", training, "train_from_file", {"file": "own.csv"}),
+        ("what-if", scoring, "score_scenarios", {"requests": ".", "scenarios": '{"a": {}}'}),
+        ("score-edits", scoring, "score_proposed_edits", {"changes": ".", "as_of": "2025-06-30"}),
+        ("promote", promotion, "retrain_and_promote", RUN),
+        ("repair", tables, "repair_tables", {}),
         ("report", report, "write_report", {}),
         ("fill-flags", maintenance, "fill_delinquency_flags", {}),
         ("compact-features", feature_store, "compact_feature_store", {}),

@@ -9,10 +9,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from loanlens.errors import InputError
-from loanlens.jobs import scoring, training
+from loanlens.jobs import promotion, scoring, training
 from loanlens.modeling import encoding, explain, forest, metrics, training_file
 from loanlens.modeling.forest import ForestSettings
 from loanlens.modeling.monitoring import explanation_summary
@@ -21,7 +22,8 @@ from loanlens.operators.sampling import fold_of
 from loanlens.plans import features, models, monitoring, streams
 from loanlens.plans.common import read_facts
 from loanlens.sources.export import read_one
-from tests.builders import AS_OF, NOON, uid, write_csv
+from loanlens.sources.store import Transaction
+from tests.builders import AS_OF, NOON, change, fill_store, uid, write_csv
 from tests.support import assert_same_rows, run_sql, sample_export
 
 SMALL = ForestSettings(n_trees=5, max_depth=3)
@@ -33,6 +35,10 @@ def area_under_curve(rows):
     return (defaulted > repaid).mean() + (defaulted == repaid).mean() / 2
 
 
+def as_lists(examples):
+    return examples.withColumn("features", vector_to_array(F.col("features"))).collect()
+
+
 @pytest.fixture(scope="module")
 def export():
     return sample_export("sf0.01")
@@ -121,6 +127,93 @@ def test_equal_inputs_score_equally_in_every_scenario(spark, export, applicants,
         assert row.label_changed == ((own > 0.5) != (row.probability_default > 0.5))
 
 
+def test_a_users_own_scenarios_are_scored_by_the_saved_model(trained, requests, applicants, scores):
+    key, own = next(iter(applicants.items()))
+    scoring.score_scenarios(trained, requests, {"copy": {name: own[name] for name in INPUTS}})
+    varied = trained[scoring.SCENARIO_SCORES].groupBy("probability_default", "verdict").count()
+    assert varied.collect() == [(scores[key].probability_default, scores[key].verdict, len(scores))]
+    for wrong in ({}, [1], {"a": 1}, {"a": {"salary": 1}}, {"a": {"age": "old"}}):
+        with pytest.raises(InputError, match="scenario"):
+            scoring.score_scenarios(trained, requests, wrong)
+
+
+def test_proposed_edits_are_tried_alone_on_every_loan_that_they_reach(trained, store, table):
+    loan = {"account_id": uid(1), "principal_amount": 1_000, "term_months": 12}
+    fill_store(
+        store,
+        customers=[{"birth_date": "1980-05-01", "job": "skilled"}],
+        accounts=[{"customer_id": uid(1)}],
+        loans=[loan, loan | {"principal_amount": "9000.01"}, loan | {"term_months": None}],
+    )
+    with store.transaction() as transaction:
+        path = transaction.new_artifact(training.MODEL)
+        forest.save_model(store.spark, scoring.current_model(trained), path)
+    edits = [
+        ("loans", 1, {"principal_amount": " 9000.005", "loan_status": "ignored"}),
+        ("customers", 1, {"birth_date": "2000-01-01", "job": None}),
+        ("loans", 1, {"term_months": None, "principal_amount": "-1"}),
+        ("loans", 1, {"interest_rate": "0.1"}),
+        ("loans", 3, {"term_months": "6"}),
+    ]
+    feed = [change(n, name, "update", uid(key), body) for n, (name, key, body) in enumerate(edits)]
+    scoring.score_proposed_edits(store, table("row_changes", *feed * 2), AS_OF)
+
+    raised, first, second = sorted(store[scoring.EDIT_SCORES].collect())
+    assert raised[:5] == (0, uid(1), second.principal_amount, 12, 45)
+    assert [(row.loan_id, row.age, row.job) for row in (first, second)] == [
+        (uid(1), 25, None),
+        (uid(2), 25, None),
+    ]
+    assert raised.probability_before == first.probability_before < raised.probability_after
+    assert raised.probability_after == second.probability_before
+    assert store[scoring.REJECTED_EDITS].collect() == [
+        (2, uid(1), ["principal_amount: negative", "term_months: null"])
+    ]
+
+
+def test_the_back_offices_edits_get_verdicts(spark, export, trained):
+    for row in models.score_proposed_edits(spark, export).collect():
+        if row.status == "rejected":
+            assert set(row[3:]) == {None}
+        else:
+            assert row.verdict == ("alert" if row.probability_after > 0.5 else "approved")
+
+
+@pytest.mark.parametrize("champion_is_right", [False, True])
+def test_a_challenger_is_put_in_use_only_if_it_wins(store, monkeypatch, champion_is_right):
+    numbers, loan = range(1, 61), {"account_id": uid(1), "term_months": 1}
+    logged = [
+        {"run_id": uid(1), "loan_id": uid(n), "snapshot_date": day, "probability": int(is_high)}
+        for n in numbers[::4]
+        for day, is_high in (("2025-03-31", (n > 30) == champion_is_right), ("2024-03-31", False))
+    ]
+    fill_store(
+        store,
+        customers=[{"birth_date": "1980-05-01"}],
+        accounts=[{"customer_id": uid(1)}],
+        loans=[loan | {"principal_amount": int(n > 30)} for n in numbers],
+        delinquencies=[{"loan_id": uid(n), "default_flag": n > 30} for n in numbers],
+        model_runs=[{}, {}],
+        predictions=logged,
+    )
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Transaction, "commit", lambda _: 1 / 0)
+        promotion.retrain_and_promote(store, "forest", "2", NOON, SMALL)
+    assert store.snapshot().version == 1
+
+    for _ in range(2):
+        assert promotion.retrain_and_promote(store, "forest", "2", NOON, SMALL) == {
+            "n_train": 45,
+            "champion_auc": float(champion_is_right),
+            "challenger_auc": 1,
+            "promoted": not champion_is_right,
+        }
+    stored, challenger = store.snapshot(), training.run_id_of("forest", "2", NOON)
+    assert stored["model_runs"].count() == 3 and stored[promotion.CONTEST].count() == 15
+    assert stored.marks[promotion.RUN_IN_USE] == (uid(1) if champion_is_right else challenger)
+    assert (training.MODEL in stored.artifacts) != champion_is_right
+
+
 def test_contributions_add_up_to_the_score(spark, export, trained, applicants, scores):
     explained = models.explain_scores(spark, export).orderBy("feature_rank").collect()
     (base_value,) = {row.base_value for row in explained}
@@ -168,6 +261,10 @@ def test_a_run_and_its_predictions_are_logged_once(spark, export, trained):
     assert trained["predictions"].count() == before["predictions"].count() + len(scored)
     assert before["predictions"].exceptAll(trained["predictions"]).isEmpty()
 
+    defaulted = {row.loan_id for row in trained["delinquencies"].where("default_flag").collect()}
+    of_defaulted = fmean(row.probability for row in scored if row.loan_id in defaulted)
+    assert of_defaulted > fmean(row.probability for row in scored if row.loan_id not in defaulted)
+
 
 def test_logged_explanations_can_be_summarised(trained):
     run_id = training.log_model_run(trained, "explained", "1", NOON)
@@ -191,9 +288,7 @@ def test_a_forest_is_the_same_for_any_layout_and_after_reloading(spark, tmp_path
     rows = spark.range(300).selectExpr(
         "id", "id % 60 AS age", "'male' AS gender", "if(id % 7 = 0, 'a.b', 'c') AS job"
     )
-    examples = rows.withColumns(
-        {"features": encoding.feature_array(columns), "target": (F.col("age") < 20).cast("int")}
-    )
+    examples = encoding.with_features(rows, columns).withColumn("target", F.expr("int(age < 20)"))
     model = forest.train_forest(examples, columns, ["id"], SMALL)
     scored = model.score(rows).collect()
     assert all(row.prediction_label == (row.age < 20) for row in scored)
@@ -229,7 +324,7 @@ def test_training_and_scoring_encode_awkward_levels_alike(spark, store, awkward_
     )
     assert {"job_skilled", "job_Skilled", "job_skilled ", "job_ñ\n😀"} < set(written.columns)
     assert summary == {
-        "n_rows": written.count(),
+        "n_rows": written.records.count(),
         "n_columns": len(written.columns),
         "n_unlabelled": store[training.UNLABELLED].count(),
     }
@@ -239,15 +334,41 @@ def test_training_and_scoring_encode_awkward_levels_alike(spark, store, awkward_
         encoding.is_complete()
     )
     assert_same_rows(
-        from_file.collect(),
-        facts.select("delinquency_id", "target", encoding.feature_array(columns)).collect(),
+        as_lists(from_file),
+        as_lists(encoding.with_features(facts, columns).select(*from_file.columns)),
     )
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    rows = spark.range(encoding.MAX_LEVELS + 1).selectExpr("string(id) AS job")
-    with pytest.raises(InputError, match="distinct values"):
-        encoding.Vocabulary.fit(rows, ["job"])
+def test_features_follow_any_order_of_columns(frame):
+    rows = frame([(30, "a", None), (40, "b", "x")], "age int, job string, product_type string")
+    encoded = encoding.with_features(rows, ["product_type_x", "age", "job_a"])
+    assert [row.features for row in as_lists(encoded)] == [[0, 30, 1], [1, 40, 0]]
+    with pytest.raises(InputError, match="reads 'income'"):
+        encoding.with_features(rows, ["age", "income"])
+
+
+def test_a_supplied_file_needs_no_key_and_its_identical_records_all_count(store, tmp_path):
+    records = [[" 1.5", 1, "True"], [-2e3, 0, "False"]] * 50 + [["NA", 1, 0], [1, "", 0]]
+    path = write_csv(tmp_path / "own.csv", ["a,b", "target", "C"], records, lineterminator="\r\n")
+    figures = training.train_from_file(store, path, SMALL)
+    assert (figures["n_train"], figures["n_test"], figures["accuracy"]) == (80, 20, 1)
+    assert scoring.current_model(store).columns == ["a,b", "C"]
+    counts = store[training.FILE_SCORES].groupBy("values", "prediction_label", "split").count()
+    assert sorted(counts.collect()) == [
+        (values, label, split, n)
+        for values, label in (([-2e3, 0], 0), ([1.5, 1], 1))
+        for split, n in (("test", 10), ("train", 40))
+    ]
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [([1, 0], "both classes"), (["tall", 1], "tall"), ([1, 2], "neither 0 nor 1"), ([1], "header")],
+)
+def test_an_unusable_supplied_file_fails_clearly(store, tmp_path, record, complaint):
+    path = write_csv(tmp_path / "own.csv", ["x", "target"], [[0, 0], record] * 5)
+    with pytest.raises(Exception, match=complaint):
+        training.train_from_file(store, path, SMALL)
 
 
 def test_metrics_of_a_model_that_never_alerts(frame):
@@ -273,7 +394,7 @@ def test_tuning_scores_each_fold_by_a_forest_that_never_saw_its_loans(spark, sto
     training.tune_forest(store, AS_OF, SMALL)
     trials = store[training.DEPTH_TRIALS].orderBy("max_depth").collect()
     (best,) = [trial for trial in trials if trial.is_best]
-    assert best == max(trials, key=lambda trial: trial.mean_auc)
+    assert best == max(trials, key=lambda trial: trial.mean_auc) and best.mean_auc >= 0.62
     assert scoring.current_model(store).forest.getMaxDepth() == best.max_depth
 
     examples, columns = training.training_examples(read_facts(spark, export), AS_OF)
@@ -313,6 +434,7 @@ def test_behaviour_predicts_later_defaults(spark):
 def test_models_need_both_classes(spark, empty_export):
     assert models.logistic_baseline(spark, empty_export).isEmpty()
     assert models.backtest_behaviour_model(spark, empty_export).isEmpty()
+    assert models.retrain_and_promote(spark, empty_export).isEmpty()
 
 
 def test_calibration_is_monotone_and_keeps_each_runs_default_rate(spark, awkward_export):
