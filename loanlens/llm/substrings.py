@@ -81,7 +81,9 @@ def repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     def count_bucket(bucket: pa.Table) -> pa.Table:
         return _covered_runs(_repeats_in(bucket), window_words)
 
-    windows = texts.mapInArrow(hash_windows, "bucket long, hashes binary, places binary")
+    # What a task sends where depends on its slices, so a retry must see the rows in the same order.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    windows = in_order.mapInArrow(hash_windows, "bucket long, hashes binary, places binary")
     runs = windows.groupBy("bucket").applyInArrow(count_bucket, "doc_id long, start int, end int")
     return _merge_runs(runs)
 
@@ -90,12 +92,11 @@ def _bucketed_windows(
     doc_ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Packed windows by bucket. Those already known to be repeats travel without their hashes."""
-    order = np.argsort(doc_ids, kind="stable")
-    words = Words.of(texts.take(order))
+    words = Words.of(texts)
     windows = Spans.windows(words.lengths, width)
     hashes = windows.hashes(words.hashes(seed=0))
     buckets = ((windows.hashes(words.hashes(seed=1)) >> 16) % n_buckets).astype(np.int64)
-    places = np.stack([np.repeat(doc_ids[order], windows.counts), ranges(0, windows.counts)])
+    places = np.stack([np.repeat(doc_ids, windows.counts), ranges(0, windows.counts)])
 
     known = _occurs_earlier(hashes ^ buckets.view(np.uint64), places)
     yield _pack(buckets[~known], places[:, ~known], hashes[~known])
