@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -38,41 +39,45 @@ def balance(lengths: Sequence[int], n_windows: int) -> np.ndarray:
     return np.array(windows, np.int64)
 
 
-def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each length, with windows added for as long as any exceeds ``capacity``."""
+def fit_windows(lengths: np.ndarray, capacity: int, max_windows: int) -> np.ndarray:
+    """The window of each length. While any exceeds ``capacity``, more are added up to a limit."""
     is_full = lengths == capacity
-    windows = np.cumsum(is_full) - 1
-    rest = lengths[~is_full]
-    n_windows = int(max(-(-rest.sum() // capacity), np.count_nonzero(2 * rest > capacity)))
+    n_full, rest = np.count_nonzero(is_full), lengths[~is_full]
+    windows, n_shared = np.cumsum(is_full) - 1, int(-(-rest.sum() // capacity))
     while len(rest):
-        balanced = balance(rest.tolist(), n_windows)
-        excess = int(np.bincount(balanced, rest).max()) - capacity
-        if excess <= 0:
-            windows[~is_full] = np.count_nonzero(is_full) + balanced
+        windows[~is_full] = n_full + balance(rest.tolist(), n_shared)
+        excess = int(np.bincount(windows, lengths).max()) - capacity
+        n_spare = int(max_windows - n_full - n_shared)
+        if excess <= 0 or n_spare <= 0:
             break
         # Half of what would absorb that excess in every window: few trials, little overshoot.
-        n_windows += max(1, n_windows * excess // (2 * capacity))
+        n_shared += min(max(1, n_shared * excess // (2 * capacity)), n_spare)
     return windows
 
 
 def cut_and_fit(
     lengths: np.ndarray, capacity: int, max_padding: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the lengths, cutting some if that takes over ``max_padding`` more windows than needed.
+    """Fit the lengths into at most ``max_padding`` more windows than they would fill.
 
     Returns the lengths of the parts, in the order of what they were cut from, and their windows.
-    Differencing evens windows out with short lengths, so each round takes tails of many sizes,
-    from one id up to a half, off the longest eighth.
+    Only if the windows run out is anything cut: one that is still too full hands the tail of its
+    longest member to the emptiest ones.
     """
     fewest = -(-lengths.sum() // capacity)
-    while True:
-        windows = fit_windows(lengths, capacity)
-        if windows.max() + 1 <= fewest * (1 + max_padding):
-            return lengths, windows
-        longest = np.argsort(-lengths, kind="stable")[: len(lengths) // 8 + 1]
-        longest = longest[lengths[longest] > 1]
-        shares = np.linspace(1, 0, len(longest), endpoint=False) ** 2 / 2
-        tails = np.maximum((lengths[longest] * shares).astype(np.int64), 1)
-        heads = lengths.copy()
-        heads[longest] -= tails
-        lengths = np.insert(heads, longest + 1, tails)
+    windows = fit_windows(lengths, capacity, int(fewest * (1 + max_padding)))
+    totals = np.bincount(windows, lengths).astype(np.int64)
+    parts = [[part] for part in zip(lengths, windows)]
+    overfull = np.flatnonzero(totals[windows] > capacity)
+    for item in overfull[np.lexsort((-lengths[overfull], -totals[windows[overfull]]))]:
+        tail = min(totals[windows[item]] - capacity, lengths[item])
+        totals[windows[item]] -= tail
+        parts[item] = [(lengths[item] - tail, windows[item])]
+        while tail:
+            emptiest = totals.argmin()
+            moved = min(tail, capacity - totals[emptiest])
+            parts[item].append((moved, emptiest))
+            totals[emptiest] += moved
+            tail -= moved
+    part_lengths, part_windows = np.array(list(chain.from_iterable(parts))).T
+    return part_lengths[part_lengths > 0], part_windows[part_lengths > 0]

@@ -48,7 +48,13 @@ def test_differencing_equals_the_textbook_form(n_windows):
 
 def test_a_window_is_added_when_the_capacity_is_exceeded():
     lengths = np.array([8, 7, 6, 5, 4])
-    assert [fit_windows(lengths, capacity).max() + 1 for capacity in (16, 15, 10)] == [2, 3, 4]
+    assert [fit_windows(lengths, capacity, 9).max() + 1 for capacity in (16, 15, 10)] == [2, 3, 4]
+
+
+def test_little_is_cut_and_nothing_if_padding_is_allowed():
+    lengths = np.random.default_rng(0).lognormal(6.3, 0.8, 1_000).astype(int) % 2_048 + 1
+    assert np.array_equal(cut_and_fit(lengths, 2_048, max_padding=0.1)[0], lengths)
+    assert len(cut_and_fit(lengths, 2_048, max_padding=0.01)[0]) < 1_200
 
 
 @settings(deadline=None)
