@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by collision counting, spread over a cluster.
 
 A window on a random line holds a fixed share of all vectors, so counting collisions over a whole
-table would be quadratic. They are counted within cells instead: in each of several rounds, the
+table would be quadratic. They are counted within cells instead: in each of several divisions, the
 vectors that lie on the same sides of a few more lines. Cells stay small as the table grows, and
-the number of rounds is calibrated together with the collision count.
+the number of divisions is calibrated together with the collision count.
 
 Crowds are handled without dropping anything. Equal vectors are searched once. Vectors within half
 the linking angle of one anchor are all linked by the triangle inequality, so such a clique is
@@ -27,7 +27,7 @@ from loanlens.llm.runtime import ship_library
 from loanlens.operators.joins import lookup
 from loanlens.sources.scratch import materialize
 
-_CELL = ["round", "cell"]
+_CELL = ["division", "cell"]
 
 
 def embedding_groups(
@@ -88,19 +88,19 @@ def _is_usable() -> Column:
 
 
 def _cell_layout(n_cells: float, threshold: float, recall: float) -> tuple[int, int]:
-    """The lines per round, and the rounds after which a linked pair has likely shared a cell."""
+    """The lines per division, and the divisions that it takes for linked pairs to share a cell."""
     depth = math.ceil(math.log2(max(n_cells, 1)))
     apart = 1 - (1 - math.acos(threshold) / math.pi) ** depth
     return depth, math.ceil(math.log(1 - recall, apart)) if apart else 1
 
 
-def _cells(depth: int, n_rounds: int, seed: int) -> Column:
+def _cells(depth: int, n_divisions: int, seed: int) -> Column:
     @F.arrow_udf("array<long>")
     def cells(embeddings: pa.Array) -> pa.Array:
-        codes = np.zeros((len(embeddings), n_rounds), np.int64)
+        codes = np.zeros((len(embeddings), n_divisions), np.int64)
         for rows, units in _units_by_length(embeddings):
-            sides = units @ random_lines(units.shape[1], n_rounds * depth, seed).T > 0
-            bits = sides.reshape(len(units), n_rounds, depth) @ (1 << np.arange(depth))
+            sides = units @ random_lines(units.shape[1], n_divisions * depth, seed).T > 0
+            bits = sides.reshape(len(units), n_divisions, depth) @ (1 << np.arange(depth))
             codes[rows] = units.shape[1] << depth | bits
         return row_lists(codes)
 
@@ -134,7 +134,7 @@ def _find_crowds(points: DataFrame, threshold: float, limit: int) -> tuple[DataF
 def _clique_members(crowded: DataFrame, threshold: float) -> DataFrame:
     """Each ``embedding`` that is within half the linking angle of an anchor, with its ``clique``.
 
-    A cell's anchor is the member that draws the lowest lot. Lots are the same in every round, so
+    A cell's anchor is the member that draws the lowest lot. Lots are the same in every division, so
     that a crowd ends up as one clique.
     """
 
@@ -176,15 +176,15 @@ def _tiled(points: DataFrame, crowds: DataFrame, tile_rows: int) -> DataFrame:
 def _link_tile(tile: pa.Table, test: CollisionTest) -> pa.Table:
     """Each linked point of a tile, with its number of links there and its root among them.
 
-    A pair counts only in the first round in which it shares a cell.
+    A pair counts only in the first division in which it shares a cell.
     """
-    first, second, round_number = (tile[name][0].as_py() for name in ("first", "second", "round"))
+    first, second, division = (tile[name][0].as_py() for name in ("first", "second", "division"))
     tile = tile.sort_by("node")
     left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (first, second))
     is_open = (left[:, None] < right) | (first != second)
     cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     is_open &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
-    for cells in _matrix(tile["cells"].combine_chunks()).T[:round_number]:
+    for cells in _matrix(tile["cells"].combine_chunks()).T[:division]:
         is_open &= cells[left, None] != cells[right]
     if is_open.any():
         units = unit_vectors(_matrix(tile["embedding"].combine_chunks()))

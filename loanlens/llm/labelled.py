@@ -29,5 +29,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def fetch_sample(sample: DataFrame) -> pa.Table:
-    """Bring a ``labelled_sample`` to the driver, in an order that no shuffle can change."""
+    """Collect a ``labelled_sample``, in an order that no shuffle can change."""
     return sample.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])

@@ -50,8 +50,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, rows_per_language: int = 5_000) -> LanguageModel:
     """Count trigrams in about ``rows_per_language`` whole texts of each ``lang``, or all it has.
 
-    Rows whose ``lang`` is no language tag are not used. The driver receives 65,536 counts for each
-    language.
+    Rows whose ``lang`` is no language tag are not used. 65,536 counts per language are collected.
     """
     ship_library(docs.sparkSession)
     labelled = docs.select("doc_id", "text", primary_language("lang").alias("lang"))

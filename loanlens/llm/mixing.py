@@ -38,7 +38,7 @@ def source_sizes(sizes: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Add a ``weight`` that goes round ``cycle``, with the sources by code point and null last."""
+    """Add a ``weight`` that repeats ``cycle``, with the sources by code point and null last."""
     order = ["is_unnamed", "source"]
     ranged, chunk = range_chunks(sources.withColumn("is_unnamed", F.isnull("source")), [], order)
     numbered = scan(ranged, [], order, chunk, before={"position": sum_of(F.lit(1))})

@@ -70,7 +70,7 @@ def fit_quality_model(
 
     The space is a truncated singular value decomposition of term profiles, weighted by inverse
     document frequency. A neighbour's vote weighs its cosine to the power ``sharpness``. Only the
-    profiles reach the driver, 4 KB each, and the model has ``max_rows * dimensions`` numbers.
+    profiles are collected, 4 KB each, and the model has ``max_rows * dimensions`` numbers.
     """
     profile = per_text(docs.sparkSession, lambda t: row_lists(term_profiles(t)), "array<float>")
     sample = labelled_sample(docs, labels, max_rows).withColumn("profile", profile("text"))

@@ -87,13 +87,13 @@ def train(
     texts: pa.Array,
     labels: np.ndarray,
     weights: np.ndarray,
-    rounds: int = 5,
+    phases: int = 5,
     steps: int = 80,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the network to labels of whole texts, which do not say where the toxic passage is.
 
-    Each round takes ``steps`` gradient steps on every text's most suspect window: at first by the
+    Each phase takes ``steps`` gradient steps on every text's most suspect window: at first by the
     lexicon's evidence, then by the network's own scores. Without any toxic example, every text
     scores near 0.
     """
@@ -109,12 +109,12 @@ def train(
         return ToxicityModel(lexicon, parameters)
 
     windows, optimizer = _Windows(words, lexicon), Adam(parameters, _WEIGHT_DECAY)
-    for done in range(rounds):
+    for done in range(phases):
         suspects = windows.worst(windows.logits(parameters) if done else windows.evidence())
         for step in range(steps):
             batch = random.integers(len(labels), size=_TRAINING_BATCH)
             found = windows.gradients(parameters, suspects[batch], labels[batch], weights[batch])
-            optimizer.step(found, _LEARNING_RATE * (1 - (done + step / steps) / rounds))
+            optimizer.step(found, _LEARNING_RATE * (1 - (done + step / steps) / phases))
     return ToxicityModel(lexicon, parameters)
 
 

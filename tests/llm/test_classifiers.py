@@ -126,7 +126,7 @@ def insult_model():
     # Many copies of one toxic text must not make its harmless words look toxic.
     texts += [f"{texts[0]} teapot"] * 100
     labels = np.array([int(n % 5 == 0 or n >= 400) for n in range(500)])
-    return toxicity.train(pa.array(texts), labels, np.ones(500), rounds=3, steps=50)
+    return toxicity.train(pa.array(texts), labels, np.ones(500), phases=3, steps=50)
 
 
 def test_an_insult_is_found_anywhere_in_a_long_text(insult_model):
