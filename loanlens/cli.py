@@ -153,6 +153,12 @@ def _train(args: Namespace) -> dict[str, float]:
     return training.train_and_evaluate(args.store, settings, without=args.without)
 
 
+def _train_direct(args: Namespace) -> dict[str, float]:
+    """Fit, evaluate and save the model straight from the tables, without a training file."""
+    settings = ForestSettings(args.trees, args.depth)
+    return training.train_from_tables(args.store, args.as_of, settings)
+
+
 def _tune(args: Namespace) -> None:
     """Choose the forest's depth by cross-validation and save that model."""
     training.tune_forest(args.store, args.as_of, ForestSettings(args.trees))
@@ -276,6 +282,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
     "append": (_append, "store files to"),
     "features": (_features, "store as-of"),
     "train": (_train, "store file trees depth without"),
+    "train-direct": (_train_direct, "store as-of trees depth"),
     "tune": (_tune, "store as-of trees"),
     "promote": (_promote, "store name version run-date trees depth"),
     "log-run": (_log_run, "store name version run-date"),

@@ -75,6 +75,20 @@ def train_and_evaluate(
     return transaction.marks[MODEL_METRICS]
 
 
+def train_from_tables(
+    store: Store, as_of: date, settings: ForestSettings = ForestSettings(), test_size: float = 0.2
+) -> dict[str, float]:
+    """``train_and_evaluate`` without the training file, whose width grows with the categories.
+
+    The facts are handed over once, as Parquet, and give the same model.
+    """
+    with store.transaction() as transaction:
+        facts = loan_facts(**transaction.before.pick(*FACT_TABLES))
+        examples, columns = training_examples(facts, as_of)
+        _fit_and_test(transaction, examples.drop("loan_id"), columns, settings, test_size)
+    return transaction.marks[MODEL_METRICS]
+
+
 def train_from_file(
     store: Store,
     path: str,

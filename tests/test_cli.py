@@ -140,6 +140,7 @@ def test_housekeeping_and_stream_commands(spark, run, store, applications, tmp_p
         ("tune", training, "tune_forest", {"as_of": "2025-06-30"}),
         ("explain", scoring, "explain_requests", {"requests": "."}),
         ("train", training, "train_from_file", {"file": "own.csv"}),
+        ("train-direct", training, "train_from_tables", {"as_of": "2025-06-30"}),
         ("what-if", scoring, "score_scenarios", {"requests": ".", "scenarios": '{"a": {}}'}),
         ("score-edits", scoring, "score_proposed_edits", {"changes": ".", "as_of": "2025-06-30"}),
         ("promote", promotion, "retrain_and_promote", RUN),
@@ -150,7 +151,7 @@ def test_housekeeping_and_stream_commands(spark, run, store, applications, tmp_p
     ],
 )
 def test_a_command_calls_its_job(run, store, monkeypatch, command, module, job, options):
-    stand_in = create_autospec(getattr(module, job))
+    stand_in = create_autospec(getattr(module, job), return_value=None)
     monkeypatch.setattr(module, job, stand_in)
     assert run(command, **options) == 0
     assert stand_in.call_args.args[0].root == store.root

@@ -339,6 +339,15 @@ def test_training_and_scoring_encode_awkward_levels_alike(spark, store, awkward_
     )
 
 
+def test_training_from_the_tables_gives_the_model_of_the_training_file(store, awkward_export):
+    store.link_export(awkward_export)
+    training.train_from_tables(store, AS_OF, SMALL)
+    direct = store[training.HOLDOUT_SCORES].collect()
+    training.build_training_set(store, AS_OF)
+    training.train_and_evaluate(store, SMALL)
+    assert_same_rows(store[training.HOLDOUT_SCORES].collect(), direct)
+
+
 def test_features_follow_any_order_of_columns(frame):
     rows = frame([(30, "a", None), (40, "b", "x")], "age int, job string, product_type string")
     encoded = encoding.with_features(rows, ["product_type_x", "age", "job_a"])
