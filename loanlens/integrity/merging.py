@@ -107,13 +107,13 @@ def update_rows(
     """
     judged = _judged(feed, table, [UPDATE], columns)
     sound, keyed = judged.where(_is_sound()), stored.withColumnRenamed(table.key, "row_key")
-    known = materialize(keys_among(keyed, sound, "row_key"))
-    versions = last_assignments(
+    folded = last_assignments(
         sound, stamped_assignments(table, columns), F.count("*").alias("n_updates")
-    ).join(known, "row_key", "left_semi")
+    )
+    versions = materialize(folded.join(keyed.select("row_key"), "row_key"))
     rows = assign(stored, _newer_than(versions, earlier), table.key, "left").select(*stored.columns)
 
-    unknown = lookup(sound, known, ["row_key"], "left_anti")
+    unknown = lookup(sound, versions.select("row_key"), ["row_key"], "left_anti")
     unknown = unknown.withColumn("reasons", F.lit([f"{table.key}: unknown"]))
     return Merge(rows, _refused(judged.unionByName(unknown)), versions)
 

@@ -115,8 +115,7 @@ def _rewrite(
 
     written_to, ended, rewritten = _tables_in(written), _ended_rows(tables, settled), {}
     for name, table in TABLES.items():
-        loose_parents = [field.parent for field in table.optional_keys]
-        if name not in written_to and ended.keys().isdisjoint([name, *loose_parents]):
+        if not (name in written_to or name in ended or _loses_a_parent(tables[name], table, ended)):
             continue
         kept = tables[name]
         if name in ended:
@@ -164,6 +163,14 @@ def _assignments(table: Table) -> dict[str, Column]:
     return assigned
 
 
+def _loses_a_parent(rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]) -> bool:
+    return any(
+        not rows.join(ended[key.parent], F.col(key.name) == F.col("row_key"), "left_semi").isEmpty()
+        for key in table.optional_keys
+        if key.parent in ended
+    )
+
+
 def _clear_ended_parents(
     rows: DataFrame, table: Table, ended: Mapping[str, DataFrame]
 ) -> DataFrame:

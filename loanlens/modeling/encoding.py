@@ -25,7 +25,6 @@ from loanlens.operators.ordered import number_rows
 from loanlens.operators.projection import stack
 from loanlens.portfolio.facts import labelled
 from loanlens.sources.literals import small_frame
-from loanlens.sources.scratch import materialize
 
 TARGET = "target"
 NUMERIC_FEATURES = ("principal_amount", "term_months", "age", "gender_numeric")
@@ -55,7 +54,7 @@ class Vocabulary:
         firsts = [first for _, first, _ in inputs]
         indicator = F.when(~number.isin(firsts), number - 1 - n_true(number > n for n in firsts))
         levels = numbered.select(*counted.columns, indicator.cast("int").alias("indicator"))
-        return cls(materialize(levels), sum(n_levels - 1 for _, _, n_levels in inputs))
+        return cls(levels, sum(n_levels - 1 for _, _, n_levels in inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:

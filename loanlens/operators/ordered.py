@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from loanlens.sources.scratch import materialize
 
 # One task sorts a smaller group faster than it could be split.
 HOT_ROWS = 100_000
+FEW_ROWS = 1_000
 
 
 def latest(df: DataFrame, by: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
@@ -141,11 +143,20 @@ def range_chunks(
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), F.col("_range")
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[str | Column], name: str, few_rows: int = FEW_ROWS
+) -> DataFrame:
     """Add each row's number from 1 in a unique ``order``, with no task sorting more than a range.
 
-    The ranges come from a sample, so they are written out. Only their sizes reach the driver.
+    Up to ``few_rows`` are simply fetched in order. More are cut into ranges, which come from a
+    sample and so are written out, and only the sizes of those are collected.
     """
+    df = materialize(df)
+    leading = df.orderBy(*order).limit(few_rows + 1).toArrow()
+    if len(leading) <= few_rows:
+        numbers = pa.array(range(1, len(leading) + 1), pa.int64())
+        return df.sparkSession.createDataFrame(leading.append_column(name, numbers))
+
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranged = materialize(ranged.withColumns(place))

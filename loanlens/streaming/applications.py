@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,8 +34,9 @@ def ingest_stream(
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         arrived = read_arrivals(store.spark, [file for (file,) in batch.collect()])
-        screened = materialize(_with_record_key(screen(arrived)))
-        judged = _refuse_repeats(screened, transaction.before.get(LOADED))
+        screened = screen(arrived, all_remarks=True)
+        placed = materialize(screened.withColumn("place", F.monotonically_increasing_id()))
+        judged = _refuse_repeats(_with_record_key(placed), transaction.before.get(LOADED))
         keyed = materialize(link_keys(judged, "record_key").drop("record_key", "place"))
         for name, rows in load_outputs(keyed, loaded_on, datetime.now(UTC)).items():
             transaction.append(name, rows)
@@ -44,20 +45,20 @@ def ingest_stream(
     return write_to_store(files, store, "applications", load, interval=interval)
 
 
-def _with_record_key(screened: DataFrame) -> DataFrame:
+def _with_record_key(placed: DataFrame) -> DataFrame:
     """Add the ``record_key`` that ids derive from, and the faults of a record's id and file."""
-    in_file = Window.partitionBy(SOURCE_FILE).orderBy("place")
-    placed = screened.withColumn("place", F.monotonically_increasing_id())
-    placed = placed.withColumn("place", F.row_number().over(in_file))
+    # One task reads a whole file, so its places are consecutive. A micro-batch has few files.
+    starts = F.broadcast(placed.groupBy(SOURCE_FILE).agg(F.min("place").alias("start")))
     given = F.col(GIVEN_ID)
     bad_id = F.when(given == "", "missing").when(given.isNotNull(), "bad_type")
     absent = F.transform(LACKING, lambda name: fault(name, F.lit(None), F.lit("omitted")))
-    by_place = F.concat_ws("#", SOURCE_FILE, "place")
+    by_place = F.concat_ws("#", SOURCE_FILE, F.col("place") - F.col("start"))
     return (
-        placed.withColumn("faults", F.when(F.size(LACKING) > 0, absent).otherwise(F.col("faults")))
+        placed.join(starts, SOURCE_FILE)
+        .withColumn("faults", F.when(F.size(LACKING) > 0, absent).otherwise(F.col("faults")))
         .withColumn("faults", _with_id_fault(given, F.when(F.isnull("application_id"), bad_id)))
         .withColumn("record_key", F.coalesce(F.col("application_id").cast("string"), by_place))
-        .drop(GIVEN_ID, LACKING)
+        .drop(GIVEN_ID, LACKING, "start")
     )
 
 

@@ -108,10 +108,7 @@ def _possible_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
 def _outcome_matches(rows: DataFrame) -> DataFrame:
     """The matches in which the prediction, the observation or both are new."""
-    sides = [
-        rows.where(F.isnotnull(columns[0])).select(*columns, F.col("is_new").alias(flag))
-        for columns, flag in ((_SCORED, "is_new_score"), (_OBSERVED, "is_new_observation"))
-    ]
+    sides = [rows.where(F.isnotnull(own[0])).select(*own, "is_new") for own in (_SCORED, _OBSERVED)]
     slices = materialize(hot_key_slices(*sides, "loan_id", ROWS_PER_SLICE))
     scored, observed = spread_over_grid(*sides, "loan_id", slices)
 
@@ -122,9 +119,10 @@ def _outcome_matches(rows: DataFrame) -> DataFrame:
     scored = scored.withColumn("period", F.explode(F.sequence(*ends)))
     observed = observed.withColumn("period", period(F.col("as_of_date")))
     days_later = F.datediff("as_of_date", "snapshot_date")
-    neighbours = scored.join(observed, ["loan_id", "period", "_cell"])
-    matches = neighbours.where(days_later.between(1, OUTCOME_DAYS))
-    return matches.where("is_new_score OR is_new_observation").select(
+    meeting = ["loan_id", "period", "_cell"]
+    of_new_scores = scored.where("is_new").join(observed, meeting)
+    of_old_scores = scored.where(F.isnull("is_new")).join(observed.where("is_new"), meeting)
+    return of_new_scores.union(of_old_scores).where(days_later.between(1, OUTCOME_DAYS)).select(
         "prediction_id",
         "delinquency_id",
         "run_id",

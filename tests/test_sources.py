@@ -94,7 +94,7 @@ def test_csv_files_are_matched_by_name_whatever_their_layout(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("extra string"))
 
 
-def test_two_thousand_files_of_one_layout_cost_the_driver_one_header(spark, tmp_path, monkeypatch):
+def test_one_header_is_fetched_for_two_thousand_files_of_one_layout(spark, tmp_path, monkeypatch):
     for n in range(2_000):
         (tmp_path / f"{n}.csv").write_text(f"a,b\n{n},x\n")
     fetch = Mock(wraps=csv_files._header)
