@@ -46,7 +46,8 @@ class Lifetimes:
         """
         marks = self._events.where(F.isnotnull("begins")).select(*self._row, "at", "begins")
         parent_ends = deletes = marks.where(~F.col("begins"))
-        for generation in _generations()[1:]:
+        (top,) = deletes.agg(F.min(depth())).first()
+        for generation in [] if top is None else _generations()[top + 1 :]:
             links = self._links().where(F.col("target_table").isin(generation))
             cascaded = self._cascade(links, parent_ends)
             marks, parent_ends = marks.union(cascaded), deletes.union(cascaded)
