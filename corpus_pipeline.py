@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
-and works on all that the one before it kept. All but the last return the columns they were given.
-The operators in ``loanlens.llm`` say what happens to nulls, ties and repeated rows.
+and works on all that the one before it kept. All but the last return the columns they were given,
+extra ones included. Texts of any length are read whole, and no documents in give no rows out.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that have no letters, or are in no language that can be told.
 
     The languages are learnt from the documents' own ``lang``, or from the corpus if none has one.
+    Null and empty texts go. A null ``lang`` or ``source`` does no harm, and repeated rows all stay.
     """
     is_labelled = not docs.where(F.isnotnull("lang")).isEmpty()
     examples = docs if is_labelled else read_corpus_table(spark, sf_dir, "documents")
@@ -30,12 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints differ by two bits."""
+    """Keep the smallest id of each group that SimHash links at two differing bits or fewer.
+
+    Texts without words are one group. A repeated row stays once, and a row without an id goes.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words seen earlier, and drop the documents that had nothing else."""
+    """Cut out passages of 20 words seen earlier, and drop the documents that had nothing else.
+
+    ``n_chars`` follows the cut. Null and empty texts and rows without an id pass unchanged, and a
+    row is no repeat of another with its own id.
+    """
     cut = remove_repeated_passages(docs.select("doc_id", "text", _other_columns(docs)))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
@@ -44,12 +52,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; copies keep their id."""
+    """Repeat or leave out documents until each source has its share; copies keep their id.
+
+    Null is a source like any other, and a null text has no words. Rows with one id fare alike.
+    """
     return apply_mix(docs, standard_mix(document_sizes(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row: one row per piece, with its sequence, offset and token ids."""
+    """Tokenize and pack every row: one row per piece, with its sequence, offset and token ids.
+
+    Each copy of a document is packed, and a null or empty text is just the end id.
+    """
     return packed(docs)
 
 
