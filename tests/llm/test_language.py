@@ -83,6 +83,7 @@ def test_without_labels_or_rows_nothing_is_identified(frame):
 
 
 def test_markup_and_addresses_are_read(frame):
+    # The addresses and pages are made up for the test.
     cluttered = "<HTML x LANG='de-AT'><nav>a</nav>b<!--c-->&amp;<script>d"
     rows = [
         ("HTTPS://me@News.Example.co.uk:8/x", cluttered),
