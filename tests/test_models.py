@@ -20,14 +20,55 @@ from loanlens.modeling.monitoring import explanation_summary
 from loanlens.modeling.requests import INPUTS, valid_requests
 from loanlens.operators.sampling import fold_of
 from loanlens.plans import features, models, monitoring, streams
-from loanlens.plans.common import read_facts
+from loanlens.plans.common import LOAN_OUTCOMES_SQL, read_facts
+from loanlens.plans.quality import CHANGE_CELLS_SQL
 from loanlens.sources.export import read_one
 from loanlens.sources.store import Transaction
 from tests.builders import AS_OF, NOON, change, fill_store, uid, write_csv
-from tests.support import assert_same_rows, run_sql, sample_export
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_export
 
 SMALL = ForestSettings(n_trees=5, max_depth=3)
 
+SCORABLE_LOANS_SQL = """
+    SELECT loan_id, customer_id
+    FROM loans JOIN accounts USING (account_id) JOIN customers USING (customer_id)
+    WHERE term_months IS NOT NULL AND birth_date IS NOT NULL
+"""
+
+EDITS_SQL = f"""
+    SELECT change_id, loan_id, if(bool_or(reason IS NOT NULL OR raw_value IS NULL AND is_needed),
+                                  'rejected', 'scored')
+    FROM (
+        SELECT *, column_name IN ('principal_amount', 'term_months', 'birth_date') AS is_needed
+        FROM ({CHANGE_CELLS_SQL.replace("row_changes", "mixed_changes")})
+    )
+    JOIN ({SCORABLE_LOANS_SQL}) ON row_key = if(target_table = 'loans', loan_id, customer_id)
+    WHERE change_kind = 'update' AND named
+      AND (is_needed OR column_name IN ('product_type', 'gender', 'job'))
+    GROUP BY ALL
+"""
+
+TEST_LOANS_SQL = f"""
+    WITH tested AS (
+        SELECT loan_id, outcome, probability AS champion_probability
+        FROM predictions
+        JOIN ({SCORABLE_LOANS_SQL}) USING (loan_id)
+        JOIN ({LOAN_OUTCOMES_SQL}) USING (loan_id)
+        WHERE run_id = (
+            SELECT run_id FROM model_runs SEMI JOIN predictions USING (run_id)
+            ORDER BY run_date DESC, run_id DESC LIMIT 1
+        )
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY loan_id ORDER BY snapshot_date DESC, created_at DESC, prediction_id DESC
+        )
+    )
+    SELECT *, (
+        SELECT count(age + term_months)
+        FROM ({features.LABELLED_FACTS_SQL}) ANTI JOIN tested USING (loan_id)
+    ) AS n_train
+    FROM tested
+"""
+
 
 def area_under_curve(rows):
     defaulted = np.array([row.probability_default for row in rows if row.target == 1])[:, None]
@@ -171,14 +212,27 @@ def test_proposed_edits_are_tried_alone_on_every_loan_that_they_reach(trained, s
     ]
 
 
-def test_the_back_offices_edits_get_verdicts(spark, export, trained):
-    for row in models.score_proposed_edits(spark, export).collect():
+def test_the_back_offices_edits_are_those_that_sql_finds(spark, export, trained):
+    rows = models.score_proposed_edits(spark, export).collect()
+    expected = run_sql(export, EDITS_SQL).to_pylist()
+    assert_same_rows([row[:3] for row in rows], [row.values() for row in expected])
+    for row in rows:
         if row.status == "rejected":
             assert set(row[3:]) == {None}
         else:
             assert row.verdict == ("alert" if row.probability_after > 0.5 else "approved")
 
 
+def test_the_contest_is_held_on_the_loans_that_sql_finds(spark, export):
+    contest = models.retrain_and_promote(spark, export)
+    known = contest.select("loan_id", "outcome", "champion_probability", "n_train")
+    assert_matches_sql(known, export, TEST_LOANS_SQL)
+    for name in ("champion", "challenger"):
+        own = f"double({name}_probability) AS probability_default"
+        area = area_under_curve(contest.selectExpr("outcome AS target", own).collect())
+        assert contest.first()[f"{name}_auc"] == pytest.approx(area)
+
+
 @pytest.mark.parametrize("champion_is_right", [False, True])
 def test_a_challenger_is_put_in_use_only_if_it_wins(store, monkeypatch, champion_is_right):
     numbers, loan = range(1, 61), {"account_id": uid(1), "term_months": 1}
