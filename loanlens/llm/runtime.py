@@ -15,10 +15,13 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import text_slices
+from loanlens.llm.text import SLICE_BYTES, text_slices
 from loanlens.sources.files import Files
 from loanlens.sources.scratch import lasting_path
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark closes a batch only after it has passed the limit, so that lies below the size of a slice.
+_BATCH_BYTES = SLICE_BYTES * 3 // 4
 _SMALL_SHARE_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 1 << 20
 
@@ -27,7 +30,13 @@ _supplying = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, even if it is not installed there."""
+    """Let the executors' Python workers import this library, even if it is not installed there.
+
+    Unless the session has chosen a size for Arrow batches, this also lowers it to one slice of
+    texts. Spark's default is twenty times that, and each task holds several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _supplying:
         # A library that runs from an archive came with ``--py-files`` and is everywhere already.

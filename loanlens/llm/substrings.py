@@ -46,12 +46,14 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
         return pa.concat_arrays([_cut(part, removed[rows]) for rows, part in text_slices(texts)])
 
     marked = docs.drop("n_words", "n_removed", "removed_spans").join(spans, "doc_id", "left")
-    outcome = cut(F.col("text").cast("string"), "removed_spans")
-    return marked.withColumns(
+    # Declared so, the cut is not run a second time for a filter on its counts.
+    outcome = cut.asNondeterministic()(F.col("text").cast("string"), "removed_spans")
+    both = marked.withColumn("text", F.struct("text", outcome.alias("cut")))
+    return both.withColumns(
         {
-            "text": F.coalesce(outcome["text"], "text"),
-            "n_words": outcome["n_words"],
-            "n_removed": outcome["n_removed"],
+            "text": F.coalesce("text.cut.text", "text.text"),
+            "n_words": F.col("text.cut.n_words"),
+            "n_removed": F.col("text.cut.n_removed"),
             "removed_spans": F.coalesce("removed_spans", F.array()),
         }
     )

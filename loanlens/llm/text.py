@@ -37,6 +37,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
             raw = part.cast(pa.binary()).to_pylist()
             part = pa.array([text.decode(errors="replace") for text in raw])
         yield rows, part
+        # Workers are reused, and NumPy cannot use what Arrow's allocator keeps for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
