@@ -1,32 +1,36 @@
 """Removing passages that occurred earlier in the corpus, found by hashing every window of words.
 
-A row per window would be several times the size of the corpus. So each task drops the repeats that
-it sees itself, and sends the other windows to Spark's shuffle in one packed row per hash bucket,
-about ten bytes each. However common a passage is, its bucket gets it once per slice of texts.
-
-Windows count as equal if they share both a 64-bit Rabin-Karp hash and a bucket, which comes from a
-second, independent hash. Buckets keep their size as the corpus grows, and so does the chance that
-a window is taken for another: below one in 10**12.
+Windows are counted in hash buckets of a fixed size. Each task first drops the repeats that it sees
+itself. A corpus with more buckets than one task can fill packed rows for is dealt out in several
+hops, with the repeats dropped at each, so no task meets a common passage more than a few thousand
+times. One hop serves about 8 GB of text, two serve 8 TB and three 8 PB.
+
+Windows count as equal if they share both a 64-bit Rabin-Karp hash and a bucket. Buckets keep their
+size as the corpus grows, and so does the chance that a window is taken for another: below one in
+10**12.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.ragged import binary_array, joined_values, ranges
 from loanlens.llm.runtime import identified_texts, ship_library
-from loanlens.llm.text import WORD_PATTERN, Spans, Words, text_slices
+from loanlens.llm.text import WORD_PATTERN, Words, scrambled, text_slices
+from loanlens.llm.windows import PACKED_SCHEMA, Windows
 from loanlens.session import shuffle_partitions
 from loanlens.sources.scratch import materialize
 
+MAX_FAN_OUT = 1_024
+
 _BUCKET_TEXT_BYTES = 8 << 20
+_LEAST_TASK_TEXT_BYTES = 1 << 16
 _WORD_AND_SPACE = re.compile(rf"{WORD_PATTERN}\s*", re.ASCII)
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -72,105 +76,43 @@ def repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     ship_library(spark)
     texts = identified_texts(docs).dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(2 * shuffle_partitions(spark), n_bytes // _BUCKET_TEXT_BYTES)
+    n_tasks = min(shuffle_partitions(spark), 1 + n_bytes // _LEAST_TASK_TEXT_BYTES)
+    n_buckets = n_tasks * (1 + n_bytes // (n_tasks * _BUCKET_TEXT_BYTES))
+    first_span, *later_spans = _spans_of_hops(n_buckets)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in text_slices(batch["text"]):
                 doc_ids = batch["doc_id"][rows].to_numpy()
-                yield from _bucketed_windows(doc_ids, part, window_words, n_buckets)
-
-    def count_bucket(bucket: pa.Table) -> pa.Table:
-        return _covered_runs(_repeats_in(bucket), window_words)
-
-    # What a task sends where depends on its slices, so a retry must see the rows in the same order.
-    in_order = texts.sortWithinPartitions("doc_id", "text")
-    windows = in_order.mapInArrow(hash_windows, "bucket long, hashes binary, places binary")
-    runs = windows.groupBy("bucket").applyInArrow(count_bucket, "doc_id long, start int, end int")
-    return _merge_runs(runs)
-
-
-def _bucketed_windows(
-    doc_ids: np.ndarray, texts: pa.Array, width: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Packed windows by bucket. Those already known to be repeats travel without their hashes."""
-    words = Words.of(texts)
-    windows = Spans.windows(words.lengths, width)
-    hashes = windows.hashes(words.hashes(seed=0))
-    buckets = ((windows.hashes(words.hashes(seed=1)) >> 16) % n_buckets).astype(np.int64)
-    places = np.stack([np.repeat(doc_ids, windows.counts), ranges(0, windows.counts)])
-
-    known = _occurs_earlier(hashes ^ buckets.view(np.uint64), places)
-    yield _pack(buckets[~known], places[:, ~known], hashes[~known])
-    yield _pack(places[0, known] % n_buckets, places[:, known], None)
-
-
-def _occurs_earlier(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which windows share their hash with one at a smaller place, a column (doc_id, start)."""
-    order = np.argsort(hashes)
-    is_repeated = np.diff(hashes[order]) == 0
-    is_shared = np.zeros(len(hashes), bool)
-    is_shared[order[1:][is_repeated]] = is_shared[order[:-1][is_repeated]] = True
-
-    shared = np.flatnonzero(is_shared)
-    shared = shared[np.lexsort(places[::-1, shared])]
-    _, firsts, groups = np.unique(hashes[shared], return_index=True, return_inverse=True)
-    is_later = np.zeros(len(hashes), bool)
-    is_later[shared] = (places[:, shared] != places[:, shared[firsts][groups]]).any(axis=0)
-    return is_later
-
-
-def _pack(buckets: np.ndarray, places: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, places = buckets[order], places[:, order]
-    bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
-    packed = [_compress(places[:, first:last]) for first, last in zip(bounds, bounds[1:])]
-    no_hashes = pa.nulls(len(packed), pa.binary())
-    return pa.record_batch(
-        {
-            "bucket": buckets[bounds[:-1]],
-            "hashes": no_hashes if hashes is None else binary_array(hashes[order], np.diff(bounds)),
-            "places": pa.array(packed, pa.binary()),
-        }
-    )
-
+                sender = int(scrambled(doc_ids.view(np.uint64))[0])
+                windows = Windows.of_texts(doc_ids, part, window_words, n_buckets)
+                yield from windows.sifted(n_buckets).pack(sender, first_span).to_batches()
 
-def _compress(places: np.ndarray) -> bytes:
-    """Ordered places differ little from their neighbours, so most byte planes of that are flat."""
-    steps = np.array(places, "<i8", order="C")
-    steps[:, 1:] -= places[:, :-1]
-    planes = steps.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
+    def received(packed: DataFrame) -> GroupedData:
+        # Receivers get equal shares. Dealing them out in turn keeps tasks even; hashing would not.
+        return packed.repartitionById(n_tasks, "receiver").groupBy("receiver")
 
+    def relayed(packed: DataFrame, span: int) -> DataFrame:
+        def relay(rows: pa.Table) -> pa.Table:
+            return Windows.unpack(rows).sifted(n_buckets).pack(rows["receiver"][0].as_py(), span)
 
-def _decompress(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0], axis=1)
+        return received(packed).applyInArrow(relay, PACKED_SCHEMA)
 
+    def count(rows: pa.Table) -> pa.Table:
+        return Windows.unpack(rows).sifted(n_buckets).covered_runs(window_words)
 
-def _repeats_in(bucket: pa.Table) -> np.ndarray:
-    def places_of(rows: pa.Table) -> np.ndarray:
-        return np.hstack([np.zeros((2, 0), int), *map(_decompress, rows["places"].to_pylist())])
-
-    undecided = bucket.filter(bucket["hashes"].is_valid())
-    places = places_of(undecided)
-    found = places[:, _occurs_earlier(joined_values(undecided["hashes"], "<u8"), places)]
-    return np.hstack([found, places_of(bucket.filter(bucket["hashes"].is_null()))])
+    # What a task sends where depends on its slices, so a retry must see the rows in the same order.
+    packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_windows, PACKED_SCHEMA)
+    for span in later_spans:
+        packed = relayed(packed, span)
+    return _merge_runs(received(packed).applyInArrow(count, "doc_id long, start int, end int"))
 
 
-def _covered_runs(places: np.ndarray, width: int) -> pa.Table:
-    """The words that windows cover, with each series of overlapping windows as one run."""
-    doc_ids, starts = places
-    gaps = np.diff(starts)
-    is_break = np.ones(len(starts) + 1, bool)
-    is_break[1:-1] = (np.diff(doc_ids) != 0) | (gaps < 0) | (gaps > width)
-    return pa.table(
-        {
-            "doc_id": doc_ids[is_break[:-1]],
-            "start": starts[is_break[:-1]].astype(np.int32),
-            "end": starts[is_break[1:]].astype(np.int32) + width,
-        }
-    )
+def _spans_of_hops(n_buckets: int) -> list[int]:
+    """How many buckets are still mixed after each hop, ending with 1."""
+    n_hops = max(1, math.ceil(math.log(n_buckets, MAX_FAN_OUT)))
+    fan_out = math.ceil(n_buckets ** (1 / n_hops))
+    return [fan_out**hops_left for hops_left in reversed(range(n_hops))]
 
 
 def _merge_runs(runs: DataFrame) -> DataFrame:

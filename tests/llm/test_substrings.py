@@ -6,10 +6,13 @@ from itertools import groupby
 from random import Random
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanlens.llm import queries
+from loanlens.llm import queries, substrings
 from loanlens.llm.substrings import remove_repeated_passages
+from loanlens.llm.windows import Windows
 from tests.llm.corpora import ODD_TEXTS, edited, prose, words_of
 from tests.support import assert_same_rows, sample_export
 
@@ -49,6 +52,21 @@ def test_removal_equals_that_by_a_set_of_all_windows(documents, texts, width, pa
     assert found == plain_removal(texts, width)
 
 
+def test_a_corpus_that_takes_several_hops_loses_the_same_words(documents, texts, monkeypatch):
+    monkeypatch.setattr(substrings, "MAX_FAN_OUT", 5)
+    monkeypatch.setattr(substrings, "_BUCKET_TEXT_BYTES", 8_000)
+    spans = substrings.repeated_spans(documents(list(texts.values()), texts).repartition(9))
+    assert spans._jdf.queryExecution().analyzed().toString().count("relay(") == 2
+    expected = {doc_id: found[-1] for doc_id, found in plain_removal(texts, 20).items()}
+    assert dict(spans.collect()) == {doc_id: own for doc_id, own in expected.items() if own}
+
+
+def test_copies_leave_a_task_as_one_hash_per_window():
+    doc_ids, copies = np.array([-(2**63), *[7] * 50, 2**63 - 1]), pa.array(["a b c d"] * 52)
+    sent = Windows.unpack(Windows.of_texts(doc_ids, copies, 3, 5).sifted(5).pack(0, 1))
+    assert len(sent.hashes) == 2 and sorted(sent.repeats[0]) == sorted([*doc_ids[1:]] * 2)
+
+
 def test_what_stays_keeps_its_spacing_and_other_columns(documents):
     docs = documents([" a  b c ", "x\ty a b\nc z\n\nw", "q a b c\n", None])
     cut = remove_repeated_passages(docs.withColumn("n_removed", docs.text), 3).orderBy("doc_id")
@@ -63,6 +81,11 @@ def test_a_repeated_row_is_one_document_and_a_row_without_an_id_is_left_alone(do
     )
 
 
+def test_a_filter_on_the_counts_does_not_cut_the_texts_twice(documents):
+    changed = remove_repeated_passages(documents(["a b"] * 2), 2).where("n_removed > 0")
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_no_documents_give_no_rows(documents):
     assert remove_repeated_passages(documents([])).isEmpty()
 
