@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from loanlens.llm.graph import group_roots
 from loanlens.llm.ragged import reduce_lists
 from loanlens.llm.runtime import identified_texts, per_text
+from loanlens.llm.screening import split_by_ids
 from loanlens.llm.text import Spans, Words, text_bytes
 from loanlens.operators.joins import lookup
 from loanlens.sources.scratch import materialize
@@ -57,11 +58,16 @@ def drop_near_duplicates(
     Of rows that repeat an id one stays, the same one each time. Rows without an id go.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    leads = F.count_if(F.col("doc_id") == F.col("component_id")) > 0
+    by_id = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("n_rows"))
+    losing_rows = materialize(by_id.where("NOT leads OR n_rows > 1"))
+    concerned, others = split_by_ids(docs, losing_rows)
+
     row = F.struct("*")
-    rows = docs.select("doc_id", row.alias("row"), F.xxhash64(F.to_json(row)).alias("tie"))
-    once = rows.groupBy("doc_id").agg(F.min_by("row", "tie").alias("row"))
-    return once.join(keepers, "doc_id", "left_semi").select("row.*")
+    rows = concerned.select("doc_id", row.alias("row"), F.xxhash64(F.to_json(row)).alias("tie"))
+    once = rows.dropna().groupBy("doc_id").agg(F.min_by("row", "tie").alias("row"))
+    kept = once.join(losing_rows.where("NOT leads"), "doc_id", "left_anti")
+    return others.union(kept.select("row.*"))
 
 
 def fingerprints(texts: pa.Array, width: int) -> pa.Array:

@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.runtime import identified_texts, ship_library
+from loanlens.llm.screening import split_by_ids
 from loanlens.llm.text import WORD_PATTERN, Words, scrambled, text_slices
 from loanlens.llm.windows import PACKED_SCHEMA, Windows
+from loanlens.operators.projection import stack
 from loanlens.session import shuffle_partitions
 from loanlens.sources.scratch import materialize
 
@@ -49,7 +51,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(part, removed[rows]) for rows, part in text_slices(texts)])
 
-    marked = docs.drop("n_words", "n_removed", "removed_spans").join(spans, "doc_id", "left")
+    concerned, others = split_by_ids(docs.drop("n_words", "n_removed", "removed_spans"), spans)
+    # Spans compress so well that the size of their files is no bound for a broadcast.
+    marked = stack(others, concerned.join(spans.hint("merge"), "doc_id", "left"))
     # Declared so, the cut is not run a second time for a filter on its counts.
     outcome = cut.asNondeterministic()(F.col("text").cast("string"), "removed_spans")
     both = marked.withColumn("text", F.struct("text", outcome.alias("cut")))

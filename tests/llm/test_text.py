@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlens.errors import SettingsError
+from loanlens.llm import screening
 from loanlens.llm.graph import group_roots, smallest_reachable
 from loanlens.llm.queries import TOKENIZER_FILE
 from loanlens.llm.ragged import bounded_runs
@@ -77,6 +78,16 @@ def test_a_missing_tokenizer_fails_clearly(tmp_path):
         DocumentTokenizer.load(TOKENIZER_FILE, 0, str(tmp_path))
 
 
+def test_screening_misses_no_id_and_spares_most_other_documents(spark, monkeypatch):
+    docs = spark.range(-3_000, 3_000).selectExpr("int(nullif(id, 0)) AS doc_id", "id AS bits")
+    ids = docs.where("bits % 10 = 0").selectExpr("bigint(doc_id) AS doc_id")
+    concerned, others = (set(part.collect()) for part in screening.split_by_ids(docs, ids))
+    assert concerned ^ others == set(docs.collect()) and len(concerned) < 900
+    assert all(row.bits % 10 for row in others)
+    monkeypatch.setattr(screening, "MAX_SCREENED_IDS", 10)
+    assert [part.count() for part in screening.split_by_ids(docs, ids)] == [6_000, 0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
 def test_a_task_finds_the_components_of_its_links(links):
