@@ -22,8 +22,9 @@ ID_TYPE = np.dtype("<u4")
 
 WORD_CACHE_BYTES = 48 << 20
 
-_CALL_BYTES = 1 << 18
+_CALL_BYTES = 1 << 14
 _CALL_TEXTS = 2_048
+_JOINED_WORDS = 64
 _SPACING_PROBE = " It's 12  o'clock,\tNew York\n\n(café)\x0b!\x0c?\r\nend. "
 
 
@@ -31,7 +32,7 @@ _SPACING_PROBE = " It's 12  o'clock,\tNew York\n\n(café)\x0b!\x0c?\r\nend. "
 class DocumentTokenizer:
     """A tokenizer that adds no special tokens and closes every document with ``end_id``.
 
-    It travels to the executors with its definition, so only the driver needs the file.
+    It travels to the executors with its definition, so they need no copy of the file.
     """
 
     definition: str = field(repr=False)
@@ -71,6 +72,9 @@ class WordCachingEncoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
         self._by_word = self._ignores_spacing()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab().items()
+        self._closing_ids = np.array([n for text, n in tokens if suffix and text.endswith(suffix)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of the texts, and how many each has."""
@@ -96,10 +100,13 @@ class WordCachingEncoder:
         places[asked_as[hits]] = hits
         self._uses[hits] += 1
 
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(unseen)])
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        unseen = np.concatenate([plain, others])
+        encoded = self._encode_joined(words.take(plain)), self._encode_each(words.take(others))
+        places[unseen] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, words.take(unseen)])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses = np.concatenate([self._uses, np.ones(len(unseen), np.int64)])
         found = self._ids.take(places)
         self._forget_rare_words()
@@ -111,6 +118,17 @@ class WordCachingEncoder:
             self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
             self._uses = self._uses[kept] // 2
 
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """``_encode_each`` for words of letters, at half the cost if ids mark where words end."""
+        if len(self._closing_ids):
+            offsets = np.append(np.arange(0, len(words), _JOINED_WORDS), len(words))
+            lines = pc.binary_join(list_array(words, np.diff(offsets)), " ")
+            ids = self._encode_each(lines).flatten().to_numpy()
+            ends = np.flatnonzero(np.isin(ids, self._closing_ids)) + 1
+            if len(ends) == len(words):
+                return list_array(ids, np.diff(ends, prepend=0))
+        return self._encode_each(words)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encoded = [self._ids[:0]]
         for rows in bounded_runs(pc.binary_length(texts).to_numpy(), _CALL_BYTES, _CALL_TEXTS):
