@@ -107,21 +107,20 @@ def near_pairs(points: DataFrame, max_distance: int, segments: int = 32) -> Data
     for step in range(max_distance // 2):
         near = _walk(near, segments, is_first=step == 0)
     far = _walk(near, segments, is_first=max_distance == 1) if max_distance % 2 else near
-    met = near.join(far.toDF("other", "other_fingerprint", "cell"), "cell")
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
-    verified = met.where((F.col("node") < F.col("other")) & (distance <= max_distance))
-    return verified.select("node", "other").distinct()
+    # At an even distance both sides are the same plan, so Spark shuffles the cells only once.
+    met = near.alias("a").join(far.alias("b"), "cell").where("a.node < b.node")
+    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    return met.where(distance <= max_distance).selectExpr("a.node", "b.node AS other").distinct()
 
 
 def _home_cell(segments: int) -> Column:
     """The bit counts of the fingerprint's segments, as the digits of one number."""
     width = _BITS // segments
-    counts = [
-        F.bit_count(F.shiftrightunsigned("fingerprint", width * n).bitwiseAND(2**width - 1))
+    digits = [
+        f"bit_count(fingerprint >>> {width * n} & {2**width - 1}) * {(width + 1) ** n}L"
         for n in range(segments)
     ]
-    zero = F.lit(0).cast("long")
-    return F.aggregate(F.array(*counts), zero, lambda cell, count: cell * (width + 1) + count)
+    return F.expr(" + ".join(digits))
 
 
 def _walk(visits: DataFrame, segments: int, is_first: bool) -> DataFrame:
