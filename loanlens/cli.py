@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import json
-import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
-from pyspark.errors import PySparkException
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.errors import LoanLensError, SettingsError
+from loanlens.commands import Command, add_commands, run_command
+from loanlens.errors import SettingsError
 from loanlens.jobs import (
     chain,
     feature_store,
@@ -37,8 +37,6 @@ from loanlens.sources.export import read_parquet, stream_parquet
 from loanlens.sources.store import Store
 from loanlens.streaming import accounts, applications, loans, requests
 
-log = logging.getLogger("loanlens")
-
 _CHANGE_JOBS = {
     "replay": maintenance.replay_changes,
     "append-payments": maintenance.append_payment_batches,
@@ -270,7 +268,7 @@ def _query(args: Namespace) -> None:
     queries[args.name](args.spark, args.export).write.parquet(args.output)
 
 
-_COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
+_COMMANDS: dict[str, Command] = {
     "link": (_link, "store export"),
     "pull": (_pull, "store"),
     "push": (_push, "store"),
@@ -309,34 +307,17 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], Any], str]] = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print what it reports as JSON, and return the exit code."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     args.spark = build_session(f"loanlens {args.command}")
     if "store" in args:
         args.store = Store(args.spark, args.store)
-    try:
-        result = args.action(args)
-        if isinstance(result, StreamingQuery):
-            result.awaitTermination()
-        elif result is not None:
-            print(json.dumps(result))
-    except (LoanLensError, PySparkException) as error:
-        log.error("%s failed: %s", args.command, error)
-        return 2 if isinstance(error, SettingsError) else 1
-    return 0
+    return run_command(args.command, partial(args.action, args))
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="loanlens", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (action, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for option in options.split():
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+    commands = add_commands(parser, _COMMANDS, _OPTIONS)
     queries = ready_made_queries()
     listed = [f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
-    commands.choices["query"].epilog = "\n".join(["queries:", *listed])
-    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
+    commands["query"].epilog = "\n".join(["queries:", *listed])
+    commands["query"].formatter_class = RawDescriptionHelpFormatter
     return parser
