@@ -36,9 +36,13 @@ class Files:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, path: str) -> str:
-        """The whole content of a small UTF-8 file."""
+        """``read_bytes`` for UTF-8 text."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The whole content of a small file."""
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, path: str, text: str) -> None:
         """``create_bytes`` for UTF-8 text."""
