@@ -46,6 +46,15 @@ class LanguageModel:
         by_text = [reduce_lists(np.add, sums[words.codes], words.lengths) for sums in by_word]
         return np.stack(by_text, axis=1) / _GRAM_WIDTH
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The model as plain arrays, for saving."""
+        return {"languages": np.array(self.languages), "log_ratios": self.log_ratios}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> LanguageModel:
+        """The inverse of ``to_arrays``."""
+        return cls(tuple(arrays["languages"].tolist()), arrays["log_ratios"])
+
 
 def fit_language_model(docs: DataFrame, rows_per_language: int = 5_000) -> LanguageModel:
     """Count trigrams in about ``rows_per_language`` whole texts of each ``lang``, or all it has.

@@ -57,6 +57,15 @@ class QualityModel:
         total = np.bincount(rows, weights)
         return np.divide(in_favour, total, out=np.full(len(vectors), 0.5), where=total > 0)
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The model as plain arrays, for saving."""
+        return {name: np.asarray(value) for name, value in vars(self).items()}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> QualityModel:
+        """The inverse of ``to_arrays``."""
+        return cls(**{name: array[()] for name, array in arrays.items()})
+
 
 def fit_quality_model(
     docs: DataFrame,

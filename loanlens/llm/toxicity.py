@@ -47,6 +47,21 @@ class ToxicityModel:
         probabilities = sigmoid(windows.logits(self.parameters).astype(float))
         return reduce_lists(np.maximum, probabilities, windows.counts)
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """The model as plain arrays, for saving."""
+        return self.parameters | {
+            "terms": np.concatenate(self.lexicon.terms),
+            "term_offsets": offsets_of([len(terms) for terms in self.lexicon.terms]),
+            "evidence": self.lexicon.evidence,
+        }
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> ToxicityModel:
+        """The inverse of ``to_arrays``."""
+        parameters = dict(arrays)
+        terms = np.split(parameters.pop("terms"), parameters.pop("term_offsets")[1:-1])
+        return cls(Lexicon(terms, parameters.pop("evidence")), parameters)
+
 
 def fit_toxicity_model(
     docs: DataFrame,
