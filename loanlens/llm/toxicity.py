@@ -22,8 +22,8 @@ from loanlens.llm.text import Spans, Words, text_slices
 from loanlens.sources.literals import small_frame
 from loanlens.sources.scratch import materialize, scratch_scope
 
-WINDOW_WORDS = 48
-STRIDE_WORDS = 36
+WINDOW_WORDS = 96
+STRIDE_WORDS = 72
 
 _EMBEDDING_SIZE = 6
 _HIDDEN_SIZE = 8
@@ -103,14 +103,15 @@ def train(
     labels: np.ndarray,
     weights: np.ndarray,
     phases: int = 5,
-    steps: int = 80,
+    steps: int = 40,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the network to labels of whole texts, which do not say where the toxic passage is.
 
     Each phase takes ``steps`` gradient steps on every text's most suspect window: at first by the
-    lexicon's evidence, then by the network's own scores. Without any toxic example, every text
-    scores near 0.
+    lexicon's evidence, then by the network's own scores. A toxic text without a telling term could
+    only be learnt by heart, so it is passed over if others have one. Without any toxic example,
+    every text scores near 0.
     """
     usable = _is_original(Words.of(texts))
     words, labels, weights = plain_words(texts.filter(usable)), labels[usable], weights[usable]
@@ -124,10 +125,13 @@ def train(
         return ToxicityModel(lexicon, parameters)
 
     windows, optimizer = _Windows(words, lexicon), Adam(parameters, _WEIGHT_DECAY)
+    evidence = windows.evidence()
+    is_explained = (labels == 1) & (reduce_lists(np.maximum, evidence, windows.counts) > 0)
+    examples = np.flatnonzero((labels == 0) | is_explained | ~is_explained.any())
     for done in range(phases):
-        suspects = windows.worst(windows.logits(parameters) if done else windows.evidence())
+        suspects = windows.worst(windows.logits(parameters) if done else evidence)
         for step in range(steps):
-            batch = random.integers(len(labels), size=_TRAINING_BATCH)
+            batch = random.choice(examples, _TRAINING_BATCH)
             found = windows.gradients(parameters, suspects[batch], labels[batch], weights[batch])
             optimizer.step(found, _LEARNING_RATE * (1 - (done + step / steps) / phases))
     return ToxicityModel(lexicon, parameters)

@@ -131,7 +131,7 @@ def insult_model():
 
 def test_an_insult_is_found_anywhere_in_a_long_text(insult_model):
     words = prose(Random(7), 5_000).split()
-    places = [0, 35, 36, 47, 48, 2_500, 4_999, 5_000]
+    places = [0, 35, 36, 47, 48, 71, 72, 95, 96, 2_500, 4_999, 5_000]
     texts = [" ".join([*words[:n], "Zogbutt!", *words[n:]]) for n in places]
     assert insult_model.score(pa.array(texts)).min() > 0.5
     assert insult_model.score(pa.array([" ".join(words), "ka lo teapot mi"])).max() < 0.5
