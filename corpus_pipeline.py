@@ -7,16 +7,26 @@ extra ones included. Texts of any length are read whole, and no documents in giv
 
 from __future__ import annotations
 
+import sys
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.commands import run_command
 from loanlens.llm.language import keep_identified
 from loanlens.llm.language_model import fit_language_model
 from loanlens.llm.mixing import apply_mix, document_sizes
 from loanlens.llm.queries import packed, read_corpus_table, standard_mix
 from loanlens.llm.simhash import drop_near_duplicates
+from loanlens.llm.stages import Receipt, run_stages
 from loanlens.llm.substrings import remove_repeated_passages
-from loanlens.sources.scratch import materialize
+from loanlens.session import build_session
+from loanlens.sources.files import Files
+from loanlens.sources.scratch import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,11 +88,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, handing each result on as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(prepare(spark, sf_dir, scratch_path(spark, "corpus"))[-1].path)
+
+
+def prepare(spark: SparkSession, sf_dir: str, folder: str) -> list[Receipt]:
+    """Keep every stage's table in ``folder``. After a stop, the same call does only the rest."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    origin = Files(spark.sparkContext, sf_dir).qualified(sf_dir)
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), origin, stages, folder)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Prepare a corpus or resume doing so, and print each stage's table and rows as JSON."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    args = parser.parse_args(argv)
+    job = partial(prepare, build_session("loanlens corpus"), args.corpus, args.output)
+    return run_command("preparing the corpus", lambda: [asdict(receipt) for receipt in job()])
 
 
 def _other_columns(docs: DataFrame) -> Column:
     return F.struct(docs.drop("text")["*"]).alias("others")
+
+
+if __name__ == "__main__":
+    sys.exit(main())
