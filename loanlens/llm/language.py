@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.errors import InputError
 from loanlens.llm import pages
 from loanlens.llm.language_model import UNDETERMINED, LanguageModel
 from loanlens.llm.ragged import row_lists
@@ -112,8 +113,11 @@ def keep_identified(
 ) -> DataFrame:
     """The documents whose language is accepted and, if given, among ``wanted``; all columns.
 
-    Rows that share an id, or lack one, go together if any of them is rejected.
+    Rows that share an id, or lack one, go together if any of them is rejected. Wanting a language
+    that the model does not know is an error, since all its documents would be lost.
     """
+    if unknown := sorted(set(wanted or ()) - set(model.languages)):
+        raise InputError(f"the model has not learnt {', '.join(unknown)}")
     found = identify_languages(document_evidence(docs), model)
     is_kept = F.col("accepted") & F.col("lang").isin(*(wanted or model.languages))
     rejected = materialize(found.where(~is_kept).select("doc_id"))

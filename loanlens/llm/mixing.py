@@ -11,7 +11,7 @@ them count towards the size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,6 +46,14 @@ def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select(*sources.columns, weight.alias("weight"))
 
 
+def named_weights(sources: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Add each source's ``weight`` by its name; null for those that are not listed."""
+    if not weights or min(weights.values()) < 0:
+        raise ValueError("a mix needs weights, and none may be negative")
+    entries = [F.lit(part) for name, weight in weights.items() for part in (name, float(weight))]
+    return sources.withColumn("weight", F.create_map(*entries)[F.col("source")])
+
+
 def source_targets(sources: DataFrame, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
     """``source``, ``source_size`` and ``target``: its part of ``share`` of all words.
 
