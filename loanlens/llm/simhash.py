@@ -108,7 +108,8 @@ def near_pairs(points: DataFrame, max_distance: int, segments: int = 32) -> Data
         near = _walk(near, segments, is_first=step == 0)
     far = _walk(near, segments, is_first=max_distance == 1) if max_distance % 2 else near
     # At an even distance both sides are the same plan, so Spark shuffles the cells only once.
-    met = near.alias("a").join(far.alias("b"), "cell").where("a.node < b.node")
+    # It takes the visits to be as few as the points, and unhinted would broadcast dozens per point.
+    met = near.alias("a").join(far.hint("merge").alias("b"), "cell").where("a.node < b.node")
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     return met.where(distance <= max_distance).selectExpr("a.node", "b.node AS other").distinct()
 

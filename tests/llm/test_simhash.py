@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from loanlens.llm import queries
 from loanlens.llm.simhash import drop_near_duplicates, near_pairs, simhash_groups
+from loanlens.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, components, edited, prose, sample_column, words_of
 from tests.support import assert_same_rows, sample_export
 
@@ -58,6 +59,17 @@ def test_the_grid_loses_no_pair(frame, distance, segments):
     assert sorted(near_pairs(points, distance, segments).collect()) == plain_pairs(prints, distance)
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_the_visited_cells_are_never_broadcast(frame, configure, capsys, distance):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    points = materialize(frame([(1, 0), (2, 1), (3, -1)], "node long, fingerprint long"))
+    pairs = near_pairs(points, distance)
+    assert pairs.collect() == [(1, 2)]
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_without_an_id_join_a_group_but_never_lead_one(documents):
     groups = simhash_groups(documents([*"aaab"], [None, 4, 4, None])).drop("fingerprint")
     assert_same_rows(groups.collect(), [(None, 4), (4, 4), (4, 4), (None, None)])
