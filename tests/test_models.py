@@ -9,6 +9,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -337,6 +338,24 @@ def test_the_decision_is_taken_before_rounding(frame, store):
     assert [tuple(row) for row in logged.collect()] == [(0.5, True), (0.5, False)]
 
 
+def test_a_large_fit_has_bounded_tasks_and_needs_no_cache_of_nodes(spark, monkeypatch):
+    fit, fits = RandomForestClassifier.fit, []
+
+    def recording(estimator, rows):
+        fits.append((estimator, rows))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording)
+    rows = spark.range(300).selectExpr("id", "id % 60 AS age", "int(id % 7 < 2) AS target")
+    examples, sizes = encoding.with_features(rows, ["age"]), {0: 8_000_000, 1: 2_000_000}
+    model = forest.train_forest(examples, ["age"], ["id"], SMALL, sizes)
+    ((estimator, laid_out),) = fits
+    assert laid_out.rdd.getNumPartitions() == 20
+    assert not estimator.getCacheNodeIds()
+    cached = fit(estimator.setCacheNodeIds(True), laid_out)
+    assert model.forest.toDebugString == cached.toDebugString
+
+
 def test_a_forest_is_the_same_for_any_layout_and_after_reloading(spark, tmp_path):
     columns = ["age", "gender_numeric", "job_a.b"]
     rows = spark.range(300).selectExpr(
