@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.integrity.changes import DELETE, INSERT, TARGET_ROW, given, is_kind, per_table
+from loanlens.operators.joins import rows_among, screened
 from loanlens.operators.ordered import Fold, max_of, min_of, range_chunks, scan
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Table
@@ -126,21 +127,27 @@ def stored_with_ancestors(tables: Mapping[str, DataFrame], asked: DataFrame) ->
     found, wanted = [], asked
     for generation in reversed(_generations()):
         stored = stack(*[_keys(tables[name], TABLES[name]) for name in generation])
-        wanted = wanted.where(F.col("target_table").isin(generation)).distinct()
-        found.append(materialize(stored.join(wanted, list(TARGET_ROW), "left_semi")))
+        wanted = wanted.where(F.col("target_table").isin(generation))
+        named = screened(stored, wanted).join(wanted.distinct(), list(TARGET_ROW), "left_semi")
+        found.append(materialize(named))
         wanted = asked.union(found[-1].select(*parent_row()))
     return stack(*found)
 
 
 def with_relatives(rows: DataFrame, events: DataFrame, upwards: bool) -> DataFrame:
-    """The rows, and all that any of the events could make their ancestors or their descendants."""
+    """The rows, and all that any of the events could make their ancestors or their descendants.
+
+    The result is materialized, and has a row once for each distance at which it is reached.
+    """
     ends = [F.struct(*TARGET_ROW), F.struct(*parent_row())]
     links = events.where(F.isnotnull("parent_key")).select(ends if upwards else ends[::-1])
-    links, found = links.toDF("row", "relative"), [rows.select(ends[0].alias("row"))]
+    links = links.toDF("row", "relative").select("row.*", "relative")
+    found = [materialize(rows.select(*TARGET_ROW).distinct())]
     for _ in _generations()[1:]:
-        reached = links.join(found[-1].distinct(), "row", "left_semi")
-        found.append(reached.select(F.col("relative").alias("row")))
-    return stack(*found).distinct().select("row.*")
+        if found[-1].isEmpty():
+            break
+        found.append(materialize(rows_among(links, found[-1]).select("relative.*").distinct()))
+    return stack(*found)
 
 
 def parent_row() -> list[Column]:

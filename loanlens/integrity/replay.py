@@ -6,7 +6,7 @@ that moment, or points to a parent that does not. Updating or deleting a row tha
 no effect.
 
 The verdicts are found from the keys that the feed mentions and their ancestors. The tables that
-change are then rewritten once.
+change are then rewritten once, and the rows that nothing touches pass through none of the joins.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from loanlens.integrity.changes import (
     names,
 )
 from loanlens.integrity.verdicts import Settlement, refused_batches, settle
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import lookup, screened, split_by_keys
 from loanlens.operators.ordered import HOT_ROWS
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Table
@@ -117,16 +117,32 @@ def _rewrite(
     for name, table in TABLES.items():
         if not (name in written_to or name in ended or _loses_a_parent(tables[name], table, ended)):
             continue
-        kept = tables[name]
+        of_table = F.col("target_table") == name
+        kept, untouched = _split_off_untouched(tables[name], table, written.where(of_table), ended)
         if name in ended:
             kept = kept.join(ended[name], F.col(table.key) == F.col("row_key"), "left_anti")
-        its_changes = lasting.where(F.col("target_table") == name)
-        folded = merging.last_assignments(its_changes, _assignments(table))
-        rows = merging.assign_or_create(kept, folded, table.key)
-        rewritten[name] = _clear_ended_parents(rows, table, ended).select(*table.columns)
+        folded = merging.last_assignments(lasting.where(of_table), _assignments(table))
+        rows = _clear_ended_parents(merging.assign_or_create(kept, folded, table.key), table, ended)
+        rewritten[name] = rows.select(*table.columns).union(untouched.select(*table.columns))
     return rewritten
 
 
+def _split_off_untouched(
+    rows: DataFrame, table: Table, written: DataFrame, ended: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have been written to, ended or lost a parent, and all the others."""
+    keys = stack(written, ended[table.name]) if table.name in ended else written
+    touched, others = split_by_keys(rows, _keys_as(keys, table.key))
+    for field in (field for field in table.optional_keys if field.parent in ended):
+        orphaned, others = split_by_keys(others, _keys_as(ended[field.parent], field.name))
+        touched = touched.union(orphaned)
+    return touched, others
+
+
+def _keys_as(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(F.col("row_key").alias(name))
+
+
 def _tables_in(rows: DataFrame) -> set[str]:
     return {name for (name,) in rows.select("target_table").distinct().collect()}
 
@@ -142,8 +158,8 @@ def _ended_rows(tables: Mapping[str, DataFrame], settled: Settlement) -> dict[st
         keys = settled.ends.where(of_table).select("row_key", "ended_at")
         has_any = name in with_ends
         if (owner := table.owner) and owner.parent in ended:
-            parents = ended[owner.parent].select(F.col("row_key").alias(owner.name))
-            children = tables[name].join(parents, owner.name, "left_semi")
+            parents = _keys_as(ended[owner.parent], owner.name)
+            children = screened(tables[name], parents).join(parents, owner.name, "left_semi")
             children = children.select(F.col(table.key).alias("row_key"))
             untracked = children.join(settled.tracked.where(of_table), "row_key", "left_anti")
             keys = materialize(stack(keys, untracked))

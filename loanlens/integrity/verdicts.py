@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanlens.integrity import lifetimes
 from loanlens.integrity.changes import DELETE, INSERT, TARGET_ROW, given, is_kind, per_table
 from loanlens.integrity.lifetimes import Lifetimes, scan_history
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import lookup, rows_among
 from loanlens.operators.ordered import has_hot_group, max_of
 from loanlens.operators.projection import stack
 from loanlens.schema import TABLES, Field
@@ -53,9 +53,9 @@ def settle(tables: Mapping[str, DataFrame], candidates: DataFrame, hot_rows: int
     verdicts = materialize(_judge(questions, events, events, is_skewed))
     overturned = refused_batches(verdicts)
     while not (unsettled := materialize(_affected(questions, events, overturned))).isEmpty():
-        asked = _of_batches(questions, unsettled)
+        asked = materialize(rows_among(questions, unsettled))
         rows = lifetimes.with_relatives(asked, events, upwards=True)
-        relevant = materialize(lookup(events, rows, TARGET_ROW, "left_semi"))
+        relevant = materialize(rows_among(events, rows))
         fresh = _judge(asked, relevant, _committed(relevant, verdicts), is_skewed)
         assumed = refused_batches(verdicts)
         verdicts = materialize(lookup(verdicts, unsettled, _BATCH, "left_anti").union(fresh))
@@ -161,4 +161,4 @@ def _affected(questions: DataFrame, events: DataFrame, overturned: DataFrame) ->
     changed = _of_batches(events, overturned)
     later = questions.where(F.col("starts") > changed.agg(F.min("at")).scalar())
     rows = lifetimes.with_relatives(changed, events, upwards=False)
-    return lookup(later, rows, TARGET_ROW, "left_semi").select(_BATCH).distinct()
+    return rows_among(later, rows).select(_BATCH).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from loanlens.sources.scratch import materialize
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 1_024
 
+_MAX_WORDS = 1 << 20
+_KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has at most one row per key. Null is a key like any other.
@@ -44,6 +49,41 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys_among(table, rows, key), [key], "left_anti")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of ``keys`` in its columns, and those that surely do not.
+
+    This keeps most rows out of the shuffle of a join to keys that are too many to broadcast. Each
+    key sets a few bits in one word of a bitmap, and that is broadcast instead. It has at most 8 MB
+    of bits, so beyond some millions of keys more of the other rows pass as well. Null is a key like
+    any other. ``keys`` is read more than once and should be materialized.
+    """
+    n_words = min(1 + keys.count() // _KEYS_PER_WORD, _MAX_WORDS)
+    code = F.xxhash64(*[F.col(name).cast("string") for name in keys.columns])
+    bits = [F.expr(f"1L << int(_code >> {6 * n} & 63)") for n in range(_BITS_PER_KEY)]
+    place = {
+        "_word": F.shiftrightunsigned("_code", 6 * _BITS_PER_KEY) % n_words,
+        "_bits": reduce(lambda a, b: a.bitwiseOR(b), bits),
+    }
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_code", code).withColumns(place)
+
+    bitmap = placed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    marked = placed(rows).join(F.broadcast(bitmap), "_word", "left")
+    passes = F.zeroifnull("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
+def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The first part of ``split_by_keys``: all rows with one of the keys, and a few others."""
+    return split_by_keys(rows, keys)[0]
+
+
+def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows with one of the materialized ``keys``; few others are shuffled."""
+    return lookup(screened(rows, keys), keys, keys.columns, "left_semi")
+
+
 def sized(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Prepare one row per group for a ``lookup`` that should not shuffle rows by their few groups.
 

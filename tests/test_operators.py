@@ -275,3 +275,16 @@ def test_alignment_adds_drops_and_orders_by_exact_name(frame):
     aligned = align_columns(df, ["X", "missing", "a.b", "x"])
     assert aligned.columns == ["X", "missing", "a.b", "x"]
     assert tuple(aligned.first()) == (2, 0, 0, 1)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 600])
+def test_a_split_by_keys_loses_no_row_and_passes_few_others(frame, n_keys):
+    rows = [(None, 0), *[(f"k{n}", n) for n in range(1, 5_000)]] * 2
+    keys = {key for key, _ in rows[:n_keys]}
+    parts = joins.split_by_keys(
+        frame(rows, "key string, n int"), frame([(key,) for key in keys], "key string")
+    )
+    passed, others = [part.collect() for part in parts]
+    assert_same_rows([*passed, *others], rows)
+    assert not keys.intersection(row.key for row in others)
+    assert len(passed) <= 3 * n_keys

@@ -12,10 +12,11 @@ from random import Random
 
 import pytest
 
-from loanlens.integrity import verdicts
+from loanlens.integrity import merging, verdicts
 from loanlens.integrity.constraints import check_foreign_keys, check_primary_key, check_rows
 from loanlens.integrity.replay import replay
 from loanlens.jobs.maintenance import CHANGE_LOG, replay_changes
+from loanlens.operators import joins
 from loanlens.operators.projection import stack
 from loanlens.schema import NOW, TABLES
 from loanlens.sources.export import read_one
@@ -198,6 +199,42 @@ def test_later_passes_judge_only_the_batches_that_a_changed_verdict_reaches(tabl
     assert n_batches == [40, 1]
 
 
+def test_untouched_rows_stay_out_of_the_merge(table, monkeypatch):
+    merge, n_merged = merging.assign_or_create, []
+
+    def counting(stored, *changes):
+        n_merged.append(stored.count())
+        return merge(stored, *changes)
+
+    monkeypatch.setattr(merging, "assign_or_create", counting)
+    tables = {name: table(name) for name in TABLES} | {"customers": table("customers", *[{}] * 500)}
+    feed = table("row_changes", change(1, "customers", "update", uid(7), {"job": "cook"}))
+    customers = replay(tables, feed).tables["customers"].select("customer_id", "job")
+    expected = [(uid(n), "cook" if n == 7 else None) for n in range(1, 501)]
+    assert_same_rows(customers.collect(), expected)
+    assert n_merged == [1]
+
+
+def test_later_passes_join_only_the_rows_that_a_changed_verdict_reaches(table, monkeypatch):
+    lookup, n_joined = joins.lookup, []
+
+    def counting(rows, *others):
+        n_joined.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(joins, "lookup", counting)
+    monkeypatch.setattr("loanlens.integrity.replay._rewrite", lambda *_: {})
+    feed = table(
+        "row_changes",
+        change(1, "accounts", "insert", uid(1), {"customer_id": uid(1)}),
+        change(2, "loans", "insert", uid(1), {"account_id": uid(1), "principal_amount": "1"}),
+        *[change(n, "customers", "insert", uid(n), {}) for n in range(3, 501)],
+    )
+    log = replay({name: table(name) for name in TABLES}, feed).log
+    assert Counter(row.outcome for row in log.collect()) == {"refused": 2, "applied": 498}
+    assert 0 < max(n_joined, default=0) <= 2
+
+
 def test_a_hot_row_is_split_between_tasks_with_the_same_result(table):
     owner = {"customer_id": uid(1)}
     stored = {"customers": [{}], "accounts": [owner] * 20}
