@@ -44,10 +44,11 @@ def simhash_groups(
     identified = rows.where(F.isnotnull("doc_id"))
     points = materialize(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = group_roots(near_pairs(points, max_distance, segments))
-    components = points.join(roots, "node", "left").select(
+    # These tables grow with the corpus, and a broadcast of one takes ten times its size on disk.
+    components = points.join(roots.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    return lookup(rows, components, ["fingerprint"], "left")
+    return lookup(rows, components.hint("merge"), ["fingerprint"], "left")
 
 
 def drop_near_duplicates(
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     row = F.struct("*")
     rows = concerned.select("doc_id", row.alias("row"), F.xxhash64(F.to_json(row)).alias("tie"))
     once = rows.dropna().groupBy("doc_id").agg(F.min_by("row", "tie").alias("row"))
-    kept = once.join(losing_rows.where("NOT leads"), "doc_id", "left_anti")
+    kept = once.join(losing_rows.where("NOT leads").hint("merge"), "doc_id", "left_anti")
     return others.union(kept.select("row.*"))
 
 

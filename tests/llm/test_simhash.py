@@ -70,6 +70,14 @@ def test_the_visited_cells_are_never_broadcast(frame, configure, capsys, distanc
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("operator", [simhash_groups, drop_near_duplicates])
+def test_only_the_bounded_bitmap_is_broadcast(documents, configure, capsys, operator):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    operator(documents([*"aab"])).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and all("SortMergeJoin" in line or "[word#" in line for line in joins)
+
+
 def test_rows_without_an_id_join_a_group_but_never_lead_one(documents):
     groups = simhash_groups(documents([*"aaab"], [None, 4, 4, None])).drop("fingerprint")
     assert_same_rows(groups.collect(), [(None, 4), (4, 4), (4, 4), (None, None)])
