@@ -356,6 +356,26 @@ def test_a_large_fit_has_bounded_tasks_and_needs_no_cache_of_nodes(spark, monkey
     assert model.forest.toDebugString == cached.toDebugString
 
 
+@pytest.mark.parametrize(
+    ("n_columns", "n_trees", "n_partitions"), [(24, 100, 8), (1_000, 100, 45), (24, 1_000, 42)]
+)
+def test_many_columns_or_trees_make_more_tasks_instead_of_larger_ones(
+    spark, monkeypatch, n_columns, n_trees, n_partitions
+):
+    fit, layouts = RandomForestClassifier.fit, []
+
+    def recording(estimator, rows):
+        layouts.append(rows.rdd.getNumPartitions())
+        return fit(estimator.setNumTrees(1), rows.coalesce(1))
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording)
+    rows = spark.range(50).selectExpr("id", "string(id % 9) AS job", "int(id % 2) AS target")
+    columns, sizes = [f"job_{n}" for n in range(n_columns)], {0: 3_000_000, 1: 1_000_000}
+    settings = ForestSettings(n_trees=n_trees, max_depth=1)
+    forest.train_forest(encoding.with_features(rows, columns), columns, ["id"], settings, sizes)
+    assert layouts == [n_partitions]
+
+
 def test_a_forest_is_the_same_for_any_layout_and_after_reloading(spark, tmp_path):
     columns = ["age", "gender_numeric", "job_a.b"]
     rows = spark.range(300).selectExpr(
