@@ -79,7 +79,7 @@ def _committed(events: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    return lookup(rows.where(F.isnotnull("batch_id")), batches, _BATCH, "left_semi")
+    return rows_among(rows.where(F.isnotnull("batch_id")), batches)
 
 
 def _questions(candidates: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def _judge(
     tangled = questions.where("is_tangled")
     if not tangled.isEmpty():
         # Such a batch gets a history of its own, which starts from the rows as it finds them.
-        batches = tangled.select(_BATCH).distinct()
+        batches = materialize(tangled.select(_BATCH).distinct())
         asked = _of_batches(questions, batches).selectExpr(*_BATCH, *TARGET_ROW, "starts AS at")
         found = history.answer(history.with_ancestors(asked)).where(F.col("exists"))
         own = stack(lifetimes.as_stored(found), _of_batches(events, batches))
@@ -158,7 +158,7 @@ def _verdicts(answers: DataFrame) -> DataFrame:
 
 def _affected(questions: DataFrame, events: DataFrame, overturned: DataFrame) -> DataFrame:
     """The batches whose answers may be different now that some verdicts are overturned."""
-    changed = _of_batches(events, overturned)
+    changed = _of_batches(events, materialize(overturned))
     later = questions.where(F.col("starts") > changed.agg(F.min("at")).scalar())
     rows = lifetimes.with_relatives(changed, events, upwards=False)
     return rows_among(later, rows).select(_BATCH).distinct()

@@ -235,6 +235,66 @@ def test_later_passes_join_only_the_rows_that_a_changed_verdict_reaches(table, m
     assert 0 < max(n_joined, default=0) <= 2
 
 
+def test_later_passes_do_not_join_all_events_to_the_overturned_batches(frame, monkeypatch):
+    rows = [("customers", uid(n), n, n, n, None) for n in range(500)]
+    columns = "target_table string, row_key string, batch_id long, at long, starts long"
+    events = frame(rows, f"{columns}, parent_key string")
+    questions = frame([("customers", uid(n), 500 + n, 500 + n, 500 + n) for n in (7, 8)], columns)
+    lookup, n_joined = joins.lookup, []
+
+    def counting(rows, *others):
+        n_joined.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(joins, "lookup", counting)
+    monkeypatch.setattr(verdicts, "lookup", counting)
+    affected = verdicts._affected(questions, events, frame([(7,)], "batch_id long"))
+    assert affected.collect() == [(507,)]
+    assert max(n_joined) == 1
+
+
+def test_only_the_changes_that_a_verdict_or_delete_concerns_are_joined(table, monkeypatch):
+    feed = table(
+        "row_changes",
+        change(1, "accounts", "insert", uid(1), {"customer_id": uid(1)}),
+        *[change(n, "customers", "insert", uid(n), {"job": "cook"}) for n in range(2, 500)],
+        change(500, "customers", "delete", uid(2)),
+    )
+    join, n_joined = type(feed).join, []
+
+    def counting(rows, other, on, how="inner"):
+        is_screening = other.columns == ["_word", "_set"]
+        if "payload" in rows.columns and not is_screening:
+            n_joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(feed), "join", counting)
+    result = replay({name: table(name) for name in TABLES}, feed)
+    assert Counter(row.outcome for row in result.log.collect()) == {"refused": 1, "applied": 499}
+    customers = result.tables["customers"].select("customer_id", "job")
+    assert_same_rows(customers.collect(), [(uid(n), "cook") for n in range(3, 500)])
+    assert 0 < max(n_joined, default=0) <= 2
+
+
+@pytest.mark.parametrize("hot_rows", [10, 1_000])
+def test_a_large_batch_runs_whole_whether_or_not_it_is_split(table, configure, hot_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def hire(number, kind, key, batch, minute):
+        when = {"batch_id": batch, "changed_at": NOON + timedelta(minutes=minute)}
+        return change(number, "customers", kind, uid(key), {"job": f"job {number}"}, **when)
+
+    feed = [
+        hire(0, "insert", 1, batch=3, minute=0),
+        *[hire(n, "update", 1, batch=3, minute=n) for n in range(1, 40)],
+        hire(40, "update", 1, batch=2, minute=1),
+        *[hire(n, "insert", n, batch=1, minute=n) for n in range(41, 80)],
+        change(80, "customers", "insert", uid(80), "{", batch_id=1),
+    ]
+    outcomes, _ = assert_replays_like_the_loop(table, {}, feed, hot_rows)
+    assert Counter(outcomes.values()) == {"applied": 41, "failed": 40}
+
+
 def test_a_hot_row_is_split_between_tasks_with_the_same_result(table):
     owner = {"customer_id": uid(1)}
     stored = {"customers": [{}], "accounts": [owner] * 20}
